@@ -69,7 +69,7 @@ def governed_measures(
     if top_customers:
         ledger = ledger.summarised(*dict.fromkeys([span, *others, "customer_id"]))
 
-    parts = [_with_year_later(ledger.totals(span, *others), span, others, calendar)]
+    rows = ledger.totals(span, *others).select(span, *others, *_AMOUNTS)
     sums = [
         *totals(*_AMOUNTS),
         F.sum("revenue_ly").alias("revenue_ly"),
@@ -78,16 +78,17 @@ def governed_measures(
     ]
     measures = _ledger_measures()
     if opportunities is not None:
-        parts.append(opportunities.select("period", *others, "gross_amount", "weighted_amount"))
+        due = _with_year(opportunities).select(span, *others, "gross_amount", "weighted_amount")
+        rows = union_all([rows, due])
         sums += sales.amounts()
         measures["coverage"] = ratio("weighted_amount", "forecast_revenue")
-    parts = [_filtered(part, filters) for part in parts]
+    rows = _filtered(_with_year_later(rows, span, others, calendar), filters)
     if top_customers:
-        parts.append(_top_customer_revenue(ledger, by, filters))
+        rows = union_all([rows, _top_customer_revenue(ledger, by, filters)])
         sums += totals("top_revenue")
         measures["top_10_share"] = ratio("top_revenue", "revenue")
 
-    grouped = union_all(parts).groupBy(*by).agg(*sums).where("has_data")
+    grouped = rows.groupBy(*by).agg(*sums).where("has_data")
     measured = grouped.withColumns(measures).drop("has_data", "top_revenue")
     return measured.withColumnRenamed("forecast_revenue", "revenue_forecast")
 
@@ -173,23 +174,27 @@ def _with_year_later(
     """Repeat each row a year later as last year's figures, which spares a self-join."""
     later = F.col("year") + 1 if span == "year" else add_periods("period", 12)
     last = calendar.last_year if span == "year" else calendar.last
-    shifted = F.col("shifted")
+    amounts = [name for name in sums.columns if name not in (span, *others)]
+    shifted, revenue = F.col("shifted"), F.zeroifnull("revenue")
     return (
         sums.withColumn("shifted", F.explode(F.lit([False, True])))
         .select(
             F.when(shifted, later).otherwise(F.col(span)).alias(span),
             *others,
-            *(F.when(~shifted, F.col(name)).alias(name) for name in _AMOUNTS),
-            F.when(shifted, F.col("revenue")).alias("revenue_ly"),
-            F.when(shifted, F.col("revenue") + F.col("cogs")).alias("gross_profit_ly"),
+            *(F.when(~shifted, F.col(name)).alias(name) for name in amounts),
+            F.when(shifted, revenue).alias("revenue_ly"),
+            F.when(shifted, revenue + F.zeroifnull("cogs")).alias("gross_profit_ly"),
         )
         .where(F.col(span) <= last)
     )
 
 
+def _with_year(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("year", year_of("period")) if "period" in rows.columns else rows
+
+
 def _filtered(rows: DataFrame, filters: Filters) -> DataFrame:
-    if "year" not in rows.columns and "period" in rows.columns:
-        rows = rows.withColumn("year", year_of("period"))
+    rows = _with_year(rows)
     for name, values in filters.items():
         wanted = F.col(name).isin([value for value in values if value is not None])
         rows = rows.where(wanted | F.col(name).isNull() if None in values else wanted)
