@@ -39,15 +39,16 @@ def add_periods(period: Column | str, months: Column | int) -> Column:
     return period_of(F.add_months(month_start(period), months))
 
 
-def in_calendar(period: Column | str, calendar: Calendar) -> Column:
-    """Whether the text is exactly one of the calendar's periods; null for null."""
-    return column(period).isin(calendar.periods)
+def in_calendar(period: str, calendar: Calendar) -> Column:
+    """Whether the column holds exactly one of the calendar's periods. Null does not."""
+    listed = ", ".join(f"'{name}'" for name in calendar.periods)
+    return F.expr(f"{period} IS NOT NULL AND {period} IN ({listed})")
 
 
-def date_in_calendar(date: Column | str, calendar: Calendar) -> Column:
+def date_in_calendar(date: str, calendar: Calendar) -> Column:
     """Whether the date falls in the calendar, as a range that a Parquet scan can apply."""
-    first, last = (month_start(F.lit(period)) for period in (calendar.first, calendar.last))
-    return column(date).isNotNull() & column(date).between(first, F.last_day(last))
+    first, last = f"DATE '{calendar.first}-01'", f"last_day(DATE '{calendar.last}-01')"
+    return F.expr(f"{date} IS NOT NULL AND {date} BETWEEN {first} AND {last}")
 
 
 def period_partition(period: Column | str = "period") -> Column:

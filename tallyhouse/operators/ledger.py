@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numeric import MONEY, plan_variances
+from tallyhouse.functions.numeric import bulk_totals, plan_variances
 from tallyhouse.functions.periods import year_of
 from tallyhouse.operators.dimensions import statement_line
 from tallyhouse.operators.facts import SURROGATE_KEYS, Dimensions, period_of_key
@@ -165,12 +165,12 @@ class SummaryLedger(Ledger):
 
 def add_up(entries: DataFrame, by: Sequence[str]) -> DataFrame:
     """Sum whichever measures the entries have. Sums over nothing are zero."""
-    columns = entries.columns
-    sums = []
-    for name in (name for name in MEASURES if name in columns):
-        data_type = "bigint" if name.endswith("_count") else MONEY
-        sums.append(F.expr(f"cast(coalesce(sum({name}), 0) AS {data_type}) AS {name}"))
-    return entries.groupBy(*by).agg(*sums)
+    present = [name for name in entries.columns if name in MEASURES]
+    counts = [name for name in present if name.endswith("_count")]
+    return entries.groupBy(*by).agg(
+        *bulk_totals(*(name for name in present if name not in counts)),
+        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts),
+    )
 
 
 def finance_monthly(cell_totals: DataFrame, *kept: str) -> DataFrame:

@@ -80,9 +80,7 @@ def issue_controls(marts: Marts, customers: DataFrame, calendar: Calendar) -> Da
     emptied = [_one_if_empty(rows) for name, rows in marts.items() if name != "scenario_analysis"]
     return _tally(
         issue_register_id_unique=_surplus(register, "issue_id"),
-        issue_register_valid_periods=register.where(
-            F.col("period").isNull() | ~in_calendar("period", calendar)
-        ),
+        issue_register_valid_periods=register.where(~in_calendar("period", calendar)),
         issue_register_valid_regions=strangers(issues.FORECAST, names("region")),
         issue_register_valid_customers=strangers(issues.CUSTOMER, names("customer_name")),
         issue_register_valid_opex_entities=strangers(issues.OPEX, lines),

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import groupby
+from operator import attrgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import date_in_calendar, in_calendar
@@ -40,18 +42,21 @@ class Chart:
     scan; a larger one is stored and joined.
     """
 
-    def __init__(self, postings: DataFrame):
-        pairs = postings.select("account", "account_category").distinct()
-        found = pairs.limit(MAX_INLINE_ACCOUNTS + 1).collect()
-        self._inline: dict[str, list[str]] = defaultdict(list)
-        categories = {pair.account_category for pair in found}
-        small = len(found) <= MAX_INLINE_ACCOUNTS and len(categories) <= MAX_INLINE_CATEGORIES
-        if small and not any(None in pair for pair in map(tuple, found)):
-            for account, category in dict(sorted(found, reverse=True)).items():
-                self._inline[category].append(account)
-            schema = "account string, account_category string"
-            pairs = literal_table(postings.sparkSession, (pair.asDict() for pair in found), schema)
-        self._pairs = pairs
+    def __init__(self, postings: DataFrame, max_inline: int = MAX_INLINE_ACCOUNTS):
+        self._pairs = postings.select("account", "account_category").distinct()
+        self._inline: Column | None = None
+        found = self._pairs.head(max_inline + 1)
+        complete = all(None not in tuple(pair) for pair in found)
+        few_categories = len({pair.account_category for pair in found}) <= MAX_INLINE_CATEGORIES
+        if 0 < len(found) <= max_inline and complete and few_categories:
+            members = defaultdict(list)
+            for account, pairs in groupby(sorted(found), attrgetter("account")):
+                members[next(pairs).account_category].append(account)
+            account = F.col("account")
+            self._inline = first_label({name: account.isin(own) for name, own in members.items()})
+            self._pairs = literal_table(
+                postings.sparkSession, map(Row.asDict, found), self._pairs.schema.toDDL()
+            )
 
     @computed_once
     def accounts(self) -> DataFrame:
@@ -60,14 +65,12 @@ class Chart:
             F.min("account_category").alias("account_category"),
             F.count("*").cast("int").alias("category_count"),
         )
-        return accounts if self._inline else materialize(accounts, "accounts")
+        return materialize(accounts, "accounts") if self._inline is None else accounts
 
     def categorise(self, rows: DataFrame, name: str = "account_category") -> DataFrame:
         """Set the column ``name`` to each row's category, or to null for an unknown account."""
-        if self._inline:
-            account = F.col("account")
-            members = {category: account.isin(names) for category, names in self._inline.items()}
-            return rows.withColumn(name, first_label(members))
+        if self._inline is not None:
+            return rows.withColumn(name, self._inline)
         categories = self.accounts.select("account", F.col("account_category").alias(name))
         return join_lookup(rows.drop(name), categories, "account")
 
@@ -95,7 +98,7 @@ class MasterData:
         for name in columns:
             flag = f"known_{name}"
             if name == "period":
-                known = F.col(name).isNotNull() & in_calendar(name, self.calendar)
+                known = in_calendar(name, self.calendar)
             elif name.endswith("_date"):
                 known = date_in_calendar(name, self.calendar)
             elif name == "account":
