@@ -97,7 +97,8 @@ def _centres(features: DataFrame, scaled: list[Column], rows: int, count: int) -
     points = laid_out.sortWithinPartitions("customer_id").select(
         array_to_vector(F.array(*scaled)).alias("features")
     )
-    fitted = KMeans(k=count, seed=SEED, tol=SETTLED, maxIter=100).fit(points)
+    # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
+    fitted = KMeans(k=count, seed=SEED, tol=SETTLED, maxIter=100, solver="row").fit(points)
     return sorted(centre.round(9).tolist() for centre in fitted.clusterCenters())
 
 

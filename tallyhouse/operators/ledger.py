@@ -160,17 +160,14 @@ class SummaryLedger(Ledger):
         if not self._grain <= set(by):
             return super().totals(*by, posted_only=posted_only)
         entries = _derive(self.entries(by, posted_only), by)
-        return entries.select(*by, *(name for name in MEASURES if name in entries.columns))
+        present = [name for name in entries.columns if name in MEASURES]
+        return entries.selectExpr(*by, *(f"coalesce({name}, 0) AS {name}" for name in present))
 
 
 def add_up(entries: DataFrame, by: Sequence[str]) -> DataFrame:
     """Sum whichever measures the entries have. Sums over nothing are zero."""
     present = [name for name in entries.columns if name in MEASURES]
-    counts = [name for name in present if name.endswith("_count")]
-    return entries.groupBy(*by).agg(
-        *bulk_totals(*(name for name in present if name not in counts)),
-        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts),
-    )
+    return entries.groupBy(*by).agg(*map(_sum_of, present))
 
 
 def finance_monthly(cell_totals: DataFrame, *kept: str) -> DataFrame:
@@ -209,6 +206,12 @@ def by_own_category(postings: DataFrame) -> DataFrame:
     return postings.withColumn("actual_amount", F.col("amount")).withColumns(measures)
 
 
+def _sum_of(measure: str) -> Column:
+    if measure.endswith("_count"):
+        return F.expr(f"coalesce(sum({measure}), 0) AS {measure}")
+    return bulk_totals(measure)[0]
+
+
 def _posted(postings: DataFrame, keys: Sequence[str]) -> DataFrame:
     return postings.selectExpr(*keys, "amount AS actual_amount", "1L AS posting_count")
 

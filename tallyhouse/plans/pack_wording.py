@@ -128,7 +128,7 @@ SECTIONS = {
     "Opportunities": [
         Passage(
             "headline",
-            "Opportunities due to close in {period} total {gross_amount}, or {weighted_amount} "
+            "Opportunities closing in {period} total {gross_amount}, or {weighted_amount} "
             "weighted by probability, which covers forecast revenue {coverage}.\n",
         ),
         Passage("earlier_coverage", "Six months earlier, in {period}, coverage was {coverage}.\n"),

@@ -11,13 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StringType, StructField
 
-from tallyhouse.functions.text import first_label
+from tallyhouse.functions.text import first_label, surround
 from tallyhouse.sources import schemas
 
 LOADED = "loaded"
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_SPLIT_OPTIONS = {"escape": '"', "nullValue": "", "emptyValue": ""}
+_FIELD = r'(?:"((?:[^"]++|"")*+)"|([^",]*+))'
 
 
 def records(lines: DataFrame) -> DataFrame:
@@ -34,11 +33,10 @@ def parse_lines(lines: DataFrame, extract: str) -> DataFrame:
     schema = schemas.DELIVERED[extract]
     text, raw = F.col("line_text"), F.col("raw")
     well_formed = text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
-    as_text = ", ".join(f"{name} string" for name in schema.names)
     split = (
         records(lines)
         .where(F.col("extract_name") == extract)
-        .withColumn("raw", F.when(well_formed, F.from_csv(text, as_text, _SPLIT_OPTIONS)))
+        .withColumn("raw", F.when(well_formed, _split(text, schema.names)))
     )
 
     typed = {field.name: _typed(raw[field.name], field) for field in schema}
@@ -76,6 +74,17 @@ def read_lines(spark: SparkSession, path: str, extract: str, file_id: int) -> Da
     )
 
 
+def _split(text: Column, names: list[str]) -> Column:
+    """A well-formed line as a struct of texts."""
+    # Outside quotes, from_csv takes U+FFFF for the end of the record and drops the rest.
+    all_quoted = F.regexp_replace(surround("", text, ","), f"{_FIELD},", '"$1$2",')
+    return F.from_csv(
+        F.when(text.contains("\uffff"), all_quoted).otherwise(text),
+        ", ".join(f"{name} string" for name in names),
+        {"escape": '"', "nullValue": "", "emptyValue": ""},
+    )
+
+
 def _typed(text: Column, field: StructField) -> Column:
     """The text as the field's type; null unless it is written in the one accepted way."""
     match field.dataType:
