@@ -8,14 +8,16 @@ Each is a list-valued column, so one pass can apply them all and only findings a
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.commentary.field_rules import PRIORITIES
-from tallyhouse.functions.arrays import last_per_key, or_empty, present, repeated
+from tallyhouse.commentary.packets import with_packet
+from tallyhouse.functions.arrays import look_up, or_empty, present, repeated
 from tallyhouse.functions.text import first_label
-from tallyhouse.operators.joins import join_lookup
 
 # The phrases that assert a cause.
 CAUSAL_PHRASES = (
@@ -48,9 +50,14 @@ def citable_ids() -> dict[str, Column]:
 
 
 def issue_severities() -> dict[str, Column]:
-    """What :func:`priority_violations` needs to know about a packet: each issue's severity."""
-    issues = F.arrays_zip("issues.issue_id", "issues.severity")
-    return {"packet_severities": F.map_from_entries(last_per_key(issues, "issue_id"))}
+    """What :func:`priority_violations` needs to know about a packet: each issue's severity.
+
+    The lists are reversed, because the last of the issues that share an id counts.
+    """
+    return {
+        "rated_issue_ids": F.reverse("issues.issue_id"),
+        "severities": F.reverse("issues.severity"),
+    }
 
 
 def reference_violations() -> Column:
@@ -92,7 +99,7 @@ def priority_violations() -> Column:
 
     def compared(insight: Column, number: Column) -> Column:
         severities = F.transform(
-            insight["issue_ids"], lambda cited: F.try_element_at("packet_severities", cited)
+            insight["issue_ids"], lambda cited: look_up("severities", "rated_issue_ids", cited)
         )
         required = first_label(
             {priority: F.array_contains(severities, priority.title()) for priority in PRIORITIES}
@@ -148,7 +155,12 @@ def prose() -> Column:
 
 def claims(text: Column) -> dict[str, Column]:
     """Whether the text makes a ``numeric_claim`` and whether it makes a ``causal_claim``."""
-    return {"numeric_claim": text.rlike(NUMERIC_CLAIM), "causal_claim": text.rlike(CAUSAL_CLAIM)}
+    # Most texts have neither, which a plain search shows in half the time of the full patterns.
+    has_phrase = reduce(or_, (F.lower(text).contains(phrase) for phrase in CAUSAL_PHRASES))
+    return {
+        "numeric_claim": text.rlike(r"\p{Nd}") & text.rlike(NUMERIC_CLAIM),
+        "causal_claim": has_phrase & text.rlike(CAUSAL_CLAIM),
+    }
 
 
 def with_claims(drafts: DataFrame) -> DataFrame:
@@ -159,14 +171,12 @@ def with_claims(drafts: DataFrame) -> DataFrame:
 
 def check_references(drafts: DataFrame, packets: DataFrame) -> DataFrame:
     """One row per distinct :func:`reference_violations`. A missing packet holds nothing."""
-    joined = join_lookup(drafts, _digest(packets, citable_ids()), "packet_id")
-    return _findings(joined, reference_violations())
+    return _findings(with_packet(drafts, packets, citable_ids()), reference_violations())
 
 
 def check_priorities(drafts: DataFrame, packets: DataFrame) -> DataFrame:
     """One row per distinct :func:`priority_violations`."""
-    joined = join_lookup(drafts, _digest(packets, issue_severities()), "packet_id", "inner")
-    return _findings(joined, priority_violations())
+    return _findings(with_packet(drafts, packets, issue_severities()), priority_violations())
 
 
 def check_prose(drafts: DataFrame) -> DataFrame:
@@ -180,9 +190,5 @@ def _per_insight(check: Callable[[Column, Column], Column]) -> Column:
     return F.transform(or_empty("top_insights"), lambda insight, at: check(insight, at + 1))
 
 
-def _digest(packets: DataFrame, facts: dict[str, Column]) -> DataFrame:
-    return packets.withColumns(facts).select("packet_id", *facts)
-
-
 def _findings(drafts: DataFrame, violations: Column) -> DataFrame:
     return drafts.select("draft_id", F.inline(violations)).distinct()

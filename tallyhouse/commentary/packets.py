@@ -1,7 +1,4 @@
-"""Review packets: the issues, evidence and control totals given to a commentary writer.
-
-All work stays within a packet's own row, so nothing here shuffles.
-"""
+"""Review packets: the issues, evidence and control totals given to a commentary writer."""
 
 from __future__ import annotations
 
@@ -11,8 +8,18 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.arrays import last_per_key
 from tallyhouse.functions.numeric import totals_agree
 from tallyhouse.functions.text import display_value
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.reconciliation import LAYER_TOTALS
 
+# Checking a draft is slow work, so a popular packet's drafts are spread in small portions.
+DRAFTS_PER_TASK = 2_000
+
+
+def with_packet(drafts: DataFrame, packets: DataFrame, facts: dict[str, Column]) -> DataFrame:
+    """Add the ``period`` of each draft's packet and ``facts`` about it; nulls if there is none."""
+    digest = packets.withColumns(facts).select("packet_id", "period", *facts)
+    return join_lookup(drafts, digest, "packet_id", rows_per_task=DRAFTS_PER_TASK)
+
 
 def with_trust(packets: DataFrame) -> DataFrame:
     """Add whether controls passed, whether totals reconcile, and so whether it is ``trusted``."""

@@ -5,66 +5,55 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arrays import last_per_key, or_empty
+from tallyhouse.commentary.packets import with_packet
+from tallyhouse.functions.arrays import look_up, or_empty
 from tallyhouse.functions.text import display_value, surround
-from tallyhouse.operators.joins import join_lookup
 
-EVIDENCE_FIELDS = ("evidence_id", "metric", "value", "unit")
-ISSUE_FIELDS = ("issue_id", "issue_type", "severity", "entity_name")
+# The fields shown of each kind of record, its id first.
+SHOWN_FIELDS = {
+    "evidence": ("evidence_id", "metric", "value", "unit"),
+    "issues": ("issue_id", "issue_type", "severity", "entity_name"),
+}
 
 
 def citable_records() -> dict[str, Column]:
-    """A packet's evidence and issues as maps by id. Of a repeated id, the last item counts."""
-
-    def by_id(items: str, fields: tuple[str, ...]) -> Column:
-        records = F.arrays_zip(*(f"{items}.{field}" for field in fields))
-        key = fields[0]
-        return F.map_from_entries(
-            F.transform(last_per_key(records, key), lambda record: F.struct(record[key], record))
-        )
-
-    return {
-        "evidence_by_id": by_id("evidence", EVIDENCE_FIELDS),
-        "issues_by_id": by_id("issues", ISSUE_FIELDS),
-    }
+    """What :func:`cited` needs of a packet; reversed, because a repeated id's last item counts."""
+    facts = {}
+    for kind, fields in SHOWN_FIELDS.items():
+        facts[f"{kind}_records"] = F.reverse(F.arrays_zip(*(f"{kind}.{name}" for name in fields)))
+        facts[f"{kind}_keys"] = F.reverse(f"{kind}.{fields[0]}")
+    return facts
 
 
-def cited(ids: Column, records: str) -> Column:
-    """The records for the ids, in cited order. Null and unknown ids are left out."""
-    return F.array_compact(F.transform(or_empty(ids), lambda one: F.try_element_at(records, one)))
+def cited(ids: Column, kind: str) -> Column:
+    """The ``evidence`` or ``issues`` with these ids, in cited order; unknown ids are left out."""
+    found = F.transform(or_empty(ids), lambda one: look_up(f"{kind}_records", f"{kind}_keys", one))
+    return F.array_compact(found)
 
 
 def resolve_insights(drafts: DataFrame, packets: DataFrame) -> DataFrame:
     """One row per insight of each distinct draft whose packet exists, with what it cites."""
-    records = citable_records()
-    lookup = packets.withColumns(records).select("packet_id", "period", *records)
-    insights = (
-        drafts.select("draft_id", "packet_id", F.posexplode("top_insights").alias("at", "insight"))
-        .where(F.col("insight").isNotNull())
-        .selectExpr(
+    prose = ("summary", "business_implication", "recommended_follow_up")
+    lean = F.transform("top_insights", lambda insight: insight.dropFields(*prose)).alias("insights")
+    distinct = drafts.select("draft_id", "packet_id", lean).dropDuplicates(["draft_id"])
+
+    evidence_ids, issue_ids = F.col("insight.evidence_ids"), F.col("insight.issue_ids")
+    citations = F.size(or_empty(evidence_ids)) + F.size(or_empty(issue_ids))
+    return (
+        with_packet(distinct, packets, citable_records())
+        .select("*", F.posexplode("insights").alias("at", "insight"))
+        .where("period IS NOT NULL AND insight IS NOT NULL")
+        .withColumns({"evidence": cited(evidence_ids, "evidence"), "issues": cited(issue_ids, "issues")})
+        .select(
             "draft_id",
-            "packet_id",
-            "at + 1 AS insight_no",
-            *(f"insight.{name}" for name in ("insight_id", "title", "evidence_ids", "issue_ids")),
+            (F.col("at") + 1).alias("insight_no"),
+            "insight.insight_id",
+            "insight.title",
+            "period",
+            "evidence",
+            "issues",
+            (citations - F.size("evidence") - F.size("issues")).alias("unresolved_count"),
         )
-        .distinct()
-    )
-    resolved = join_lookup(insights, lookup, "packet_id", "inner").withColumns(
-        {
-            "evidence": cited(F.col("evidence_ids"), "evidence_by_id"),
-            "issues": cited(F.col("issue_ids"), "issues_by_id"),
-        }
-    )
-    citations = F.size(or_empty("evidence_ids")) + F.size(or_empty("issue_ids"))
-    return resolved.select(
-        "draft_id",
-        "insight_no",
-        "insight_id",
-        "title",
-        "period",
-        "evidence",
-        "issues",
-        (citations - F.size("evidence") - F.size("issues")).alias("unresolved_count"),
     )
 
 
@@ -77,7 +66,7 @@ def markdown() -> Column:
             label = surround("", item["metric"], ":")
             return F.concat_ws(" ", label, shown, surround("(`", item["evidence_id"], "`)"))
 
-        return F.transform(cited(ids, "evidence_by_id"), line)
+        return F.transform(cited(ids, "evidence"), line)
 
     def insight_section(insight: Column) -> Column:
         return _paragraphs(

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.commentary import guardrails, presentation
 from tallyhouse.commentary.field_rules import broken_fields
-from tallyhouse.commentary.packets import with_trust
+from tallyhouse.commentary.packets import with_packet, with_trust
 from tallyhouse.functions.text import first_label, labels_where
-from tallyhouse.operators.joins import join_lookup
 from tallyhouse.session import map_concurrently, materialize
 from tallyhouse.sources.snapshots import Snapshot, SnapshotStore
 
@@ -44,13 +43,18 @@ def judge_drafts(drafts: DataFrame, packets: DataFrame) -> DataFrame:
 
     The first check that fails decides: packet, trust, issues, field rules, guardrails.
     """
-    facts = (
-        guardrails.citable_ids() | guardrails.issue_severities() | presentation.citable_records()
-    )
-    lookup = with_gate(packets).withColumns(facts)
-    lookup = lookup.select("packet_id", "period", "refusal", "refusal_reasons", *facts)
-    checked = join_lookup(drafts, lookup, "packet_id").withColumns(
-        {"broken_fields": broken_fields(), "breaches": _guardrail_breaches()}
+    facts = {
+        "refusal": F.col("refusal"),
+        "refusal_reasons": F.col("refusal_reasons"),
+        **guardrails.citable_ids(),
+        **guardrails.issue_severities(),
+        **presentation.citable_records(),
+    }
+    # A check is not run on a draft that an earlier one has refused.
+    checked = (
+        with_packet(drafts, with_gate(packets), facts)
+        .withColumn("broken_fields", F.when(F.col("refusal").isNull(), broken_fields()))
+        .withColumn("breaches", F.when(F.array_size("broken_fields") == 0, _guardrail_breaches()))
     )
     status = F.coalesce(
         F.when(F.col("period").isNull(), UNKNOWN_PACKET),
@@ -116,8 +120,8 @@ def release_commentary(drafts: DataFrame, packets: DataFrame, store: SnapshotSto
 
 
 def _with_records(insight: Column) -> Column:
-    evidence = presentation.cited(insight["evidence_ids"], "evidence_by_id")
-    issues = presentation.cited(insight["issue_ids"], "issues_by_id")
+    evidence = presentation.cited(insight["evidence_ids"], "evidence")
+    issues = presentation.cited(insight["issue_ids"], "issues")
     return insight.withField("evidence", evidence).withField("issues", issues)
 
 

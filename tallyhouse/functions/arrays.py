@@ -23,6 +23,11 @@ def repeated(values: Column) -> Column:
     return F.array_distinct(twins)
 
 
+def look_up(items: Column | str, keys: Column | str, wanted: Column) -> Column:
+    """The first item whose entry in the parallel list ``keys`` is ``wanted``; null if none is."""
+    return F.get(items, F.array_position(keys, wanted).cast("int") - 1)
+
+
 def last_per_key(items: Column | str, key: str) -> Column:
     """Of a list of structs, the last one for each non-null value of the field ``key``."""
     numbered = F.transform(

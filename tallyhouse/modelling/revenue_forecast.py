@@ -7,7 +7,7 @@ It is fitted to least absolute error, by which it is also judged, through reweig
 
 from __future__ import annotations
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,7 +132,7 @@ def _fit(training: DataFrame) -> LinearModel:
     if training.isEmpty():
         return LinearModel({"last_quarter": 1.0})
     features = [*_FEATURES, *indicators(training, ["segment", "region"])]
-    estimator = LinearRegression(solver="normal", weightCol="weight", regParam=RIDGE)
+    estimator = GeneralizedLinearRegression(family="gaussian", weightCol="weight", regParam=RIDGE)
     size = F.col("size")
     model = LinearModel.fit(estimator, training.withColumn("weight", size), features)
     for _ in range(REWEIGHTINGS):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.session import materialize
 
-ROWS_PER_TASK = 500_000
+ROWS_PER_TASK = 100_000
 # Any key beyond the busiest ten thousand holds under 0.01% of the rows and joins unsalted.
 MAX_SALTED_KEYS = 10_000
+# Salts are hashed to partitions, so it takes a few per partition to load them evenly.
+_SALTS_PER_PARTITION = 8
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -21,7 +24,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "left",
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
     """Join to a lookup with one row per key: broadcast if it is small, else salted.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. The salted way reads the key column
@@ -29,20 +38,22 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left")
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, key, how)
+    return salted_join(rows, lookup, key, how, rows_per_task)
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str, rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, rows_per_task: int
 ) -> DataFrame:
     """Shuffle join that spreads each busy key, null included, over as many tasks as it fills.
 
     Only the busy keys' lookup rows are copied. The salt is the input partition, which
     separates even identical rows and stays the same when a task is retried.
     """
+    most_ways = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = F.least(F.ceil(F.count("*") / rows_per_task), F.lit(most_ways)).cast("int")
     busy = materialize(
         rows.groupBy(F.col(key).alias("_busy_key"))
-        .agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("_ways"))
+        .agg(needed.alias("_ways"))
         .where(F.col("_ways") > 1)
         .orderBy(F.desc("_ways"), "_busy_key")
         .limit(MAX_SALTED_KEYS),
@@ -63,7 +74,7 @@ def salted_join(
 
 
 def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner"
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Equi-join in which null is a key like any other. The left side's keys are kept."""
     aliases = {key: f"_right_{key}" for key in keys}

@@ -8,7 +8,7 @@ in each task before anything is shuffled, however much of the ledger one custome
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from tallyhouse.operators.dimensions import statement_line
 from tallyhouse.operators.facts import SURROGATE_KEYS, Dimensions, period_of_key
 from tallyhouse.operators.joins import fits_broadcast, join_lookup
 from tallyhouse.operators.master_data import MasterData
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, union_all
 
 CELL = ("period", "account", "department", "customer_id", "product_id")
 
@@ -62,9 +62,6 @@ class Ledger(ABC):
     """Loaded postings and plan lines. Unlisted customers and products count as null."""
 
     @abstractmethod
-    def entries(self, attributes: Sequence[str], posted_only: bool = False) -> DataFrame:
-        """Rows with the attributes and all measures, at this grain or a finer one."""
-
     def totals(self, *by: str, posted_only: bool = False) -> DataFrame:
         """All measures, one row per combination of ``by`` that has a posting or a plan line.
 
@@ -72,8 +69,6 @@ class Ledger(ABC):
         ``posted_only`` the plan is not read. Measures that go unused are never computed,
         and a filter on ``by`` is applied before summing.
         """
-        entries = self.entries(_underlying(by), posted_only)
-        return add_up(_derive(entries, by), by)
 
     def customer_totals(self, *by: str, posted_only: bool = True) -> DataFrame:
         """The :meth:`totals` of each listed customer."""
@@ -91,52 +86,64 @@ class ExtractLedger(Ledger):
     def __init__(self, master: MasterData):
         self._master = master
 
-    def entries(self, attributes: Sequence[str], posted_only: bool = False) -> DataFrame:
-        entries = self._entries_by_source_customer(attributes, posted_only)
-        if "customer_id" not in entries.columns:
-            return entries
-        customers = self._listed("customer_id", attributes)
+    def totals(self, *by: str, posted_only: bool = False) -> DataFrame:
+        own = [name for name in by if _business_key(name) != "customer_id"]
+        if len(own) == len(by):
+            return add_up(self.entries(*by, posted_only=posted_only), by)
+
+        entries = self.entries("customer_id", *own, posted_only=posted_only)
+        customers = self._listed("customer_id", by)
         if not fits_broadcast(customers):
             # Summing first leaves even the largest customer with few rows to shuffle.
-            kept = [name for name in attributes if name in entries.columns]
-            entries = add_up(entries, _unique(["customer_id", *kept]))
-        return _null_unless_listed(entries.join(customers, "customer_id", "left"), "customer_id")
+            entries = add_up(entries, ["customer_id", *own])
+        entries = _null_unless_listed(entries.join(customers, "customer_id", "left"), "customer_id")
+        return add_up(_derive(entries, by), by)
 
     def customer_totals(self, *by: str, posted_only: bool = True) -> DataFrame:
-        """Sum by the customer id as written and look customers up last, on the fewest rows."""
-        described = [name for name in by if name in DESCRIPTIONS["customer_id"]]
-        grain = ["customer_id", *(name for name in by if name not in described)]
-        entries = self._entries_by_source_customer(_underlying(grain), posted_only)
-        customers = self._master.members("customer_id").select("customer_id", *described)
-        return add_up(_derive(entries, grain), grain).join(customers, "customer_id")
-
-    def _entries_by_source_customer(self, attributes: Sequence[str], posted_only: bool) -> DataFrame:
-        """Distinct source rows with all but the customer's attributes resolved."""
+        """Unlisted ids need not be merged here, so customers are always looked up last."""
+        grain = ["customer_id", *(name for name in by if _business_key(name) != "customer_id")]
+        sums = add_up(self.entries(*grain, posted_only=posted_only), grain)
+        return sums.join(self._listed("customer_id", by).drop("_listed"), "customer_id")
+
+    def described_cells(self) -> DataFrame:
+        """The :meth:`totals` per cell, with every description.
+
+        Descriptions are added last, to keep the rows narrow while they are summed. Only those of
+        customers too many to broadcast ride along, which spares joining them a second time.
+        """
+        early = ["account"]
+        if not fits_broadcast(self._master.members("customer_id")):
+            early.append("customer_id")
+        cells = self.totals(*CELL, *(name for key in early for name in DESCRIPTIONS[key]))
+        for key in (key for key in DESCRIPTIONS if key not in early):
+            cells = cells.join(self._listed(key, DESCRIBED).drop("_listed"), key, "left")
+        return cells
+
+    def entries(self, *attributes: str, posted_only: bool = False) -> DataFrame:
+        """Each distinct posting and plan line with its measures; ``customer_id`` as written."""
         master = self._master
-        wanted = set(attributes) - {"account_category"}
-        keys = [key for key in CELL if wanted & {key, *DESCRIPTIONS.get(key, ())}]
-        keys.append("account_category")
+        needed = {_business_key(name) for name in attributes if name != "account_category"}
+        keys = [*(key for key in CELL if key in needed), "account_category"]
 
         # Postings with one id are copies, so the id and the needed columns identify a posting.
         postings = master.chart.categorise(master.loadable("erp_transactions"))
-        entries = _posted(postings.select("transaction_id", *keys, "amount").distinct(), keys)
+        entries = _posted(postings.selectExpr("transaction_id", *keys, "amount").distinct(), keys)
         if not posted_only:
             plan = master.chart.categorise(master.loadable("epm_plan").distinct())
-            planned = _planned(plan, keys, "forecast_amount")
-            entries = entries.unionByName(planned, allowMissingColumns=True)
+            entries = union_all([entries, _planned(plan, keys, "forecast_amount")])
 
         entries = _with_measures(entries, keys, posted_only)
         if "product_id" in keys:
             entries = join_lookup(entries, self._listed("product_id", attributes), "product_id")
             entries = _null_unless_listed(entries, "product_id")
         if "functional_group" in attributes:
-            groups = master.members("department").select("department", "functional_group")
+            groups = self._listed("department", attributes).drop("_listed")
             entries = join_lookup(entries, groups, "department")
-        return entries
+        return _derive(entries, attributes)
 
     def _listed(self, key: str, attributes: Sequence[str]) -> DataFrame:
         described = [name for name in DESCRIPTIONS[key] if name in attributes]
-        return self._master.members(key).select(key, *described, F.lit(True).alias("_listed"))
+        return self._master.members(key).selectExpr(key, *described, "true AS _listed")
 
 
 class SummaryLedger(Ledger):
@@ -151,15 +158,12 @@ class SummaryLedger(Ledger):
         """The ledger behind a stored :func:`described_finance_monthly`."""
         return cls(_with_measures(mart, [*CELL, *DESCRIBED]), CELL)
 
-    def entries(self, attributes: Sequence[str], posted_only: bool = False) -> DataFrame:
-        if posted_only:
-            return self._summary.where(F.col("posting_count") > 0).drop(*PLANNED_MEASURES)
-        return self._summary
-
     def totals(self, *by: str, posted_only: bool = False) -> DataFrame:
+        entries = _derive(self._summary, by)
+        if posted_only:
+            entries = entries.where("posting_count > 0").drop(*PLANNED_MEASURES)
         if not self._grain <= set(by):
-            return super().totals(*by, posted_only=posted_only)
-        entries = _derive(self.entries(by, posted_only), by)
+            return add_up(entries, by)
         present = [name for name in entries.columns if name in MEASURES]
         return entries.selectExpr(*by, *(f"coalesce({name}, 0) AS {name}" for name in present))
 
@@ -234,8 +238,13 @@ def _null_unless_listed(entries: DataFrame, key: str) -> DataFrame:
     return entries.withColumn(key, F.when(F.col("_listed"), F.col(key))).drop("_listed")
 
 
-def _underlying(attributes: Sequence[str]) -> list[str]:
-    return _unique(DERIVED[name][0] if name in DERIVED else name for name in attributes)
+def _business_key(attribute: str) -> str:
+    """The part of the cell that an attribute depends on."""
+    source = DERIVED[attribute][0] if attribute in DERIVED else attribute
+    for key in CELL:
+        if source == key or source in DESCRIPTIONS.get(key, ()):
+            return key
+    raise ValueError(f"the ledger has no attribute {attribute!r}")
 
 
 def _derive(entries: DataFrame, attributes: Sequence[str]) -> DataFrame:
@@ -244,7 +253,3 @@ def _derive(entries: DataFrame, attributes: Sequence[str]) -> DataFrame:
             source, compute = DERIVED[name]
             entries = entries.withColumn(name, compute(F.col(source)))
     return entries
-
-
-def _unique(names: Iterable[str]) -> list[str]:
-    return list(dict.fromkeys(names))

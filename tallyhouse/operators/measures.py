@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import (
     accuracy,
+    bulk_totals,
     change_bps,
     gross_margin,
     growth,
@@ -123,7 +124,7 @@ def measures_cube(ledger: Ledger) -> DataFrame:
         cells,
         always=["customer_id", *fixed],
         optional=shared,
-        sums=[*totals(*amounts), F.sum("revenue_posting_count").alias("invoices")],
+        sums=[*bulk_totals(*amounts), F.sum("revenue_posting_count").alias("invoices")],
     )
     kept = [*shared, *(f"by_{name}" for name in shared)]
     paying = F.col("customer_id").isNotNull() & (F.col("invoices") > 0)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import MONEY, ratio, total, totals
 from tallyhouse.functions.periods import in_calendar, month_start
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import fits_broadcast, join_null_safe
 from tallyhouse.operators.ledger import CELL
 from tallyhouse.settings import Calendar
 
@@ -36,15 +36,20 @@ def as_changes(revisions: DataFrame) -> DataFrame:
     return revisions.select(*PLAN_KEY, nothing, _revision().alias("revision"))
 
 
-def keep_winners(rows: DataFrame) -> DataFrame:
+def keep_winners(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Reduce stored rows and changes to each key's opening amount and winning revision.
 
     Taking a maximum does not care about order or repeats, so batches may come in any order and
     more than once. A withdrawal stays stored, so an older submission cannot revive its key.
+    If the batch is small, the stored rows that it does not name pass without a shuffle.
     """
-    return rows.groupBy(*PLAN_KEY).agg(
-        F.max("opening_amount").alias("opening_amount"), F.max("revision").alias("revision")
-    )
+    untouched, keys = stored.limit(0), changes.select(*PLAN_KEY)
+    if fits_broadcast(keys):
+        untouched = join_null_safe(stored, F.broadcast(keys), PLAN_KEY, "anti")
+        stored = join_null_safe(stored, F.broadcast(keys), PLAN_KEY, "semi")
+    contested = stored.unionByName(changes).groupBy(*PLAN_KEY)
+    winners = contested.agg(*(F.max(name).alias(name) for name in ("opening_amount", "revision")))
+    return untouched.unionByName(winners)
 
 
 def current_plan(stored: DataFrame) -> DataFrame:
@@ -80,11 +85,10 @@ def vintage_accuracy(
         winner = F.max(F.when(known, _revision()))
         return F.struct(F.lit(days).alias("lead_days"), winner.alias("revision"))
 
-    forecasts = (
-        revisions.where(in_calendar("period", calendar) & (F.col("scenario_version") == "Forecast"))
-        .groupBy(*CELL)
-        .agg(F.array(*map(standing, lead_days)).alias("vintages"))
-    )
+    revised = revisions.where(in_calendar("period", calendar)).where("scenario_version = 'Forecast'")
+    forecasts = revised.groupBy(*CELL).agg(F.array(*map(standing, lead_days)).alias("vintages"))
+    if fits_broadcast(cells := revised.select(*CELL)):
+        postings = join_null_safe(postings, F.broadcast(cells), CELL, "semi")
     actuals = (
         postings.where(in_calendar("period", calendar))
         .select("transaction_id", *CELL, "amount")
@@ -95,7 +99,7 @@ def vintage_accuracy(
     actual, forecast = F.zeroifnull("amount"), F.col("revision.amount")
     size = total(F.abs(forecast))
     return (
-        join_null_safe(forecasts, actuals, list(CELL), "left")
+        join_null_safe(forecasts, actuals, CELL, "left")
         .select("period", "amount", F.inline("vintages"))
         .where(~F.col("revision.withdrawn"))
         .groupBy("period", "lead_days")

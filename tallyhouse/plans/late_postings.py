@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numeric import MONEY, totals
 from tallyhouse.functions.periods import period_partition
 from tallyhouse.operators.master_data import MasterData
-from tallyhouse.session import materialize, scratch_path
+from tallyhouse.session import materialize, scratch_path, union_all
 from tallyhouse.settings import DEFAULTS
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.snapshots import Snapshot, SnapshotStore
@@ -80,8 +80,9 @@ def late_posting_refresh(
     return restatements(refresh_totals(master, store, closed_at), refresh_totals(master, store))
 
 
-def _add_up(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_KEY).agg(*totals("amount"), F.sum("posting_count").alias("posting_count"))
+def _add_up(*parts: DataFrame) -> DataFrame:
+    lines = union_all(parts).groupBy(*_KEY)
+    return lines.agg(*totals("amount"), F.sum("posting_count").alias("posting_count"))
 
 
 def _timestamp(text: str) -> Column:

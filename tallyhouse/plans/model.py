@@ -86,7 +86,7 @@ class FinanceModel:
     @property
     def money_facts(self) -> DataFrame:
         """Every loaded posting and plan line with its actual, budget and forecast amount."""
-        return ledger.ExtractLedger(self.master).entries(["period"])
+        return ledger.ExtractLedger(self.master).entries("period")
 
     @computed_once
     def opportunities(self) -> DataFrame:

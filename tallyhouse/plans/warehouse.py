@@ -96,10 +96,7 @@ class StoredMarts(FinanceModel):
 
     @table
     def finance_monthly(self) -> DataFrame:
-        cells = ledger.ExtractLedger(self.master).totals(*ledger.CELL, "account_category")
-        for key in ("department", "product_id", "customer_id"):
-            cells = cells.join(self.members(key).select(key, *ledger.DESCRIPTIONS[key]), key, "left")
-        return ledger.described_finance_monthly(cells)
+        return ledger.described_finance_monthly(ledger.ExtractLedger(self.master).described_cells())
 
     @computed_once
     def ledger(self) -> ledger.Ledger:

@@ -126,15 +126,16 @@ class Attempt(Snapshot):
         name: str,
         changes: DataFrame,
         partition: Column,
-        combine: Callable[[DataFrame], DataFrame],
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> None:
         """Upsert: rewrite only the partitions that ``changes`` touch.
 
-        ``combine`` reduces their stored rows and the changes, stacked, to one row per key.
+        ``combine`` gets their stored rows and the changes, both of one shape, and returns the
+        partitions' new rows.
         """
         labels = [label for (label,) in changes.select(partition).distinct().collect()]
-        stacked = changes.unionByName(self.read(name, labels)) if name in self else changes
-        self.replace(name, combine(stacked), partition, labels)
+        stored = self.read(name, labels) if name in self else changes.limit(0)
+        self.replace(name, combine(stored, changes), partition, labels)
 
     def write_document(self, name: str, pieces: Iterable[str]) -> None:
         self.store.folder.create_text(self._place(name), pieces)

@@ -9,7 +9,7 @@ from tallyhouse.functions.numeric import gross_margin, totals
 from tallyhouse.functions.periods import in_calendar, period_partition
 from tallyhouse.operators.ledger import by_own_category
 from tallyhouse.operators.master_data import MasterData
-from tallyhouse.session import union_all
+from tallyhouse.session import materialize, union_all
 from tallyhouse.settings import DEFAULTS
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.snapshots import Attempt
@@ -47,7 +47,8 @@ class LiveCustomers(StreamJob):
 
     def apply(self, batch: DataFrame, attempt: Attempt) -> None:
         regions = self._master.members("customer_id").select("customer_id", "region")
-        changes = _add_up(batch).join(regions, "customer_id").withColumn("as_of", F.lit(attempt.version))
+        sums = _add_up(batch, F.lit(attempt.version).alias("as_of"))
+        changes = materialize(sums.join(regions, "customer_id"), "customer-changes")
         attempt.merge(CUSTOMER_MONTHS, changes, period_partition(), _combine)
 
     def result(self) -> DataFrame:
@@ -69,6 +70,7 @@ def _add_up(rows: DataFrame, *also: Column) -> DataFrame:
     return rows.groupBy("period", "customer_id").agg(*totals("revenue", "cogs"), tickets, *also)
 
 
-def _combine(rows: DataFrame) -> DataFrame:
+def _combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """A customer that has moved since a month was stored keeps one row, with its new region."""
-    return _add_up(rows, F.max_by("region", "as_of").alias("region"), F.max("as_of").alias("as_of"))
+    region, as_of = F.max_by("region", "as_of").alias("region"), F.max("as_of").alias("as_of")
+    return _add_up(stored.unionByName(changes), region, as_of)

@@ -38,12 +38,12 @@ def test_the_second_of_two_writers_is_refused(store):
 
 
 def test_merge_rewrites_only_touched_partitions(spark, store):
+    def add(stored, changes):
+        return stored.union(changes).groupBy("key").agg(F.sum("n").alias("n"))
+
     def merge(values):
         attempt = store.update()
-        changes = spark.sql(f"VALUES {values} t(key, n)")
-        attempt.merge(
-            "sums", changes, F.col("key"), lambda both: both.groupBy("key").agg(F.expr("sum(n) n"))
-        )
+        attempt.merge("sums", spark.sql(f"VALUES {values} t(key, n)"), F.col("key"), add)
         return attempt.publish()
 
     before, after = merge("('a', 1), ('b', 2)"), merge("('b', 3), ('c', 4)")
