@@ -64,7 +64,9 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and print what it published. Bad input or failed controls give status 1."""
-    parser = ArgumentParser("tallyhouse", None, __doc__, formatter_class=RawDescriptionHelpFormatter)
+    parser = ArgumentParser(
+        prog="tallyhouse", description=__doc__, formatter_class=RawDescriptionHelpFormatter
+    )
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, arguments) in _COMMANDS.items():
         subparser = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.commentary import field_rules, release, writers
 from tallyhouse.commentary.guardrails import CAUSAL_PHRASES
-from tallyhouse.session import materialize, union_all
+from tallyhouse.session import materialize, shuffle_partitions, union_all
 from tallyhouse.sources import schemas
 
 # Ship the writers' code with the job, so executors don't need this package installed.
@@ -36,7 +36,8 @@ def instructions() -> str:
             "and equals the highest severity among the insight's issues.",
             f"category is one of {', '.join(field_rules.CATEGORIES)}.",
             "Each insight_id is different, and is AI- followed by capitals, digits or hyphens.",
-            "Cite only ids found in the packet, each once per list. known_facts lists evidence ids.",
+            "Cite only ids found in the packet, each once per list.",
+            "known_facts holds evidence ids and nothing else.",
             "Put no digits in any text: readers see the figures of the evidence you cite.",
             f"Claim no causes, and never write: {', '.join(CAUSAL_PHRASES)}.",
         ]
@@ -69,8 +70,8 @@ def write_drafts(packets: DataFrame, writer: writers.Writer, calls_per_task: int
         release.with_gate(packets)
         .where(F.col("refusal").isNull())
         .select("packet_id", F.to_json(F.struct("period", "issues", "evidence")).alias("packet"))
-        # Waiting for answers dominates, so spread even a small file over all cores.
-        .repartition(spark.sparkContext.defaultParallelism, "packet_id")
+        # Waiting for answers dominates, so even a small file is spread over many tasks.
+        .repartition(shuffle_partitions(spark), "packet_id")
         .mapInPandas(ask_all, "answer string, writer_error string, packet_id bigint")
         .withColumn("drafted_at", F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()))
     )

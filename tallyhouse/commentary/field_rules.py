@@ -46,7 +46,9 @@ def _no_repeats(ids: Column) -> Column:
 
 
 def _only_evidence_ids(facts: Column) -> Column:
-    return F.forall(facts, lambda fact: (fact != "") & (fact == F.upper(fact)) & ~fact.contains(" "))
+    return F.forall(
+        facts, lambda fact: (fact != "") & (fact == F.upper(fact)) & ~fact.contains(" ")
+    )
 
 
 _CONTENT_RULES: dict[str, Callable[[Column], Column]] = {

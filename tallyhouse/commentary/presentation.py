@@ -43,7 +43,8 @@ def resolve_insights(drafts: DataFrame, packets: DataFrame) -> DataFrame:
         with_packet(distinct, packets, citable_records())
         .select("*", F.posexplode("insights").alias("at", "insight"))
         .where("period IS NOT NULL AND insight IS NOT NULL")
-        .withColumns({"evidence": cited(evidence_ids, "evidence"), "issues": cited(issue_ids, "issues")})
+        .withColumn("evidence", cited(evidence_ids, "evidence"))
+        .withColumn("issues", cited(issue_ids, "issues"))
         .select(
             "draft_id",
             (F.col("at") + 1).alias("insight_no"),

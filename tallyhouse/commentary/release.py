@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.commentary import guardrails, presentation
 from tallyhouse.commentary.field_rules import broken_fields
 from tallyhouse.commentary.packets import with_packet, with_trust
-from tallyhouse.functions.text import first_label, labels_where
+from tallyhouse.functions.text import first_label, labels_where, surround
 from tallyhouse.session import map_concurrently, materialize
 from tallyhouse.sources.snapshots import Snapshot, SnapshotStore
 
@@ -129,7 +129,7 @@ def _guardrail_breaches() -> Column:
     """All guardrail findings of a draft, as short texts for its diagnostic."""
 
     def described(finding: Column, kind: Column, detail: str) -> Column:
-        place = F.when(finding["insight_no"] > 0, F.concat(F.lit("insight "), finding["insight_no"]))
+        place = F.when(finding["insight_no"] > 0, surround("insight ", finding["insight_no"]))
         return F.concat_ws(": ", place, kind, finding[detail])
 
     def claims_in(text: Column) -> Column:

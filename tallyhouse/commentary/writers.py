@@ -56,7 +56,7 @@ class ChatModelWriter:
             try:
                 return self._send(request)
             except OSError as error:
-                if isinstance(error, urllib.error.HTTPError) and error.code not in _RETRYABLE_STATUS:
+                if not _may_pass(error):
                     raise
                 time.sleep(self.backoff_seconds * 2**retry)
         return self._send(request)
@@ -74,7 +74,9 @@ class TemplateWriter:
 
     def __call__(self, instructions: str, packet: str) -> str:
         content = json.loads(packet)
-        issues, evidence = _by_id(content["issues"], "issue"), _by_id(content["evidence"], "evidence")
+        issues = _by_id(content["issues"], "issue")
+        evidence = _by_id(content["evidence"], "evidence")
+        facts = [name for name in evidence if name.isupper() and " " not in name]
         insights = []
         for severity in ("High", "Medium", "Low"):
             cited = [issue for issue in issues.values() if issue.get("severity") == severity][:6]
@@ -82,9 +84,9 @@ class TemplateWriter:
                 insights.append(_insight(severity, cited, evidence))
         return json.dumps(
             {
-                "executive_summary": "The verified data shows open issues, grouped here by severity.",
+                "executive_summary": "The verified data shows open issues, grouped by severity.",
                 "top_insights": insights,
-                "known_facts": [name for name in evidence if name.isupper() and " " not in name][:15],
+                "known_facts": facts[:15],
                 "unresolved_questions": ["Which of these conditions will last into next month?"],
                 "recommended_actions": ["Give every open issue an owner and a review date."],
                 "confidence_notes": ["The wording comes from a template and interprets nothing."],
@@ -92,6 +94,11 @@ class TemplateWriter:
         )
 
 
+def _may_pass(error: OSError) -> bool:
+    """Whether trying again could help: a network fault, throttling or a server error."""
+    return not isinstance(error, urllib.error.HTTPError) or error.code in _RETRYABLE_STATUS
+
+
 def _by_id(items: list[dict | None], kind: str) -> dict[str, dict]:
     return {item[f"{kind}_id"]: item for item in items if item and item.get(f"{kind}_id")}
 

@@ -33,7 +33,7 @@ def total(amount: Column | str, data_type: str = MONEY) -> Column:
 
 def totals(*names: str) -> list[Column]:
     """The :func:`total` of each named money column, under the same name."""
-    return [F.expr(f"cast(coalesce(sum({name}), 0) AS {MONEY}) AS {name}") for name in names]
+    return [_money_column(f"sum({name})", name) for name in names]
 
 
 def bulk_totals(*names: str) -> list[Column]:
@@ -43,7 +43,7 @@ def bulk_totals(*names: str) -> list[Column]:
     whole dollars and cents are summed apart, which holds up to 9 * 10^18 dollars in a group.
     """
     sums = "sum(bigint({0})) + sum(cast({0} - bigint({0}) AS decimal(8,2)))"
-    return [F.expr(f"cast(coalesce({sums.format(name)}, 0) AS {MONEY}) AS {name}") for name in names]
+    return [_money_column(sums.format(name), name) for name in names]
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
@@ -91,3 +91,7 @@ def plan_variances() -> dict[str, Column]:
 def totals_agree(*amounts: Column | str) -> Column:
     """Whether all the amounts lie within one cent of each other."""
     return F.greatest(*amounts) - F.least(*amounts) <= MONEY_TOLERANCE
+
+
+def _money_column(expression: str, name: str) -> Column:
+    return F.expr(f"cast(coalesce({expression}, 0) AS {MONEY}) AS {name}")

@@ -47,7 +47,8 @@ def allocate_target(
         "allocation-base",
     )
     groups = base.groupBy(*MARGINS).agg(
-        total("base_revenue").cast("double").alias("base"), total("weight").cast("double").alias("owed")
+        total("base_revenue").cast("double").alias("base"),
+        total("weight").cast("double").alias("owed"),
     )
     few = groups.head(max_local_groups + 1)
     if len(few) <= max_local_groups:
@@ -60,7 +61,9 @@ def allocate_target(
     )
 
 
-def scenario_target_allocation(spark: SparkSession, folder: str, scenario: str = "Base") -> DataFrame:
+def scenario_target_allocation(
+    spark: SparkSession, folder: str, scenario: str = "Base"
+) -> DataFrame:
     """A scenario's revenue target for every customer and product of the calendar's last year."""
     model = FinanceModel(Extracts(spark, folder))
     yearly = model.ledger.customer_totals("year", "account_category", *MARGINS, posted_only=False)
@@ -98,8 +101,10 @@ def _fit_with_spark(groups: DataFrame) -> DataFrame:
         groups = groups.withColumn("drift", F.lit(0.0))
         for margin in MARGINS:
             steps = groups.groupBy(margin).agg(F.expr("sum(owed) / sum(fitted) AS step"))
-            scaled = join_null_safe(groups, steps, [margin]).withColumns(
-                {"fitted": F.expr("fitted * step"), "drift": F.expr("greatest(drift, abs(step - 1))")}
+            scaled = (
+                join_null_safe(groups, steps, [margin])
+                .withColumn("fitted", F.expr("fitted * step"))
+                .withColumn("drift", F.expr("greatest(drift, abs(step - 1))"))
             )
             groups = materialize(scaled.drop("step"), "allocation-step")
         drift, rescale = groups.selectExpr("max(drift)", "sum(base) / sum(owed)").first()

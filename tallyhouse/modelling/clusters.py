@@ -74,7 +74,9 @@ def cluster_customers(features: DataFrame, store: SnapshotStore, count: int = CL
         "feature string, mean double, deviation double",
     )
     run_concurrently(
-        spark, lambda: attempt.write("clusters", clusters), lambda: attempt.write("scaling", scaling)
+        spark,
+        lambda: attempt.write("clusters", clusters),
+        lambda: attempt.write("scaling", scaling),
     )
     return attempt.publish()
 

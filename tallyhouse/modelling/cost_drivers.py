@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from itertools import combinations_with_replacement
+from math import prod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.model import FinanceModel
@@ -28,52 +29,58 @@ def fit_cost_drivers(customer_months: DataFrame) -> DataFrame:
     A segment without a unique solution gets nulls.
     """
     drivers = list(DRIVERS.values())
-    variables = [*drivers, "cost"]
     observations = (
         customer_months.where(F.col("revenue") > 0)
         .dropna(subset=drivers)
-        .selectExpr("segment", *(f"double({name}) AS {name}" for name in drivers), "double(-cogs) AS cost")
+        .withColumn("cost", -F.col("cogs"))
     )
+    moments = observations.groupBy("segment").agg(*_moments([*drivers, "cost"]))
 
-    def covariance(*pair: str) -> str:
-        return "_by_".join(sorted(pair))
+    determinant = F.col("determinant")
+    variances = prod(_covariance(name, name) for name in drivers)
+    all_vary = F.least(*(f"{name}_varies" for name in drivers))
+    unique = all_vary & (determinant > MIN_DETERMINANT * variances)
 
-    moments = observations.groupBy("segment").agg(
-        F.count("*").alias("observation_count"),
-        *(F.expr(f"avg({name}) AS mean_{name}") for name in variables),
-        *(F.expr(f"min({name}) < max({name}) AS varies_{name}") for name in variables),
-        *(
-            F.covar_pop(*pair).alias(covariance(*pair))
-            for pair in combinations_with_replacement(variables, 2)
-        ),
-    )
+    def slope(driver: str) -> Column:
+        with_cost = ["cost" if name == driver else name for name in drivers]
+        return F.when(unique, F.try_divide(_determinant(drivers, with_cost), determinant))
 
-    def determinant(replaced: str | None = None) -> str:
-        columns = ["cost" if name == replaced else name for name in drivers]
-        (a, b, c), (d, e, f), (g, h, i) = ([covariance(row, col) for col in columns] for row in drivers)
-        return f"({a} * ({e}*{i} - {f}*{h}) - {b} * ({d}*{i} - {f}*{g}) + {c} * ({d}*{h} - {e}*{g}))"
-
-    variances = " * ".join(covariance(name, name) for name in drivers)
-    all_vary = " AND ".join(f"varies_{name}" for name in drivers)
-    unique = f"{all_vary} AND {determinant()} > {MIN_DETERMINANT} * {variances}"
-    slopes = moments.selectExpr(
-        "*",
-        *(
-            f"if({unique}, try_divide({determinant(name)}, {determinant()}), null) AS {slope}"
-            for slope, name in DRIVERS.items()
-        ),
-    )
-    at_means = " + ".join(f"{slope} * mean_{name}" for slope, name in DRIVERS.items())
-    explained = " + ".join(f"{slope} * {covariance(name, 'cost')}" for slope, name in DRIVERS.items())
-    return slopes.selectExpr(
-        "segment",
-        "observation_count",
-        f"mean_cost - ({at_means}) AS intercept",
-        *DRIVERS,
-        f"if(varies_cost, try_divide({explained}, cost_by_cost), null) AS r_squared",
+    at_means = sum(F.col(name) * F.col(f"{driver}_mean") for name, driver in DRIVERS.items())
+    explained = sum(F.col(name) * _covariance(driver, "cost") for name, driver in DRIVERS.items())
+    r_squared = F.when(F.col("cost_varies"), F.try_divide(explained, _covariance("cost", "cost")))
+    return (
+        moments.withColumn("determinant", _determinant(drivers, drivers))
+        .withColumns({name: slope(driver) for name, driver in DRIVERS.items()})
+        .select(
+            "segment",
+            "observation_count",
+            (F.col("cost_mean") - at_means).alias("intercept"),
+            *DRIVERS,
+            r_squared.alias("r_squared"),
+        )
     )
 
 
 def cost_driver_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer segment's cost per unit of revenue, per ticket and per hour."""
     return fit_cost_drivers(FinanceModel(Extracts(spark, folder)).customer_profitability_monthly)
+
+
+def _moments(variables: list[str]) -> list[Column]:
+    pairs = combinations_with_replacement(sorted(variables), 2)
+    return [
+        F.count("*").alias("observation_count"),
+        *(F.expr(f"avg(double({name})) AS {name}_mean") for name in variables),
+        *(F.expr(f"min({name}) < max({name}) AS {name}_varies") for name in variables),
+        *(F.covar_pop(one, other).alias(f"{one}_by_{other}") for one, other in pairs),
+    ]
+
+
+def _covariance(*pair: str) -> Column:
+    return F.col("_by_".join(sorted(pair)))
+
+
+def _determinant(rows: list[str], columns: list[str]) -> Column:
+    """The determinant of the covariances of three variables with three others."""
+    (a, b, c), (d, e, f), (g, h, i) = ([_covariance(row, name) for name in columns] for row in rows)
+    return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)

@@ -14,7 +14,8 @@ from tallyhouse.settings import Calendar, month_number
 
 def monthly_revenue(ledger: Ledger, *attributes: str, posted_only: bool = True) -> DataFrame:
     """The ledger's totals on revenue accounts, per listed customer and month."""
-    found = ledger.customer_totals("period", "account_category", *attributes, posted_only=posted_only)
+    by = ("period", "account_category", *attributes)
+    found = ledger.customer_totals(*by, posted_only=posted_only)
     return found.where(F.col("account_category") == "Revenue")
 
 

@@ -41,7 +41,9 @@ _FEATURES = {
     "tickets_per_user": "support_tickets_quarter - active_users_quarter",
     "usage_unreported": "int(usage_metric_quarter + active_users_quarter IS NULL)",
     **{
-        f"{signal}_{span}_change": f"greatest(-2, least(2, nvl({signal}_{span} - {signal}_usual, 0)))"
+        f"{signal}_{span}_change": (
+            f"greatest(-2, least(2, coalesce({signal}_{span} - {signal}_usual, 0)))"
+        )
         for signal in _SIGNALS
         for span in ("now", "quarter")
     },
@@ -67,9 +69,8 @@ def score_lapse_risk(
 
     attempt = store.rebuild()
     risk = (1 / (1 + F.exp(-model.score()))).alias("risk")
-    risks = attempt.write(
-        "risks", examples.where(month == scored).select("customer_id", "recent_revenue", "lapsed", risk)
-    )
+    active = examples.where(month == scored)
+    risks = attempt.write("risks", active.select("customer_id", "recent_revenue", "lapsed", risk))
     run_concurrently(
         spark,
         lambda: attempt.write("metrics", _metrics(risks)),
@@ -110,11 +111,8 @@ def _examples(revenue: DataFrame, activity: DataFrame, calendar: Calendar) -> Da
         levels[f"{signal}_quarter"] = F.log1p(F.avg(value).over(months(-2)))
         levels[f"{signal}_usual"] = F.log1p(F.avg(value).over(months(-11, -3)))
     kept = ("customer_id", "segment", "region", "month", "recent_revenue", "lapsed")
-    return (
-        grid.withColumns(levels)
-        .where(F.col("recent_revenue") > 0)
-        .selectExpr(*kept, *(f"coalesce({value}, 0) AS {name}" for name, value in _FEATURES.items()))
-    )
+    features = (f"coalesce({value}, 0) AS {name}" for name, value in _FEATURES.items())
+    return grid.withColumns(levels).where("recent_revenue > 0").selectExpr(*kept, *features)
 
 
 def _fit(training: DataFrame) -> LinearModel:

@@ -39,8 +39,12 @@ def like_for_like(cells: DataFrame, catalog: DataFrame, calendar: Calendar) -> D
     if len(products) > MAX_PRODUCTS:
         raise ValueError(f"over {MAX_PRODUCTS} products: fit on product families instead")
 
-    sold = cells.where("revenue > 0 AND product_id IS NOT NULL").withColumns(gross_margin())
-    sold = materialize(sold.select("period", "customer_id", "product_id", "revenue", "gross_profit"))
+    sold = materialize(
+        cells.where("revenue > 0 AND product_id IS NOT NULL")
+        .withColumns(gross_margin())
+        .select("period", "customer_id", "product_id", "revenue", "gross_profit"),
+        "margin-cells",
+    )
     periods = len(calendar.periods)
     period_level = month_index("period") - month_number(calendar.first)
     product_level = periods - 1 + F.array_position(F.lit(products), F.col("product_id"))
@@ -78,7 +82,8 @@ def _normal_equations(levelled: DataFrame, levels: int) -> np.ndarray:
         for batch in batches:
             lists = batch.column("cells")
             owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-            period, product, revenue, profit = (part.to_numpy() for part in lists.flatten().flatten())
+            cell_fields = lists.flatten().flatten()
+            period, product, revenue, profit = (field.to_numpy() for field in cell_fields)
             spread = np.zeros((len(lists), levels))
             level_profit = np.zeros(levels)
             for level, other in ((period, product), (product, period)):

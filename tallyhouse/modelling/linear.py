@@ -40,7 +40,8 @@ class LinearModel:
         return cls(dict(stored.collect()))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        rows = ({"feature": name, "coefficient": value} for name, value in self.coefficients.items())
+        pairs = self.coefficients.items()
+        rows = ({"feature": name, "coefficient": value} for name, value in pairs)
         return literal_table(spark, rows, "feature string, coefficient double")
 
     def score(self) -> Column:

@@ -49,8 +49,8 @@ def customer_activity(kpis: DataFrame) -> DataFrame:
 
 def customer_profitability(ledger: Ledger, span: str) -> DataFrame:
     """Revenue, cost and margin per listed customer and ``period`` or ``year`` with postings."""
-    found = ledger.customer_totals(span, *PROFILE)
-    return found.select(span, "customer_id", *PROFILE, "revenue", "cogs").withColumns(gross_margin())
+    columns = (span, "customer_id", *PROFILE, "revenue", "cogs")
+    return ledger.customer_totals(span, *PROFILE).select(*columns).withColumns(gross_margin())
 
 
 def customer_profitability_monthly(months: DataFrame, activity: DataFrame) -> DataFrame:
@@ -226,10 +226,10 @@ def threshold_sensitivity(
     laid over a few rows per year and not over every customer.
     """
     rank, change, none = F.col("revenue_rank"), F.col("margin_change_bps"), F.lit(None)
+    widest_drop = F.greatest(none, *(F.when(change < -drop, drop) for drop in drops_bps))
+    least_limit = F.least(none, *(F.when(rank <= limit, limit) for limit in rank_limits))
     bands = movements.groupBy(
-        "year",
-        F.greatest(none, *(F.when(change < -drop, drop) for drop in drops_bps)).alias("widest_drop"),
-        F.least(none, *(F.when(rank <= limit, limit) for limit in rank_limits)).alias("least_limit"),
+        "year", widest_drop.alias("widest_drop"), least_limit.alias("least_limit")
     ).agg(F.count("*").alias("customers"), *totals("revenue"))
 
     candidates = [

@@ -51,9 +51,8 @@ def posting_quantiles(postings: DataFrame, calendar: Calendar) -> DataFrame:
         .distinct()
     )
     # The summary works in doubles, whose rounding may carry the largest amounts a digit further.
-    estimates = F.percentile_approx(
-        F.col("size").cast("decimal(19,2)"), list(QUANTILES.values()), round(1 / QUANTILE_RANK_ERROR)
-    )
+    roomy = F.col("size").cast("decimal(19,2)")
+    estimates = F.percentile_approx(roomy, list(QUANTILES.values()), round(1 / QUANTILE_RANK_ERROR))
     summary = sizes.groupBy("period", "account").agg(
         F.count("*").alias("posting_count"),
         estimates.alias("estimates"),

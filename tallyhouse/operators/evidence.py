@@ -49,7 +49,9 @@ FIGURES = {
         Figure("CONTRIBUTION", "operating_contribution", "currency", "scenario contribution"),
     ),
     "customer_portfolio": (
-        Figure("FOCUS_CUSTOMER_MARGIN_CHANGE", "margin_change_bps", "basis_points", "Margin change"),
+        Figure(
+            "FOCUS_CUSTOMER_MARGIN_CHANGE", "margin_change_bps", "basis_points", "Margin change"
+        ),
         Figure("FOCUS_CUSTOMER_REVENUE", "revenue", "currency", "Yearly revenue"),
     ),
     "regional_scorecard": (
@@ -71,9 +73,9 @@ def issue_evidence(issues: DataFrame) -> DataFrame:
     """Add to each issue the ids, value and unit under which it can be cited."""
     issue_id, metric = F.col("issue_id"), F.col("metric")
     # Customers can share a name, so theirs comes from the customer id that ends the issue id.
-    names_customer = (F.col("entity_type") == kinds.CUSTOMER.entity_type) & issue_id.contains("CUST")
     entity_id = F.when(
-        names_customer, surround("CUSTOMER_", F.substring_index(issue_id, "-", -1))
+        (F.col("entity_type") == kinds.CUSTOMER.entity_type) & issue_id.contains("CUST"),
+        surround("CUSTOMER_", F.substring_index(issue_id, "-", -1)),
     ).otherwise(F.concat_ws("_", identifier("entity_type"), identifier("entity_name")))
     unit = (
         F.when(metric == kinds.OPEX.metric, "currency")

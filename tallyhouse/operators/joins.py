@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, shuffle_partitions
 
 ROWS_PER_TASK = 100_000
 # Any key beyond the busiest ten thousand holds under 0.01% of the rows and joins unsalted.
@@ -49,7 +49,7 @@ def salted_join(
     Only the busy keys' lookup rows are copied. The salt is the input partition, which
     separates even identical rows and stays the same when a task is retried.
     """
-    most_ways = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_ways = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     needed = F.least(F.ceil(F.count("*") / rows_per_task), F.lit(most_ways)).cast("int")
     busy = materialize(
         rows.groupBy(F.col(key).alias("_busy_key"))

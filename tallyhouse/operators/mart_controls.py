@@ -104,7 +104,8 @@ def _tally(**offenders: DataFrame) -> DataFrame:
     passing = [{"check_name": name, "failures": 0} for name in offenders]
     found = [
         rows.selectExpr(
-            f"'{name}' AS check_name", "failures" if "failures" in rows.columns else "1L AS failures"
+            f"'{name}' AS check_name",
+            "failures" if "failures" in rows.columns else "1L AS failures",
         )
         for name, rows in offenders.items()
     ]
@@ -130,8 +131,8 @@ def _one_if_empty(rows: DataFrame) -> DataFrame:
 def _revenue_gaps(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """The values of ``key`` that both marts have, with different revenue."""
     sides = [left.selectExpr(key, "revenue AS one"), right.selectExpr(key, "revenue AS other")]
-    sums = union_all(sides).groupBy(key).agg(F.sum("one").alias("one"), F.sum("other").alias("other"))
-    return sums.where(_money_differs("one", "other"))
+    sums = [F.sum("one").alias("one"), F.sum("other").alias("other")]
+    return union_all(sides).groupBy(key).agg(*sums).where(_money_differs("one", "other"))
 
 
 def _money_differs(stated: str, expected: Column | str) -> Column:

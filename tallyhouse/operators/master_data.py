@@ -105,7 +105,10 @@ class MasterData:
                 rows, known = self.chart.categorise(rows, flag), F.col(flag).isNotNull()
             else:
                 listed = self.members(name).select(name, F.lit(True).alias(flag))
-                rows = join_lookup(rows, listed, name) if skewed else rows.join(listed, name, "left")
+                if skewed:
+                    rows = join_lookup(rows, listed, name)
+                else:
+                    rows = rows.join(listed, name, "left")
                 known = F.col(flag).isNotNull()
             rows = rows.withColumn(flag, known)
         return rows

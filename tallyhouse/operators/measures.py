@@ -38,7 +38,7 @@ SLICERS = ("year", "region", "segment", "product_id", "department")
 
 _TIME = ("period", "year")
 _SALES_KEYS = ("product_id", "customer_id")
-_SALES_ATTRIBUTES = {*_TIME, *_SALES_KEYS, *DESCRIPTIONS["product_id"], *DESCRIPTIONS["customer_id"]}
+_SALES_ATTRIBUTES = set(_TIME).union(_SALES_KEYS, *(DESCRIPTIONS[key] for key in _SALES_KEYS))
 _AMOUNTS = (
     "actual_amount",
     "budget_amount",

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numeric import (
     BASIS_POINTS,
     change_bps,
+    exact,
     gross_margin,
     growth,
     ratio,
     total,
     totals,
+    variance_pct,
 )
 from tallyhouse.functions.periods import monthly_series, trailing, year_of, yearly_series
 from tallyhouse.operators.ledger import CELL, Ledger
-from tallyhouse.settings import Scenario
+from tallyhouse.settings import Scenario, Thresholds
 
 
 def monthly_pnl(company_months: DataFrame) -> DataFrame:
@@ -82,6 +84,25 @@ def actual_vs_plan(lines: DataFrame, plan: str) -> DataFrame:
     )
 
 
+def revenue_variance_flags(company_months: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """Each month's revenue against budget and forecast, and whether the gap is material.
+
+    A gap in either direction counts, and so does any revenue in a month that has no plan.
+    """
+    plans = "stack(2, 'Budget', budget_revenue, 'Forecast', forecast_revenue)"
+    actual, planned = F.col("revenue"), F.col("planned_revenue")
+    excess = F.abs(actual - planned) - F.abs(planned) * exact(thresholds.revenue_variance_pct)
+    return company_months.selectExpr("*", f"{plans} AS (scenario_version, planned_revenue)").select(
+        "period",
+        "scenario_version",
+        actual.alias("actual_revenue"),
+        planned,
+        (actual - planned).alias("variance_amount"),
+        variance_pct(actual, planned).alias("variance_pct"),
+        ((actual != planned) & (excess >= 0)).alias("material"),
+    )
+
+
 def product_revenue_mix(ledger: Ledger) -> DataFrame:
     """Each listed product's yearly revenue, its share and its change since its previous year."""
     product = ("product_name", "revenue_stream")

@@ -1,4 +1,4 @@
-"""Diagnostics that show where a failed control comes from: repeated keys and orphans."""
+"""Diagnostics that show where a failed control comes from: repeats, rejections and orphans."""
 
 from __future__ import annotations
 
@@ -49,6 +49,25 @@ def key_uniqueness(extracts: Extracts) -> DataFrame:
     return union_all(map(profile, BUSINESS_KEYS))
 
 
+def load_rejections(master: MasterData) -> DataFrame:
+    """Per extract and reason, the rows and the money that loading leaves out."""
+
+    def rejections(table: str) -> DataFrame:
+        amount = f"{AMOUNT_COLUMNS.get(table, 'null')} AS amount"
+        named = f"'{table}' AS table_name"
+        return master.rejected(table).selectExpr(named, "reason", "copies", amount)
+
+    return (
+        union_all(map(rejections, REQUIRED_REFERENCES))
+        .groupBy("table_name", "reason")
+        .agg(
+            F.sum("copies").alias("row_count"),
+            F.count("*").alias("distinct_rows"),
+            total("amount").alias("amount"),
+        )
+    )
+
+
 def orphan_references(master: MasterData) -> DataFrame:
     """Each non-null reference that no dimension knows, with the distinct rows and money it affects.
 

@@ -92,7 +92,8 @@ def regional_scorecard(customer_months: DataFrame, region_opportunities: DataFra
         return F.lag(name, 12).over(monthly_series("region"))
 
     def rank_by(name: str) -> Column:
-        return F.dense_rank().over(Window.partitionBy("period").orderBy(F.desc(name))).cast("bigint")
+        best_first = Window.partitionBy("period").orderBy(F.desc(name))
+        return F.dense_rank().over(best_first).cast("bigint")
 
     return scored.select(
         "period",

@@ -20,14 +20,18 @@ from tallyhouse.settings import Calendar
 PLAN_KEY = (*CELL, "scenario_version")
 
 _REVISION_TYPE = (
-    "struct<submitted_at timestamp_ntz, revision_id bigint, withdrawn boolean, amount decimal(18,2)>"
+    "struct<submitted_at:timestamp_ntz,revision_id:bigint,withdrawn:boolean,amount:decimal(18,2)>"
 )
 
 
 def opening_plan(plan: DataFrame) -> DataFrame:
     """The plan before any revision: its distinct lines summed per key."""
-    summed = plan.distinct().groupBy(*PLAN_KEY).agg(total("forecast_amount").alias("opening_amount"))
-    return summed.withColumn("revision", F.lit(None).cast(_REVISION_TYPE))
+    return (
+        plan.distinct()
+        .groupBy(*PLAN_KEY)
+        .agg(total("forecast_amount").alias("opening_amount"))
+        .withColumn("revision", F.lit(None).cast(_REVISION_TYPE))
+    )
 
 
 def as_changes(revisions: DataFrame) -> DataFrame:
@@ -85,12 +89,13 @@ def vintage_accuracy(
         winner = F.max(F.when(known, _revision()))
         return F.struct(F.lit(days).alias("lead_days"), winner.alias("revision"))
 
-    revised = revisions.where(in_calendar("period", calendar)).where("scenario_version = 'Forecast'")
+    reported = in_calendar("period", calendar)
+    revised = revisions.where(reported & (F.col("scenario_version") == "Forecast"))
     forecasts = revised.groupBy(*CELL).agg(F.array(*map(standing, lead_days)).alias("vintages"))
     if fits_broadcast(cells := revised.select(*CELL)):
         postings = join_null_safe(postings, F.broadcast(cells), CELL, "semi")
     actuals = (
-        postings.where(in_calendar("period", calendar))
+        postings.where(reported)
         .select("transaction_id", *CELL, "amount")
         .distinct()
         .groupBy(*CELL)

@@ -67,10 +67,11 @@ def reference_controls(master: MasterData) -> DataFrame:
         return f"sum(if({condition}, copies, 0))"
 
     def money_lines(layer: str, table: str, amount: str) -> DataFrame:
+        placed = "known_period AND known_account AND known_department"
         counted = kinds(
             table,
             ("period", "account", "department", "product_id"),
-            complete=f"known_period AND known_account AND known_department AND {amount} IS NOT NULL",
+            complete=f"{placed} AND {amount} IS NOT NULL",
             stray_product="product_id IS NOT NULL AND NOT known_product_id",
         )
         checks = {
@@ -114,6 +115,7 @@ def reference_controls(master: MasterData) -> DataFrame:
 
 def value_controls(master: MasterData, layer_totals: DataFrame) -> DataFrame:
     """Impossible values in loadable rows, and control totals that don't reconcile."""
+    actuals = "measure = 'Actuals'"
     load_differs = f"abs(source_total - fact_total) > {MONEY_TOLERANCE}"
     mart_differs = f"abs(fact_total - mart_total) > {MONEY_TOLERANCE}"
     either_differs = f"({load_differs} OR {mart_differs})"
@@ -134,9 +136,9 @@ def value_controls(master: MasterData, layer_totals: DataFrame) -> DataFrame:
             ),
             _measure(
                 layer_totals,
-                actual_source_fact_reconciliation=f"count_if(measure = 'Actuals' AND {load_differs})",
-                actual_fact_mart_reconciliation=f"count_if(measure = 'Actuals' AND {mart_differs})",
-                plan_reconciliation=f"count_if(measure <> 'Actuals' AND {either_differs})",
+                actual_source_fact_reconciliation=f"count_if({actuals} AND {load_differs})",
+                actual_fact_mart_reconciliation=f"count_if({actuals} AND {mart_differs})",
+                plan_reconciliation=f"count_if(NOT {actuals} AND {either_differs})",
             ),
         ]
     )
@@ -156,5 +158,5 @@ def _copies_per_key(master: MasterData, table: str) -> DataFrame:
 
 def _measure(rows: DataFrame, **counts: str) -> DataFrame:
     """One row per named aggregate, also when there are no ``rows``."""
-    measured = rows.selectExpr(*(f"coalesce({count}, 0) AS {name}" for name, count in counts.items()))
-    return measured.unpivot([], list(counts), "check_name", "failure_count")
+    aggregates = (f"coalesce({count}, 0) AS {name}" for name, count in counts.items())
+    return rows.selectExpr(*aggregates).unpivot([], list(counts), "check_name", "failure_count")

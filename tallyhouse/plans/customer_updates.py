@@ -80,8 +80,7 @@ def _merged(dimension: DataFrame, loaded_lines: DataFrame) -> DataFrame:
         "customer_key", F.greatest(stored, "update").alias("update")
     )
     (last_key,) = dimension.agg(F.zeroifnull(F.max("customer_key"))).first()
-    new = with_row_number(
-        updates.join(dimension, "customer_id", "anti"), ["customer_id"], "customer_key", last_key + 1
-    )
+    unknown = updates.join(dimension, "customer_id", "anti")
+    new = with_row_number(unknown, ["customer_id"], "customer_key", start=last_key + 1)
     merged = known.unionByName(new.drop("customer_id"))
     return merged.select("customer_key", "update.record.*", "update.origin")

@@ -25,13 +25,12 @@ def ingest_lines(lines: DataFrame, store: SnapshotStore) -> Snapshot:
 
     unknown = records(lines).where(~F.col("extract_name").isin(*schemas.DELIVERED))
     parsed = union_all(
-        [
-            unknown.withColumn("outcome", F.lit("unknown_extract")),
-            *(parse_lines(lines, name).withColumnRenamed("record", name) for name in schemas.DELIVERED),
-        ]
+        parse_lines(lines, name).withColumnRenamed("record", name) for name in schemas.DELIVERED
     )
+    parsed = union_all([parsed, unknown.withColumn("outcome", F.lit("unknown_extract"))])
     refused = F.col("outcome") != LOADED
-    parsed = materialize(parsed.withColumn("line_text", F.when(refused, F.col("line_text"))), "lines")
+    text_if_refused = F.when(refused, F.col("line_text"))
+    parsed = materialize(parsed.withColumn("line_text", text_if_refused), "parsed-lines")
 
     tables = {
         name: parsed.where(~refused & (F.col("extract_name") == name)).select(

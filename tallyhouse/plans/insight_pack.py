@@ -57,15 +57,19 @@ def pack_statements(model: FinanceModel) -> DataFrame:
     half_year_ago = kpis.select(add_periods(F.max("period"), -6)).scalar()
     years = marts["monthly_pnl"].groupBy("year").agg(*totals("revenue", "cogs"))
     products = _latest(marts["margin_bridge"], "year").where("dimension_type = 'Product'")
-    customer = _least(_latest(marts["customer_portfolio"], "year"), "margin_change_bps", "customer_id")
+    customers = _latest(marts["customer_portfolio"], "year")
+    customer = _least(customers, "margin_change_bps", "customer_id")
     service = (
         marts["customer_profitability_monthly"]
         .join(customer, ["year", "customer_id"], "semi")
         .groupBy("customer_id", "customer_name")
         .agg(*(F.sum(name).alias(name) for name in ("support_tickets", "implementation_hours")))
     )
-    overruns = _latest(marts["opex_management"]).where(F.col("classification") == STRUCTURAL_OVERRUN)
-    overruns = overruns.withColumn("line", expense_line_name())
+    overruns = (
+        _latest(marts["opex_management"])
+        .where(F.col("classification") == STRUCTURAL_OVERRUN)
+        .withColumn("line", expense_line_name())
+    )
 
     statements = union_all(
         [
@@ -92,7 +96,9 @@ def pack_statements(model: FinanceModel) -> DataFrame:
                 "region",
             ),
             _statements("overrun", _least(overruns, "forecast_variance", "line"), "line"),
-            _statements("scenario", marts["scenario_analysis"], "scenario_name", rank="display_order"),
+            _statements(
+                "scenario", marts["scenario_analysis"], "scenario_name", rank="display_order"
+            ),
             _statements(
                 "issue",
                 issue_evidence(_latest(marts["issue_register"])),
@@ -120,8 +126,8 @@ def write_insight_pack(model: FinanceModel, target: str) -> Snapshot:
     attempt = SnapshotStore(model.spark, target).rebuild()
     statements = attempt.write(STATEMENTS, pack_statements(model))
     place = F.array_position(F.lit(list(pack_wording.TOPICS)), F.col("topic"))
-    ordered = statements.orderBy(place, "rank", "labels.issue_type", "labels.entity_name", "subject")
-    attempt.write_document(PACK_FILE, _markdown(ordered.toLocalIterator()))
+    order = (place, "rank", "labels.issue_type", "labels.entity_name", "subject")
+    attempt.write_document(PACK_FILE, _markdown(statements.orderBy(*order).toLocalIterator()))
     return attempt.publish()
 
 

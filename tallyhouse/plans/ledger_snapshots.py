@@ -84,7 +84,7 @@ def audit_ledger(source: DataFrame, store: SnapshotStore) -> Snapshot:
     attempt = store.update()
     layers = (source, attempt.read(POSTINGS), attempt.read(TOTALS))
     amounts = union_all(
-        rows.select(*_GRAIN, F.col("amount").alias(name)) for rows, name in zip(layers, LAYER_TOTALS)
+        rows.selectExpr(*_GRAIN, f"amount AS {name}") for rows, name in zip(layers, LAYER_TOTALS)
     )
     compared = amounts.groupBy(*_GRAIN).agg(*totals(*LAYER_TOTALS))
     audit = attempt.write(AUDIT, compared.withColumn("reconciled", totals_agree(*LAYER_TOTALS)))

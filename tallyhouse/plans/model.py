@@ -6,7 +6,6 @@ from collections.abc import Callable, Sequence
 from functools import wraps
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import period_of
 from tallyhouse.operators import (
@@ -231,7 +230,7 @@ class FinanceModel:
     def concentration_issues(self) -> DataFrame:
         return issues.concentration_issues(self.customer_concentration, self.settings.thresholds)
 
-    # Standard analyses
+    # Analyses
 
     @property
     def pnl_trend(self) -> DataFrame:
@@ -245,6 +244,10 @@ class FinanceModel:
     def actual_vs_budget(self) -> DataFrame:
         return pnl.actual_vs_plan(self.statement_lines, "budget")
 
+    @property
+    def revenue_variance_flags(self) -> DataFrame:
+        return pnl.revenue_variance_flags(self.company_months, self.settings.thresholds)
+
     @property
     def product_revenue_mix(self) -> DataFrame:
         return pnl.product_revenue_mix(self.ledger)
@@ -294,8 +297,8 @@ class FinanceModel:
 
     @table
     def control_totals(self) -> DataFrame:
-        extracts = self.master.extracts
-        return reconciliation.control_totals(extracts, self.money_facts, self.ledger.totals("period"))
+        mart = self.ledger.totals("period")
+        return reconciliation.control_totals(self.master.extracts, self.money_facts, mart)
 
     @table
     def reconciliation(self) -> DataFrame:

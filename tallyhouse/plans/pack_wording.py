@@ -97,7 +97,9 @@ SECTIONS = {
         )
     ],
     "Revenue and margin": [
-        Passage("year", "- {year}: revenue of {revenue} at a gross margin of {gross_margin_pct}.\n"),
+        Passage(
+            "year", "- {year}: revenue of {revenue} at a gross margin of {gross_margin_pct}.\n"
+        ),
         Passage(
             "product",
             "- {member_name}: share of revenue moved by {mix_change}, worth {mix_effect_bps} of "
@@ -108,8 +110,9 @@ SECTIONS = {
     "Customer": [
         Passage(
             "customer",
-            "The weakest margin movement of {year} is that of {customer_name}: {margin_change_bps}, "
-            "to {gross_margin_pct}. Its revenue of {revenue} has rank {revenue_rank}.\n",
+            "The weakest margin movement of {year} is that of {customer_name}: "
+            "{margin_change_bps}, to {gross_margin_pct}. "
+            "Its revenue of {revenue} has rank {revenue_rank}.\n",
         ),
         Passage(
             "customer_service",

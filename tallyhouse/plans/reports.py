@@ -87,7 +87,7 @@ def opportunity_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return _model(spark, folder).opportunity_coverage
 
 
-# Standard analyses
+# Analyses
 
 
 def pnl_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,6 +105,11 @@ def actual_vs_budget(spark: SparkSession, folder: str) -> DataFrame:
     return _model(spark, folder).actual_vs_budget
 
 
+def revenue_variance_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's revenue against budget and forecast, with the material gaps marked."""
+    return _model(spark, folder).revenue_variance_flags
+
+
 def product_revenue_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's yearly revenue, share and change."""
     return _model(spark, folder).product_revenue_mix
@@ -278,7 +283,8 @@ def issue_priorities(spark: SparkSession, folder: str) -> DataFrame:
 def issue_evidence(spark: SparkSession, folder: str) -> DataFrame:
     """Every reported issue as a citable evidence item."""
     items = evidence.issue_evidence(Extracts(spark, folder)["unit_issues"])
-    return items.select("unit_id", "issue_id", "evidence_id", "entity_id", "value", "unit").distinct()
+    columns = ("unit_id", "issue_id", "evidence_id", "entity_id", "value", "unit")
+    return items.select(*columns).distinct()
 
 
 # Governed measures
@@ -352,6 +358,11 @@ def key_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.key_uniqueness(Extracts(spark, folder))
 
 
+def load_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows and money that loading leaves out, per extract and reason."""
+    return profiling.load_rejections(_model(spark, folder).master)
+
+
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
     """The references that no dimension knows, with the rows and money they affect."""
     return profiling.orphan_references(_model(spark, folder).master)

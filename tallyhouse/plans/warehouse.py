@@ -61,7 +61,8 @@ class StoredMarts(FinanceModel):
     """A model whose tables live in a snapshot, each computed once and then read back.
 
     While the snapshot is still an attempt, a table is written into it on first use. A published
-    snapshot is never changed: a table that it lacks goes to scratch space.
+    snapshot is never changed: controls that it lacks are measured afresh, and any other missing
+    table is an error.
     """
 
     def __init__(self, extracts: Extracts, snapshot: Snapshot, settings: Settings = DEFAULTS):
@@ -81,11 +82,12 @@ class StoredMarts(FinanceModel):
         return cls(Extracts(spark, source), store.rebuild(), settings)
 
     def keep(self, name: str, define: Callable[[], DataFrame]) -> DataFrame:
-        if name in self.snapshot:
-            return self.snapshot.read(name)
-        if isinstance(self.snapshot, Attempt):
-            return self.snapshot.write(name, define())
-        return materialize(define(), name)
+        if name not in self.snapshot:
+            if isinstance(self.snapshot, Attempt):
+                return self.snapshot.write(name, define())
+            if name in CONTROLS:
+                return materialize(define(), name)
+        return self.snapshot.read(name)
 
     def publish(self, *names: str) -> StoredMarts:
         """Write the named tables and those they come from, then publish all written so far."""

@@ -62,7 +62,8 @@ def read_lines(spark: SparkSession, path: str, extract: str, file_id: int) -> Da
     """One delivered file as numbered lines. A large file is still read in parallel blocks."""
     block = F.col("_metadata.file_block_start").alias("block")
     # Within a block these ids are consecutive, and the same however often the block is read.
-    lines = spark.read.text(path).select("value", block, F.monotonically_increasing_id().alias("id"))
+    serial = F.monotonically_increasing_id().alias("id")
+    lines = spark.read.text(path).select("value", block, serial)
     blocks = lines.groupBy("block").agg(F.count("*").alias("size"), F.max("id").alias("last_id"))
     last_line = F.sum("size").over(Window.orderBy("block"))
     shifts = blocks.select("block", (last_line - F.col("last_id")).alias("shift"))

@@ -39,7 +39,9 @@ _PLAN_LINE = {
     "scenario_version": _TEXT,
 }
 
-_CONTROL_TOTAL = _record(measure=_TEXT, source_total=_AMOUNT, fact_total=_AMOUNT, mart_total=_AMOUNT)
+_CONTROL_TOTAL = _record(
+    measure=_TEXT, source_total=_AMOUNT, fact_total=_AMOUNT, mart_total=_AMOUNT
+)
 _PACKET_ISSUE = _record(
     issue_id=_TEXT,
     issue_type=_TEXT,

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import copy
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
@@ -191,6 +192,26 @@ class SnapshotStore:
         manifest = json.loads(self.folder.read_text(_manifest_name(version))) if version else {}
         return Snapshot(self, version, **manifest)
 
+    def obsolete(self, keep: int = 2) -> list[str]:
+        """The paths that the newest ``keep`` versions don't use, for a retention job to remove.
+
+        Age alone does not tell, because a version shares unchanged files with earlier ones.
+        Attempts at the next version may still be running and are not listed.
+        """
+        newest, used = self.current().version, set()
+        for version in range(max(1, newest - max(1, keep) + 1), newest + 1):
+            snapshot = self.at(version)
+            used.update(map(snapshot.document_path, snapshot.documents))
+            for name in snapshot.tables:
+                used.update(re.sub("/part=[^/]*$", "", path) for path in snapshot.paths(name))
+        written = (
+            self.folder.path(f"data/{attempt}/{name}")
+            for attempt in self.folder.names("data")
+            if int(attempt.partition("-")[0]) <= newest
+            for name in self.folder.names(f"data/{attempt}")
+        )
+        return [path for path in written if path not in used]
+
     def rebuild(self) -> Attempt:
         """Begin a version that replaces everything."""
         return Attempt(self, self.current().version + 1)

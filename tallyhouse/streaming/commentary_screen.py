@@ -40,7 +40,8 @@ class CommentaryScreen(StreamJob):
         )
         if DAILY_COUNTS in attempt:
             rows = rows.unionByName(attempt.read(DAILY_COUNTS))
-        days = rows.groupBy("drafted_date", "writer").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        sums = (F.sum(name).alias(name) for name in _COUNTS)
+        days = rows.groupBy("drafted_date", "writer").agg(*sums)
         run_concurrently(
             self.spark,
             lambda: attempt.write(DAILY_COUNTS, days),

@@ -33,7 +33,8 @@ class LiveCustomers(StreamJob):
 
     def new_rows(self, postings: DataFrame, kpis: DataFrame) -> DataFrame:
         wanted = in_calendar("period", self._master.calendar) & F.col("customer_id").isNotNull()
-        booked = postings.where(wanted).join(self._master.members("department"), "department", "semi")
+        departments = self._master.members("department")
+        booked = postings.where(wanted).join(departments, "department", "semi")
         money = by_own_category(booked).select(
             "transaction_id", "period", "customer_id", "revenue", "cogs"
         )

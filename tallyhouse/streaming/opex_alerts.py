@@ -11,7 +11,7 @@ from tallyhouse.operators.expenses import is_material
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.ranking import with_running_total
 from tallyhouse.session import materialize
-from tallyhouse.settings import DEFAULTS, Thresholds
+from tallyhouse.settings import Thresholds
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.snapshots import Attempt
 from tallyhouse.streaming.runner import StreamJob, scratch_folders
@@ -33,7 +33,7 @@ class OpexAlerts(StreamJob):
     inputs = ("erp_transactions",)
 
     def __init__(
-        self, plan: DataFrame, landing: str, target: str, thresholds: Thresholds = DEFAULTS.thresholds
+        self, plan: DataFrame, landing: str, target: str, thresholds: Thresholds = Thresholds()
     ):
         super().__init__(plan.sparkSession, landing, target)
         self._planned = materialize(planned_spend(plan), "planned-spend")
@@ -42,7 +42,7 @@ class OpexAlerts(StreamJob):
     def new_rows(self, postings: DataFrame) -> DataFrame:
         return (
             postings.where(f"account_category = 'OpEx' AND {_CORPORATE}")
-            .select(*_LINE, "recorded_at", "transaction_id", (-F.zeroifnull("amount")).alias("spend"))
+            .selectExpr(*_LINE, "recorded_at", "transaction_id", "-coalesce(amount, 0) AS spend")
             .dropDuplicates(["transaction_id"])
         )
 
@@ -73,11 +73,11 @@ def first_breaches(spending: DataFrame, planned: DataFrame, thresholds: Threshol
     running total is spread over tasks.
     """
     order = ["recorded_at", "transaction_id"]
-    running = with_running_total(spending, _LINE, order, "spend").withColumn("line", F.struct(*_LINE))
+    running = with_running_total(spending, _LINE, order, "spend")
     spent, limit = F.col("running_total"), F.col("planned_spend")
     first = F.min(F.struct(*order, spent))
     return (
-        join_lookup(running, planned, "line", "inner")
+        join_lookup(running.withColumn("line", F.struct(*_LINE)), planned, "line", "inner")
         .where(is_material(spent - limit, limit, thresholds))
         .groupBy(*_LINE, limit)
         .agg(

@@ -96,22 +96,25 @@ class StreamJob(ABC):
 
         The job stops after each instalment and resumes from its saved progress.
         """
-        waiting = f"_backfill-{uuid.uuid4().hex}"
+        run = f"backfill-{uuid.uuid4().hex}"
 
         def split(table: str) -> None:
             instalment = F.monotonically_increasing_id() % deliveries
             rows = history[table].withColumn("instalment", instalment)
-            rows.write.partitionBy("instalment").parquet(self.landing.path(f"{waiting}/{table}"))
+            rows.write.partitionBy("instalment").parquet(self.landing.path(f"{run}/{table}"))
+
+        def deliver(table: str, number: int) -> None:
+            files, arrival = f"{run}/{table}/instalment={number}", f"{table}/{run}-{number}"
+            self.landing.make(table)
+            if self.landing.exists(files):
+                self.landing.rename(files, arrival)
+            else:
+                history[table].limit(0).write.parquet(self.landing.path(arrival))
 
         map_concurrently(self.spark, split, self.inputs)
         for number in range(deliveries):
             for table in self.inputs:
-                files, arrival = f"{waiting}/{table}/instalment={number}", f"{table}/{number}{waiting}"
-                self.landing.make(table)
-                if self.landing.exists(files):
-                    self.landing.rename(files, arrival)
-                else:
-                    history[table].limit(0).write.parquet(self.landing.path(arrival))
+                deliver(table, number)
             self.catch_up()
         return self.result()
 
@@ -119,8 +122,9 @@ class StreamJob(ABC):
         self.landing.make(table)
         return (
             self.spark.readStream.schema(schemas.TABLES[table])
+            .options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES)
             # By default, a file a week older than the newest one would be ignored.
-            .options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge="36500d")
+            .option("maxFileAge", "36500d")
             .parquet(self.landing.path(table))
         )
 

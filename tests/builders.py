@@ -20,7 +20,7 @@ DEPARTMENTS = [
 ]
 PRODUCTS = [
     {"product_id": "P1", "product_key": 1, "product_name": "Core", "revenue_stream": "Recurring"},
-    {"product_id": "P2", "product_key": 2, "product_name": "Care & Co", "revenue_stream": "Service"},
+    {"product_id": "P2", "product_key": 2, "product_name": "Care & Co", "revenue_stream": "Care"},
 ]
 
 _serial = count(1)

@@ -70,7 +70,8 @@ class _Maker(Random):
         return [self.mostly(item(), None) for _ in range(self.randint(0, most))]
 
     def period(self):
-        return self.mostly(self.choice(DEFAULTS.calendar.periods), "2024-13", "2024/07", "", "2026-01")
+        month = self.choice(DEFAULTS.calendar.periods)
+        return self.mostly(month, "2024-13", "2024/07", "", "2026-01")
 
     def moment(self):
         start = self.pick(datetime(2024, 3, 2), datetime(2025, 7, 1), datetime(2025, 10, 6))
@@ -78,8 +79,9 @@ class _Maker(Random):
 
     def references(self):
         corporate = self.random() < 0.3
+        department = self.pick("Engineering", "Engineering", "Sales")
         return {
-            "department": self.mostly(self.pick("Engineering", "Engineering", "Sales"), "sales", None),
+            "department": self.mostly(department, "sales", None),
             "customer_id": None if corporate else self.mostly(self.choice(CUSTOMERS), "CUST1 "),
             "product_id": None if corporate else self.mostly(self.pick("P1", "P2"), "P9", None),
         }
@@ -178,7 +180,8 @@ class _Maker(Random):
             return make.evidence_item(self.id_of("E"), value, unit, **named)
 
         def total():
-            return make.control_total(self.pick(5, 5, 5.01, 5.02, None), measure=self.pick("A", None))
+            source = self.pick(5, 5, 5.01, 5.02, None)
+            return make.control_total(source, measure=self.pick("A", None))
 
         if number % 4 == 0:
             return make.packet(number)

@@ -30,8 +30,9 @@ def test_the_writer_is_called_once_and_only_for_trusted_packets_with_issues(extr
         )
 
     writer.name = "scripted"
+    eligible = ["figure", "garbage", "good", "timeout"]
     packets = [
-        *(packet(n, period=name) for n, name in enumerate(["figure", "garbage", "good", "timeout"])),
+        *(packet(n, period=name) for n, name in enumerate(eligible)),
         packet(4, period="untrusted", marts_present=False),
         packet(5, period="quiet", issues=[]),
     ]
@@ -45,13 +46,13 @@ def test_the_writer_is_called_once_and_only_for_trusted_packets_with_issues(extr
         ("untrusted", release.UNTRUSTED, None),
     ]
     assert result.count() == 6
-    assert sorted((tmp_path / "calls").read_text().split()) == ["figure", "garbage", "good", "timeout"]
+    assert sorted((tmp_path / "calls").read_text().split()) == eligible
 
 
 def test_template_drafts_pass_every_check_on_the_sample_packets(spark, sample_data):
     folder = str(sample_data / "sf0.01")
     drafted = keyed(commentary_generation(spark, folder), "packet_id")
-    for packet_id, trusted in spec_rows(folder, "trust_gate", "SELECT packet_id, trusted FROM spec"):
+    for packet_id, *_, trusted in spec_rows(folder, "trust_gate"):
         allowed = (release.RELEASED, release.NO_ISSUES) if trusted else (release.UNTRUSTED,)
         assert drafted[packet_id].status in allowed
 

@@ -22,7 +22,12 @@ def one_insight(**changes) -> dict:
 CASES = {
     "valid": ({}, {}, release.RELEASED, []),
     "entities omitted": (one_insight(entity_ids=None), {}, release.RELEASED, []),
-    "hostile name": ({}, {"issues": [packet_issue(entity_name=HOSTILE_NAME)]}, release.RELEASED, []),
+    "hostile name": (
+        {},
+        {"issues": [packet_issue(entity_name=HOSTILE_NAME)]},
+        release.RELEASED,
+        [],
+    ),
     "off by a cent": ({}, {"totals": [control_total(fact=5.01)]}, release.RELEASED, []),
     "medium for low": (
         one_insight(priority="medium"),
@@ -45,7 +50,12 @@ CASES = {
     ),
     "no issues": ({}, {"issues": []}, release.NO_ISSUES, []),
     "missing field": (one_insight(title=None), {}, release.MALFORMED, ["broken_field: title"]),
-    "bad priority": (one_insight(priority="top"), {}, release.MALFORMED, ["broken_field: priority"]),
+    "bad priority": (
+        one_insight(priority="urgent"),
+        {},
+        release.MALFORMED,
+        ["broken_field: priority"],
+    ),
     "invented ids": (
         one_insight(issue_ids=["I-9"], evidence_ids=["X"], entity_ids=["Y"]),
         {},

@@ -18,7 +18,8 @@ def failures(controls) -> dict[str, int]:
 
 def test_faults_in_the_extracts(model_of):
     tables = clean_books.tables()
-    tables["erp_transactions"] += [tables["erp_transactions"][0], posting("2024-01", "Fees", 1, "?")]
+    resent = tables["erp_transactions"][0]
+    tables["erp_transactions"] += [resent, posting("2024-01", "Fees", 1, "?")]
     tables["epm_plan"] += [plan_line("2024-01", "Fees", None, scenario_version="Guess")] * 3
     tables["crm_opportunities"] += [
         opportunity("2024-01", 5, "CUST01", probability=2),
@@ -56,7 +57,11 @@ def doubled(mart):
 @pytest.mark.parametrize(
     "name, damage, expected",
     [
-        ("executive_kpis", setting("gross_margin_pct", 2.0), {"executive_kpi_gross_margin_valid": 24}),
+        (
+            "executive_kpis",
+            setting("gross_margin_pct", 2.0),
+            {"executive_kpi_gross_margin_valid": 24},
+        ),
         (
             "executive_kpis",
             doubled,
@@ -72,9 +77,21 @@ def doubled(mart):
             doubled,
             {"customer_profitability_grain_unique": 24, "customer_revenue_reconciles": 2},
         ),
-        ("customer_concentration", setting("top_5_share", 0.0), {"concentration_metrics_valid": 24}),
-        ("forecast_accuracy", setting("accuracy_pct", 1.1), {"forecast_accuracy_metrics_valid": 96}),
-        ("opportunity_stages", setting("coverage", 9.0), {"pipeline_coverage_calculation_valid": 48}),
+        (
+            "customer_concentration",
+            setting("top_5_share", 0.0),
+            {"concentration_metrics_valid": 24},
+        ),
+        (
+            "forecast_accuracy",
+            setting("accuracy_pct", 1.1),
+            {"forecast_accuracy_metrics_valid": 96},
+        ),
+        (
+            "opportunity_stages",
+            setting("coverage", 9.0),
+            {"pipeline_coverage_calculation_valid": 48},
+        ),
         (
             "opex_management",
             setting("account", "Rent"),

@@ -30,6 +30,7 @@ def test_bad_input_fails_before_anything_is_written(spark, tmp_path):
     (tmp_path / "epm_plan.csv").write_text("month,amount\n2024-01,5\n")
     with pytest.raises(ExtractError) as error:
         build_warehouse(spark, str(tmp_path), str(tmp_path / "warehouse"))
-    for problem in ("crm_customers is missing", "lacks department string", "epm_plan has the header"):
-        assert problem in str(error.value)
+    error.match("crm_customers is missing")
+    error.match("departments lacks department string")
+    error.match("epm_plan has the header")
     assert not (tmp_path / "warehouse").exists()

@@ -58,7 +58,8 @@ def test_an_account_takes_its_least_category_in_any_size_of_chart(spark, extract
     ]
     chart = Chart(extracts_of(erp_transactions=postings)["erp_transactions"], max_inline)
     asked = spark.sql("VALUES ('Fees'), ('Hosting'), ('Rent') t(account)")
-    assert rows(chart.categorise(asked)) == [("Fees", "Revenue"), ("Hosting", "COGS"), ("Rent", None)]
+    categories = dict(chart.categorise(asked).collect())
+    assert categories == {"Fees": "Revenue", "Hosting": "COGS", "Rent": None}
     assert rows(chart.accounts) == [("Fees", "Revenue", 1), ("Hosting", "COGS", 2)]
 
 

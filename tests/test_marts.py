@@ -51,7 +51,10 @@ def test_without_a_forecast_accuracy_is_null_for_the_company_and_zero_for_region
 def test_opposite_misses_cancel_in_accuracy_but_not_in_forecast_error(model_of):
     model = model_of(
         crm_customers=[customer("A"), customer("B")],
-        erp_transactions=[posting("2024-01", "Fees", 150, "A"), posting("2024-01", "Fees", 50, "B")],
+        erp_transactions=[
+            posting("2024-01", "Fees", 150, "A"),
+            posting("2024-01", "Fees", 50, "B"),
+        ],
         epm_plan=[plan_line("2024-01", "Fees", 100, name) for name in "AB"],
     )
     assert rows(model.regional_performance, "error_pct") == [(0.5,)]
@@ -134,7 +137,8 @@ def test_rules_fire_only_beyond_their_threshold_and_follow_the_settings(model_of
         ],
         "epm_plan": [plan_line(f"2024-0{n}", "Fees", 100, name) for n in "123" for name in "AB"],
     }
-    assert rows(model_of(**tables).forecast_issues, "issue_id", "severity", "supporting_metric") == [
+    issues = model_of(**tables).forecast_issues
+    assert rows(issues, "issue_id", "severity", "supporting_metric") == [
         ("ISS-FORECAST-202402-FAR NORTH", "Medium", "Bias -25.0%"),
         ("ISS-FORECAST-202403-FAR NORTH", "High", "Bias -25.1%"),
     ]
@@ -167,4 +171,6 @@ def test_scenarios_start_from_the_latest_year_even_if_it_is_incomplete(model_of)
             posting("2025-01", "Software", -20),
         ],
     )
-    assert rows(model.scenario_analysis) == [("Boom", 1, 2025, 100, 0.5, -20, 200, 0.75, -30, 150, 120)]
+    assert rows(model.scenario_analysis) == [
+        ("Boom", 1, 2025, 100, 0.5, -20, 200, 0.75, -30, 150, 120)
+    ]

@@ -30,7 +30,7 @@ def test_a_time_filter_does_not_hide_last_year(model):
 
 
 def test_filters_can_name_the_blank_member_and_the_grouping_can_be_empty(model):
-    filters = {"revenue_stream": ["Service", None], "period": ["2025-03", "2025-04"]}
+    filters = {"revenue_stream": ["Care", None], "period": ["2025-03", "2025-04"]}
     measured = model.measures([], filters, top_customers=True)
     assert rows(measured, "revenue", "top_10_share") == [(70, 50 / 70)]
 

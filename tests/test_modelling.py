@@ -77,7 +77,8 @@ def test_allocation_meets_all_margins_with_three_factors(spark, folder):
             folder,
             "ledger_lines",
             """SELECT customer_id, product_id, coalesce(region, '-'), coalesce(segment, '-'),
-                      sum(sales)::DOUBLE, if(sum(forecast_sales) > 0, sum(forecast_sales), sum(sales))
+                      sum(sales)::DOUBLE,
+                      if(sum(forecast_sales) > 0, sum(forecast_sales), sum(sales))
                FROM spec WHERE year = 2025 AND customer_id || product_id IS NOT NULL
                GROUP BY ALL HAVING sum(sales) > 0""",
         ),
@@ -176,7 +177,8 @@ def test_lapse_risk_ranks_lapsed_customers_first(large_model, store):
         store,
     )
     found = published.read("risks").toPandas()
-    gaps = np.subtract.outer(*(found.risk[side].to_numpy() for side in (found.lapsed, ~found.lapsed)))
+    risk, lapsed = found.risk.to_numpy(), found.lapsed.to_numpy()
+    gaps = np.subtract.outer(risk[lapsed], risk[~lapsed])
     area = (np.sign(gaps).mean() + 1) / 2
     assert area > 0.8
     assert published.read("metrics").first().area_under_roc == pytest.approx(area)

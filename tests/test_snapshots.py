@@ -50,6 +50,16 @@ def test_merge_rewrites_only_touched_partitions(spark, store):
     assert rows(after.read("sums")) == [("a", 1), ("b", 5), ("c", 4)]
     assert after.paths("sums", ["a"]) == before.paths("sums", ["a"])
     assert rows(store.at(1).read("sums")) == [("a", 1), ("b", 2)]
+    assert store.obsolete(keep=1) == []
+
+
+def test_replaced_and_abandoned_tables_become_obsolete(spark, store):
+    replaced, abandoned = publish(store, numbers=spark.range(1)), store.rebuild()
+    abandoned.write("numbers", spark.range(2))
+    publish(store, numbers=spark.range(3))
+    store.rebuild().write("numbers", spark.range(4))
+    assert store.obsolete() == abandoned.paths("numbers")
+    assert store.obsolete(keep=1) == replaced.paths("numbers") + abandoned.paths("numbers")
 
 
 def test_replacing_a_partition_with_nothing_empties_it(spark, store):
