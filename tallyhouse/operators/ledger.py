@@ -18,7 +18,7 @@ from tallyhouse.functions.periods import year_of
 from tallyhouse.operators.dimensions import statement_line
 from tallyhouse.operators.facts import SURROGATE_KEYS, Dimensions, period_of_key
 from tallyhouse.operators.joins import fits_broadcast, join_lookup
-from tallyhouse.operators.master_data import MasterData
+from tallyhouse.operators.master_data import MASTER_LISTS, MasterData
 from tallyhouse.session import materialize, union_all
 
 CELL = ("period", "account", "department", "customer_id", "product_id")
@@ -87,17 +87,19 @@ class ExtractLedger(Ledger):
         self._master = master
 
     def totals(self, *by: str, posted_only: bool = False) -> DataFrame:
-        own = [name for name in by if _business_key(name) != "customer_id"]
-        if len(own) == len(by):
-            return add_up(self.entries(*by, posted_only=posted_only), by)
-
-        entries = self.entries("customer_id", *own, posted_only=posted_only)
-        customers = self._listed("customer_id", by)
-        if not fits_broadcast(customers):
-            # Summing first leaves even the largest customer with few rows to shuffle.
-            entries = add_up(entries, ["customer_id", *own])
-        entries = _null_unless_listed(entries.join(customers, "customer_id", "left"), "customer_id")
-        return add_up(_derive(entries, by), by)
+        """Descriptions from small dimensions are added last, to keep the summed rows narrow."""
+        late = [
+            key
+            for key in MASTER_LISTS
+            if key in by
+            and set(by) & set(DESCRIPTIONS[key])
+            and fits_broadcast(self._master.members(key))
+        ]
+        grain = [name for name in by if not any(name in DESCRIPTIONS[key] for key in late)]
+        sums = add_up(self._conformed_entries(grain, posted_only), grain)
+        for key in late:
+            sums = sums.join(self._listed(key, by), key, "left")
+        return sums.selectExpr(*by, *_measures_in(sums))
 
     def customer_totals(self, *by: str, posted_only: bool = True) -> DataFrame:
         """Unlisted ids need not be merged here, so customers are always looked up last."""
@@ -105,20 +107,6 @@ class ExtractLedger(Ledger):
         sums = add_up(self.entries(*grain, posted_only=posted_only), grain)
         return sums.join(self._listed("customer_id", by).drop("_listed"), "customer_id")
 
-    def described_cells(self) -> DataFrame:
-        """The :meth:`totals` per cell, with every description.
-
-        Descriptions are added last, to keep the rows narrow while they are summed. Only those of
-        customers too many to broadcast ride along, which spares joining them a second time.
-        """
-        early = ["account"]
-        if not fits_broadcast(self._master.members("customer_id")):
-            early.append("customer_id")
-        cells = self.totals(*CELL, *(name for key in early for name in DESCRIPTIONS[key]))
-        for key in (key for key in DESCRIPTIONS if key not in early):
-            cells = cells.join(self._listed(key, DESCRIBED).drop("_listed"), key, "left")
-        return cells
-
     def entries(self, *attributes: str, posted_only: bool = False) -> DataFrame:
         """Each distinct posting and plan line with its measures; ``customer_id`` as written."""
         master = self._master
@@ -141,6 +129,20 @@ class ExtractLedger(Ledger):
             entries = join_lookup(entries, groups, "department")
         return _derive(entries, attributes)
 
+    def _conformed_entries(self, grain: Sequence[str], posted_only: bool) -> DataFrame:
+        """Entries with all of ``grain``, the customer's attributes included."""
+        own = [name for name in grain if _business_key(name) != "customer_id"]
+        if len(own) == len(grain):
+            return self.entries(*own, posted_only=posted_only)
+
+        entries = self.entries("customer_id", *own, posted_only=posted_only)
+        customers = self._listed("customer_id", grain)
+        if not fits_broadcast(customers):
+            # Summing first leaves even the largest customer with few rows to shuffle.
+            entries = add_up(entries, ["customer_id", *own])
+        entries = _null_unless_listed(entries.join(customers, "customer_id", "left"), "customer_id")
+        return _derive(entries, grain)
+
     def _listed(self, key: str, attributes: Sequence[str]) -> DataFrame:
         described = [name for name in DESCRIPTIONS[key] if name in attributes]
         return self._master.members(key).selectExpr(key, *described, "true AS _listed")
@@ -164,14 +166,13 @@ class SummaryLedger(Ledger):
             entries = entries.where("posting_count > 0").drop(*PLANNED_MEASURES)
         if not self._grain <= set(by):
             return add_up(entries, by)
-        present = [name for name in entries.columns if name in MEASURES]
-        return entries.selectExpr(*by, *(f"coalesce({name}, 0) AS {name}" for name in present))
+        filled = (f"coalesce({name}, 0) AS {name}" for name in _measures_in(entries))
+        return entries.selectExpr(*by, *filled)
 
 
 def add_up(entries: DataFrame, by: Sequence[str]) -> DataFrame:
     """Sum whichever measures the entries have. Sums over nothing are zero."""
-    present = [name for name in entries.columns if name in MEASURES]
-    return entries.groupBy(*by).agg(*map(_sum_of, present))
+    return entries.groupBy(*by).agg(*map(_sum_of, _measures_in(entries)))
 
 
 def finance_monthly(cell_totals: DataFrame, *kept: str) -> DataFrame:
@@ -210,6 +211,10 @@ def by_own_category(postings: DataFrame) -> DataFrame:
     return postings.withColumn("actual_amount", F.col("amount")).withColumns(measures)
 
 
+def _measures_in(entries: DataFrame) -> list[str]:
+    return [name for name in entries.columns if name in MEASURES]
+
+
 def _sum_of(measure: str) -> Column:
     if measure.endswith("_count"):
         return F.expr(f"coalesce(sum({measure}), 0) AS {measure}")

@@ -98,7 +98,9 @@ def review_packet(spark: SparkSession, package: dict[str, Any], packet_id: int =
         "issues": package["priority_issues"],
         "evidence": package["evidence"],
     }
-    return literal_table(spark, [packet], schemas.TABLES["review_packets"].toDDL())
+    # A whole company's totals can outgrow the decimals that other units' packets use.
+    schema = schemas.TABLES["review_packets"].toDDL().replace("DECIMAL(18,", "DECIMAL(38,")
+    return literal_table(spark, [packet], schema)
 
 
 def evidence_package(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,8 +68,10 @@ def exported_rows(exported: Snapshot) -> DataFrame:
 
 def analysis_export(spark: SparkSession, folder: str) -> DataFrame:
     """Store the finance marts, export the analyses from them, and count what was written."""
-    warehouse = StoredMarts.begin(spark, folder).publish(*FINANCE_MARTS)
-    exported = export_analyses(warehouse, scratch_path(spark, "analyses"))
+    warehouse = StoredMarts.begin(spark, folder)
+    # Several analyses need the cells, so they come first and all else is summed from them.
+    warehouse.tables("finance_monthly")
+    exported = export_analyses(warehouse.publish(*FINANCE_MARTS), scratch_path(spark, "analyses"))
     return exported_rows(exported).drop("file_format")
 
 

@@ -82,6 +82,11 @@ class FinanceModel:
         loaded = ledger.ExtractLedger(self.master)
         return loaded.summarised(*self._shared_grain) if self._shared_grain else loaded
 
+    @property
+    def customer_ledger(self) -> ledger.Ledger:
+        """The ledger for marts that need nothing finer than a customer's month."""
+        return self.ledger
+
     @property
     def money_facts(self) -> DataFrame:
         """Every loaded posting and plan line with its actual, budget and forecast amount."""
@@ -105,7 +110,7 @@ class FinanceModel:
 
     @table
     def company_months(self) -> DataFrame:
-        return self.ledger.totals("period")
+        return self.customer_ledger.totals("period")
 
     @table
     def monthly_pnl(self) -> DataFrame:
@@ -115,21 +120,20 @@ class FinanceModel:
     def statement_lines(self) -> DataFrame:
         return pnl.statement_lines(self.ledger)
 
-    @table
+    @property
     def customer_months(self) -> DataFrame:
-        found = self.ledger.customer_totals("period", "region")
-        return found.select("period", "customer_id", "region", "revenue", "cogs")
+        return self.customer_ledger.customer_totals("period", "region")
 
     @table
     def customer_profitability_monthly(self) -> DataFrame:
         return customers.customer_profitability_monthly(
-            customers.customer_profitability(self.ledger, "period"),
+            customers.customer_profitability(self.customer_ledger, "period"),
             customers.customer_activity(self.operational_kpis),
         )
 
     @table
     def customer_years(self) -> DataFrame:
-        return customers.customer_profitability(self.ledger, "year")
+        return customers.customer_profitability(self.customer_ledger, "year")
 
     @table
     def customer_movements(self) -> DataFrame:
@@ -137,7 +141,7 @@ class FinanceModel:
 
     @table
     def region_months(self) -> DataFrame:
-        return regions.region_months(self.ledger)
+        return regions.region_months(self.customer_ledger)
 
     @table
     def region_forecast_errors(self) -> DataFrame:
@@ -262,7 +266,7 @@ class FinanceModel:
 
     @property
     def customer_margin_trend(self) -> DataFrame:
-        months = customers.customer_profitability(self.ledger, "period")
+        months = customers.customer_profitability(self.customer_ledger, "period")
         return customers.customer_margin_trend(months)
 
     @property

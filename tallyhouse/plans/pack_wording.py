@@ -102,8 +102,8 @@ SECTIONS = {
         ),
         Passage(
             "product",
-            "- {member_name}: share of revenue moved by {mix_change}, worth {mix_effect_bps} of "
-            "company margin; its own margin's move was worth {rate_effect_bps}.\n",
+            "- {member_name}: its share moved by {mix_change} of all revenue, worth "
+            "{mix_effect_bps} of company margin; its own margin added {rate_effect_bps}.\n",
             "The products that gained most share:\n\n",
         ),
     ],

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import dimensions, facts, ledger, opportunities
+from tallyhouse.operators.customers import PROFILE
 from tallyhouse.plans.model import EXECUTIVE_MARTS, FinanceModel, table
 from tallyhouse.session import (
     computed_once,
@@ -98,11 +99,23 @@ class StoredMarts(FinanceModel):
 
     @table
     def finance_monthly(self) -> DataFrame:
-        return ledger.described_finance_monthly(ledger.ExtractLedger(self.master).described_cells())
+        cells = ledger.ExtractLedger(self.master).totals(*ledger.CELL, *ledger.DESCRIBED)
+        return ledger.described_finance_monthly(cells)
 
-    @computed_once
+    @table
+    def customer_month_totals(self) -> DataFrame:
+        return self.ledger.totals("period", "customer_id", *PROFILE)
+
+    @property
     def ledger(self) -> ledger.Ledger:
-        return ledger.SummaryLedger.of_mart(self.finance_monthly)
+        """The stored cells if there are any. The executive marts alone are cheaper without."""
+        if "finance_monthly" in self.snapshot:
+            return ledger.SummaryLedger.of_mart(self.finance_monthly)
+        return ledger.ExtractLedger(self.master)
+
+    @property
+    def customer_ledger(self) -> ledger.Ledger:
+        return ledger.SummaryLedger(self.customer_month_totals, ["period", "customer_id"])
 
 
 class Warehouse(StoredMarts):
@@ -169,6 +182,10 @@ class Warehouse(StoredMarts):
         money = self.tables("fact_actuals", "fact_plan").values()
         return ledger.finance_monthly_from_facts(*money, self._dimensions(*facts.SURROGATE_KEYS))
 
+    @computed_once
+    def ledger(self) -> ledger.Ledger:
+        return ledger.SummaryLedger.of_mart(self.finance_monthly)
+
     @property
     def money_facts(self) -> DataFrame:
         return ledger.fact_entries(self.fact_actuals, self.fact_plan)
