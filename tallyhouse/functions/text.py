@@ -71,4 +71,8 @@ def labels_where(conditions: dict[str, Column]) -> Column:
 
 def first_label(conditions: dict[str, Column]) -> Column:
     """The first label whose condition holds; null if none does."""
-    return F.coalesce(*(F.when(holds, label) for label, holds in conditions.items()))
+    (label, holds), *others = conditions.items()
+    chosen = F.when(holds, label)
+    for label, holds in others:
+        chosen = chosen.when(holds, label)
+    return chosen

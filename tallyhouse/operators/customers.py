@@ -253,10 +253,12 @@ def customer_concentration(months: DataFrame) -> DataFrame:
     """Monthly revenue shares of the largest 1, 5 and 10 customers, and the Herfindahl index."""
     sizes = (1, 5, TOP_CUSTOMERS)
     revenue = months.select("period", "revenue")
+    # While they fit, squares are summed as decimals, so that a rerun gives the very same index.
+    rough, precise = F.sum(F.pow("revenue", 2)), F.try_sum(F.try_multiply("revenue", "revenue"))
     whole = revenue.groupBy("period").agg(
         F.count("*").alias("customer_count"),
         total("revenue").cast("double").alias("revenue"),
-        F.sum(F.pow("revenue", 2)).alias("squares"),
+        F.when(rough < 1e33, precise).otherwise(rough).alias("squares"),
     )
     leaders = top_rows(revenue, ["period"], [F.desc("revenue")], max(sizes))
     largest = leaders.groupBy("period").agg(

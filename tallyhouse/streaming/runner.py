@@ -10,6 +10,7 @@ set no watermark, and keep the keys they have seen in RocksDB and not on the hea
 
 from __future__ import annotations
 
+import threading
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
@@ -36,6 +37,8 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Lets one thread at a time borrow the session's settings.
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -66,7 +69,7 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep polling, say ``every="1 minute"``."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _state_store_defaults(self.spark):
+        with _STARTING, _state_store_defaults(self.spark):
             return (
                 self.new_rows(*map(self._arrivals, self.inputs))
                 .writeStream.foreachBatch(self.commit)

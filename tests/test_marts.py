@@ -73,6 +73,12 @@ def test_ties_share_a_rank_but_never_widen_the_top_ten(model_of):
     assert curve == [(name, 1, (n + 1) / 20) for n, name in enumerate(names)]
 
 
+def test_concentration_survives_the_largest_amounts(model_of):
+    postings = [posting("2024-01", "Fees", "9999999999999999.99", name) for name in "AB" * 20]
+    model = model_of(crm_customers=[customer("A"), customer("B")], erp_transactions=postings)
+    assert rows(model.customer_concentration, "top_1_share", "hhi") == [(0.5, 5_000)]
+
+
 def test_growth_skips_an_idle_year_and_activity_needs_a_posting(model_of):
     model = model_of(
         crm_customers=[customer("A")],

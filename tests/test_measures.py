@@ -2,6 +2,9 @@ from __future__ import annotations
 
 import pytest
 
+from tallyhouse.plans.model import FinanceModel
+from tallyhouse.plans.warehouse import open_warehouse
+from tallyhouse.sources.extracts import Extracts
 from tests.builders import customer, opportunity, posting
 from tests.helpers import rows
 
@@ -46,3 +49,12 @@ def test_opportunities_follow_their_customers_region_and_count_as_a_row_last_yea
 def test_opportunities_have_no_department(model):
     with pytest.raises(ValueError, match="department"):
         model.measures(["department"], with_opportunities=True)
+
+
+def test_warehouse_and_extracts_give_the_same_measures(spark, clean_folder, clean_warehouse):
+    def measured(model):
+        by = ["year", "product_name", "region"]
+        return rows(model.measures(by, with_opportunities=True, top_customers=True))
+
+    direct = FinanceModel(Extracts(spark, clean_folder))
+    assert measured(open_warehouse(spark, clean_warehouse)) == measured(direct)
