@@ -9,7 +9,7 @@ from tallyhouse.commentary.guardrails import with_claims
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.snapshots import Attempt
-from tallyhouse.streaming.runner import StreamJob, scratch_folders
+from tallyhouse.streaming.runner import StreamJob, first_sightings, scratch_folders
 
 DAILY_COUNTS = "daily_counts"
 QUARANTINE = "quarantine"
@@ -30,7 +30,7 @@ class CommentaryScreen(StreamJob):
     inputs = ("commentary_drafts",)
 
     def new_rows(self, drafts: DataFrame) -> DataFrame:
-        return with_claims(drafts.dropDuplicates(["draft_id"]))
+        return with_claims(first_sightings(drafts, ["draft_id"]))
 
     def apply(self, batch: DataFrame, attempt: Attempt) -> None:
         rows = batch.selectExpr(

@@ -13,10 +13,12 @@ from tallyhouse.session import materialize, union_all
 from tallyhouse.settings import DEFAULTS
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.snapshots import Attempt
-from tallyhouse.streaming.runner import StreamJob, scratch_folders
+from tallyhouse.streaming.runner import StreamJob, first_sightings, scratch_folders
 
 CUSTOMER_MONTHS = "customer_months"
 
+_KEY = ("period", "customer_id")
+
 
 class LiveCustomers(StreamJob):
     """Upserts the customer-months that arriving postings and KPI rows change.
@@ -35,16 +37,11 @@ class LiveCustomers(StreamJob):
         wanted = in_calendar("period", self._master.calendar) & F.col("customer_id").isNotNull()
         departments = self._master.members("department")
         booked = postings.where(wanted).join(departments, "department", "semi")
-        money = by_own_category(booked).select(
-            "transaction_id", "period", "customer_id", "revenue", "cogs"
-        )
-        observations = kpis.where(wanted & (F.col("record_type") == "Customer")).dropDuplicates()
-        return union_all(
-            [
-                money.dropDuplicates(["transaction_id"]).drop("transaction_id"),
-                observations.select("period", "customer_id", "support_tickets"),
-            ]
-        )
+        needed = booked.select("transaction_id", *_KEY, "account_category", "amount")
+        money = by_own_category(first_sightings(needed, ["transaction_id"]))
+        observed = kpis.where(wanted & (F.col("record_type") == "Customer"))
+        tickets = first_sightings(observed, kpis.columns).select(*_KEY, "support_tickets")
+        return union_all([money.select(*_KEY, "revenue", "cogs"), tickets])
 
     def apply(self, batch: DataFrame, attempt: Attempt) -> None:
         regions = self._master.members("customer_id").select("customer_id", "region")
@@ -54,9 +51,7 @@ class LiveCustomers(StreamJob):
 
     def result(self) -> DataFrame:
         stored = self.store.current().read(CUSTOMER_MONTHS).withColumns(gross_margin())
-        return stored.select(
-            "period", "customer_id", "region", "revenue", *gross_margin(), "support_tickets"
-        )
+        return stored.select(*_KEY, "region", "revenue", *gross_margin(), "support_tickets")
 
 
 def stream_customer_profitability(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +63,7 @@ def stream_customer_profitability(spark: SparkSession, folder: str) -> DataFrame
 
 def _add_up(rows: DataFrame, *also: Column) -> DataFrame:
     tickets = F.sum("support_tickets").alias("support_tickets")
-    return rows.groupBy("period", "customer_id").agg(*totals("revenue", "cogs"), tickets, *also)
+    return rows.groupBy(*_KEY).agg(*totals("revenue", "cogs"), tickets, *also)
 
 
 def _combine(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tallyhouse.session import run_concurrently
 from tallyhouse.settings import DEFAULTS
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.snapshots import Attempt
-from tallyhouse.streaming.runner import StreamJob, scratch_folders
+from tallyhouse.streaming.runner import StreamJob, first_sightings, scratch_folders
 
 PNL = "monthly_pnl"
 QUARANTINE = "quarantine"
@@ -34,7 +34,7 @@ class LivePnl(StreamJob):
         self._master = master
 
     def new_rows(self, postings: DataFrame) -> DataFrame:
-        return postings.dropDuplicates(["transaction_id"])
+        return first_sightings(postings, ["transaction_id"])
 
     def apply(self, batch: DataFrame, attempt: Attempt) -> None:
         screened, usable = self._master.screen("erp_transactions", batch), F.col("reason").isNull()

@@ -14,7 +14,7 @@ from tallyhouse.session import materialize
 from tallyhouse.settings import Thresholds
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.snapshots import Attempt
-from tallyhouse.streaming.runner import StreamJob, scratch_folders
+from tallyhouse.streaming.runner import StreamJob, first_sightings, scratch_folders
 
 SPENDING = "spending"
 ALERTS = "alerts"
@@ -40,11 +40,10 @@ class OpexAlerts(StreamJob):
         self._thresholds = thresholds
 
     def new_rows(self, postings: DataFrame) -> DataFrame:
-        return (
-            postings.where(f"account_category = 'OpEx' AND {_CORPORATE}")
-            .selectExpr(*_LINE, "recorded_at", "transaction_id", "-coalesce(amount, 0) AS spend")
-            .dropDuplicates(["transaction_id"])
+        spending = postings.where(f"account_category = 'OpEx' AND {_CORPORATE}").selectExpr(
+            *_LINE, "recorded_at", "transaction_id", "-coalesce(amount, 0) AS spend"
         )
+        return first_sightings(spending, ["transaction_id"])
 
     def apply(self, batch: DataFrame, attempt: Attempt) -> None:
         touched = attempt.append(SPENDING, batch, period_partition())

@@ -16,6 +16,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -132,6 +134,22 @@ class StreamJob(ABC):
         )
 
 
+def first_sightings(stream: DataFrame, key: list[str]) -> DataFrame:
+    """The first row with each ``key`` that the stream has ever had.
+
+    Unlike ``distinct`` in a batch, streaming deduplication shuffles every copy of a row to one
+    task. Copies are therefore thinned out where they are read, in case a sender floods us.
+    """
+
+    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            keys = pa.table(chunk.select(key)).append_column("row", [np.arange(len(chunk))])
+            firsts = keys.group_by(key, use_threads=False).aggregate([("row", "min")])
+            yield chunk.take(firsts["row_min"].to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
+
+
 def scratch_folders(spark: SparkSession) -> tuple[str, str]:
     """A new landing folder and a new target folder in the shared scratch space."""
     return scratch_path(spark, "landing"), scratch_path(spark, "stream")
