@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numeric import MONEY, totals
 from tallyhouse.functions.periods import period_partition
 from tallyhouse.operators.master_data import MasterData
-from tallyhouse.session import materialize, scratch_path, union_all
+from tallyhouse.session import scratch_path, union_all
 from tallyhouse.settings import DEFAULTS
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.snapshots import Snapshot, SnapshotStore
@@ -24,28 +24,44 @@ def refresh_totals(
 ) -> Snapshot:
     """Add the postings recorded since the last refresh, rewriting only the months they touch.
 
-    How far the ledger has been read is published with the totals, so running again, also after
-    a stop, changes nothing. A resent posting keeps its ``recorded_at``, and so always falls in
-    the same refresh as its original.
+    The extract must be the whole ledger, to which rows are only ever added. How far it has been
+    read, and how many rows each month had by then, is published with the totals, so running again,
+    also after a stop, changes nothing. If rows turn up with a recording time that was already
+    read, as a resent posting does, their month is summed afresh.
     """
     attempt = store.update()
-    recorded, postings = F.col("recorded_at"), master.loadable("erp_transactions")
-    if recorded_before is None:
-        (latest,) = master.extracts["erp_transactions"].agg(F.max(recorded)).first()
-        recorded_before = latest + timedelta(microseconds=1) if latest else datetime.min
-    if read_so_far := attempt.notes.get("recorded_before"):
-        if recorded_before <= datetime.fromisoformat(read_so_far):
-            return store.current()
-        postings = postings.where(recorded >= _timestamp(read_so_far))
-
-    added = (
-        postings.where(recorded < _timestamp(recorded_before.isoformat()))
+    mark, counted = attempt.notes.get("read_through"), attempt.notes.get("rows", {})
+    recorded, period = F.col("recorded_at"), F.col("period")
+    already_read = recorded <= _timestamp(mark) if mark else F.lit(False)
+    postings = master.loadable("erp_transactions")
+    if recorded_before:
+        postings = postings.where(already_read | (recorded < _timestamp(str(recorded_before))))
+
+    months = (
+        postings.groupBy(period)
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(already_read).alias("old_rows"),
+            F.max(recorded).alias("latest"),
+        )
+        .collect()
+    )
+    touched = [month.period for month in months if month.rows != counted.get(month.period, 0)]
+    backdated = [month.period for month in months if month.old_rows != counted.get(month.period, 0)]
+
+    parts = [
+        postings.where(period.isin(touched) & (~already_read | period.isin(backdated)))
         .select("transaction_id", *_KEY, "amount")
         .distinct()
         .withColumn("posting_count", F.lit(1))
+    ]
+    if TOTALS in attempt:
+        parts.append(attempt.read(TOTALS, set(touched) - set(backdated)))
+    attempt.replace(TOTALS, _add_up(union_all(parts)), period_partition(), touched)
+    return attempt.publish(
+        read_through=max((str(month.latest) for month in months), default=None),
+        rows={month.period: month.rows for month in months},
     )
-    attempt.merge(TOTALS, materialize(_add_up(added), "delivery"), period_partition(), _add_up)
-    return attempt.publish(recorded_before=recorded_before.isoformat())
 
 
 def restatements(before: Snapshot, after: Snapshot) -> DataFrame:
@@ -80,9 +96,8 @@ def late_posting_refresh(
     return restatements(refresh_totals(master, store, closed_at), refresh_totals(master, store))
 
 
-def _add_up(*parts: DataFrame) -> DataFrame:
-    lines = union_all(parts).groupBy(*_KEY)
-    return lines.agg(*totals("amount"), F.sum("posting_count").alias("posting_count"))
+def _add_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_KEY).agg(*totals("amount"), F.sum("posting_count").alias("posting_count"))
 
 
 def _timestamp(text: str) -> Column:

@@ -30,6 +30,18 @@ def test_late_postings_rewrite_only_their_months(model_of, store):
     assert late_postings.refresh_totals(master, store, close).tables == after.tables
 
 
+def test_resent_and_backdated_postings_count_once(model_of, store):
+    early = posting("2024-01", "Fees", 100, recorded_at=datetime(2024, 2, 1))
+    late_postings.refresh_totals(model_of(erp_transactions=[early]).master, store)
+    arrivals = [
+        posting("2024-01", "Fees", 20, recorded_at=datetime(2024, 1, 15)),
+        posting("2024-01", "Fees", 3, recorded_at=datetime(2024, 3, 1)),
+    ]
+    master = model_of(erp_transactions=[early, early, *arrivals]).master
+    stored = late_postings.refresh_totals(master, store).read(late_postings.TOTALS)
+    assert rows(stored, "amount", "posting_count") == [(123, 3)]
+
+
 def test_the_latest_submission_wins_whatever_the_order_of_batches(extracts_of, store):
     extracts = extracts_of(
         epm_plan=[plan_line(f"2024-0{n}", "Fees", amount) for n in "123" for amount in (1, 1, 2)],
