@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numeric import bulk_totals, plan_variances
+from tallyhouse.functions.numeric import MONEY, bulk_totals, plan_variances
 from tallyhouse.functions.periods import year_of
 from tallyhouse.operators.dimensions import statement_line
 from tallyhouse.operators.facts import SURROGATE_KEYS, Dimensions, period_of_key
@@ -81,10 +81,15 @@ class Ledger(ABC):
 
 
 class ExtractLedger(Ledger):
-    """The ledger straight from the extracts, reading only the columns that a grain needs."""
+    """The ledger straight from the extracts, reading only the columns that a grain needs.
 
-    def __init__(self, master: MasterData):
+    Without ``plan_amounts`` the plan only tells which combinations exist. Its repeats are then
+    harmless and it is not shuffled to remove them, but using a planned measure is an error.
+    """
+
+    def __init__(self, master: MasterData, plan_amounts: bool = True):
         self._master = master
+        self._plan_amounts = plan_amounts
 
     def totals(self, *by: str, posted_only: bool = False) -> DataFrame:
         """Descriptions from small dimensions are added last, to keep the summed rows narrow."""
@@ -117,7 +122,7 @@ class ExtractLedger(Ledger):
         postings = master.chart.categorise(master.loadable("erp_transactions"))
         entries = _posted(postings.selectExpr("transaction_id", *keys, "amount").distinct(), keys)
         if not posted_only:
-            plan = master.chart.categorise(master.loadable("epm_plan").distinct())
+            plan = master.chart.categorise(self._plan_lines())
             entries = union_all([entries, _planned(plan, keys, "forecast_amount")])
 
         entries = _with_measures(entries, keys, posted_only)
@@ -129,6 +134,13 @@ class ExtractLedger(Ledger):
             entries = join_lookup(entries, groups, "department")
         return _derive(entries, attributes)
 
+    def _plan_lines(self) -> DataFrame:
+        lines = self._master.loadable("epm_plan")
+        if self._plan_amounts:
+            return lines.distinct()
+        unread = F.raise_error("this ledger was opened without plan amounts").cast(MONEY)
+        return lines.withColumn("forecast_amount", unread)
+
     def _conformed_entries(self, grain: Sequence[str], posted_only: bool) -> DataFrame:
         """Entries with all of ``grain``, the customer's attributes included."""
         own = [name for name in grain if _business_key(name) != "customer_id"]

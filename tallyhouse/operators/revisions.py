@@ -49,8 +49,9 @@ def keep_winners(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """
     untouched, keys = stored.limit(0), changes.select(*PLAN_KEY)
     if fits_broadcast(keys):
-        untouched = join_null_safe(stored, F.broadcast(keys), PLAN_KEY, "anti")
-        stored = join_null_safe(stored, F.broadcast(keys), PLAN_KEY, "semi")
+        named = F.broadcast(keys.distinct())
+        untouched = join_null_safe(stored, named, PLAN_KEY, "anti")
+        stored = join_null_safe(stored, named, PLAN_KEY, "semi")
     contested = stored.unionByName(changes).groupBy(*PLAN_KEY)
     winners = contested.agg(*(F.max(name).alias(name) for name in ("opening_amount", "revision")))
     return untouched.unionByName(winners)
@@ -93,7 +94,7 @@ def vintage_accuracy(
     revised = revisions.where(reported & (F.col("scenario_version") == "Forecast"))
     forecasts = revised.groupBy(*CELL).agg(F.array(*map(standing, lead_days)).alias("vintages"))
     if fits_broadcast(cells := revised.select(*CELL)):
-        postings = join_null_safe(postings, F.broadcast(cells), CELL, "semi")
+        postings = join_null_safe(postings, F.broadcast(cells.distinct()), CELL, "semi")
     actuals = (
         postings.where(reported)
         .select("transaction_id", *CELL, "amount")

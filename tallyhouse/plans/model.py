@@ -55,16 +55,23 @@ class FinanceModel:
     """Computes each table straight from the extracts, which is cheapest for a single report.
 
     A report that combines several marts names the ``shared_grain`` they all can be summed from,
-    so that the ledger is read once. For many reports, store the marts: see ``plans.warehouse``.
+    so that the ledger is read once. One that shows no budget or forecast can turn ``plan_amounts``
+    off. For many reports, store the marts: see ``plans.warehouse``.
     """
 
     def __init__(
-        self, extracts: Extracts, settings: Settings = DEFAULTS, shared_grain: Sequence[str] = ()
+        self,
+        extracts: Extracts,
+        settings: Settings = DEFAULTS,
+        *,
+        shared_grain: Sequence[str] = (),
+        plan_amounts: bool = True,
     ):
         self.spark = extracts.spark
         self.settings = settings
         self.master = MasterData(extracts, settings.calendar)
         self._shared_grain = shared_grain
+        self._plan_amounts = plan_amounts
 
     def keep(self, name: str, define: Callable[[], DataFrame]) -> DataFrame:
         """Provide the table ``name``. This model stores nothing."""
@@ -79,7 +86,7 @@ class FinanceModel:
 
     @computed_once
     def ledger(self) -> ledger.Ledger:
-        loaded = ledger.ExtractLedger(self.master)
+        loaded = ledger.ExtractLedger(self.master, self._plan_amounts)
         return loaded.summarised(*self._shared_grain) if self._shared_grain else loaded
 
     @property

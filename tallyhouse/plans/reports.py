@@ -43,6 +43,10 @@ def _model(spark: SparkSession, folder: str, *shared_grain: str) -> FinanceModel
     return FinanceModel(Extracts(spark, folder), shared_grain=shared_grain)
 
 
+def _actuals_model(spark: SparkSession, folder: str) -> FinanceModel:
+    return FinanceModel(Extracts(spark, folder), plan_amounts=False)
+
+
 # Dimensions
 
 
@@ -74,7 +78,7 @@ def finance_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_pnl(spark: SparkSession, folder: str) -> DataFrame:
     """The company's monthly profit and loss."""
-    return _model(spark, folder).monthly_pnl
+    return _actuals_model(spark, folder).monthly_pnl
 
 
 def customer_profitability_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +88,7 @@ def customer_profitability_monthly(spark: SparkSession, folder: str) -> DataFram
 
 def opportunity_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Gross and weighted opportunities per closing month and region, against actual revenue."""
-    return _model(spark, folder).opportunity_coverage
+    return _actuals_model(spark, folder).opportunity_coverage
 
 
 # Analyses
@@ -92,7 +96,7 @@ def opportunity_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def pnl_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly profit and loss with a three-month average and changes over a year."""
-    return _model(spark, folder).pnl_trend
+    return _actuals_model(spark, folder).pnl_trend
 
 
 def actual_vs_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +131,7 @@ def forecast_error_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def coverage_trend(spark: SparkSession, folder: str) -> DataFrame:
     """The company's trend of weighted opportunities against actual revenue."""
-    return _model(spark, folder).coverage_trend
+    return _actuals_model(spark, folder).coverage_trend
 
 
 def department_opex_variance(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,7 +219,7 @@ def regional_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def scenario_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """The latest year's actuals under the Base, Upside and Downside assumptions."""
-    return _model(spark, folder).scenario_analysis
+    return _actuals_model(spark, folder).scenario_analysis
 
 
 # Management issues

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tallyhouse.operators.ledger import CELL
 from tallyhouse.operators.master_data import Chart
@@ -32,6 +33,16 @@ def test_cells_match_on_nulls_and_survive_on_one_side_only(model_of):
     assert found == [("2024-01", "A", 10, 0), ("2024-01", None, 3, 8), ("2024-02", None, 0, 0)]
 
 
+def test_unread_plan_amounts_cannot_be_used_by_mistake(extracts_of):
+    extracts = extracts_of(
+        erp_transactions=[posting("2024-01", "Fees", 1)], epm_plan=[plan_line("2024-02", "Fees", 2)]
+    )
+    months = FinanceModel(extracts, plan_amounts=False).company_months
+    assert rows(months, "period", "revenue") == [("2024-01", 1), ("2024-02", 0)]
+    with pytest.raises(PySparkException, match="without plan amounts"):
+        rows(months, "forecast_revenue")
+
+
 def test_rejected_rows_carry_the_first_reason(model_of):
     model = model_of(
         erp_transactions=[posting("2024-01", "Fees", 1)],
