@@ -22,15 +22,18 @@ def with_packet(drafts: DataFrame, packets: DataFrame, facts: dict[str, Column])
 
 
 def with_trust(packets: DataFrame) -> DataFrame:
-    """Add whether controls passed, whether totals reconcile, and so whether it is ``trusted``."""
+    """Add whether controls passed, whether totals reconcile, and so whether it is ``trusted``.
+
+    The gate fails closed: whatever a packet leaves unsaid counts against it.
+    """
 
     def fails(control_total: Column) -> Column:
         source, fact, mart = (control_total[name] for name in LAYER_TOTALS)
         return (source + fact + mart).isNull() | ~totals_agree(source, fact, mart)
 
     failing = F.filter("totals", fails)
-    controls_passed = (F.size("failed_controls") == 0) & F.col("marts_present")
-    reconciled = F.size(failing) == 0
+    controls_passed = F.expr("array_size(failed_controls) <=> 0 AND marts_present IS TRUE")
+    reconciled = F.array_size(failing).eqNullSafe(0)
     return packets.withColumns(
         {
             "failed_control_count": F.size("failed_controls"),

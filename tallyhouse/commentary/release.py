@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.commentary import guardrails, presentation
 from tallyhouse.commentary.field_rules import broken_fields
 from tallyhouse.commentary.packets import with_packet, with_trust
+from tallyhouse.functions.arrays import or_empty
 from tallyhouse.functions.text import first_label, labels_where, surround
 from tallyhouse.session import map_concurrently, materialize
 from tallyhouse.sources.snapshots import Snapshot, SnapshotStore
@@ -29,11 +30,12 @@ _AUDIT = ("draft_id", "packet_id", "period", "writer", "drafted_at", "status")
 
 def with_gate(packets: DataFrame) -> DataFrame:
     """Add the ``refusal`` that bars all commentary on a packet, if any, and its reasons."""
-    refusal = first_label({UNTRUSTED: ~F.col("trusted"), NO_ISSUES: F.size("issues") == 0})
+    no_issues = F.size(or_empty("issues")) == 0
+    refusal = first_label({UNTRUSTED: ~F.col("trusted"), NO_ISSUES: no_issues})
     reasons = F.concat(
         _prefixed("failed_control", F.col("failed_controls")),
         _prefixed("unreconciled", F.col("failed_measures")),
-        labels_where({"marts_missing": ~F.col("marts_present")}),
+        labels_where({"marts_missing": F.expr("marts_present IS NOT TRUE")}),
     )
     return with_trust(packets).withColumns({"refusal": refusal, "refusal_reasons": reasons})
 
@@ -150,4 +152,4 @@ def _guardrail_breaches() -> Column:
 
 
 def _prefixed(kind: str, names: Column) -> Column:
-    return F.transform(names, lambda name: F.concat_ws(": ", F.lit(kind), name))
+    return F.transform(or_empty(names), lambda name: F.concat_ws(": ", F.lit(kind), name))

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import identifier, surround
 from tallyhouse.operators import issues as kinds
-from tallyhouse.operators.executive import COMPANY_NAME
+from tallyhouse.operators.executive import COMPANY_NAME, Marts
 from tallyhouse.operators.expenses import STRUCTURAL_OVERRUN, expense_line_name
-from tallyhouse.operators.mart_controls import Marts
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.session import union_all
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from tallyhouse.session import union_all
 
 COMPANY_NAME = "Company Total"
 
+# Built marts by name.
+Marts = Mapping[str, DataFrame]
+
 
 def executive_kpis(
     company_months: DataFrame, concentration: DataFrame, region_opportunities: DataFrame

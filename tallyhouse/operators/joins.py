@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import materialize, shuffle_partitions
+from tallyhouse.session import estimated_bytes, materialize, shuffle_partitions
 
 ROWS_PER_TASK = 100_000
 # Any key beyond the busiest ten thousand holds under 0.01% of the rows and joins unsalted.
@@ -21,7 +21,7 @@ _SALTS_PER_PARTITION = 8
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def join_lookup(

@@ -5,23 +5,19 @@ A control here is the set of rows that break it. Comparisons with null pass.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import MONEY_TOLERANCE, column, ratio
 from tallyhouse.functions.periods import in_calendar, year_of
 from tallyhouse.operators import issues
+from tallyhouse.operators.executive import Marts
 from tallyhouse.operators.expenses import STRUCTURAL_OVERRUN, expense_line_name
 from tallyhouse.session import literal_table, union_all
 from tallyhouse.settings import Calendar, Settings
 
 RATIO_TOLERANCE = 1e-6
 
-# The executive marts by name.
-Marts = Mapping[str, DataFrame]
-
 
 def consistency_controls(marts: Marts, pnl: DataFrame, settings: Settings) -> DataFrame:
     """The marts keep their grain, agree with each other and stay within bounds."""

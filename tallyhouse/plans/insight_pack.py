@@ -9,11 +9,11 @@ from operator import attrgetter
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numeric import gross_margin, totals
+from tallyhouse.functions.numeric import column, gross_margin, totals
 from tallyhouse.functions.periods import add_periods
 from tallyhouse.functions.text import display_value, first_label
 from tallyhouse.operators.evidence import issue_evidence
-from tallyhouse.operators.executive import COMPANY_NAME
+from tallyhouse.operators.executive import COMPANY_NAME, Marts
 from tallyhouse.operators.expenses import STRUCTURAL_OVERRUN, expense_line_name
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.plans import pack_wording
@@ -53,60 +53,7 @@ def pack_statements(model: FinanceModel) -> DataFrame:
     ties go to the least subject.
     """
     marts = model.tables(*_QUOTED_MARTS, *_CONTEXT_MARTS)
-    kpis = marts["executive_kpis"]
-    half_year_ago = kpis.select(add_periods(F.max("period"), -6)).scalar()
-    years = marts["monthly_pnl"].groupBy("year").agg(*totals("revenue", "cogs"))
-    products = _latest(marts["margin_bridge"], "year").where("dimension_type = 'Product'")
-    customers = _latest(marts["customer_portfolio"], "year")
-    customer = _least(customers, "margin_change_bps", "customer_id")
-    service = (
-        marts["customer_profitability_monthly"]
-        .join(customer, ["year", "customer_id"], "semi")
-        .groupBy("customer_id", "customer_name")
-        .agg(*(F.sum(name).alias(name) for name in ("support_tickets", "implementation_hours")))
-    )
-    overruns = (
-        _latest(marts["opex_management"])
-        .where(F.col("classification") == STRUCTURAL_OVERRUN)
-        .withColumn("line", expense_line_name())
-    )
-
-    statements = union_all(
-        [
-            _statements("headline", _latest(kpis), F.lit(COMPANY_NAME)),
-            _statements(
-                "earlier_coverage",
-                kpis.where(F.col("period") == half_year_ago),
-                F.lit("Six months earlier"),
-            ),
-            _statements(
-                "year", years.withColumns(gross_margin()).orderBy(F.desc("year")).limit(2), "year"
-            ),
-            _statements(
-                "product",
-                top_rows(products, ["year"], [F.desc("mix_change"), "member_name"], 2),
-                "member_name",
-                rank="position",
-            ),
-            _statements("customer", customer, "customer_id"),
-            _statements("customer_service", service, "customer_id"),
-            _statements(
-                "region",
-                _least(_latest(marts["regional_scorecard"]), "forecast_accuracy_pct", "region"),
-                "region",
-            ),
-            _statements("overrun", _least(overruns, "forecast_variance", "line"), "line"),
-            _statements(
-                "scenario", marts["scenario_analysis"], "scenario_name", rank="display_order"
-            ),
-            _statements(
-                "issue",
-                issue_evidence(_latest(marts["issue_register"])),
-                "issue_id",
-                rank="if(severity = 'High', 1, 2)",
-            ),
-        ]
-    )
+    statements = union_all([*_on_the_company(marts), *_on_weak_spots(marts), *_on_outlook(marts)])
 
     def shown(figure: Column, value: Column) -> Column:
         by_name = first_label({unit: figure.rlike(end) for unit, end in _UNIT_ENDINGS.items()})
@@ -137,6 +84,50 @@ def insight_pack(spark: SparkSession, folder: str) -> DataFrame:
     return pack_figures(pack.read(STATEMENTS))
 
 
+def _on_the_company(marts: Marts) -> Iterator[DataFrame]:
+    kpis = marts["executive_kpis"]
+    yield _statements("headline", _latest(kpis), F.lit(COMPANY_NAME))
+
+    earlier = kpis.where(F.col("period") == kpis.select(add_periods(F.max("period"), -6)).scalar())
+    yield _statements("earlier_coverage", earlier, F.lit("Six months earlier"))
+
+    years = marts["monthly_pnl"].groupBy("year").agg(*totals("revenue", "cogs"))
+    last_two = years.withColumns(gross_margin()).orderBy(F.desc("year")).limit(2)
+    yield _statements("year", last_two, "year")
+
+    products = _latest(marts["margin_bridge"], "year").where("dimension_type = 'Product'")
+    gainers = top_rows(products, ["year"], [F.desc("mix_change"), "member_name"], 2)
+    yield _statements("product", gainers, "member_name", rank="position")
+
+
+def _on_weak_spots(marts: Marts) -> Iterator[DataFrame]:
+    customers = _latest(marts["customer_portfolio"], "year")
+    customer = _least(customers, "margin_change_bps", "customer_id")
+    yield _statements("customer", customer, "customer_id")
+
+    service = (
+        marts["customer_profitability_monthly"]
+        .join(customer, ["year", "customer_id"], "semi")
+        .groupBy("customer_id", "customer_name")
+        .agg(*(F.sum(name).alias(name) for name in ("support_tickets", "implementation_hours")))
+    )
+    yield _statements("customer_service", service, "customer_id")
+
+    regions = _latest(marts["regional_scorecard"])
+    yield _statements("region", _least(regions, "forecast_accuracy_pct", "region"), "region")
+
+    lines = _latest(marts["opex_management"]).withColumn("line", expense_line_name())
+    overruns = lines.where(F.col("classification") == STRUCTURAL_OVERRUN)
+    yield _statements("overrun", _least(overruns, "forecast_variance", "line"), "line")
+
+
+def _on_outlook(marts: Marts) -> Iterator[DataFrame]:
+    yield _statements("scenario", marts["scenario_analysis"], "scenario_name", rank="display_order")
+
+    issues = issue_evidence(_latest(marts["issue_register"]))
+    yield _statements("issue", issues, "issue_id", rank="if(severity = 'High', 1, 2)", unit="unit")
+
+
 def _latest(mart: DataFrame, span: str = "period") -> DataFrame:
     return mart.where(F.col(span) == mart.select(F.max(span)).scalar())
 
@@ -145,7 +136,10 @@ def _least(rows: DataFrame, figure: str, subject: str) -> DataFrame:
     return rows.orderBy(F.asc_nulls_last(figure), subject).limit(1)
 
 
-def _statements(name: str, rows: DataFrame, subject: Column | str, rank: str = "0") -> DataFrame:
+def _statements(
+    name: str, rows: DataFrame, subject: Column | str, rank: str = "0", unit: str = "null"
+) -> DataFrame:
+    """A topic's rows in the common shape. ``unit`` overrides what the figures' names imply."""
     topic = pack_wording.TOPICS[name]
 
     def as_map(columns: Iterable[str], data_type: str) -> Column:
@@ -155,11 +149,11 @@ def _statements(name: str, rows: DataFrame, subject: Column | str, rank: str = "
     return rows.select(
         F.lit(name).alias("topic"),
         F.lit(topic.mart).alias("section"),
-        F.concat(subject).alias("subject"),
+        column(subject).cast("string").alias("subject"),
         F.expr(rank).alias("rank"),
         as_map(topic.labels, "string").alias("labels"),
         as_map(topic.figures, "double").alias("figures"),
-        *({"unit"} & set(rows.columns)),
+        F.expr(unit).alias("unit"),
     )
 
 

@@ -39,6 +39,8 @@ EXECUTIVE_MARTS = (
     "issue_register",
     "scenario_analysis",
 )
+SOURCE_CONTROLS = ("controls_load", "controls_references", "controls_values")
+MART_CONTROLS = ("controls_marts", "controls_issues")
 
 
 def table(define: Callable[[FinanceModel], DataFrame]) -> property:
@@ -339,9 +341,11 @@ class FinanceModel:
 
     @table
     def controls(self) -> DataFrame:
-        groups = ("load", "references", "values", "marts", "issues")
-        found = list(self.tables(*(f"controls_{group}" for group in groups)).values())
-        return mart_controls.control_report(union_all(found[:3]), union_all(found[3:]))
+        groups = self.tables(*SOURCE_CONTROLS, *MART_CONTROLS)
+        return mart_controls.control_report(
+            union_all(groups[name] for name in SOURCE_CONTROLS),
+            union_all(groups[name] for name in MART_CONTROLS),
+        )
 
     # Measures
 

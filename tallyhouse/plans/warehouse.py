@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import dimensions, facts, ledger, opportunities
 from tallyhouse.operators.customers import PROFILE
-from tallyhouse.plans.model import EXECUTIVE_MARTS, FinanceModel, table
+from tallyhouse.plans.model import (
+    EXECUTIVE_MARTS,
+    MART_CONTROLS,
+    SOURCE_CONTROLS,
+    FinanceModel,
+    table,
+)
 from tallyhouse.session import (
     computed_once,
     literal_table,
@@ -38,16 +44,7 @@ FINANCE_MARTS = (
     "opportunity_coverage",
     "corporate_expenses",
 )
-CONTROLS = (
-    "control_totals",
-    "reconciliation",
-    "controls_load",
-    "controls_references",
-    "controls_values",
-    "controls_marts",
-    "controls_issues",
-    "controls",
-)
+CONTROLS = ("control_totals", "reconciliation", *SOURCE_CONTROLS, *MART_CONTROLS, "controls")
 
 
 class ControlsFailed(RuntimeError):

@@ -14,7 +14,6 @@ import threading
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.session import map_concurrently, scratch_path
+from tallyhouse.session import estimated_bytes, map_concurrently, scratch_path, session_conf
 from tallyhouse.sources import schemas
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.files import Folder
@@ -30,6 +29,8 @@ from tallyhouse.sources.snapshots import Attempt, SnapshotStore
 
 # Bounds a batch, and with it what any one task can receive. The rest waits for the next batch.
 MAX_BATCH_BYTES = 16 << 30
+# A backfill gives the state one partition for this much history, and at least one per core.
+HISTORY_BYTES_PER_PARTITION = 1 << 30
 
 # Used unless the session has its own choice.
 STATE_STORE_DEFAULTS = {
@@ -68,10 +69,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result as it is published now."""
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or keep polling, say ``every="1 minute"``."""
+    def start(self, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Process what has arrived and stop, or keep polling, say ``every="1 minute"``.
+
+        The very first start fixes the state's ``partitions``, by default as many as shuffles have.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _STARTING, _state_store_defaults(self.spark):
+        # A query copies the session's settings as it starts, so they are needed only that long.
+        with _STARTING, session_conf(self.spark, self._query_conf(partitions)):
             return (
                 self.new_rows(*map(self._arrivals, self.inputs))
                 .writeStream.foreachBatch(self.commit)
@@ -80,8 +85,8 @@ class StreamJob(ABC):
                 .start()
             )
 
-    def catch_up(self) -> None:
-        self.start().awaitTermination()
+    def catch_up(self, partitions: int | None = None) -> None:
+        self.start(partitions=partitions).awaitTermination()
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         """Apply and publish one batch, unless it is published already."""
@@ -117,12 +122,21 @@ class StreamJob(ABC):
                 history[table].limit(0).write.parquet(self.landing.path(arrival))
 
         map_concurrently(self.spark, split, self.inputs)
+        size = sum(estimated_bytes(history[table]) for table in self.inputs)
+        cores = self.spark.sparkContext.defaultParallelism
         for number in range(deliveries):
             for table in self.inputs:
                 deliver(table, number)
-            self.catch_up()
+            self.catch_up(max(cores, size // HISTORY_BYTES_PER_PARTITION))
         return self.result()
 
+    def _query_conf(self, partitions: int | None) -> dict[str, str]:
+        chosen = self.spark.conf.getAll
+        conf = {key: chosen.get(key, value) for key, value in STATE_STORE_DEFAULTS.items()}
+        if partitions:
+            conf["spark.sql.shuffle.partitions"] = str(partitions)
+        return conf
+
     def _arrivals(self, table: str) -> DataFrame:
         self.landing.make(table)
         return (
@@ -153,16 +167,3 @@ def first_sightings(stream: DataFrame, key: list[str]) -> DataFrame:
 def scratch_folders(spark: SparkSession) -> tuple[str, str]:
     """A new landing folder and a new target folder in the shared scratch space."""
     return scratch_path(spark, "landing"), scratch_path(spark, "stream")
-
-
-@contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they are needed only that long."""
-    missing = STATE_STORE_DEFAULTS.keys() - spark.conf.getAll.keys()
-    for key in missing:
-        spark.conf.set(key, STATE_STORE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from contextlib import contextmanager
 from decimal import Decimal
 
 import duckdb
@@ -19,18 +18,6 @@ AS_IF_LARGE = {
 }
 
 
-@contextmanager
-def session_conf(spark, conf: dict[str, str]):
-    before = {key: spark.conf.get(key) for key in conf}
-    for key, value in conf.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows, or some of their columns, as sorted tuples."""
     return _sorted((frame.select(*columns) if columns else frame).collect())

@@ -48,6 +48,9 @@ CASES = {
         release.UNTRUSTED,
         ["failed_control: keys", "marts_missing"],
     ),
+    "controls unreported": ({}, {"failed_controls": None}, release.UNTRUSTED, []),
+    "totals unreported": ({}, {"totals": None}, release.UNTRUSTED, []),
+    "marts unreported": ({}, {"marts_present": None}, release.UNTRUSTED, ["marts_missing"]),
     "no issues": ({}, {"issues": []}, release.NO_ISSUES, []),
     "missing field": (one_insight(title=None), {}, release.MALFORMED, ["broken_field: title"]),
     "bad priority": (

@@ -8,10 +8,11 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.plans.ingest import ingest_lines
+from tallyhouse.session import session_conf
 from tallyhouse.sources.deliveries import parse_lines, read_lines
 from tallyhouse.sources.snapshots import Attempt
 from tests.builders import delivery
-from tests.helpers import keyed, rows, session_conf
+from tests.helpers import keyed, rows
 
 
 def ledger_line(key="T1", day="2024-02-29", vendor="", amount="1.50") -> str:

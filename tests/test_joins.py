@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import fits_broadcast, join_null_safe, salted_join
-from tests.helpers import AS_IF_LARGE, rows, session_conf
+from tallyhouse.session import session_conf
+from tests.helpers import AS_IF_LARGE, rows
 
 
 @pytest.fixture

@@ -7,9 +7,10 @@ from tallyhouse.operators.ledger import CELL
 from tallyhouse.operators.master_data import Chart
 from tallyhouse.plans.model import FinanceModel
 from tallyhouse.plans.warehouse import StoredMarts
+from tallyhouse.session import session_conf
 from tallyhouse.sources.extracts import Extracts
 from tests.builders import customer, plan_line, posting
-from tests.helpers import AS_IF_LARGE, rows, session_conf
+from tests.helpers import AS_IF_LARGE, rows
 
 
 def test_cells_match_on_nulls_and_survive_on_one_side_only(model_of):

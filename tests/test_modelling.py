@@ -18,10 +18,11 @@ from tallyhouse.modelling.like_for_like import like_for_like_margin
 from tallyhouse.modelling.linear import LinearModel
 from tallyhouse.operators.customers import customer_activity
 from tallyhouse.plans.model import FinanceModel
+from tallyhouse.session import session_conf
 from tallyhouse.settings import DEFAULTS
 from tallyhouse.sources.extracts import WAREHOUSE_INPUTS, Extracts
 from tests.builders import customer, kpi, posting
-from tests.helpers import AS_IF_LARGE, assert_same_rows, keyed, rows, session_conf, spec_rows
+from tests.helpers import AS_IF_LARGE, assert_same_rows, keyed, rows, spec_rows
 
 
 @pytest.fixture(params=["sample", "messy"])

@@ -16,9 +16,10 @@ from tallyhouse.plans import exports
 from tallyhouse.plans.evidence_package import PACKAGE_FILE, write_evidence_package
 from tallyhouse.plans.insight_pack import PACK_FILE
 from tallyhouse.plans.warehouse import open_warehouse
+from tallyhouse.session import session_conf
 from tallyhouse.sources.snapshots import SnapshotError, SnapshotStore
 from tests.clean_books import AWKWARD_NAME
-from tests.helpers import AS_IF_LARGE, assert_same_rows, rows, session_conf, spec_rows
+from tests.helpers import AS_IF_LARGE, assert_same_rows, rows, spec_rows
 
 
 @pytest.fixture

@@ -8,7 +8,8 @@ import pytest
 
 from tallyhouse.commentary import reports as commentary
 from tallyhouse.plans import reports
-from tests.helpers import executed_plan, session_conf
+from tallyhouse.session import session_conf
+from tests.helpers import executed_plan
 
 
 @pytest.fixture

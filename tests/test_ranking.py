@@ -7,7 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import ranking
-from tests.helpers import AS_IF_LARGE, rows, session_conf
+from tallyhouse.session import session_conf
+from tests.helpers import AS_IF_LARGE, rows
 
 
 @pytest.fixture

@@ -21,8 +21,9 @@ from tallyhouse.plans import (
     rolling_forecast,
     warehouse,
 )
+from tallyhouse.session import session_conf
 from tallyhouse.streaming import commentary_screen, live_customers, live_pnl, opex_alerts
-from tests.helpers import AS_IF_LARGE, assert_same_rows, run_sql, session_conf
+from tests.helpers import AS_IF_LARGE, assert_same_rows, run_sql
 
 MODULES = (
     warehouse,
