@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numeric import total, totals, totals_agree
+from tallyhouse.functions.numeric import bulk_totals, totals, totals_agree
+from tallyhouse.operators.ledger import ExtractLedger
 from tallyhouse.operators.master_data import MasterData
 from tallyhouse.session import union_all
 from tallyhouse.sources.extracts import Extracts
@@ -19,7 +20,7 @@ def control_totals(extracts: Extracts, facts: DataFrame, mart: DataFrame) -> Dat
     """Three rows, each total taken from its own layer; the source includes repeated rows."""
     delivered = _measured(extracts["erp_transactions"], extracts["epm_plan"])
     layers = [
-        delivered.select("measure", F.col("amount").alias("source_total")),
+        delivered.withColumnRenamed("amount", "source_total"),
         _layer_totals(facts, "fact_total"),
         _layer_totals(mart, "mart_total"),
     ]
@@ -34,45 +35,39 @@ def control_totals(extracts: Extracts, facts: DataFrame, mart: DataFrame) -> Dat
 def reconciliation(master: MasterData, layer_totals: DataFrame) -> DataFrame:
     """:func:`control_totals` with the gap between source and facts explained.
 
-    Repeats and rejections are measured on the source and not inferred from the gap, so money
+    Repeats and rejections are worked out from the source alone and not from the facts, so money
     that was changed after loading stays unexplained.
     """
-
-    def counted(table: str, *identity: str) -> DataFrame:
-        rejected = F.col("reason").isNotNull().alias("rejected")
-        return master.screen(table).groupBy(*identity, rejected).agg(F.count("*").alias("copies"))
-
-    rows = _measured(
-        counted("erp_transactions", "transaction_id", "amount"),
-        counted("epm_plan", *master.extracts["epm_plan"].columns),
-        "copies",
-        "rejected",
-    )
-    amount = F.col("amount")
-    gaps = rows.where("rejected OR copies > 1").select(
-        "measure",
-        (amount * (F.col("copies") - 1)).alias("repeated_total"),
-        F.when(F.col("rejected"), amount).alias("rejected_total"),
-    )
+    rejected = _measured(master.rejected("erp_transactions"), master.rejected("epm_plan"))
+    parts = [
+        layer_totals,
+        rejected.withColumnRenamed("amount", "rejected_total"),
+        _layer_totals(ExtractLedger(master).entries("period"), "loadable_total"),
+    ]
     return (
-        union_all([layer_totals, gaps])
+        union_all(parts)
         .groupBy("measure")
-        .agg(
-            *totals("source_total", "repeated_total", "rejected_total", "fact_total", "mart_total"),
-            F.bool_and("reconciled").alias("reconciled"),
+        .agg(*totals(*LAYER_TOTALS, "rejected_total", "loadable_total"))
+        .select(
+            "measure",
+            "source_total",
+            F.expr("source_total - rejected_total - loadable_total AS repeated_total"),
+            "rejected_total",
+            "fact_total",
+            "mart_total",
+            totals_agree(*LAYER_TOTALS).alias("reconciled"),
         )
     )
 
 
-def _measured(postings: DataFrame, plan: DataFrame, *kept: Column | str) -> DataFrame:
+def _measured(postings: DataFrame, plan: DataFrame) -> DataFrame:
     """Source rows as ``measure`` and ``amount``. Other plan versions belong to no measure."""
-    scenario = F.col("scenario_version")
-    planned = plan.where(scenario.isin("Budget", "Forecast")).select(
-        scenario.alias("measure"), F.col("forecast_amount").alias("amount"), *kept
+    planned = plan.where("scenario_version IN ('Budget', 'Forecast')")
+    return postings.selectExpr("'Actuals' AS measure", "amount").unionByName(
+        planned.selectExpr("scenario_version AS measure", "forecast_amount AS amount")
     )
-    return postings.select(F.lit("Actuals").alias("measure"), "amount", *kept).unionByName(planned)
 
 
 def _layer_totals(rows: DataFrame, name: str) -> DataFrame:
-    sums = rows.agg(*(total(amount).alias(measure) for measure, amount in MEASURES.items()))
-    return sums.unpivot([], list(MEASURES), "measure", name)
+    amounts = rows.select(*MEASURES.values()).toDF(*MEASURES)
+    return amounts.agg(*bulk_totals(*MEASURES)).unpivot([], list(MEASURES), "measure", name)

@@ -68,6 +68,8 @@ def test_a_fact_changed_after_the_build_is_caught_and_blocks_commentary(
     assert tampering.store.current().version == version
 
     rechecked = jobs.open_warehouse(spark, own_warehouse, recheck=clean_folder)
+    actuals = rechecked.reconciliation.where("measure = 'Actuals'").first()
+    assert (actuals.fact_total - actuals.source_total, actuals.repeated_total) == (100, 0)
     with pytest.raises(jobs.ControlsFailed, match="Actuals"):
         comment_on_latest_month(rechecked, TemplateWriter(), str(tmp_path / "out"))
     assert not (tmp_path / "out" / "commentary").exists()
