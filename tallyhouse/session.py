@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-import tempfile
+import os
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -70,15 +70,15 @@ def session_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path nobody has used, in the shared folder that ``spark.checkpoint.dir`` names.
 
-    Only a local session without that setting falls back to a temporary folder.
+    A cluster must have that setting. A session on one machine may do without: it uses the folder in
+    the environment variable ``TALLYHOUSE_SCRATCH``, or else its SQL warehouse folder.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-        root = context.getCheckpointDir()
+        root = os.environ.get("TALLYHOUSE_SCRATCH") or spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/tallyhouse/{label}-{uuid.uuid4().hex}"
 
 
