@@ -20,13 +20,15 @@ def set_aside(rows: DataFrame, /, **working: Column) -> DataFrame:
 
 def restore(work: DataFrame, original: DataFrame, /, *kept: str, **added: Column) -> DataFrame:
     """The columns of ``original``, then the results. A result takes its namesake's place."""
-    results = {name.lower(): F.col(name) for name in kept}
-    results |= {name.lower(): value.alias(name) for name, value in added.items()}
+    given = {**{name: F.col(name) for name in kept}, **added}
+    results = {name.lower(): (name, value) for name, value in given.items()}
     own = [
-        results.pop(name.lower(), F.col(f"_input{n}").alias(name))
+        results.pop(name.lower(), (name, F.col(f"_input{n}")))
         for n, name in enumerate(original.columns)
     ]
-    return work.select(*own, *results.values())
+    names, values = zip(*own, *results.values())
+    # Named within the select, an input column would shadow a working one inside any lambda.
+    return work.select(*values).toDF(*names)
 
 
 def evaluated(rows: DataFrame, /, **columns: Column) -> DataFrame:

@@ -76,7 +76,7 @@ TEMPLATES = (
         " without fee is hereby granted",
     ),
     Template("lgpl", "lesser", "under the terms of the GNU Lesser General Public License"),
-    Template("mit", "mit", "Released under the MIT License."),
+    Template("mit", "released mit", "Released under the MIT License."),
     Template(
         "mit",
         "permission",

@@ -21,8 +21,9 @@ from tallyhouse.operators.ranking import top_rows
 from tallyhouse.session import materialize
 
 SYMBOLS = "#*$%&|<>"
-# Lower-case and caseless letters, white space and all remaining characters are three more classes.
-MARKED_CLASSES = (r"\p{Lu}", r"\p{N}", ".,", "!?", SYMBOLS)
+MARKED = {"capital": r"\p{Lu}", "digit": r"\p{N}", "pause": ".,", "cry": "!?", "symbol": SYMBOLS}
+# Caseless letters count as small ones.
+CLASSES = ("small", "blank", "other", *MARKED)
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
 MAX_REPEAT_PERCENT = 20
@@ -59,7 +60,7 @@ def language_references(
     texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(f"[^{BLANKS}]"))
 
     # Rounding leaves the exact median a thousand distinct values to count, whatever the size.
-    medians = [F.median(F.round(F.col("shares")[n], 3)) for n in range(len(MARKED_CLASSES) + 3)]
+    medians = [F.median(F.round(F.col("shares")[n], 3)) for n in range(len(CLASSES))]
     classes = (
         evaluated(texts, shares=_shares(_class_counts(F.col("text"))))
         .groupBy("lang")
@@ -115,20 +116,22 @@ def assess_quality(
     work = set_aside(docs, text=text_or_empty(text_col), lang=F.col(lang_col))
     usable = references.where(F.col("reference_docs") >= limits.min_reference_docs)
     work = join_lookup(work, usable.withColumn("listed", F.array_join("common_words", ",")), "lang")
-    work = evaluated(work, words=spaced_words(text), n_chars=F.length(text))
+    work = evaluated(
+        work, words=spaced_words(text), n_chars=F.length(text), classes=_class_counts(text)
+    )
 
     n_chars, n_words = F.col("n_chars"), F.size(words).cast("long")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANKS}]"))
     work = evaluated(
         work,
         n_words=n_words,
-        word_chars=F.length(F.array_join(words, "")).cast("long"),
-        n_symbols=F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long"),
+        word_chars=(n_chars - F.col("classes")[CLASSES.index("blank")]).cast("long"),
+        n_symbols=F.col("classes")[CLASSES.index("symbol")].cast("long"),
         n_dup_lines=let(lines, _surplus).cast("long"),
         n_repeat_words=_repeated_words(words),
         char_distance=F.when(
             (n_chars >= limits.min_chars) & F.col("class_shares").isNotNull(),
-            jensen_shannon_distance(_shares(_class_counts(text)), F.col("class_shares")),
+            jensen_shannon_distance(_shares(F.col("classes")), F.col("class_shares")),
         ),
         word_distance=F.when(
             (n_words >= limits.min_words) & F.col("listed").isNotNull(),
@@ -184,11 +187,11 @@ def _class_counts(text: Column) -> Column:
         return F.regexp_replace(source, f"[{characters}]+", "")
 
     def count(unlettered: Column, rest: Column) -> Column:
-        marked = F.array(*(F.length(rest) - F.length(without(rest, c)) for c in MARKED_CLASSES))
+        marked = F.array(*(F.length(rest) - F.length(without(rest, c)) for c in MARKED.values()))
         plain = F.array(
             F.length(text) - F.length(unlettered),
             F.length(unlettered) - F.length(rest),
-            F.length(without(rest, "".join(MARKED_CLASSES))),
+            F.length(without(rest, "".join(MARKED.values()))),
         )
         return F.concat(plain, marked)
 
@@ -210,10 +213,13 @@ def _common_word_counts(words: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting a text's windows puts equal ones side by side; texts without any skip the sort."""
+    """Sorting the windows by a 64-bit hash puts equal ones side by side; most texts have none."""
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(F.get(words, start + n) for n in range(REPEAT_WINDOW)))
+    def widened(hashes: Column, by: int) -> Column:
+        count = F.size(hashes) - by
+        return F.zip_with(
+            F.slice(hashes, 1, count), F.slice(hashes, by + 1, count), lambda a, b: F.xxhash64(a, b)
+        )
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, n: Column) -> Column:
@@ -231,5 +237,6 @@ def _repeated_words(words: Column) -> Column:
         starts = let(F.sort_array(entries), repeated_starts)
         return F.when(_surplus(windows) > 0, let(starts, covered))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window)
+    # Windows of two words, then of four, then of five.
+    windows = let(let(widened(words, 1), lambda two: widened(two, 2)), lambda four: widened(four, 1))
     return F.coalesce(F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)), F.lit(0))

@@ -3,7 +3,7 @@
 Three fixed patterns catch the plain cases. Beyond them, every value in a credential context (after
 a name such as ``pwd``, in a URL, after ``Bearer``) is segmented for its guess cost, which tells
 generated keys and human passwords from prose and placeholders. The attacker's dictionary is counted
-from the corpus itself, and a pattern in the JVM keeps texts without any cue away from Python.
+from the whole corpus, in a job that sums in each task first. The scan itself needs no shuffle.
 """
 
 from __future__ import annotations
@@ -51,7 +51,8 @@ _PLACEHOLDER = re.compile(
     r"[$%]?[{(<\[].*|\$[A-Z_]+|[\w.]+[(\[].*[(\[\])]|[\w.]+[(\[]|(.)\1*"
     r"|(?i:(?:your|my)[_ -].*|change[_ -]?me|example|redacted|required|optional|undefined|string)"
 )
-_ANY_CUE = f"(?i:{_NAMES}|bearer )|://[^\\s/:@]+:|AKIA|[0-9a-f]{{32}}"
+# Looking for these is far quicker than matching names, and most texts have none.
+_CUES = ("pass", "pwd", "secret", "token", "key", "bearer", "://")
 _FINDINGS = (
     "secrets array<struct<kind: string, start: long, end: long, guess_bits: double,"
     " patterns: array<string>>>, masked string"
@@ -59,9 +60,10 @@ _FINDINGS = (
 
 
 def common_words(docs: DataFrame, size: int = 20_000, *, text_col: str = "text") -> list[str]:
-    """The ``size`` words that most documents use, commonest first and ties by spelling."""
-    words = docs.select(F.explode(F.array_distinct(letter_words(text_col))).alias("word"))
-    counts = words.where(F.length("word").between(MIN_WORD, 24)).groupBy("word").count()
+    """The ``size`` words that the corpus uses most, commonest first and ties by spelling."""
+    words = docs.select(F.explode(letter_words(text_col)).alias("word"))
+    words = words.where(F.length("word").between(MIN_WORD, 24))
+    counts = words.groupBy(F.lower("word").alias("word")).count()
     return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
 
 
@@ -90,15 +92,14 @@ def find_secrets(
 
     def scan(text: str) -> tuple[list[tuple], str | None]:
         found = sorted(
-            _secrets(text, guesser, strong_bits) if text else (),
+            _secrets(text, guesser, strong_bits),
             key=lambda secret: (secret[1], KINDS.index(secret[0])),
         )
         return found, _masked(text, found, mask) if found else None
 
-    text = F.col("text")
     work = set_aside(docs, text=F.col(text_col))
-    work = evaluated(work, found=map_texts(scan, _FINDINGS, F.when(text.rlike(_ANY_CUE), text)))
-    masked = F.coalesce("found.masked", text)
+    work = evaluated(work, found=map_texts(scan, _FINDINGS, F.col("text")))
+    masked = F.coalesce("found.masked", "text")
     return restore(work, docs, secrets=F.col("found.secrets"), masked_text=masked)
 
 
@@ -114,14 +115,15 @@ def _secrets(text: str, guesser: Guesser, strong_bits: float) -> Iterator[tuple]
     def secret(kind: str, span: tuple[int, int], segments: list[Segment]) -> tuple:
         return kind, *span, cost(segments), [segment.pattern for segment in segments]
 
-    reported = set()
+    lower, reported = text.lower(), set()
+    named = any(cue in lower for cue in _CUES)
     for kind, (pattern, shortest) in _PATTERNS.items():
-        for match in pattern.finditer(text):
+        for match in pattern.finditer(text) if named or kind != "assign" else ():
             if len(match[1]) >= shortest:
                 reported.add(match.span(1))
                 yield secret(kind, match.span(1), guesser.segment(match[1]))
 
-    for match in _CONTEXT.finditer(text):
+    for match in _CONTEXT.finditer(text) if named else ():
         value, span = match[match.lastindex], match.span(match.lastindex)
         if span in reported or len(value) < MIN_VALUE or _PLACEHOLDER.fullmatch(value):
             continue

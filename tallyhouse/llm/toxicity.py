@@ -120,7 +120,7 @@ def _learn_insults(examples: DataFrame) -> ToxicityModel:
     counts = materialize(
         evaluated(examples, words=letter_words("text"))
         .select("label", "words", F.posexplode("words").alias("at", "term"))
-        .select("label", "term", context.alias("context"))
+        .select("label", F.lower("term").alias("term"), context.alias("context"))
         .groupBy("term")
         .agg(contexts(1).alias("toxic"), contexts(0).alias("clean")),
         "word-contexts",
