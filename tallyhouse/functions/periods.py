@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -45,6 +47,11 @@ def in_calendar(period: str, calendar: Calendar) -> Column:
     return F.expr(f"{period} IS NOT NULL AND {period} IN ({listed})")
 
 
+def in_years(period: str, years: Sequence[int]) -> Column:
+    """Whether a period lies in the span of ``years``, as a range that a Parquet scan can apply."""
+    return F.col(period).between(f"{min(years)}-01", f"{max(years)}-12") if years else F.lit(True)
+
+
 def date_in_calendar(date: str, calendar: Calendar) -> Column:
     """Whether the date falls in the calendar, as a range that a Parquet scan can apply."""
     first, last = f"DATE '{calendar.first}-01'", f"last_day(DATE '{calendar.last}-01')"

@@ -1,37 +1,32 @@
-"""Spreading a revenue target over customers and products by iterative proportional fitting.
+"""Spreading a revenue target over customers and products so that three margins hold together.
 
 Every customer's product is scaled by one factor for its region, one for its segment and one
 for the product, until each region, segment and product gets its share of the forecast. The
-factors depend only on the totals per region, segment and product, so the iteration runs on
-those and the customer rows are read twice in all.
+factors depend only on the totals per combination of the three. The executors hold those, the
+client holds one factor per member, and the customer rows are read twice in all.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import total
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.modelling.solvers import Summer, conjugate_gradients, held_in_blocks, with_codes
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.plans.model import FinanceModel
-from tallyhouse.session import literal_table, materialize
+from tallyhouse.session import materialize
 from tallyhouse.sources.extracts import Extracts
 
 MARGINS = ["region", "segment", "product_id"]
-# Up to this many groups are fitted in memory; more are fitted with Spark jobs.
-MAX_LOCAL_GROUPS = 20_000
 TOLERANCE = 1e-10
-MAX_SWEEPS = 1_000_000
-
-
-class NotConverged(ArithmeticError):
-    """The factors were still moving after the allowed number of sweeps."""
 
 
-def allocate_target(
-    sales: DataFrame, growth: float, max_local_groups: int = MAX_LOCAL_GROUPS
-) -> DataFrame:
+def allocate_target(sales: DataFrame, growth: float) -> DataFrame:
     """Grow total revenue by ``growth`` and spread it so that all three margins follow the forecast.
 
     ``sales`` has ``revenue`` and ``forecast_revenue`` per customer and product. Only positive
@@ -46,19 +41,17 @@ def allocate_target(
         ),
         "allocation-base",
     )
+    result = ("customer_id", "product_id", "base_revenue")
+    if base.isEmpty():
+        return base.select(*result, F.lit(0.0).alias("allocated_revenue"))
     groups = base.groupBy(*MARGINS).agg(
         total("base_revenue").cast("double").alias("base"),
         total("weight").cast("double").alias("owed"),
     )
-    few = groups.head(max_local_groups + 1)
-    if len(few) <= max_local_groups:
-        factors = F.broadcast(_fit_in_memory(sales.sparkSession, few))
-    else:
-        factors = _fit_with_spark(groups)
+    factors = materialize(_group_factors(materialize(groups, "allocation-groups")), "factors")
     allocated = F.col("base_revenue") * F.col("factor") * (1 + growth)
-    return join_null_safe(base, factors, MARGINS).select(
-        "customer_id", "product_id", "base_revenue", allocated.alias("allocated_revenue")
-    )
+    grouped = base.withColumn("group", F.struct(*MARGINS))
+    return join_lookup(grouped, factors, "group").select(*result, allocated.alias("allocated_revenue"))
 
 
 def scenario_target_allocation(
@@ -66,48 +59,55 @@ def scenario_target_allocation(
 ) -> DataFrame:
     """A scenario's revenue target for every customer and product of the calendar's last year."""
     model = FinanceModel(Extracts(spark, folder))
-    yearly = model.ledger.customer_totals("year", "account_category", *MARGINS, posted_only=False)
-    in_scope = f"year = {model.settings.calendar.last_year} AND account_category = 'Revenue'"
-    return allocate_target(yearly.where(in_scope), model.settings.scenario(scenario).revenue_growth)
+    ledger = model.ledger.within(years=[model.settings.calendar.last_year], category="Revenue")
+    sales = ledger.customer_totals(*MARGINS, posted_only=False)
+    return allocate_target(sales, model.settings.scenario(scenario).revenue_growth)
 
 
-def _fit_in_memory(spark: SparkSession, groups: list[Row]) -> DataFrame:
-    """Each group's combined ``factor``, scaled so that total revenue stays as it is."""
-    base, owed = (np.array([group[name] for group in groups]) for name in ("base", "owed"))
-    members = []
+def _group_factors(groups: DataFrame) -> DataFrame:
+    """Each ``group``'s combined ``factor``, scaled so that total revenue stays as it is."""
+    codes, members = [], 0
     for margin in MARGINS:
-        codes: dict[str | None, int] = {}
-        members.append(np.array([codes.setdefault(row[margin], len(codes)) for row in groups], int))
-
-    fitted = base.copy()
-    for _ in range(MAX_SWEEPS):
-        drift = 0.0
-        for member in members:
-            step = np.bincount(member, owed) / np.bincount(member, fitted)
-            fitted *= step[member]
-            drift = np.abs(step - 1).max(initial=drift)
-        if drift < TOLERANCE:
-            factors = fitted / base * base.sum() / owed.sum()
-            rows = ({**row.asDict(), "factor": factor} for row, factor in zip(groups, factors))
-            schema = "region string, segment string, product_id string, factor double"
-            return literal_table(spark, rows, schema)
-    raise NotConverged(f"the allocation still moves by {drift:g}")
-
-
-def _fit_with_spark(groups: DataFrame) -> DataFrame:
-    """The same sweeps as :func:`_fit_in_memory`, with every step written to scratch space."""
-    groups = materialize(groups.selectExpr("*", "base AS fitted"), "allocation-step")
-    for _ in range(MAX_SWEEPS):
-        groups = groups.withColumn("drift", F.lit(0.0))
-        for margin in MARGINS:
-            steps = groups.groupBy(margin).agg(F.expr("sum(owed) / sum(fitted) AS step"))
-            scaled = (
-                join_null_safe(groups, steps, [margin])
-                .withColumn("fitted", F.expr("fitted * step"))
-                .withColumn("drift", F.expr("greatest(drift, abs(step - 1))"))
-            )
-            groups = materialize(scaled.drop("step"), "allocation-step")
-        drift, rescale = groups.selectExpr("max(drift)", "sum(base) / sum(owed)").first()
-        if drift < TOLERANCE:
-            return groups.select(*MARGINS, (F.expr("fitted / base") * rescale).alias("factor"))
-    raise NotConverged(f"the allocation still moves by {drift:g}")
+        groups, key = with_codes(groups, [margin], f"{margin}_code")
+        codes.append(F.col(f"{margin}_code") + members)
+        members += key.count()
+
+    def prepare(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        base, owed, *own = (column.to_numpy() for column in batch.columns)
+        return np.array(own), base, owed
+
+    def margins(block: tuple[np.ndarray, ...]) -> np.ndarray:
+        own, *amounts = block
+        return np.array([np.bincount(own.ravel(), np.tile(a, len(own)), members) for a in amounts])
+
+    with held_in_blocks(groups.select("base", "owed", *codes), prepare) as summed:
+        base, owed = summed(margins)
+        logs = _fit_logs(summed, base, owed * base.sum() / owed.sum())
+    known = F.from_json(F.lit(str(logs.tolist())), "array<double>")
+    factor = F.exp(sum(F.get(known, code) for code in codes))
+    return groups.select(F.struct(*MARGINS).alias("group"), factor.alias("factor"))
+
+
+def _fit_logs(summed: Summer, fitted: np.ndarray, owed: np.ndarray) -> np.ndarray:
+    """The members' log factors: those of proportional fitting, reached by far fewer Newton steps."""
+
+    def margins(logs: np.ndarray, change: np.ndarray | None = None) -> np.ndarray:
+        """Each member's fitted total, or how that responds to a ``change`` of the logs."""
+
+        def of_block(block: tuple[np.ndarray, ...]) -> np.ndarray:
+            own, base, _ = block
+            response = 1 if change is None else change[own].sum(axis=0)
+            amounts = base * np.exp(logs[own].sum(axis=0)) * response
+            return np.bincount(own.ravel(), np.tile(amounts, len(own)), len(logs))
+
+        return summed(of_block)
+
+    logs = np.zeros(len(owed))
+    while not (miss := np.abs(owed / fitted - 1).max()) < TOLERANCE:
+        accuracy = max(min(miss, 0.3) ** 2 / 3, TOLERANCE / 3)
+        step = conjugate_gradients(partial(margins, logs), owed - fitted, fitted, accuracy)
+        # Damped like this, a step always brings the fit closer, and small steps stay whole.
+        reach = len(MARGINS) * np.abs(step).max()
+        logs = logs + step * np.log1p(reach) / reach
+        fitted = margins(logs)
+    return logs

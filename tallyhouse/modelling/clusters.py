@@ -84,11 +84,9 @@ def cluster_customers(features: DataFrame, store: SnapshotStore, count: int = CL
 def customer_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The features and cluster of every customer with revenue in the calendar's last year."""
     model = FinanceModel(Extracts(spark, folder))
-    features = customer_features(
-        model.ledger.customer_totals("year"),
-        customer_activity(model.operational_kpis),
-        model.settings.calendar.last_year,
-    )
+    year = model.settings.calendar.last_year
+    totals = model.ledger.within(years=[year]).customer_totals("year")
+    features = customer_features(totals, customer_activity(model.operational_kpis), year)
     store = SnapshotStore(spark, scratch_path(spark, "clusters"))
     return cluster_customers(features, store).read("members")
 

@@ -10,13 +10,12 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import MONEY
 from tallyhouse.modelling.history import by_month, every_month, monthly_revenue, months
-from tallyhouse.modelling.linear import INTERCEPT, LinearModel, indicators
+from tallyhouse.modelling.linear import INTERCEPT, LinearModel, logistic_loss
 from tallyhouse.operators.customers import customer_activity
 from tallyhouse.plans.model import FinanceModel
 from tallyhouse.session import literal_table, materialize, run_concurrently, scratch_path
@@ -25,9 +24,8 @@ from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.snapshots import Snapshot, SnapshotStore
 
 OUTCOME_MONTHS = (4, 6)
-TRAINING_MONTHS = 12
 RIDGE = 1e-3
-NEWTON_STEPS = 6
+TOLERANCE = 1e-8
 
 _ACTIVITY = ("active_users", "support_tickets", "usage_metric")
 _SIGNALS = ("revenue", *_ACTIVITY)
@@ -55,14 +53,14 @@ def score_lapse_risk(
 ) -> Snapshot:
     """Score the customers active at the last cutoff whose outcome the calendar shows.
 
-    Training stops at the cutoffs whose outcomes were known by then, so the stored area under the
+    Training takes all the cutoffs whose outcomes were known by then, so the stored area under the
     ROC curve is honestly held out. Publishes the ``risks``, the ``model`` and its ``metrics``.
     """
     spark, outcome_delay = store.spark, OUTCOME_MONTHS[1]
     cutoff = shift_period(calendar.last, -outcome_delay)
     scored, last_trained = month_number(cutoff), month_number(cutoff) - outcome_delay
     month = F.col("month")
-    trained = month.between(last_trained - TRAINING_MONTHS + 1, last_trained)
+    trained = month <= last_trained
     examples = _examples(revenue, activity, calendar).where(trained | (month == scored))
     examples = materialize(examples, "lapse-examples")
     model = _fit(examples.where(trained).withColumn("label", F.col("lapsed").cast("double")))
@@ -116,16 +114,12 @@ def _examples(revenue: DataFrame, activity: DataFrame, calendar: Calendar) -> Da
 
 
 def _fit(training: DataFrame) -> LinearModel:
-    categories, (lapsed, stayed) = run_concurrently(
-        training.sparkSession,
-        lambda: indicators(training, ["segment", "region"]),
-        training.selectExpr("count_if(lapsed)", "count_if(NOT lapsed)").first,
-    )
+    lapsed, stayed = training.selectExpr("count_if(lapsed)", "count_if(NOT lapsed)").first()
     if not (lapsed and stayed):
         # With one outcome only there is nothing to tell apart: give everyone the smoothed rate.
         return LinearModel({INTERCEPT: math.log((lapsed + 1) / (stayed + 1))})
-    estimator = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, maxIter=NEWTON_STEPS)
-    return LinearModel.fit(estimator, training, [*_FEATURES, *categories])
+    rows, categories = training.withColumn("weight", F.lit(1)), ["segment", "region"]
+    return LinearModel.fit(rows, list(_FEATURES), categories, logistic_loss(), RIDGE, TOLERANCE)
 
 
 def _metrics(risks: DataFrame) -> DataFrame:

@@ -2,15 +2,13 @@
 
 Each cell's margin is fitted as customer effect + product effect + period effect, by least
 squares weighted with revenue. Customers are too many to solve for, so their effects are
-eliminated exactly (the Frisch-Waugh-Lovell theorem): every task sums its customers' share of
-the normal equations in periods and products alone. One pass gives a system with one row per
-month and catalogue product, whatever the size of the ledger.
+eliminated exactly (the Frisch-Waugh-Lovell theorem). The remaining equations, one per month and
+sold product, are solved by conjugate gradients without being written out: each pass has the
+executors apply them to one vector, so time and memory are linear in cells and in products.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +16,22 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import gross_margin, ratio, total, totals
 from tallyhouse.functions.periods import month_index
+from tallyhouse.modelling.solvers import conjugate_gradients, held_in_blocks, with_codes
 from tallyhouse.plans.model import FinanceModel
 from tallyhouse.session import materialize
 from tallyhouse.settings import Calendar, month_number
 from tallyhouse.sources.extracts import Extracts
 
-# Keeps the normal equations, which every task and the client hold, near 32 MB.
-MAX_PRODUCTS = 2_000
-# Directions in which the scaled equations are flatter than this are left undetermined.
-_MIN_EIGENVALUE = 1e-12
+# The margin error that may remain in any one period's or product's equation.
+TOLERANCE = 1e-12
 
 
-def like_for_like(cells: DataFrame, catalog: DataFrame, calendar: Calendar) -> DataFrame:
+def like_for_like(cells: DataFrame, calendar: Calendar) -> DataFrame:
     """Per period, the reported margin and the margin it would have at the all-time mix.
 
     ``cells`` has revenue and cost per period, customer and product; those without revenue
     or without a product are left out.
     """
-    products = sorted(name for (name,) in catalog.select("product_id").head(MAX_PRODUCTS + 1))
-    if len(products) > MAX_PRODUCTS:
-        raise ValueError(f"over {MAX_PRODUCTS} products: fit on product families instead")
-
     sold = materialize(
         cells.where("revenue > 0 AND product_id IS NOT NULL")
         .withColumns(gross_margin())
@@ -47,17 +40,17 @@ def like_for_like(cells: DataFrame, catalog: DataFrame, calendar: Calendar) -> D
     )
     periods = len(calendar.periods)
     period_level = month_index("period") - month_number(calendar.first)
-    product_level = periods - 1 + F.array_position(F.lit(products), F.col("product_id"))
-    levelled = sold.select(
+    coded, products = with_codes(sold, ["product_id"], "product_code")
+    levelled = coded.select(
         "customer_id",
         F.struct(
             period_level.alias("period"),
-            product_level.alias("product"),
+            (F.col("product_code") + periods).alias("product"),
             F.col("revenue").cast("double").alias("revenue"),
             F.col("gross_profit").cast("double").alias("profit"),
         ).alias("cell"),
     )
-    adjusted = _adjusted_margins(_normal_equations(levelled, periods + len(products)), periods)
+    adjusted = _adjusted_margins(levelled, periods, products.count())
 
     reported = sold.groupBy("period").agg(
         F.count("*").alias("cell_count"),
@@ -71,56 +64,44 @@ def like_for_like_margin(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's gross margin as reported, and at a constant mix of customers and products."""
     model = FinanceModel(Extracts(spark, folder))
     cells = model.ledger.customer_totals("period", "product_id")
-    return like_for_like(cells, model.members("product_id"), model.settings.calendar)
-
-
-def _normal_equations(levelled: DataFrame, levels: int) -> np.ndarray:
-    """One row per level: its equation's coefficients and right side, its revenue and its profit."""
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((levels, levels + 3))
-        for batch in batches:
-            lists = batch.column("cells")
-            owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-            cell_fields = lists.flatten().flatten()
-            period, product, revenue, profit = (field.to_numpy() for field in cell_fields)
-            spread = np.zeros((len(lists), levels))
-            level_profit = np.zeros(levels)
-            for level, other in ((period, product), (product, period)):
-                np.add.at(spread, (owner, level), revenue)
-                np.add.at(sums, (level, other), revenue)
-                np.add.at(level_profit, level, profit)
-            shares = spread.T / np.bincount(owner, revenue)
-            level_revenue = spread.sum(axis=0)
-            sums += np.column_stack(
-                [
-                    np.diag(level_revenue) - shares @ spread,
-                    level_profit - shares @ np.bincount(owner, profit),
-                    level_revenue,
-                    level_profit,
-                ]
-            )
-        (entries,) = sums.ravel().nonzero()
-        yield pa.record_batch({"entry": entries, "value": sums.ravel()[entries]})
-
-    # A customer has at most one cell per month and product.
-    customers = levelled.groupBy("customer_id").agg(F.collect_list("cell").alias("cells"))
-    partial = customers.select("cells").mapInArrow(partial_sums, "entry bigint, value double")
-    equations = np.zeros((levels, levels + 3))
-    for entry, value in partial.groupBy("entry").sum("value").collect():
-        equations.flat[entry] = value
-    return equations
+    return like_for_like(cells, model.settings.calendar)
 
 
-def _adjusted_margins(equations: np.ndarray, periods: int) -> list[float]:
+def _adjusted_margins(levelled: DataFrame, periods: int, products: int) -> list[float]:
     """Solve for the period effects, and centre them on the margin of all periods together."""
-    matrix, (target, revenue, profit) = equations[:, :-3], equations[:, -3:].T
-    if not revenue.any():
+    if not products:
         return [0.0] * periods
-    scale = 1 / np.sqrt(np.where(revenue > 0, revenue, 1))
-    eigenvalues, directions = np.linalg.eigh(matrix * np.outer(scale, scale))
-    firm = eigenvalues > _MIN_EIGENVALUE
-    steps = directions[:, firm].T @ (target * scale) / eigenvalues[firm]
-    effects = (directions[:, firm] @ steps * scale)[:periods]
+
+    def prepare(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        lists = batch.column("cells")
+        owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        period, product, revenue, profit = (field.to_numpy() for field in lists.flatten().flatten())
+        return owner, np.array([period, product]), revenue, profit
+
+    def per_level(levels: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(levels.ravel(), np.tile(amounts, 2), periods + products)
+
+    def within_customers(block: tuple[np.ndarray, ...], effects: np.ndarray | None) -> np.ndarray:
+        """Per level, the actual or modelled profit beyond each customer's own mean margin."""
+        owner, levels, revenue, profit = block
+        if effects is not None:
+            profit = revenue * effects[levels].sum(axis=0)
+        usual = np.bincount(owner, profit) / np.bincount(owner, revenue)
+        return per_level(levels, profit - revenue * usual[owner])
+
+    def actuals(block: tuple[np.ndarray, ...]) -> np.ndarray:
+        _, levels, *amounts = block
+        return np.array([within_customers(block, None), *(per_level(levels, a) for a in amounts)])
+
+    # A customer has at most one cell per month and product.
+    customers = levelled.groupBy("customer_id").agg(F.collect_list("cell").alias("cells"))
+    with held_in_blocks(customers.select("cells"), prepare) as summed:
+        target, revenue, profit = summed(actuals)
+        effects = conjugate_gradients(
+            lambda trial: summed(lambda block: within_customers(block, trial)),
+            target,
+            np.where(revenue > 0, revenue, 1),
+            TOLERANCE,
+        )[:periods]
     centred = effects - np.average(effects, weights=revenue[:periods])
     return (centred + profit.sum() / revenue.sum()).tolist()

@@ -1,23 +1,46 @@
-"""Linear models as named coefficients: fitted by MLlib, stored as a table, applied as a column."""
+"""Linear models as named coefficients: fitted on Spark, stored as a table, applied as a column."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.modelling.solvers import conjugate_gradients, held_in_blocks, with_codes
 from tallyhouse.session import literal_table
 
 INTERCEPT = "intercept"
 # The order in which tasks add up their sums moves a fit in about the twelfth digit.
 # Rounding well above that makes the same input give the very same predictions.
 COEFFICIENT_PLACES = 6
-# The most common values of the categories get a coefficient; rarer ones share the intercept.
-MAX_INDICATORS = 64
+
+# From scores and labels to each row's loss, and its slope and curvature in the score.
+Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def logistic_loss() -> Loss:
+    def loss(score: np.ndarray, label: np.ndarray) -> tuple:
+        softened = np.logaddexp(0, score)
+        chance = np.exp(score - softened)
+        return softened - label * score, chance - label, chance * (1 - chance)
+
+    return loss
+
+
+def absolute_loss(smooth_below: float) -> Loss:
+    """The absolute error, rounded off near 0. Its curvature is that of reweighted least squares."""
+
+    def loss(score: np.ndarray, label: np.ndarray) -> tuple:
+        error = score - label
+        size = np.maximum(np.abs(error), smooth_below)
+        return (error**2 / size + size) / 2, error / size, 1 / size
+
+    return loss
 
 
 @dataclass(frozen=True)
@@ -27,13 +50,49 @@ class LinearModel:
     coefficients: Mapping[str, float]
 
     @classmethod
-    def fit(cls, estimator: Estimator, rows: DataFrame, features: Sequence[str]) -> LinearModel:
-        """Fit on rows that have the features and the estimator's label and weight columns."""
-        vector = array_to_vector(F.array(*map(_feature, features)))
-        fitted = estimator.fit(rows.withColumn("features", vector))
-        values = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
-        rounded = (round(value, COEFFICIENT_PLACES) for value in values)
-        return cls(dict(zip([INTERCEPT, *features], rounded)))
+    def fit(
+        cls,
+        rows: DataFrame,
+        features: Sequence[str],
+        categories: Sequence[str],
+        loss: Loss,
+        ridge: float,
+        tolerance: float,
+    ) -> LinearModel:
+        """Take Newton steps on the mean loss until one gains less than ``tolerance`` of it.
+
+        ``rows`` have a ``label`` and a ``weight``, and must not be empty. Every value of the
+        ``categories`` gets a coefficient. Indicators are never written out: tasks sum the numeric
+        features per combination of values, and the equations are solved from those sums.
+        """
+        coded, key = with_codes(rows, categories, "_group")
+        groups = [
+            [f"{name}={group[name]}" for name in categories if group[name] is not None]
+            for group in sorted(key.collect())
+        ]
+        design = _Design([INTERCEPT, *features], groups)
+        columns = (F.col(name).cast("double") for name in ("label", "weight", *features))
+
+        def prepare(batch: pa.RecordBatch) -> list[tuple]:
+            group, label, weight, *values = (column.to_numpy() for column in batch.columns)
+            values, order = np.column_stack([np.ones(len(group)), *values]), np.argsort(group)
+            parts = np.split(order, np.flatnonzero(np.diff(group[order])) + 1)
+            return [(group[own[0]], label[own], weight[own], values[own]) for own in parts]
+
+        with held_in_blocks(coded.select("_group", *columns), prepare) as summed:
+            fitted = step = np.zeros(len(design.names))
+            best = np.inf
+            while True:
+                trial = fitted + step
+                sums = summed(_group_sums(design.per_group(trial), loss))
+                sums /= sums[:, -1, 1].sum()
+                value = sums[:, -1, 0].sum() + ridge * (trial[1:] @ trial[1:]) / 2
+                if abs(best - value) <= tolerance * value:
+                    return cls(dict(zip(design.names, trial.round(COEFFICIENT_PLACES).tolist())))
+                if value > best:
+                    step = step / 2
+                else:
+                    fitted, best, step = trial, value, design.newton_step(trial, sums, ridge)
 
     @classmethod
     def from_table(cls, stored: DataFrame) -> LinearModel:
@@ -45,18 +104,64 @@ class LinearModel:
         return literal_table(spark, rows, "feature string, coefficient double")
 
     def score(self) -> Column:
-        return sum(_feature(name) * value for name, value in sorted(self.coefficients.items()))
-
-
-def indicators(rows: DataFrame, categories: Sequence[str]) -> list[str]:
-    """The indicator features for the values that the category columns take in ``rows``."""
-    names = F.array(*(F.concat(F.lit(f"{category}="), category) for category in categories))
-    counts = rows.select(F.explode(names).alias("name")).dropna().groupBy("name").count()
-    return sorted(row.name for row in counts.orderBy(F.desc("count"), "name").head(MAX_INDICATORS))
-
-
-def _feature(name: str) -> Column:
-    if name == INTERCEPT:
-        return F.lit(1.0)
-    column, is_indicator, value = name.partition("=")
-    return (F.col(column).eqNullSafe(value) if is_indicator else F.col(column)).cast("double")
+        score, effects = F.lit(self.coefficients.get(INTERCEPT, 0.0)), defaultdict(dict)
+        for name, coefficient in sorted(self.coefficients.items()):
+            column, is_indicator, value = name.partition("=")
+            if is_indicator:
+                effects[column][value] = coefficient
+            elif name != INTERCEPT:
+                score += F.col(name).cast("double") * coefficient
+        for column, by_value in effects.items():
+            known = F.map_from_arrays(F.lit(list(by_value)), F.lit(list(by_value.values())))
+            score += F.zeroifnull(F.try_element_at(known, column))
+        return score
+
+
+class _Design:
+    """Maps coefficients to each group's own numeric ones, where indicators add to the intercept."""
+
+    def __init__(self, numeric: list[str], groups: list[list[str]]):
+        self.names = numeric + sorted({name for group in groups for name in group})
+        place = {name: n for n, name in enumerate(self.names)}
+        pairs = [(n, place[name]) for n, group in enumerate(groups) for name in group]
+        self._group, self._indicator = np.array(pairs, int).reshape(-1, 2).T
+        self._groups, self._width = len(groups), len(numeric)
+
+    def per_group(self, coefficients: np.ndarray) -> np.ndarray:
+        spread = np.tile(coefficients[: self._width], (self._groups, 1))
+        np.add.at(spread[:, 0], self._group, coefficients[self._indicator])
+        return spread
+
+    def gathered(self, per_group: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(self.names))
+        sums[: self._width] = per_group.sum(axis=0)
+        np.add.at(sums, self._indicator, per_group[self._group, 0])
+        return sums
+
+    def newton_step(self, coefficients: np.ndarray, sums: np.ndarray, ridge: float) -> np.ndarray:
+        curvature, slope = sums[:, :-2], sums[:, -2]
+        penalty = np.append(0, np.full(len(coefficients) - 1, ridge))
+
+        def times(step: np.ndarray) -> np.ndarray:
+            bent = np.einsum("gij,gj->gi", curvature, self.per_group(step))
+            return self.gathered(bent) + penalty * step
+
+        diagonal = self.gathered(np.einsum("gii->gi", curvature)) + ridge
+        downhill = -self.gathered(slope) - penalty * coefficients
+        return conjugate_gradients(times, downhill, diagonal, 1e-14)
+
+
+def _group_sums(coefficients: np.ndarray, loss: Loss) -> Callable[[list[tuple]], np.ndarray]:
+    """Per group: the curvature matrix, a row for the slope, and one for loss and weight."""
+
+    def of_block(block: list[tuple]) -> np.ndarray:
+        groups, width = coefficients.shape
+        sums = np.zeros((groups, width + 2, width))
+        for group, label, weight, values in block:
+            value, slope, curvature = loss(values @ coefficients[group], label)
+            sums[group, :-2] = values.T @ (values * (weight * curvature)[:, None])
+            sums[group, -2] = (weight * slope) @ values
+            sums[group, -1, :2] = weight @ value, weight.sum()
+        return sums
+
+    return of_block

@@ -7,14 +7,13 @@ It is fitted to least absolute error, by which it is also judged, through reweig
 
 from __future__ import annotations
 
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import MONEY
 from tallyhouse.functions.periods import add_periods
 from tallyhouse.modelling.history import by_month, every_month, monthly_revenue, months
-from tallyhouse.modelling.linear import LinearModel, indicators
+from tallyhouse.modelling.linear import LinearModel, absolute_loss
 from tallyhouse.operators.ledger import Ledger
 from tallyhouse.plans.model import FinanceModel
 from tallyhouse.session import materialize, run_concurrently, scratch_path
@@ -23,8 +22,7 @@ from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.snapshots import Snapshot, SnapshotStore
 
 HORIZON = 3
-TRAINING_MONTHS = 12
-REWEIGHTINGS = 2
+TOLERANCE = 1e-5
 # Errors below this fraction of a customer's size are weighted as if they were this large.
 MIN_WEIGHTED_ERROR = 0.02
 RIDGE = 1e-4
@@ -112,8 +110,7 @@ def _origins(ledger: Ledger, calendar: Calendar, now: int) -> DataFrame:
         F.avg(amount).over(months(-11)).alias("year_mean"),
         F.collect_list(F.struct("billed", "planned")).over(months(1, HORIZON)).alias("outcomes"),
     )
-    recent = F.col("month").between(now - TRAINING_MONTHS, now)
-    return origins.where(recent & F.col("quarter_total").isNotNull())
+    return origins.where((F.col("month") <= now) & F.col("quarter_total").isNotNull())
 
 
 def _examples(origins: DataFrame) -> DataFrame:
@@ -131,11 +128,5 @@ def _examples(origins: DataFrame) -> DataFrame:
 def _fit(training: DataFrame) -> LinearModel:
     if training.isEmpty():
         return LinearModel({"last_quarter": 1.0})
-    features = [*_FEATURES, *indicators(training, ["segment", "region"])]
-    estimator = GeneralizedLinearRegression(family="gaussian", weightCol="weight", regParam=RIDGE)
-    size = F.col("size")
-    model = LinearModel.fit(estimator, training.withColumn("weight", size), features)
-    for _ in range(REWEIGHTINGS):
-        error = F.greatest(F.abs(F.col("label") - model.score()), F.lit(MIN_WEIGHTED_ERROR))
-        model = LinearModel.fit(estimator, training.withColumn("weight", size / error), features)
-    return model
+    rows, loss = training.withColumn("weight", F.col("size")), absolute_loss(MIN_WEIGHTED_ERROR)
+    return LinearModel.fit(rows, list(_FEATURES), ["segment", "region"], loss, RIDGE, TOLERANCE)

@@ -283,8 +283,9 @@ def variance_drivers(ledger: Ledger, count: int = TOP_CUSTOMERS) -> DataFrame:
     """Per month and region, the customers furthest below their revenue forecast."""
     group = ["period", "region"]
     shortfalls = (
-        ledger.customer_totals(*group, "account_category", posted_only=False)
-        .where("account_category = 'Revenue' AND forecast_revenue > revenue")
+        ledger.within(category="Revenue")
+        .customer_totals(*group, posted_only=False)
+        .where("forecast_revenue > revenue")
         .withColumn("shortfall", F.col("forecast_revenue") - F.col("revenue"))
     )
     worst = top_rows(shortfalls, group, [F.desc("shortfall"), "customer_id"], count)

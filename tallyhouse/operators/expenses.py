@@ -28,8 +28,9 @@ def corporate_expenses(ledger: Ledger) -> DataFrame:
     """Operating expense tied to no customer or product, per month, department and account."""
     line = ("period", "department", "account")
     return (
-        ledger.totals(*line, "account_category", "has_customer", "has_product")
-        .where("account_category = 'OpEx' AND NOT has_customer AND NOT has_product")
+        ledger.within(category="OpEx")
+        .totals(*line, "has_customer", "has_product")
+        .where("NOT has_customer AND NOT has_product")
         .select(*line, "actual_amount", "budget_amount", "forecast_amount")
         .withColumns(plan_variances())
     )

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import MONEY, bulk_totals, plan_variances
-from tallyhouse.functions.periods import year_of
+from tallyhouse.functions.periods import in_years, year_of
 from tallyhouse.operators.dimensions import statement_line
 from tallyhouse.operators.facts import SURROGATE_KEYS, Dimensions, period_of_key
 from tallyhouse.operators.joins import fits_broadcast, join_lookup
@@ -70,6 +71,10 @@ class Ledger(ABC):
         and a filter on ``by`` is applied before summing.
         """
 
+    @abstractmethod
+    def within(self, years: Sequence[int] = (), category: str | None = None) -> Ledger:
+        """The part in a span of ``years`` and of one account ``category``, cut at the scan."""
+
     def customer_totals(self, *by: str, posted_only: bool = True) -> DataFrame:
         """The :meth:`totals` of each listed customer."""
         found = self.totals("customer_id", *by, posted_only=posted_only)
@@ -90,6 +95,16 @@ class ExtractLedger(Ledger):
     def __init__(self, master: MasterData, plan_amounts: bool = True):
         self._master = master
         self._plan_amounts = plan_amounts
+        self._loadable = master.loadable
+
+    def within(self, years: Sequence[int] = (), category: str | None = None) -> Ledger:
+        def loadable(table: str) -> DataFrame:
+            rows = self._loadable(table).where(in_years("period", years))
+            return self._master.chart.only(rows, category) if category else rows
+
+        part = copy(self)
+        part._loadable = loadable
+        return part
 
     def totals(self, *by: str, posted_only: bool = False) -> DataFrame:
         """Descriptions from small dimensions are added last, to keep the summed rows narrow."""
@@ -119,7 +134,7 @@ class ExtractLedger(Ledger):
         keys = [*(key for key in CELL if key in needed), "account_category"]
 
         # Postings with one id are copies, so the id and the needed columns identify a posting.
-        postings = master.chart.categorise(master.loadable("erp_transactions"))
+        postings = master.chart.categorise(self._loadable("erp_transactions"))
         entries = _posted(postings.selectExpr("transaction_id", *keys, "amount").distinct(), keys)
         if not posted_only:
             plan = master.chart.categorise(self._plan_lines())
@@ -135,7 +150,7 @@ class ExtractLedger(Ledger):
         return _derive(entries, attributes)
 
     def _plan_lines(self) -> DataFrame:
-        lines = self._master.loadable("epm_plan")
+        lines = self._loadable("epm_plan")
         if self._plan_amounts:
             return lines.distinct()
         unread = F.raise_error("this ledger was opened without plan amounts").cast(MONEY)
@@ -172,6 +187,10 @@ class SummaryLedger(Ledger):
         """The ledger behind a stored :func:`described_finance_monthly`."""
         return cls(_with_measures(mart, [*CELL, *DESCRIBED]), CELL)
 
+    def within(self, years: Sequence[int] = (), category: str | None = None) -> Ledger:
+        of_category = F.col("account_category") == category if category else F.lit(True)
+        return SummaryLedger(self._summary.where(in_years("period", years) & of_category), self._grain)
+
     def totals(self, *by: str, posted_only: bool = False) -> DataFrame:
         entries = _derive(self._summary, by)
         if posted_only:

@@ -38,18 +38,18 @@ class Chart:
     """The accounts found in the ledger. One posted under several categories takes the least.
 
     Few accounts carry all postings, so a shuffle on the account would be badly skewed. A chart
-    checked to be small becomes an expression, which also lets filters on a category reach the
-    scan; a larger one is stored and joined.
+    checked to be small becomes an expression, and :meth:`only` then filters at the scan; a larger
+    one is stored and joined.
     """
 
     def __init__(self, postings: DataFrame, max_inline: int = MAX_INLINE_ACCOUNTS):
         self._pairs = postings.select("account", "account_category").distinct()
         self._inline: Column | None = None
+        self._members = members = defaultdict(list)
         found = self._pairs.head(max_inline + 1)
         complete = all(None not in tuple(pair) for pair in found)
         few_categories = len({pair.account_category for pair in found}) <= MAX_INLINE_CATEGORIES
         if 0 < len(found) <= max_inline and complete and few_categories:
-            members = defaultdict(list)
             for account, pairs in groupby(sorted(found), attrgetter("account")):
                 members[next(pairs).account_category].append(account)
             account = F.col("account")
@@ -74,6 +74,13 @@ class Chart:
         categories = self.accounts.select("account", F.col("account_category").alias(name))
         return join_lookup(rows.drop(name), categories, "account")
 
+    def only(self, rows: DataFrame, category: str) -> DataFrame:
+        """The rows whose account has this category."""
+        if self._inline is not None:
+            return rows.where(F.col("account").isin(self._members.get(category, [])))
+        own = self.accounts.where(F.col("account_category") == category).select("account")
+        return join_lookup(rows, own, "account", "semi").select(*rows.columns)
+
 
 class MasterData:
     """Checks references in the extracts. Text matches exactly: no trimming, no case folding."""

@@ -14,8 +14,8 @@ import pytest
 from tallyhouse.modelling import allocation, clusters, lapse_risk, revenue_forecast
 from tallyhouse.modelling.cost_drivers import cost_driver_regression
 from tallyhouse.modelling.history import monthly_revenue
-from tallyhouse.modelling.like_for_like import like_for_like_margin
-from tallyhouse.modelling.linear import LinearModel
+from tallyhouse.modelling.like_for_like import like_for_like, like_for_like_margin
+from tallyhouse.modelling.linear import LinearModel, logistic_loss
 from tallyhouse.operators.customers import customer_activity
 from tallyhouse.plans.model import FinanceModel
 from tallyhouse.session import session_conf
@@ -97,16 +97,65 @@ def test_allocation_meets_all_margins_with_three_factors(spark, folder):
     np.testing.assert_allclose(dummies @ np.linalg.lstsq(dummies, scaling)[0], scaling, atol=1e-9)
 
 
-def test_allocation_with_spark_jobs_equals_allocation_in_memory(spark):
-    sales = spark.sql(
-        """VALUES ('A', 'West', 'Big', 'P1', 100, 150), ('A', 'West', 'Big', 'P2', 101, 0),
-                  ('B', null, 'Big', 'P1', 200, 90), ('B', null, 'Big', 'P2', 200, 400)
-           t(customer_id, region, segment, product_id, revenue, forecast_revenue)"""
+def test_allocation_recovers_known_factors_for_many_groups(spark):
+    sales = spark.range(30_000).selectExpr(
+        "string(id % 6) AS customer_id",
+        "nullif(string(id % 2), '0') AS region",
+        "string(id % 3) AS segment",
+        "string(id DIV 6) AS product_id",
+        "100 + id % 17 AS revenue",
+        "revenue * (1 + id % 2) * (1 + id % 3) * (1 + id DIV 6 % 5) AS forecast_revenue",
     )
-    assert_same_rows(
-        allocation.allocate_target(sales, 0.1, max_local_groups=2).collect(),
-        allocation.allocate_target(sales, 0.1).collect(),
+    found = allocation.allocate_target(sales, 0.1).join(sales, ["customer_id", "product_id"])
+    found = found.toPandas()
+    expected = 1.1 * found.revenue.sum() * found.forecast_revenue / found.forecast_revenue.sum()
+    np.testing.assert_allclose(found.allocated_revenue, expected, rtol=1e-8)
+
+
+def test_like_for_like_recovers_a_known_trend_among_5000_products(spark):
+    cells = spark.range(30_000).selectExpr(
+        "concat('2024-0', 1 + id % 3) AS period",
+        "string(id % 7) AS customer_id",
+        "string(id DIV 6) AS product_id",
+        "100 * (1 + pmod(hash(id), 9)) AS revenue",
+        "-revenue DIV 100 * (20 + 2 * (id % 3) + id % 7 + id DIV 6 % 31) AS cogs",
     )
+    found = rows(like_for_like(cells, DEFAULTS.calendar), "period", "like_for_like_margin")
+    assert np.diff([margin for _, margin in found]) == pytest.approx([-0.02, -0.02])
+
+
+def test_a_fit_converges_with_a_coefficient_for_every_category_value(spark):
+    examples = spark.range(4000).selectExpr(
+        "sin(id) AS x",
+        "string(id % 100) AS segment",
+        "nullif(string(id % 3), '0') AS region",
+        "int(cos(3 * id) + x + id % 100 / 50 > 1) AS label",
+        "1 AS weight",
+    )
+    model = LinearModel.fit(examples, ["x"], ["segment", "region"], logistic_loss(), 1e-3, 1e-10)
+    assert len(model.coefficients) == 2 + 100 + 2
+    scored = examples.withColumn("score", model.score()).toPandas()
+    design = pd.get_dummies(scored[["x", "segment", "region"]], prefix_sep="=", dtype=float)
+    slope = design.T @ (1 / (1 + np.exp(-scored.score)) - scored.label) / len(scored)
+    np.testing.assert_allclose(slope, -1e-3 * pd.Series(model.coefficients)[slope.index], atol=1e-6)
+
+
+def test_both_models_learn_from_their_oldest_months(model_of, store):
+    periods = DEFAULTS.calendar.periods
+    model = model_of(
+        crm_customers=[customer("A"), customer("B", segment="Bygone")],
+        erp_transactions=[
+            *(posting(period, "Fees", 100, "A") for period in periods),
+            posting(periods[0], "Fees", 100, "B"),
+        ],
+    )
+    revenue = monthly_revenue(model.ledger, "segment", "region")
+    activity = customer_activity(model.operational_kpis)
+    for published in (
+        revenue_forecast.backtest(model.ledger, DEFAULTS.calendar, store),
+        lapse_risk.score_lapse_risk(revenue, activity, DEFAULTS.calendar, store),
+    ):
+        assert "segment=Bygone" in LinearModel.from_table(published.read("model")).coefficients
 
 
 def test_cost_drivers_equal_ordinary_least_squares(spark, folder):
