@@ -15,8 +15,10 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tallyhouse.commentary.drafting import generate_commentary
+from tallyhouse.commentary.model_calls import WriterMisconfigured
 from tallyhouse.commentary.release import release_commentary
-from tallyhouse.commentary.writers import ChatModelWriter, TemplateWriter, Writer
+from tallyhouse.commentary.reports import writer_evaluation
+from tallyhouse.commentary.writers import Writer, chat_writer, configured_writer
 from tallyhouse.operators.master_data import MasterData
 from tallyhouse.operators.priorities import PRIORITY_ISSUES
 from tallyhouse.plans import customer_updates, exports, rolling_forecast, warehouse
@@ -48,17 +50,19 @@ _ARGUMENTS = {
         "help": "JSON file that overrides the calendar, thresholds or scenarios",
     },
     "--lenient": {"action": "store_true", "help": "publish even if controls fail"},
-    "--recheck": {"metavar": "SOURCE", "help": "measure the controls again on these extracts"},
+    "--source": {"help": "the extracts to measure controls against; default: those of the build"},
+    "--stored-controls": {"action": "store_true", "help": "believe the build's control results"},
     "--issue-limit": {"type": int, "default": PRIORITY_ISSUES},
     "--recorded-before": {"type": datetime.fromisoformat, "help": "in UTC; default: everything"},
     "--every": {"help": "keep running at this interval, such as '1 minute'; default: catch up"},
     "--model": {
         "nargs": 2,
         "metavar": ("URL", "NAME"),
-        "help": "chat-completions endpoint and model; default: fixed template wording",
+        "help": "chat-completions endpoint and model; default: the setting spark.tallyhouse.writer",
     },
     "--key-variable": {"help": "environment variable with the model's access key on executors"},
 }
+_TRUST = ("--source", "--stored-controls")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
@@ -77,7 +81,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     try:
         published = args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (ExtractError, SnapshotError, warehouse.ControlsFailed) as error:
+    except (ExtractError, SnapshotError, WriterMisconfigured, warehouse.ControlsFailed) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     print(f"version {published.version} of {published.store.folder.root}")
@@ -97,8 +101,8 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-def _writer(args: Namespace) -> Writer:
-    return ChatModelWriter(*args.model, args.key_variable) if args.model else TemplateWriter()
+def _writer(spark: SparkSession, args: Namespace) -> Writer:
+    return chat_writer(*args.model, args.key_variable) if args.model else configured_writer(spark)
 
 
 @_command("build", "source", "warehouse", "--settings", "--lenient")
@@ -112,12 +116,23 @@ def _build(spark: SparkSession, args: Namespace) -> Snapshot:
 @_command("validate", "source", "warehouse", "target")
 def _validate(spark: SparkSession, args: Namespace) -> Snapshot:
     """Run all controls on the stored warehouse, write the report, and fail if any fails."""
-    opened = warehouse.open_warehouse(spark, args.warehouse, recheck=args.source)
+    opened = warehouse.open_warehouse(spark, args.warehouse, args.source)
     report = warehouse.write_validation_report(opened, args.target)
     warehouse.require_passing(opened.controls)
     return report
 
 
+@_command("audit", "warehouse", "target", "--source")
+def _audit(spark: SparkSession, args: Namespace) -> Snapshot:
+    """Measure all controls on the stored tables alone, write the report, and fail if any fails."""
+    attempt = SnapshotStore(spark, args.target).rebuild()
+    found = warehouse.audit_warehouse(spark, args.warehouse, args.source)
+    attempt.write("controls", found.orderBy("control_layer", "check_name"), "csv")
+    report = attempt.publish()
+    warehouse.require_passing(found)
+    return report
+
+
 @_command("export-analyses", "warehouse", "target")
 def _export_analyses(spark: SparkSession, args: Namespace) -> Snapshot:
     """Write the fourteen standard analyses as ordered CSV."""
@@ -136,18 +151,18 @@ def _insight_pack(spark: SparkSession, args: Namespace) -> Snapshot:
     return write_insight_pack(warehouse.open_warehouse(spark, args.warehouse), args.target)
 
 
-@_command("evidence", "warehouse", "target", "--recheck", "--issue-limit")
+@_command("evidence", "warehouse", "target", *_TRUST, "--issue-limit")
 def _evidence(spark: SparkSession, args: Namespace) -> Snapshot:
     """Write the latest month's evidence package as JSON."""
-    opened = warehouse.open_warehouse(spark, args.warehouse, args.recheck)
+    opened = warehouse.open_warehouse(spark, args.warehouse, args.source, args.stored_controls)
     return write_evidence_package(opened, args.target, args.issue_limit)
 
 
-@_command("comment", "warehouse", "target", "--recheck", "--model", "--key-variable")
+@_command("comment", "warehouse", "target", *_TRUST, "--model", "--key-variable")
 def _comment(spark: SparkSession, args: Namespace) -> Snapshot:
     """Draft, check and release commentary on the latest month, if the warehouse is trusted."""
-    opened = warehouse.open_warehouse(spark, args.warehouse, args.recheck)
-    return comment_on_latest_month(opened, _writer(args), args.target)
+    opened = warehouse.open_warehouse(spark, args.warehouse, args.source, args.stored_controls)
+    return comment_on_latest_month(opened, _writer(spark, args), args.target)
 
 
 @_command("draft", "source", "target", "--model", "--key-variable")
@@ -155,7 +170,7 @@ def _draft(spark: SparkSession, args: Namespace) -> Snapshot:
     """Draft commentary for every trusted review packet with issues."""
     attempt = SnapshotStore(spark, args.target).rebuild()
     packets = Extracts(spark, args.source)["review_packets"]
-    attempt.write("drafts", generate_commentary(packets, _writer(args)))
+    attempt.write("drafts", generate_commentary(packets, _writer(spark, args)))
     return attempt.publish()
 
 
@@ -166,6 +181,14 @@ def _release(spark: SparkSession, args: Namespace) -> Snapshot:
     return release_commentary(extracts["commentary_drafts"], extracts["review_packets"], store)
 
 
+@_command("evaluate-writers", "source", "target")
+def _evaluate_writers(spark: SparkSession, args: Namespace) -> Snapshot:
+    """Compare commentary writers on their recorded replies."""
+    attempt = SnapshotStore(spark, args.target).rebuild()
+    attempt.write("writers", writer_evaluation(spark, args.source).orderBy("writer"), "csv")
+    return attempt.publish()
+
+
 @_command("ingest", "source", "target")
 def _ingest(spark: SparkSession, args: Namespace) -> Snapshot:
     """Stage the new files in the table of delivered lines, and quarantine bad lines."""
@@ -182,7 +205,7 @@ def _ingest_file(spark: SparkSession, args: Namespace) -> Snapshot:
 
 @_command("refresh-totals", "source", "target", "--settings", "--recorded-before")
 def _refresh_totals(spark: SparkSession, args: Namespace) -> Snapshot:
-    """Add newly recorded postings to the stored monthly totals."""
+    """Add a delivery of postings to the stored monthly totals; known ones are skipped."""
     master = MasterData(Extracts(spark, args.source), args.settings.calendar)
     return refresh_totals(master, SnapshotStore(spark, args.target), args.recorded_before)
 
@@ -223,6 +246,12 @@ def _stream(spark: SparkSession, args: Namespace) -> Snapshot:
     return job.store.current()
 
 
+@_command("compact", "target")
+def _compact(spark: SparkSession, args: Namespace) -> Snapshot:
+    """Fold the folders that appends have left into one per partition."""
+    return SnapshotStore(spark, args.target).compact()
+
+
 @_command("current", "target")
 def _current(spark: SparkSession, args: Namespace) -> Snapshot:
     """Print where the tables and documents of the published version lie."""

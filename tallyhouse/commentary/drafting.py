@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.commentary import field_rules, release, writers
-from tallyhouse.commentary.guardrails import CAUSAL_PHRASES
-from tallyhouse.session import materialize, shuffle_partitions, union_all
+from tallyhouse.commentary import field_rules, release
+from tallyhouse.commentary.guardrails import CAUSAL_PHRASES, uncited
+from tallyhouse.commentary.replies import read_replies
+from tallyhouse.commentary.writers import Writer
+from tallyhouse.session import materialize, union_all
 from tallyhouse.sources import schemas
 
-# Ship the writers' code with the job, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(writers)
-
 
 def instructions() -> str:
     """What the writer is told, generated from the very rules that its draft must pass."""
@@ -36,6 +30,7 @@ def instructions() -> str:
             "and equals the highest severity among the insight's issues.",
             f"category is one of {', '.join(field_rules.CATEGORIES)}.",
             "Each insight_id is different, and is AI- followed by capitals, digits or hyphens.",
+            "Cite every issue, the severest first, as far as the list sizes allow.",
             "Cite only ids found in the packet, each once per list.",
             "known_facts holds evidence ids and nothing else.",
             "Put no digits in any text: readers see the figures of the evidence you cite.",
@@ -44,57 +39,37 @@ def instructions() -> str:
     )
 
 
-def write_drafts(packets: DataFrame, writer: writers.Writer, calls_per_task: int = 4) -> DataFrame:
-    """Ask ``writer`` once per eligible packet, and return rows shaped like incoming drafts.
+def write_drafts(packets: DataFrame, writer: Writer) -> DataFrame:
+    """Ask ``writer`` about each eligible packet, and return rows shaped like incoming drafts.
 
-    A call that fails or answers with anything but the agreed JSON gives a draft without
-    content, and ``writer_error`` names the exception. The answers are stored at once, because
-    asking again would cost money and give other text.
+    The writer is shown a packet's ``material`` if it has that column, and else its period, issues
+    and evidence. A reply that is not the agreed JSON gives a draft without content that says why it
+    is ``unreadable``. The replies are stored at once, because asking again would cost money and give
+    other text.
     """
-    spark, prompt = packets.sparkSession, instructions()
-
-    def ask(packet: str) -> tuple[str | None, str | None]:
-        try:
-            return writer(prompt, packet), None
-        except Exception as error:
-            return None, type(error).__name__
-
-    def ask_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with ThreadPoolExecutor(calls_per_task) as pool:
-            for batch in batches:
-                replies = list(pool.map(ask, batch["packet"]))
-                answers = pd.DataFrame(replies, columns=["answer", "writer_error"])
-                yield answers.assign(packet_id=batch["packet_id"].to_numpy())
-
-    answers = (
-        release.with_gate(packets)
-        .where(F.col("refusal").isNull())
-        .select("packet_id", F.to_json(F.struct("period", "issues", "evidence")).alias("packet"))
-        # Waiting for answers dominates, so even a small file is spread over many tasks.
-        .repartition(shuffle_partitions(spark), "packet_id")
-        .mapInPandas(ask_all, "answer string, writer_error string, packet_id bigint")
-        .withColumn("drafted_at", F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()))
-    )
-    parsed = materialize(answers, "answers").select(
-        F.xxhash64("packet_id", "drafted_at").alias("draft_id"),
-        "packet_id",
-        "drafted_at",
-        F.lit(writer.name).alias("writer"),
-        "writer_error",
-        F.from_json("answer", schemas.COMMENTARY).alias("content"),
+    if "material" not in packets.columns:
+        packets = packets.withColumn("material", F.to_json(F.struct("period", "issues", "evidence")))
+    eligible = release.with_gate(packets).where(F.col("refusal").isNull())
+    replies = writer.reply_to(eligible, instructions()).select(
+        "draft_id", "packet_id", "drafted_at", "writer", "writer_error", "reply_text"
     )
-    return parsed.select("*", "content.*").drop("content")
+    return read_replies(materialize(replies, "replies"))
 
 
-def generate_commentary(packets: DataFrame, writer: writers.Writer) -> DataFrame:
-    """One row per packet: its draft with the status it would get on release, or why it has none."""
+def generate_commentary(packets: DataFrame, writer: Writer) -> DataFrame:
+    """Each draft with the status it would get on release, and each barred packet with the reason.
+
+    The format holds only so many citations. What a draft leaves out is listed in
+    ``uncited_issue_ids`` and ``uncited_evidence_ids``.
+    """
     drafts = write_drafts(packets, writer)
     outcome = ("packet_id", "period", "status", "violations")
     content = [name for name in drafts.columns if name not in outcome]
+    left_out = (uncited(kind).alias(f"uncited_{kind}_ids") for kind in ("issue", "evidence"))
     skipped = (
         release.with_gate(packets)
         .where(F.col("refusal").isNotNull())
         .withColumnsRenamed({"refusal": "status", "refusal_reasons": "violations"})
     )
     judged = release.judge_drafts(drafts, packets)
-    return union_all([judged.select(*outcome, *content), skipped.select(*outcome)])
+    return union_all([judged.select(*outcome, *content, *left_out), skipped.select(*outcome)])

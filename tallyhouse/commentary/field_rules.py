@@ -45,14 +45,12 @@ def _no_repeats(ids: Column) -> Column:
     return F.array_size(ids) == F.array_size(F.array_distinct(ids))
 
 
-def _only_evidence_ids(facts: Column) -> Column:
-    return F.forall(
-        facts, lambda fact: (fact != "") & (fact == F.upper(fact)) & ~fact.contains(" ")
-    )
+def is_evidence_id(text: Column) -> Column:
+    return (text != "") & (text == F.upper(text)) & ~text.contains(" ")
 
 
 _CONTENT_RULES: dict[str, Callable[[Column], Column]] = {
-    "known_facts": _only_evidence_ids,
+    "known_facts": lambda facts: F.forall(facts, is_evidence_id),
     "insight_id": lambda text: text.rlike(r"\AAI-[A-Z0-9-]+\z"),
     "priority": lambda text: text.isin(*PRIORITIES),
     "category": lambda text: text.isin(*CATEGORIES),

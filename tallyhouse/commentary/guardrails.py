@@ -94,6 +94,14 @@ def reference_violations() -> Column:
     )
 
 
+def uncited(kind: str) -> Column:
+    """The packet's ``issue`` or ``evidence`` ids that a draft cites nowhere."""
+    cited = F.flatten(_per_insight(lambda insight, _: or_empty(insight[f"{kind}_ids"])))
+    if kind == "evidence":
+        cited = F.concat(cited, or_empty("known_facts"))
+    return F.array_except(present(f"packet_{kind}_ids"), cited)
+
+
 def priority_violations() -> Column:
     """A draft's insights that rank below their severest issue, or high without a High one."""
 

@@ -43,8 +43,11 @@ def with_gate(packets: DataFrame) -> DataFrame:
 def judge_drafts(drafts: DataFrame, packets: DataFrame) -> DataFrame:
     """Add each draft's ``status``, the ``violations`` behind it and its packet's records.
 
-    The first check that fails decides: packet, trust, issues, field rules, guardrails.
+    The first check that fails decides: packet, trust, issues, reading, field rules, guardrails.
+    ``violation_kinds`` names what is wrong with the draft itself, each kind once and sorted.
     """
+    if "unreadable" not in drafts.columns:
+        drafts = drafts.withColumn("unreadable", F.lit(None).cast("string"))
     facts = {
         "refusal": F.col("refusal"),
         "refusal_reasons": F.col("refusal_reasons"),
@@ -65,13 +68,21 @@ def judge_drafts(drafts: DataFrame, packets: DataFrame) -> DataFrame:
         F.when(F.size("breaches") > 0, GUARDRAIL_FAILED),
         F.lit(RELEASED),
     )
+    unreadable = (status == MALFORMED) & F.col("unreadable").isNotNull()
     violations = (
         F.when(status == UNTRUSTED, F.col("refusal_reasons"))
+        .when(unreadable, F.array("unreadable"))
         .when(status == MALFORMED, _prefixed("broken_field", F.col("broken_fields")))
-        .when(status == GUARDRAIL_FAILED, F.col("breaches"))
+        .when(status == GUARDRAIL_FAILED, F.col("breaches.text"))
         .otherwise(F.array())
     )
-    return checked.withColumns({"status": status, "violations": violations})
+    kinds = (
+        F.when(status == MALFORMED, F.array(F.coalesce("unreadable", F.lit("broken_fields"))))
+        .when(status == GUARDRAIL_FAILED, F.sort_array(F.array_distinct("breaches.kind")))
+        .otherwise(F.array())
+    )
+    verdict = {"status": status, "violations": violations, "violation_kinds": kinds}
+    return checked.withColumns(verdict)
 
 
 def release_commentary(drafts: DataFrame, packets: DataFrame, store: SnapshotStore) -> Snapshot:
@@ -95,6 +106,7 @@ def release_commentary(drafts: DataFrame, packets: DataFrame, store: SnapshotSto
         judged.select(
             *_AUDIT,
             "violations",
+            "violation_kinds",
             F.when(released, F.transform("top_insights", _with_records)).alias("insights"),
             F.when(released, presentation.markdown()).alias("markdown"),
         ),
@@ -108,11 +120,11 @@ def release_commentary(drafts: DataFrame, packets: DataFrame, store: SnapshotSto
     published = F.zeroifnull(F.array_size("insights"))
     tables = {
         "audit": decided.select(*_AUDIT, published.alias("published_insights")),
-        "insights": insights.drop("issue_ids", "evidence_ids", "issues", "evidence"),
+        "insights": insights.drop("issues", "evidence"),
         "insight_issues": insights.select("draft_id", "insight_no", F.inline("issues")),
         "insight_evidence": insights.select("draft_id", "insight_no", F.inline("evidence")),
         "texts": decided.where(released).select("draft_id", "period", "markdown"),
-        "diagnostics": decided.where(~released).select(*_AUDIT, "violations"),
+        "diagnostics": decided.where(~released).select(*_AUDIT, "violations", "violation_kinds"),
         "notices": unseen(quiet, "notices", "packet_id").select(
             "packet_id", "period", F.lit(NO_ISSUES_NOTICE).alias("notice")
         ),
@@ -128,25 +140,23 @@ def _with_records(insight: Column) -> Column:
 
 
 def _guardrail_breaches() -> Column:
-    """All guardrail findings of a draft, as short texts for its diagnostic."""
+    """All findings of a draft: the ``guardrail``, the ``kind``, and a ``text`` for its diagnostic."""
 
-    def described(finding: Column, kind: Column, detail: str) -> Column:
+    def described(guardrail: str, finding: Column, kind: Column, detail: str) -> Column:
         place = F.when(finding["insight_no"] > 0, surround("insight ", finding["insight_no"]))
-        return F.concat_ws(": ", place, kind, finding[detail])
+        text = F.concat_ws(": ", place, kind, finding[detail])
+        return F.struct(F.lit(guardrail).alias("guardrail"), kind.alias("kind"), text.alias("text"))
+
+    def each(guardrail: str, found: Column) -> Column:
+        return F.transform(found, lambda one: described(guardrail, one, one["violation"], guardrail))
 
     def claims_in(text: Column) -> Column:
         kinds = labels_where(guardrails.claims(text["text"]))
-        return F.transform(kinds, lambda kind: described(text, kind, "field"))
+        return F.transform(kinds, lambda kind: described("prose", text, kind, "field"))
 
     return F.concat(
-        F.transform(
-            guardrails.reference_violations(),
-            lambda found: described(found, found["violation"], "reference"),
-        ),
-        F.transform(
-            guardrails.priority_violations(),
-            lambda found: described(found, found["violation"], "priority"),
-        ),
+        each("reference", guardrails.reference_violations()),
+        each("priority", guardrails.priority_violations()),
         F.flatten(F.transform(guardrails.prose(), claims_in)),
     )
 

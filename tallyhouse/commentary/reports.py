@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.commentary import drafting, field_rules, guardrails, packets, presentation, release
-from tallyhouse.commentary.writers import TemplateWriter, Writer
+from tallyhouse.commentary.evaluation import evaluate_writers
+from tallyhouse.commentary.writers import RecordedWriter, configured_writer
 from tallyhouse.session import scratch_path
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.snapshots import SnapshotStore
@@ -63,11 +64,18 @@ def commentary_release(spark: SparkSession, folder: str) -> DataFrame:
     return audit.select("draft_id", "packet_id", "period", "status", "published_insights")
 
 
-def commentary_generation(
-    spark: SparkSession, folder: str, writer: Writer = TemplateWriter()
-) -> DataFrame:
-    """Draft and check commentary for each trusted packet with issues.
+def commentary_generation(spark: SparkSession, folder: str) -> DataFrame:
+    """Draft and check commentary for each trusted packet with issues, by the configured writer."""
+    extracts = Extracts(spark, folder)
+    writer = configured_writer(spark, recorded=lambda: RecordedWriter(_unit_replies(extracts)))
+    return drafting.generate_commentary(extracts["review_packets"], writer)
+
+
+def writer_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each writer's recorded replies are unreadable, break a guardrail or pass."""
+    extracts = Extracts(spark, folder)
+    return evaluate_writers(_unit_replies(extracts), extracts["review_packets"])
+
 
-    Pass a :class:`~tallyhouse.commentary.writers.ChatModelWriter` to use a language model.
-    """
-    return drafting.generate_commentary(Extracts(spark, folder)["review_packets"], writer)
+def _unit_replies(extracts: Extracts) -> DataFrame:
+    return extracts["writer_replies"].where("subject = 'unit'")

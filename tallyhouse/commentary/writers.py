@@ -1,120 +1,139 @@
-"""Commentary writers: callables that turn instructions and one packet into a JSON draft.
+"""Commentary writers, and the session settings that choose one.
 
-They run inside Spark tasks and use only the standard library, so executors need nothing
-installed. Whatever a writer returns is checked before anyone reads it.
+Whatever a writer returns is read strictly and checked before anyone sees it.
 """
 
 from __future__ import annotations
 
-import json
-import os
-import time
-import urllib.error
-import urllib.request
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Protocol
 
-_RETRYABLE_STATUS = {408, 429, 500, 502, 503, 504}
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.commentary import model_calls
+from tallyhouse.commentary.model_calls import ChatModel, WriterMisconfigured
+from tallyhouse.commentary.template import templated_commentary
+from tallyhouse.session import shuffle_partitions
+
+# Ship the calling code with the job, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(model_calls)
+
+SETTING = "spark.tallyhouse.writer"
 
 
 class Writer(Protocol):
-    name: str
+    def reply_to(self, packets: DataFrame, instructions: str) -> DataFrame:
+        """Answer review packets, which also have their ``material`` as one JSON text.
 
-    def __call__(self, instructions: str, packet: str) -> str:
-        """Return the commentary on ``packet``; both are JSON texts."""
+        Returns ``draft_id``, ``packet_id``, ``drafted_at``, ``writer``, ``reply_text``, and the
+        ``writer_error`` of a call that failed.
+        """
 
 
 @dataclass(frozen=True)
-class ChatModelWriter:
-    """A language model, ``name``, behind an HTTP endpoint that speaks chat completions.
+class ModelWriter:
+    """Calls ``model(instructions, material)`` once per packet.
 
-    The access key is read on the executor from the environment variable ``key_variable``,
-    so it never travels with the job or appears in a plan.
+    A call that fails gives no reply and names its exception. Wrong settings fail the job.
     """
 
-    url: str
+    model: Callable[[str, str], str]
     name: str
-    key_variable: str | None = None
-    timeout_seconds: float = 45
-    retries: int = 2
-    backoff_seconds: float = 1
-
-    def __call__(self, instructions: str, packet: str) -> str:
-        body = {
-            "model": self.name,
-            "response_format": {"type": "json_object"},
-            "messages": [
-                {"role": "system", "content": instructions},
-                {"role": "user", "content": packet},
-            ],
-        }
-        headers = {"Content-Type": "application/json"}
-        if self.key_variable:
-            headers["Authorization"] = f"Bearer {os.environ[self.key_variable]}"
-        request = urllib.request.Request(self.url, json.dumps(body).encode(), headers)
-        for retry in range(self.retries):
-            try:
-                return self._send(request)
-            except OSError as error:
-                if not _may_pass(error):
-                    raise
-                time.sleep(self.backoff_seconds * 2**retry)
-        return self._send(request)
+    calls_per_task: int = 4
+
+    def reply_to(self, packets: DataFrame, instructions: str) -> DataFrame:
+        model, calls_per_task = self.model, self.calls_per_task
 
-    def _send(self, request: urllib.request.Request) -> str:
-        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-            return json.load(response)["choices"][0]["message"]["content"]
+        def ask(material: str) -> tuple[str | None, str | None]:
+            try:
+                return model(instructions, material), None
+            except WriterMisconfigured:
+                raise
+            except Exception as error:
+                return None, type(error).__name__
+
+        def ask_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            with ThreadPoolExecutor(calls_per_task) as pool:
+                for batch in batches:
+                    replies = list(pool.map(ask, batch["material"]))
+                    answers = pd.DataFrame(replies, columns=["reply_text", "writer_error"])
+                    yield answers.assign(packet_id=batch["packet_id"].to_numpy())
+
+        answers = (
+            packets.select("packet_id", "material")
+            # Waiting for answers dominates, so even a small file is spread over many tasks.
+            .repartition(shuffle_partitions(packets.sparkSession), "packet_id")
+            .mapInPandas(ask_all, "reply_text string, writer_error string, packet_id bigint")
+        )
+        return _signed(answers, self.name)
 
 
-@dataclass(frozen=True)
 class TemplateWriter:
     """Fixed wording with the right citations, for dry runs and sites without a model."""
 
-    name: str = "template"
-
-    def __call__(self, instructions: str, packet: str) -> str:
-        content = json.loads(packet)
-        issues = _by_id(content["issues"], "issue")
-        evidence = _by_id(content["evidence"], "evidence")
-        facts = [name for name in evidence if name.isupper() and " " not in name]
-        insights = []
-        for severity in ("High", "Medium", "Low"):
-            cited = [issue for issue in issues.values() if issue.get("severity") == severity][:6]
-            if cited and evidence:
-                insights.append(_insight(severity, cited, evidence))
-        return json.dumps(
-            {
-                "executive_summary": "The verified data shows open issues, grouped by severity.",
-                "top_insights": insights,
-                "known_facts": facts[:15],
-                "unresolved_questions": ["Which of these conditions will last into next month?"],
-                "recommended_actions": ["Give every open issue an owner and a review date."],
-                "confidence_notes": ["The wording comes from a template and interprets nothing."],
-            }
-        )
-
+    def reply_to(self, packets: DataFrame, instructions: str) -> DataFrame:
+        reply = F.to_json(templated_commentary()).alias("reply_text")
+        no_error = F.lit(None).cast("string").alias("writer_error")
+        return _signed(packets.select("packet_id", reply, no_error), "template")
 
-def _may_pass(error: OSError) -> bool:
-    """Whether trying again could help: a network fault, throttling or a server error."""
-    return not isinstance(error, urllib.error.HTTPError) or error.code in _RETRYABLE_STATUS
 
+@dataclass(frozen=True)
+class RecordedWriter:
+    """Replays the distinct rows of ``writer_replies`` that match a packet in the column ``on``."""
+
+    replies: DataFrame
+    on: str = "packet_id"
+
+    def reply_to(self, packets: DataFrame, instructions: str) -> DataFrame:
+        asked = packets.select("packet_id", F.col(self.on).alias("_asked"))
+        recorded = self.replies.withColumn("_asked", F.col(self.on)).drop("packet_id")
+        return (
+            recorded.dropDuplicates(["reply_id"])
+            .join(asked, "_asked")
+            .selectExpr(
+                "reply_id AS draft_id",
+                "packet_id",
+                "received_at AS drafted_at",
+                "writer",
+                "reply_text",
+                "string(null) AS writer_error",
+            )
+        )
 
-def _by_id(items: list[dict | None], kind: str) -> dict[str, dict]:
-    return {item[f"{kind}_id"]: item for item in items if item and item.get(f"{kind}_id")}
 
+def configured_writer(
+    spark: SparkSession, default: str = "template", recorded: Callable[[], Writer] | None = None
+) -> Writer:
+    """The writer that ``spark.tallyhouse.writer`` names: ``template``, ``chat`` or ``recorded``.
 
-def _insight(severity: str, issues: list[dict], evidence: dict[str, dict]) -> dict:
-    entities = sorted({issue["entity_id"] for issue in issues if issue.get("entity_id")})
-    related = [name for name, item in evidence.items() if item.get("entity_id") in entities]
-    return {
-        "insight_id": f"AI-{severity.upper()}",
-        "title": f"{severity}-severity issues await review",
-        "priority": severity.lower(),
-        "category": "cross-functional",
-        "summary": "The cited issues lie outside the limits that finance has set.",
-        "issue_ids": [issue["issue_id"] for issue in issues],
-        "evidence_ids": (related or list(evidence))[:10],
-        "entity_ids": entities,
-        "business_implication": "Results may keep departing from plan while they stay open.",
-        "recommended_follow_up": ["Go through the cited evidence with each issue's owner."],
-    }
+    ``chat`` needs the settings ``.url`` and ``.model`` under that name, and takes ``.keyVariable``.
+    ``recorded`` is on offer where the job has recorded replies.
+    """
+    kind = spark.conf.get(SETTING, default)
+    if kind == "template":
+        return TemplateWriter()
+    if kind == "recorded" and recorded:
+        return recorded()
+    if kind != "chat":
+        raise WriterMisconfigured(f"this job has no writer {kind!r}")
+    url, name, key = (spark.conf.get(f"{SETTING}.{n}", None) for n in ("url", "model", "keyVariable"))
+    if not (url and name):
+        raise WriterMisconfigured(f"the chat writer needs {SETTING}.url and {SETTING}.model")
+    return chat_writer(url, name, key)
+
+
+def chat_writer(url: str, name: str, key_variable: str | None = None) -> Writer:
+    if not url.startswith(("https://", "http://")):
+        raise WriterMisconfigured(f"{url!r} is no web address")
+    return ModelWriter(ChatModel(url, name, key_variable), name)
+
+
+def _signed(answers: DataFrame, name: str) -> DataFrame:
+    now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    signature = {"draft_id": F.xxhash64("packet_id", now), "drafted_at": now, "writer": F.lit(name)}
+    return answers.withColumns(signature)

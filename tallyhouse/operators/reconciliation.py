@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import bulk_totals, totals, totals_agree
-from tallyhouse.operators.ledger import ExtractLedger
 from tallyhouse.operators.master_data import MasterData
 from tallyhouse.session import union_all
 from tallyhouse.sources.extracts import Extracts
@@ -38,33 +37,28 @@ def reconciliation(master: MasterData, layer_totals: DataFrame) -> DataFrame:
     Repeats and rejections are worked out from the source alone and not from the facts, so money
     that was changed after loading stays unexplained.
     """
-    rejected = _measured(master.rejected("erp_transactions"), master.rejected("epm_plan"))
-    parts = [
-        layer_totals,
-        rejected.withColumnRenamed("amount", "rejected_total"),
-        _layer_totals(ExtractLedger(master).entries("period"), "loadable_total"),
-    ]
+    postings = master.screen("erp_transactions").groupBy("transaction_id", "amount", "reason")
+    plan = master.screen("epm_plan")
+    distinct = _measured(postings.count(), plan.groupBy(*plan.columns).count(), "count", "reason")
+    gaps = distinct.selectExpr(
+        "measure",
+        "amount * cast(count - 1 AS decimal(18,0)) AS repeated_total",
+        "if(reason IS NOT NULL, amount, null) AS rejected_total",
+    )
+    source, *stored = LAYER_TOTALS
     return (
-        union_all(parts)
+        union_all([layer_totals, gaps])
         .groupBy("measure")
-        .agg(*totals(*LAYER_TOTALS, "rejected_total", "loadable_total"))
-        .select(
-            "measure",
-            "source_total",
-            F.expr("source_total - rejected_total - loadable_total AS repeated_total"),
-            "rejected_total",
-            "fact_total",
-            "mart_total",
-            totals_agree(*LAYER_TOTALS).alias("reconciled"),
-        )
+        .agg(*totals(source, "repeated_total", "rejected_total", *stored))
+        .withColumn("reconciled", totals_agree(*LAYER_TOTALS))
     )
 
 
-def _measured(postings: DataFrame, plan: DataFrame) -> DataFrame:
+def _measured(postings: DataFrame, plan: DataFrame, *kept: str) -> DataFrame:
     """Source rows as ``measure`` and ``amount``. Other plan versions belong to no measure."""
     planned = plan.where("scenario_version IN ('Budget', 'Forecast')")
-    return postings.selectExpr("'Actuals' AS measure", "amount").unionByName(
-        planned.selectExpr("scenario_version AS measure", "forecast_amount AS amount")
+    return postings.selectExpr("'Actuals' AS measure", "amount", *kept).unionByName(
+        planned.selectExpr("scenario_version AS measure", "forecast_amount AS amount", *kept)
     )
 
 

@@ -115,10 +115,6 @@ def reference_controls(master: MasterData) -> DataFrame:
 
 def value_controls(master: MasterData, layer_totals: DataFrame) -> DataFrame:
     """Impossible values in loadable rows, and control totals that don't reconcile."""
-    actuals = "measure = 'Actuals'"
-    load_differs = f"abs(source_total - fact_total) > {MONEY_TOLERANCE}"
-    mart_differs = f"abs(fact_total - mart_total) > {MONEY_TOLERANCE}"
-    either_differs = f"({load_differs} OR {mart_differs})"
     impossible_deal = "probability NOT BETWEEN 0 AND 1 OR pipeline_amount < 0"
     return union_all(
         [
@@ -134,18 +130,30 @@ def value_controls(master: MasterData, layer_totals: DataFrame) -> DataFrame:
                 master.loadable("operational_kpis"),
                 operational_kpis_nonnegative=f"count_if(least({', '.join(KPI_MEASURES)}) < 0)",
             ),
-            _measure(
-                layer_totals,
-                actual_source_fact_reconciliation=f"count_if({actuals} AND {load_differs})",
-                actual_fact_mart_reconciliation=f"count_if({actuals} AND {mart_differs})",
-                plan_reconciliation=f"count_if(NOT {actuals} AND {either_differs})",
-            ),
+            total_controls(layer_totals),
         ]
     )
 
 
+def total_controls(layer_totals: DataFrame) -> DataFrame:
+    """Money that differs between source and fact, or between fact and mart."""
+    actuals = "measure = 'Actuals'"
+    load_differs = f"abs(source_total - fact_total) > {MONEY_TOLERANCE}"
+    mart_differs = f"abs(fact_total - mart_total) > {MONEY_TOLERANCE}"
+    return _measure(
+        layer_totals,
+        actual_source_fact_reconciliation=f"count_if({actuals} AND {load_differs})",
+        actual_fact_mart_reconciliation=f"count_if({actuals} AND {mart_differs})",
+        plan_reconciliation=f"count_if(NOT {actuals} AND ({load_differs} OR {mart_differs}))",
+    )
+
+
 def _copies_per_key(master: MasterData, table: str) -> DataFrame:
-    """Rows per business key as it is loaded, that is with unlisted references as null."""
+    """Rows per business key as it is loaded, that is with unlisted references as null.
+
+    Unreadable lines have no key, and count as rows that are not loaded.
+    """
+    unread = master.extracts.rejected_lines().where(F.col("extract_name") == table)
     key = BUSINESS_KEYS[table]
     optional = [name for name in key if name in MASTER_LISTS.keys() - REQUIRED_REFERENCES[table]]
     loaded_key = [f"if(known_{name}, {name}, null)" if name in optional else name for name in key]
@@ -153,6 +161,8 @@ def _copies_per_key(master: MasterData, table: str) -> DataFrame:
         master.flag_known(master.screen(table), *optional)
         .groupBy(F.col("reason").isNull().alias("loaded"), *map(F.expr, loaded_key))
         .agg(F.count("*").alias("copies"))
+        .select("loaded", "copies")
+        .union(unread.select(F.lit(False), F.lit(1)))
     )
 
 

@@ -16,7 +16,7 @@ from tallyhouse.commentary import packets
 from tallyhouse.functions.text import display_value
 from tallyhouse.operators import evidence, priorities
 from tallyhouse.plans.model import EXECUTIVE_MARTS, FinanceModel
-from tallyhouse.plans.warehouse import StoredMarts
+from tallyhouse.plans.warehouse import StoredMarts, Warehouse
 from tallyhouse.session import literal_table, materialize, run_concurrently, scratch_path, union_all
 from tallyhouse.sources import schemas
 from tallyhouse.sources.snapshots import Snapshot, SnapshotStore
@@ -104,8 +104,8 @@ def review_packet(spark: SparkSession, package: dict[str, Any], packet_id: int =
 
 
 def evidence_package(spark: SparkSession, folder: str) -> DataFrame:
-    """Build marts and controls, write the package, and return its evidence items."""
-    warehouse = StoredMarts.begin(spark, folder).publish(*EXECUTIVE_MARTS, "controls")
+    """Store facts and marts, measure the controls on them, and return the package's evidence."""
+    warehouse = Warehouse.begin(spark, folder).publish(*EXECUTIVE_MARTS, "controls")
     items = write_evidence_package(warehouse, scratch_path(spark, "evidence")).read(EVIDENCE)
     return items.select("evidence_id", "period", "value", "unit", "entity_id", "trusted")
 

@@ -3,27 +3,106 @@
 from __future__ import annotations
 
 import json
+from typing import Any
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.commentary import release
 from tallyhouse.commentary.drafting import write_drafts
-from tallyhouse.commentary.release import release_commentary
-from tallyhouse.commentary.writers import Writer
+from tallyhouse.commentary.writers import RecordedWriter, Writer, configured_writer
 from tallyhouse.plans.evidence_package import PACKAGE_FILE, review_packet, write_evidence_package
-from tallyhouse.plans.warehouse import ControlsFailed, StoredMarts
+from tallyhouse.plans.warehouse import ControlsFailed, StoredMarts, stage_warehouse
+from tallyhouse.session import literal_table, scratch_path, union_all
+from tallyhouse.settings import DEFAULTS
+from tallyhouse.sources.extracts import AuditedExtracts
 from tallyhouse.sources.snapshots import Snapshot, SnapshotStore
 
+REFUSALS = "refusals"
+_OUTCOME = (
+    "period string, reply_id bigint, status string, violations array<string>, insight_no int,"
+    " title string, priority string, issue_ids array<string>, evidence_id string, value double,"
+    " unit string"
+)
+
 
 def comment_on_latest_month(warehouse: StoredMarts, writer: Writer, target: str) -> Snapshot:
     """Publish the package under ``<target>/evidence`` and commentary under ``<target>/commentary``.
 
-    On untrusted data this raises :class:`ControlsFailed` and the writer is never called. A draft
-    that breaks a rule is kept as a diagnostic and not released.
+    The writer sees the whole package and nothing else. A draft that breaks a rule is kept as a
+    diagnostic and not released. Where there is no draft to judge, ``<target>/refusals`` says why.
+    On untrusted data the writer is never called, and this also raises :class:`ControlsFailed`.
+    """
+    package, decided = _decide(warehouse, writer, target)
+    if not package["trust"]["trusted"]:
+        raise ControlsFailed(_distrust(package))
+    return decided
+
+
+def executive_commentary(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the audited company's warehouse and comment on its latest month.
+
+    A released reply gives a row per insight and cited figure, and any other outcome one row with its
+    violations. The warehouse is published only if all controls pass. Unless the session chooses
+    another writer, the company's recorded replies are judged.
     """
-    published = write_evidence_package(warehouse, f"{target}/evidence")
-    package = json.loads(published.read_document(PACKAGE_FILE))
-    trust = package["trust"]
-    if not trust["trusted"]:
-        raise ControlsFailed(trust["failed_controls"] + trust["reconciliation_failures"])
-
-    packet = review_packet(warehouse.spark, package, packet_id=published.version)
-    store = SnapshotStore(warehouse.spark, f"{target}/commentary")
-    return release_commentary(write_drafts(packet, writer), packet, store)
+    extracts, target = AuditedExtracts(spark, folder), scratch_path(spark, "executive-commentary")
+
+    def recorded() -> Writer:
+        return RecordedWriter(extracts["writer_replies"].where("subject = 'company'"), on="period")
+
+    writer = configured_writer(spark, "recorded", recorded)
+    warehouse = stage_warehouse(extracts, f"{target}/warehouse", DEFAULTS)
+    package, decided = _decide(warehouse, writer, target)
+    if not package["trust"]["failed_controls"]:
+        warehouse.publish()
+    return outcomes(package, decided)
+
+
+def outcomes(package: dict[str, Any], decided: Snapshot) -> DataFrame:
+    """The published decisions on one package, every figure taken unrounded from the package."""
+    spark = decided.store.spark
+    if REFUSALS in decided:
+        found = [decided.read(REFUSALS)]
+    else:
+        by_id = {item["evidence_id"]: item for item in package["evidence"]}
+        figures = literal_table(spark, by_id.values(), "evidence_id string, value double, unit string")
+        cited = decided.read("insights").withColumn("evidence_id", F.explode("evidence_ids"))
+        released = decided.read("audit").where(F.col("status") == release.RELEASED)
+        found = [
+            decided.read("diagnostics").withColumn("violations", F.col("violation_kinds")),
+            released.join(cited.drop("period"), "draft_id", "left")
+            .join(F.broadcast(figures), "evidence_id", "left")
+            .withColumn("violations", F.array().cast("array<string>")),
+        ]
+    shape = literal_table(spark, [], _OUTCOME)
+    renamed = (rows.withColumnRenamed("draft_id", "reply_id") for rows in found)
+    return union_all([shape, *renamed]).select(*shape.columns)
+
+
+def _decide(warehouse: StoredMarts, writer: Writer, target: str) -> tuple[dict, Snapshot]:
+    spark, published = warehouse.spark, write_evidence_package(warehouse, f"{target}/evidence")
+    material = published.read_document(PACKAGE_FILE)
+    package = json.loads(material)
+
+    def refuse(status: str, violations: list[str]) -> tuple[dict, Snapshot]:
+        refusal = {**package, "packet_id": published.version, "status": status, "violations": violations}
+        schema = "packet_id bigint, period string, status string, violations array<string>"
+        attempt = SnapshotStore(spark, f"{target}/{REFUSALS}").update()
+        attempt.append(REFUSALS, literal_table(spark, [refusal], schema))
+        return package, attempt.publish()
+
+    if not (package["trust"]["trusted"] and package["period"]):
+        return refuse(release.UNTRUSTED, _distrust(package))
+    if not package["priority_issues"]:
+        return refuse(release.NO_ISSUES, [])
+    packet = review_packet(spark, package, packet_id=published.version)
+    drafts = write_drafts(packet.withColumn("material", F.lit(material)), writer)
+    if drafts.isEmpty():
+        return refuse(release.MALFORMED, [])
+    store = SnapshotStore(spark, f"{target}/commentary")
+    return package, release.release_commentary(drafts, packet, store)
+
+
+def _distrust(package: dict[str, Any]) -> list[str]:
+    return sorted({*package["trust"]["failed_controls"], *package["trust"]["reconciliation_failures"]})

@@ -10,58 +10,44 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numeric import MONEY, totals
 from tallyhouse.functions.periods import period_partition
 from tallyhouse.operators.master_data import MasterData
-from tallyhouse.session import scratch_path, union_all
+from tallyhouse.session import materialize, passing_scratch, scratch_path, union_all
 from tallyhouse.settings import DEFAULTS
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.snapshots import Snapshot, SnapshotStore
 
 TOTALS = "monthly_totals"
+APPLIED = "applied_postings"
 _KEY = ["period", "account", "department"]
 
 
-def refresh_totals(
-    master: MasterData, store: SnapshotStore, recorded_before: datetime | None = None
-) -> Snapshot:
-    """Add the postings recorded since the last refresh, rewriting only the months they touch.
+def apply_delivery(postings: DataFrame, store: SnapshotStore) -> Snapshot:
+    """Add a delivery of loadable postings to the stored totals, however old their periods.
 
-    The extract must be the whole ledger, to which rows are only ever added. How far it has been
-    read, and how many rows each month had by then, is published with the totals, so running again,
-    also after a stop, changes nothing. If rows turn up with a recording time that was already
-    read, as a resent posting does, their month is summed afresh.
+    Only the months that the delivery names are read, and only those that gain a posting are
+    rewritten. The ids applied so far are stored by month and published with the totals, so resent
+    postings and a repeated or stopped run change nothing.
     """
     attempt = store.update()
-    mark, counted = attempt.notes.get("read_through"), attempt.notes.get("rows", {})
-    recorded, period = F.col("recorded_at"), F.col("period")
-    already_read = recorded <= _timestamp(mark) if mark else F.lit(False)
+    new = postings.select("transaction_id", *_KEY, "amount").distinct()
+    if APPLIED in attempt:
+        months = [period for (period,) in postings.select("period").distinct().collect()]
+        new = new.join(attempt.read(APPLIED, months), "transaction_id", "anti")
+    with passing_scratch(store.spark):
+        new = materialize(new, "new-postings")
+        attempt.append(APPLIED, new.select("transaction_id", "period"), period_partition())
+        added = _add_up(new.withColumn("posting_count", F.lit(1)))
+        attempt.merge(TOTALS, added, period_partition(), lambda *both: _add_up(union_all(both)))
+    return attempt.publish()
+
+
+def refresh_totals(
+    master: MasterData, store: SnapshotStore, recorded_before: datetime | None = None
+) -> Snapshot:
+    """Apply an extract as a delivery. It may hold just the new postings, or the whole ledger."""
     postings = master.loadable("erp_transactions")
     if recorded_before:
-        postings = postings.where(already_read | (recorded < _timestamp(str(recorded_before))))
-
-    months = (
-        postings.groupBy(period)
-        .agg(
-            F.count("*").alias("rows"),
-            F.count_if(already_read).alias("old_rows"),
-            F.max(recorded).alias("latest"),
-        )
-        .collect()
-    )
-    touched = [month.period for month in months if month.rows != counted.get(month.period, 0)]
-    backdated = [month.period for month in months if month.old_rows != counted.get(month.period, 0)]
-
-    parts = [
-        postings.where(period.isin(touched) & (~already_read | period.isin(backdated)))
-        .select("transaction_id", *_KEY, "amount")
-        .distinct()
-        .withColumn("posting_count", F.lit(1))
-    ]
-    if TOTALS in attempt:
-        parts.append(attempt.read(TOTALS, set(touched) - set(backdated)))
-    attempt.replace(TOTALS, _add_up(union_all(parts)), period_partition(), touched)
-    return attempt.publish(
-        read_through=max((str(month.latest) for month in months), default=None),
-        rows={month.period: month.rows for month in months},
-    )
+        postings = postings.where(_is_before(recorded_before))
+    return apply_delivery(postings, store)
 
 
 def restatements(before: Snapshot, after: Snapshot) -> DataFrame:
@@ -93,13 +79,14 @@ def late_posting_refresh(
     """Store the totals as of ``closed_at``, apply all later postings, and show what changed."""
     master = MasterData(Extracts(spark, folder), DEFAULTS.calendar)
     store = SnapshotStore(spark, scratch_path(spark, "totals"))
-    return restatements(refresh_totals(master, store, closed_at), refresh_totals(master, store))
+    delivery = master.loadable("erp_transactions").where(~_is_before(closed_at))
+    return restatements(refresh_totals(master, store, closed_at), apply_delivery(delivery, store))
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*_KEY).agg(*totals("amount"), F.sum("posting_count").alias("posting_count"))
 
 
-def _timestamp(text: str) -> Column:
-    """A literal without a zone, so that the session's time zone cannot move it."""
-    return F.lit(text).cast("timestamp_ntz")
+def _is_before(moment: datetime) -> Column:
+    """The literal has no zone, so that the session's time zone cannot move it."""
+    return F.col("recorded_at") < F.lit(str(moment)).cast("timestamp_ntz")

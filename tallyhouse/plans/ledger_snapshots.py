@@ -25,7 +25,7 @@ class SnapshotRejected(RuntimeError):
 def sound_postings(master: MasterData) -> DataFrame:
     """The distinct loadable postings that have an amount."""
     postings = master.loadable("erp_transactions").where(F.col("amount").isNotNull())
-    return postings.select("transaction_id", *_GRAIN, "amount", "recorded_at").distinct()
+    return postings.distinct()
 
 
 def publish_ledger(postings: DataFrame, store: SnapshotStore) -> Snapshot:

@@ -284,7 +284,9 @@ class FinanceModel:
 
     @property
     def profitability_movers(self) -> DataFrame:
-        return customers.profitability_movers(self.customer_years, self.settings.calendar.last_year)
+        year = self.settings.calendar.last_year
+        recent = self.customer_ledger.within(years=[year - 1, year])
+        return customers.profitability_movers(customers.customer_profitability(recent, "year"), year)
 
     @property
     def operational_drivers(self) -> DataFrame:
@@ -310,7 +312,7 @@ class FinanceModel:
 
     @table
     def control_totals(self) -> DataFrame:
-        mart = self.ledger.totals("period")
+        mart = self.finance_monthly
         return reconciliation.control_totals(self.master.extracts, self.money_facts, mart)
 
     @table
@@ -339,13 +341,14 @@ class FinanceModel:
         marts, listed = self.tables(*EXECUTIVE_MARTS), self.members("customer_id")
         return mart_controls.issue_controls(marts, listed, self.settings.calendar)
 
+    @property
+    def load_layer_controls(self) -> DataFrame:
+        return union_all(self.tables(*SOURCE_CONTROLS).values())
+
     @table
     def controls(self) -> DataFrame:
-        groups = self.tables(*SOURCE_CONTROLS, *MART_CONTROLS)
-        return mart_controls.control_report(
-            union_all(groups[name] for name in SOURCE_CONTROLS),
-            union_all(groups[name] for name in MART_CONTROLS),
-        )
+        load_layer, *on_marts = self.tables("load_layer_controls", *MART_CONTROLS).values()
+        return mart_controls.control_report(load_layer, union_all(on_marts))
 
     # Measures
 

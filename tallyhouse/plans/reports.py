@@ -21,7 +21,7 @@ from tallyhouse.operators import (
 )
 from tallyhouse.operators.issues import FINDING
 from tallyhouse.plans.model import FinanceModel
-from tallyhouse.plans.warehouse import StoredMarts
+from tallyhouse.plans.warehouse import StoredMarts, Warehouse
 from tallyhouse.session import scratch_path
 from tallyhouse.settings import DEFAULTS
 from tallyhouse.sources.extracts import Extracts
@@ -353,8 +353,8 @@ def measures_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Control totals from source to fact to mart, with any gap explained."""
-    return _model(spark, folder).reconciliation
+    """Store the money facts and their mart, total each layer, and explain any gap."""
+    return Warehouse.begin(spark, folder).reconciliation
 
 
 def key_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,8 +383,8 @@ def controls_references(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def controls_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Controls for impossible values and totals that don't reconcile."""
-    return _model(spark, folder).controls_values
+    """Controls for impossible values, and for stored facts and mart that don't reconcile."""
+    return Warehouse.begin(spark, folder).controls_values
 
 
 def controls_marts(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,10 @@ from dataclasses import asdict, fields, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import dimensions, facts, ledger, opportunities
+from tallyhouse.operators import dimensions, facts, ledger, opportunities, source_controls
 from tallyhouse.operators.customers import PROFILE
+from tallyhouse.operators.fact_controls import SOURCES, stored_fact_controls
+from tallyhouse.operators.mart_controls import control_report
 from tallyhouse.plans.model import (
     EXECUTIVE_MARTS,
     MART_CONTROLS,
@@ -28,12 +30,12 @@ from tallyhouse.session import (
     union_all,
 )
 from tallyhouse.settings import DEFAULTS, Scenario, Settings, Thresholds
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import AuditedExtracts, Extracts
 from tallyhouse.sources.snapshots import Attempt, Snapshot, SnapshotStore
 
 DIMENSIONS = ("dim_date", "dim_customer", "dim_product", "dim_department", "dim_account")
 FACTS = ("fact_actuals", "fact_plan", "fact_opportunities", "fact_operational_kpis")
-REJECTS = ("rejected_actuals", "rejected_plan", "rejected_opportunities", "rejected_kpis")
+REJECTS = tuple(f"rejected_{kind}" for kind in ("actuals", "plan", "opportunities", "kpis", "lines"))
 FINANCE_MARTS = (
     "finance_monthly",
     "monthly_pnl",
@@ -45,6 +47,7 @@ FINANCE_MARTS = (
     "corporate_expenses",
 )
 CONTROLS = ("control_totals", "reconciliation", *SOURCE_CONTROLS, *MART_CONTROLS, "controls")
+_READERS = {reader.__name__: reader for reader in (Extracts, AuditedExtracts)}
 
 
 class ControlsFailed(RuntimeError):
@@ -90,8 +93,12 @@ class StoredMarts(FinanceModel):
     def publish(self, *names: str) -> StoredMarts:
         """Write the named tables and those they come from, then publish all written so far."""
         self.tables(*names)
-        source = self.master.extracts.folder.root
-        self.snapshot = self.snapshot.publish(source=source, settings=asdict(self.settings))
+        extracts = self.master.extracts
+        self.snapshot = self.snapshot.publish(
+            source=extracts.folder.root,
+            reader=type(extracts).__name__,
+            settings=asdict(self.settings),
+        )
         return self
 
     @table
@@ -174,6 +181,10 @@ class Warehouse(StoredMarts):
     def rejected_kpis(self) -> DataFrame:
         return self.master.rejected("operational_kpis")
 
+    @table
+    def rejected_lines(self) -> DataFrame:
+        return self.master.extracts.rejected_lines()
+
     @table
     def finance_monthly(self) -> DataFrame:
         money = self.tables("fact_actuals", "fact_plan").values()
@@ -199,6 +210,47 @@ class Warehouse(StoredMarts):
         dated = self.fact_operational_kpis.withColumn("period", facts.period_of_key("date_key"))
         return facts.with_business_keys(dated, self._dimensions("customer_id"))
 
+    @property
+    def load_layer_controls(self) -> DataFrame:
+        """Each control's count on the extracts, raised by what the stored facts show beyond it.
+
+        A fact should hold each distinct loadable row once, so an untouched one adds nothing.
+        """
+
+        def distinct_loadable(extract: str) -> int:
+            rows = self.master.loadable(extract)
+            ids = {"transaction_id", "opportunity_id"}.intersection(rows.columns)
+            return rows.select(*(ids or rows.columns)).distinct().count()
+
+        on_extracts, on_facts = run_concurrently(
+            self.spark,
+            lambda: super(Warehouse, self).load_layer_controls,
+            lambda: materialize(self._fact_controls(distinct_loadable), "fact-controls"),
+        )
+        lost_twice = F.col("check_name").endswith("_row_count")
+        failures = F.when(lost_twice, F.sum("failure_count")).otherwise(F.max("failure_count"))
+        both = on_extracts.unionByName(on_facts)
+        return both.groupBy("check_name").agg(failures.alias("failure_count"))
+
+    @property
+    def stored_load_controls(self) -> DataFrame:
+        """The 25 load controls on the stored rows alone, their number held to that delivered."""
+        on_facts, layer_totals = run_concurrently(
+            self.spark,
+            lambda: self._fact_controls(lambda extract: self.master.extracts[extract].count()),
+            lambda: self.control_totals,
+        )
+        found = on_facts.unionByName(source_controls.total_controls(layer_totals))
+        return materialize(found, "stored-controls")
+
+    def _fact_controls(self, rows_in: Callable[[str], int]) -> DataFrame:
+        star, counts = run_concurrently(
+            self.spark,
+            lambda: self.tables(*DIMENSIONS, *FACTS),
+            lambda: map_concurrently(self.spark, rows_in, SOURCES.values()),
+        )
+        return stored_fact_controls(star, dict(zip(SOURCES, counts)))
+
     def members(self, key: str) -> DataFrame:
         return getattr(self, f"dim_{key.removesuffix('_id')}")
 
@@ -219,30 +271,47 @@ def build_warehouse(
     Until the build is published, readers keep the previous snapshot, so a stopped build is
     simply run again.
     """
-    extracts = Extracts(spark, source)
-    extracts.verify()
-    attempt = SnapshotStore(spark, target).rebuild()
-    warehouse = Warehouse(extracts, attempt, _store_settings(attempt, settings))
-    warehouse.tables(*DIMENSIONS, *FACTS, *REJECTS, *FINANCE_MARTS, *EXECUTIVE_MARTS, *CONTROLS)
+    warehouse = stage_warehouse(Extracts(spark, source, set_aside=True), target, settings, *CONTROLS)
     if strict:
         require_passing(warehouse.controls)
     return warehouse.publish()
 
 
-def open_warehouse(spark: SparkSession, target: str, recheck: str | None = None) -> StoredMarts:
+def stage_warehouse(extracts: Extracts, target: str, settings: Settings, *also: str) -> Warehouse:
+    """Write dimensions, facts, marts and the ``also`` named tables, without publishing them."""
+    extracts.verify()
+    attempt = SnapshotStore(extracts.spark, target).rebuild()
+    warehouse = Warehouse(extracts, attempt, _store_settings(attempt, settings))
+    warehouse.tables(*DIMENSIONS, *FACTS, *REJECTS, *FINANCE_MARTS, *EXECUTIVE_MARTS, *also)
+    return warehouse
+
+
+def open_warehouse(
+    spark: SparkSession, target: str, source: str | None = None, stored_controls: bool = False
+) -> StoredMarts:
     """The published snapshot at ``target``, with the settings it was built under.
 
-    ``recheck`` names a folder of extracts. The stored control results are then set aside and
-    measured again on those extracts and the stored tables, which exposes later changes.
+    Controls are measured again on first use, which exposes changes made since the build. They read
+    the extracts that the build read, or those in ``source``. With ``stored_controls``, the results
+    of the build are believed instead.
     """
     snapshot = SnapshotStore(spark, target).current()
     snapshot.require("finance_monthly")
-    if recheck:
+    if not stored_controls:
         kept = {name: entry for name, entry in snapshot.tables.items() if name not in CONTROLS}
         snapshot = replace(snapshot, tables=kept)
-    kind = Warehouse if "fact_actuals" in snapshot else StoredMarts
-    settings = Settings.from_json(json.dumps(snapshot.notes["settings"]))
-    return kind(Extracts(spark, recheck or snapshot.notes["source"]), snapshot, settings)
+    kind, notes = Warehouse if "fact_actuals" in snapshot else StoredMarts, snapshot.notes
+    reader = _READERS[notes.get("reader", Extracts.__name__)]
+    extracts = reader(spark, source or notes["source"], set_aside=True)
+    return kind(extracts, snapshot, Settings.from_json(json.dumps(notes["settings"])))
+
+
+def audit_warehouse(spark: SparkSession, target: str, source: str | None = None) -> DataFrame:
+    """Measure all 43 controls on the tables as they are stored now. Nothing is rebuilt or changed."""
+    warehouse = open_warehouse(spark, target, source)
+    warehouse.snapshot.require(*DIMENSIONS, *FACTS, *EXECUTIVE_MARTS)
+    on_facts, *on_marts = warehouse.tables("stored_load_controls", *MART_CONTROLS).values()
+    return control_report(on_facts, union_all(on_marts))
 
 
 def write_validation_report(model: FinanceModel, target: str) -> Snapshot:

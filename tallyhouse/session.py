@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce, wraps
 from typing import Any, TypeVar
 
@@ -16,6 +17,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -32,6 +35,7 @@ SESSION_DEFAULTS = {
     # Recording the Python call site of every column expression triples plan-building time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_OWN_SCRATCH: ContextVar[str | None] = ContextVar("own_scratch", default=None)
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -73,6 +77,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     A cluster must have that setting. A session on one machine may do without: it uses the folder in
     the environment variable ``TALLYHOUSE_SCRATCH``, or else its SQL warehouse folder.
     """
+    if own := _OWN_SCRATCH.get():
+        return f"{own}/{label}-{uuid.uuid4().hex}"
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -82,6 +88,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/tallyhouse/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Within the block, this thread's scratch tables go to a new folder, removed at its end."""
+    parent, _, name = scratch_path(spark, "passing").rpartition("/")
+    folder = Folder(spark, parent)
+    folder.make(name)
+    token = _OWN_SCRATCH.set(folder.path(name))
+    try:
+        yield
+    finally:
+        _OWN_SCRATCH.reset(token)
+        folder.remove(name)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and read them back.
 

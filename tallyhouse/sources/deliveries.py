@@ -9,7 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, StringType, StructField
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from tallyhouse.functions.text import first_label, surround
 from tallyhouse.sources import schemas
@@ -17,6 +26,11 @@ from tallyhouse.sources import schemas
 LOADED = "loaded"
 
 _FIELD = r'(?:"((?:[^"]++|"")*+)"|([^",]*+))'
+_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+
+class ExtractError(ValueError):
+    """An input is missing, is not one file, or does not have its declared columns."""
 
 
 def records(lines: DataFrame) -> DataFrame:
@@ -25,19 +39,20 @@ def records(lines: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, extract: str) -> DataFrame:
-    """The records of one extract, each with its ``outcome`` and, if loaded, its typed ``record``.
+    """The delivered records of one extract, through :func:`parse_records`."""
+    own = records(lines).where(F.col("extract_name") == extract)
+    return parse_records(own, schemas.DELIVERED[extract])
+
+
+def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Each ``line_text`` with its ``outcome`` and, if loaded, its typed ``record``.
 
     The other outcomes, of which the first that applies counts: ``malformed`` (broken quoting or
     a wrong field count), ``bad_value`` (an invalid date or number), ``missing_key``.
     """
-    schema = schemas.DELIVERED[extract]
     text, raw = F.col("line_text"), F.col("raw")
     well_formed = text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
-    split = (
-        records(lines)
-        .where(F.col("extract_name") == extract)
-        .withColumn("raw", F.when(well_formed, _split(text, schema.names)))
-    )
+    split = lines.withColumn("raw", F.when(well_formed, _split(text, schema.names)))
 
     typed = {field.name: _typed(raw[field.name], field) for field in schema}
     invalid = [
@@ -64,6 +79,8 @@ def read_lines(spark: SparkSession, path: str, extract: str, file_id: int) -> Da
     # Within a block these ids are consecutive, and the same however often the block is read.
     serial = F.monotonically_increasing_id().alias("id")
     lines = spark.read.text(path).select("value", block, serial)
+    if len(lines.inputFiles()) > 1:
+        raise ExtractError(f"{path} holds several files; deliver each under an id of its own")
     blocks = lines.groupBy("block").agg(F.count("*").alias("size"), F.max("id").alias("last_id"))
     last_line = F.sum("size").over(Window.orderBy("block"))
     shifts = blocks.select("block", (last_line - F.col("last_id")).alias("shift"))
@@ -92,7 +109,13 @@ def _typed(text: Column, field: StructField) -> Column:
         case StringType():
             return text
         case DateType():
-            pattern = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+            pattern = _DATE
+        case TimestampNTZType():
+            pattern = _DATE + r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
+        case BooleanType():
+            pattern = "(?i:true|false)"
+        case DoubleType():
+            pattern = r"-?[0-9]++(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
         case DecimalType(scale=scale):
             pattern = rf"-?[0-9]++(?:\.[0-9]{{1,{scale}}})?"
         case _:

@@ -3,26 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.session import map_concurrently
+from tallyhouse.session import literal_table, map_concurrently, union_all
 from tallyhouse.sources import schemas
+from tallyhouse.sources.deliveries import LOADED, ExtractError, parse_records
 from tallyhouse.sources.files import Folder
 
 WAREHOUSE_INPUTS = (*schemas.DELIVERED, "product_catalog", "departments")
-
-_CSV_OPTIONS = {"header": True, "escape": '"', "nullValue": "", "dateFormat": "yyyy-MM-dd"}
-
-
-class ExtractError(ValueError):
-    """An input table is missing or does not have its declared columns."""
+# A lost line of these extracts shows in the row-count controls. One of a master list would not.
+COUNTED = ("erp_transactions", "epm_plan", "crm_opportunities", "operational_kpis")
 
 
 class Extracts:
-    """Reads the tables of one input folder with their declared schemas: ``extracts[name]``."""
+    """Reads the tables of one input folder with their declared schemas: ``extracts[name]``.
+
+    CSV is read strictly, as deliveries are, and a bad line fails the job that meets it. With
+    ``set_aside``, bad lines of the ``COUNTED`` extracts go to :meth:`rejected_lines` instead.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, set_aside: bool = False):
         self.spark = spark
         self.folder = Folder(spark, folder)
+        self._set_aside = COUNTED if set_aside else ()
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -36,6 +39,15 @@ class Extracts:
         if problems:
             raise ExtractError("; ".join(problems))
 
+    def rejected_lines(self) -> DataFrame:
+        """The CSV lines that were set aside, each with its extract and the reason."""
+        found = [literal_table(self.spark, [], "extract_name string, line_text string, reason string")]
+        for name in self._set_aside:
+            if (path := self._locate(name)).endswith(".csv"):
+                bad = self._parse_csv(name, path).where(F.col("outcome") != LOADED)
+                found.append(bad.select(F.lit(name), "line_text", "outcome").toDF(*found[0].columns))
+        return union_all(found)
+
     def _locate(self, name: str) -> str:
         for file_name in (f"{name}.parquet", f"{name}.csv"):
             if self.folder.exists(file_name):
@@ -49,12 +61,22 @@ class Extracts:
         return self.spark.read.schema(schemas.TABLES[name]).parquet(path)
 
     def _open_csv(self, name: str, path: str) -> DataFrame:
-        """Read clean CSV, failing on the first bad line. Dirty files go through ingestion."""
-        header = self.spark.read.options(**_CSV_OPTIONS).csv(path).columns
+        parsed, loaded = self._parse_csv(name, path), F.col("outcome") == LOADED
+        if name not in self._set_aside:
+            complaint = F.concat_ws(": ", F.lit(name), "outcome", "line_text")
+            loaded = F.assert_true(loaded, complaint).isNull()
+        return parsed.where(loaded).select("record.*")
+
+    def _parse_csv(self, name: str, path: str) -> DataFrame:
+        header = self.spark.read.csv(path, header=True, escape='"').columns
         for schema in (schemas.TABLES[name], schemas.DELIVERED.get(name)):
             if schema and schema.names == header:
-                reader = self.spark.read.options(**_CSV_OPTIONS).schema(schema)
-                return reader.csv(path, mode="FAILFAST", enforceSchema=False)
+                names = ",".join(f'"?{column}"?' for column in header)
+                lines = self.spark.read.text(path).toDF("line_text")
+                lines = lines.where(~F.col("line_text").rlike(rf"\A(?:{names})?\z"))
+                # Behind a generator, the parse is not copied into each filter and column.
+                once = F.inline(F.array(F.struct("outcome", "record")))
+                return parse_records(lines, schema).select("line_text", once)
         raise ExtractError(f"{name} has the header {header}, not {schemas.TABLES[name].names}")
 
     def _problem(self, name: str) -> str | None:
@@ -67,3 +89,33 @@ class Extracts:
         stored = self.spark.read.parquet(path).dtypes
         lacking = [" ".join(field) for field in declared.dtypes if field not in stored]
         return f"{name} lacks {', '.join(lacking)}" if lacking else None
+
+
+class AuditedExtracts(Extracts):
+    """The books of the audited company under the usual five names. It shares the two lookups."""
+
+    # The column that a combined record's id stands for, and those without which it counts nowhere.
+    _RECORDS = {
+        "crm_customers": ("customer_id", ["customer_name"]),
+        "crm_opportunities": ("opportunity_id", ["created_date", "stage"]),
+        "operational_kpis": ("record_id", ["period", "record_type"]),
+    }
+
+    def _locate(self, name: str) -> str:
+        if name in schemas.COMBINED:
+            if not self.folder.exists("audited_records.parquet"):
+                raise ExtractError(f"audited_records.parquet is missing from {self.folder.root}")
+            return self.folder.path("audited_records.parquet")
+        return super()._locate(f"audited_{name}" if name in schemas.DELIVERED else name)
+
+    def _open(self, name: str) -> DataFrame:
+        if name not in schemas.COMBINED:
+            return super()._open(name)
+        key, required = self._RECORDS[name]
+        combined = self.spark.read.schema(schemas.TABLES["audited_records"])
+        own = combined.parquet(self._locate(name)).where(F.col("extract_name") == name)
+        own = own.dropna(subset=required).withColumn(key, F.col("record_id"))
+        return own.select(*schemas.TABLES[name].names)
+
+    def _problem(self, name: str) -> str | None:
+        return super()._problem("audited_records" if name in schemas.COMBINED else name)

@@ -51,5 +51,8 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(source, target):
             raise FileExistsError(self.path(new_name))
 
+    def remove(self, name: str) -> None:
+        self._system.delete(self._locate(name), True)
+
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))

@@ -173,6 +173,32 @@ TABLES = {
         writer=_TEXT,
         **_COMMENTARY,
     ),
+    "writer_replies": _record(
+        reply_id=LongType(),
+        packet_id=LongType(),
+        subject=_TEXT,
+        period=_TEXT,
+        received_at=TimestampNTZType(),
+        writer=_TEXT,
+        reply_text=_TEXT,
+    ),
+}
+
+# An audited company delivers ledger and plan as usual, and these three extracts in one table.
+COMBINED = ("crm_customers", "crm_opportunities", "operational_kpis")
+TABLES |= {
+    "audited_erp_transactions": TABLES["erp_transactions"],
+    "audited_epm_plan": TABLES["epm_plan"],
+    "audited_records": _record(
+        record_id=_TEXT,
+        extract_name=_TEXT,
+        **{
+            field.name: field.dataType
+            for name in COMBINED
+            for field in TABLES[name]
+            if field.name != "opportunity_id"
+        },
+    ),
 }
 
 # The five extracts as source systems deliver them in CSV, before the ledger stamps recorded_at.

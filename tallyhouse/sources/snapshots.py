@@ -21,9 +21,10 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import literal_table
+from tallyhouse.session import literal_table, union_all
 from tallyhouse.sources.files import Folder
 
 _WHOLE_TABLE = ""
@@ -138,6 +139,17 @@ class Attempt(Snapshot):
         stored = self.read(name, labels) if name in self else changes.limit(0)
         self.replace(name, combine(stored, changes), partition, labels)
 
+    def compact(self, name: str) -> None:
+        """Rewrite each partition that appends have spread over several folders into one."""
+        parts = self._parts(name)
+        spread = [label for label, paths in parts.items() if len(paths) > 1]
+        if spread == [_WHOLE_TABLE]:
+            self.write(name, self.read(name).hint("rebalance"))
+        elif spread:
+            rows = union_all(self.read(name, [one]).withColumn("part", F.lit(one)) for one in spread)
+            folded = self._write_parts(name, rows.hint("rebalance", "part"), F.col("part"))
+            self.tables[name]["parts"] = parts | folded
+
     def write_document(self, name: str, pieces: Iterable[str]) -> None:
         self.store.folder.create_text(self._place(name), pieces)
         self.documents[name] = self._place(name)
@@ -212,6 +224,13 @@ class SnapshotStore:
         )
         return [path for path in written if path not in used]
 
+    def compact(self) -> Snapshot:
+        """Publish the same rows in one folder per partition, which keeps manifests short."""
+        attempt = self.update()
+        for name in list(attempt.tables):
+            attempt.compact(name)
+        return attempt.publish()
+
     def rebuild(self) -> Attempt:
         """Begin a version that replaces everything."""
         return Attempt(self, self.current().version + 1)

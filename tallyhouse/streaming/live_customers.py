@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import gross_margin, totals
 from tallyhouse.functions.periods import in_calendar, period_partition
+from tallyhouse.operators.joins import fits_broadcast
 from tallyhouse.operators.ledger import by_own_category
 from tallyhouse.operators.master_data import MasterData
-from tallyhouse.session import materialize, union_all
+from tallyhouse.session import estimated_bytes, materialize, union_all
 from tallyhouse.settings import DEFAULTS
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.snapshots import Attempt
 from tallyhouse.streaming.runner import StreamJob, first_sightings, scratch_folders
 
 CUSTOMER_MONTHS = "customer_months"
+# By default a month is stored in one bucket for this much of the customer list.
+CUSTOMER_BYTES_PER_BUCKET = 4 << 20
 
 _KEY = ("period", "customer_id")
 
@@ -24,14 +27,17 @@ class LiveCustomers(StreamJob):
     """Upserts the customer-months that arriving postings and KPI rows change.
 
     The two streams are stacked and summed, not joined, so neither waits for the other.
-    Only the stored months that a batch touches are rewritten.
+    The table is stored by month and by one of ``buckets`` groups of customers, a number that the
+    first batch fixes. Only the parts that a batch touches are rewritten.
     """
 
     inputs = ("erp_transactions", "operational_kpis")
 
-    def __init__(self, master: MasterData, landing: str, target: str):
+    def __init__(self, master: MasterData, landing: str, target: str, buckets: int | None = None):
         super().__init__(master.extracts.spark, landing, target)
         self._master = master
+        size = estimated_bytes(master.members("customer_id"))
+        self._buckets = buckets or size // CUSTOMER_BYTES_PER_BUCKET + 1
 
     def new_rows(self, postings: DataFrame, kpis: DataFrame) -> DataFrame:
         wanted = in_calendar("period", self._master.calendar) & F.col("customer_id").isNotNull()
@@ -47,7 +53,10 @@ class LiveCustomers(StreamJob):
         regions = self._master.members("customer_id").select("customer_id", "region")
         sums = _add_up(batch, F.lit(attempt.version).alias("as_of"))
         changes = materialize(sums.join(regions, "customer_id"), "customer-changes")
-        attempt.merge(CUSTOMER_MONTHS, changes, period_partition(), _combine)
+        # A table that was begun without buckets is one whose every row lies in the first.
+        buckets = attempt.notes.setdefault("buckets", 1 if attempt.tables else self._buckets)
+        bucket = F.nullifzero(F.pmod(F.xxhash64("customer_id"), F.lit(buckets)))
+        attempt.merge(CUSTOMER_MONTHS, changes, F.concat_ws("_", period_partition(), bucket), _combine)
 
     def result(self) -> DataFrame:
         stored = self.store.current().read(CUSTOMER_MONTHS).withColumns(gross_margin())
@@ -67,6 +76,13 @@ def _add_up(rows: DataFrame, *also: Column) -> DataFrame:
 
 
 def _combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """A customer that has moved since a month was stored keeps one row, with its new region."""
+    """Add the changes to their rows. If they are few, all other rows pass without a shuffle.
+
+    A customer that has moved since a month was stored keeps one row, with its new region.
+    """
+    untouched, keys = stored.limit(0), changes.select(*_KEY)
+    if fits_broadcast(keys):
+        untouched = stored.join(F.broadcast(keys), list(_KEY), "anti")
+        stored = stored.join(F.broadcast(keys), list(_KEY), "semi")
     region, as_of = F.max_by("region", "as_of").alias("region"), F.max("as_of").alias("as_of")
-    return _add_up(stored.unionByName(changes), region, as_of)
+    return _add_up(stored.unionByName(changes), region, as_of).unionByName(untouched)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import MONEY, total
@@ -27,7 +27,7 @@ class OpexAlerts(StreamJob):
     """Keeps one alert per expense line and month, naming the posting that crossed the line.
 
     A late posting takes its place in recording order and can move or undo a crossing, so the
-    job stores the spending and works out the touched months' alerts again with each batch.
+    job stores the spending, and with each batch works out again the watched lines it touches.
     """
 
     inputs = ("erp_transactions",)
@@ -46,9 +46,17 @@ class OpexAlerts(StreamJob):
         return first_sightings(spending, ["transaction_id"])
 
     def apply(self, batch: DataFrame, attempt: Attempt) -> None:
-        touched = attempt.append(SPENDING, batch, period_partition())
-        alerts = first_breaches(attempt.read(SPENDING, touched), self._planned, self._thresholds)
-        attempt.replace(ALERTS, alerts, period_partition(), touched)
+        in_line_order = batch.sortWithinPartitions(period_partition(), *_LINE)
+        attempt.append(SPENDING, in_line_order, period_partition())
+        lines = self._planned.join(batch.select(_line()).distinct(), "line", "semi")
+        lines = materialize(lines, "touched-lines")
+        months = lines.agg(F.collect_set(period_partition("line.period"))).first()[0]
+
+        alerts = first_breaches(attempt.read(SPENDING, months), lines, self._thresholds)
+        if ALERTS in attempt:
+            others = attempt.read(ALERTS, months).join(lines.select("line.*"), _LINE, "anti")
+            alerts = alerts.unionByName(others)
+        attempt.replace(ALERTS, alerts, period_partition(), months)
 
     def result(self) -> DataFrame:
         return self.store.current().read(ALERTS)
@@ -59,7 +67,7 @@ def planned_spend(plan: DataFrame) -> DataFrame:
     return (
         plan.where(f"scenario_version = 'Forecast' AND {_CORPORATE}")
         .distinct()
-        .groupBy(F.struct(*_LINE).alias("line"))
+        .groupBy(_line())
         .agg((-total("forecast_amount")).alias("planned_spend"))
         .where(F.col("planned_spend") > 0)
     )
@@ -72,11 +80,11 @@ def first_breaches(spending: DataFrame, planned: DataFrame, thresholds: Threshol
     running total is spread over tasks.
     """
     order = ["recorded_at", "transaction_id"]
-    running = with_running_total(spending, _LINE, order, "spend")
+    watched = join_lookup(spending.select("*", _line()), planned, "line", "inner").drop("line")
     spent, limit = F.col("running_total"), F.col("planned_spend")
     first = F.min(F.struct(*order, spent))
     return (
-        join_lookup(running.withColumn("line", F.struct(*_LINE)), planned, "line", "inner")
+        with_running_total(watched, _LINE, order, "spend")
         .where(is_material(spent - limit, limit, thresholds))
         .groupBy(*_LINE, limit)
         .agg(
@@ -91,3 +99,7 @@ def stream_opex_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the whole ledger through :class:`OpexAlerts`, and return the stored alerts."""
     extracts = Extracts(spark, folder)
     return OpexAlerts(extracts["epm_plan"], *scratch_folders(spark)).backfill(extracts)
+
+
+def _line() -> Column:
+    return F.struct(*_LINE).alias("line")

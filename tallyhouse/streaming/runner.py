@@ -21,7 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.session import estimated_bytes, map_concurrently, scratch_path, session_conf
+from tallyhouse.session import (
+    estimated_bytes,
+    map_concurrently,
+    passing_scratch,
+    scratch_path,
+    session_conf,
+)
 from tallyhouse.sources import schemas
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.files import Folder
@@ -96,7 +102,8 @@ class StreamJob(ABC):
             batch.count()
             attempt = self.store.update()
             if attempt.notes.get("batch_id", -1) < batch_id:
-                self.apply(batch, attempt)
+                with passing_scratch(self.spark):
+                    self.apply(batch, attempt)
                 attempt.publish(batch_id=batch_id)
         finally:
             batch.unpersist()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
@@ -182,3 +183,29 @@ def draft(draft_id=1, packet_id=1, **other) -> dict:
         "confidence_notes": ["Based on the packet alone."],
         **other,
     }
+
+
+def reply_text(**other) -> str:
+    """The content of a :func:`draft` as a writer would send it."""
+    content = draft(**other)
+    return json.dumps({name: content[name] for name in schemas.COMMENTARY.names})
+
+
+def reply(reply_id, text, **other) -> dict:
+    about = {"packet_id": 1, "subject": "unit", "period": "2025-12"}
+    signed = {"received_at": datetime(2026, 1, 5), "writer": "test-writer"}
+    return {"reply_id": reply_id, "reply_text": text, **about, **signed, **other}
+
+
+def audited(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """Five extracts as an audited company delivers them."""
+    ids = {"crm_customers": "customer_id", "crm_opportunities": "opportunity_id"}
+    return {
+        "audited_erp_transactions": tables["erp_transactions"],
+        "audited_epm_plan": tables["epm_plan"],
+        "audited_records": [
+            {**row, "extract_name": name, "record_id": row.get(ids.get(name), f"K{n}")}
+            for name in schemas.COMBINED
+            for n, row in enumerate(tables[name])
+        ],
+    }

@@ -6,17 +6,20 @@ import urllib.error
 import urllib.request
 
 import pytest
+from pyspark.errors import PythonException
 
 from tallyhouse.commentary import release
 from tallyhouse.commentary.drafting import generate_commentary
+from tallyhouse.commentary.model_calls import ChatModel, WriterMisconfigured
 from tallyhouse.commentary.reports import commentary_generation
-from tallyhouse.commentary.writers import ChatModelWriter, TemplateWriter
-from tests.builders import packet
+from tallyhouse.commentary.writers import SETTING, ModelWriter
+from tallyhouse.session import session_conf
+from tests.builders import packet, packet_issue, reply, reply_text
 from tests.helpers import keyed, rows, spec_rows
 
 
 def test_the_writer_is_called_once_and_only_for_trusted_packets_with_issues(extracts_of, tmp_path):
-    log = str(tmp_path / "calls")
+    log, good = str(tmp_path / "calls"), reply_text()
 
     def writer(instructions, content):
         period = json.loads(content)["period"]
@@ -24,19 +27,16 @@ def test_the_writer_is_called_once_and_only_for_trusted_packets_with_issues(extr
             calls.write(f"{period}\n")
         if period == "timeout":
             raise TimeoutError
-        good = TemplateWriter()(instructions, content)
-        return {"garbage": "not JSON", "figure": good.replace("open issues", "7 issues")}.get(
-            period, good
-        )
+        return {"garbage": "not JSON", "figure": good.replace("Q4", "7 units")}.get(period, good)
 
-    writer.name = "scripted"
     eligible = ["figure", "garbage", "good", "timeout"]
     packets = [
         *(packet(n, period=name) for n, name in enumerate(eligible)),
         packet(4, period="untrusted", marts_present=False),
         packet(5, period="quiet", issues=[]),
     ]
-    result = generate_commentary(extracts_of(review_packets=packets)["review_packets"], writer)
+    packets = extracts_of(review_packets=packets)["review_packets"]
+    result = generate_commentary(packets, ModelWriter(writer, "scripted"))
     assert rows(result, "period", "status", "writer_error") == [
         ("figure", release.GUARDRAIL_FAILED, None),
         ("garbage", release.MALFORMED, None),
@@ -57,6 +57,30 @@ def test_template_drafts_pass_every_check_on_the_sample_packets(spark, sample_da
         assert drafted[packet_id].status in allowed
 
 
+def test_the_template_cites_every_issue_that_the_format_holds_and_lists_the_rest(spark, folder_of):
+    high = [packet_issue(f"H-{n:02d}") for n in range(13)]
+    low = [packet_issue(f"A-{n:02d}", "Low") for n in range(37)]
+    packets = [packet(1, issues=[*high, packet_issue("X", "?"), None]), packet(2, issues=low + high)]
+    drafted = keyed(commentary_generation(spark, folder_of(review_packets=packets)), "packet_id")
+    assert {one.status for one in drafted.values()} == {release.RELEASED}
+    assert [len(one.issue_ids) for one in drafted[1].top_insights] == [6, 6, 2]
+    assert [drafted[n].uncited_issue_ids for n in (1, 2)] == [[], ["A-35", "A-36"]]
+
+
+def test_the_session_chooses_the_writer_and_wrong_settings_fail_the_job(spark, folder_of):
+    folder = folder_of(review_packets=[packet()], writer_replies=[reply(7, reply_text())])
+    with session_conf(spark, {SETTING: "recorded"}):
+        assert rows(commentary_generation(spark, folder), "draft_id", "status") == [(7, "released")]
+    for kind in ("unheard-of", "chat"):
+        with session_conf(spark, {SETTING: kind}), pytest.raises(WriterMisconfigured):
+            commentary_generation(spark, folder)
+    # The address is made up for the test, and never called.
+    chat = {"url": "https://model.invalid/chat", "model": "small", "keyVariable": "NO_SUCH_KEY"}
+    conf = {SETTING: "chat", **{f"{SETTING}.{name}": value for name, value in chat.items()}}
+    with session_conf(spark, conf), pytest.raises(PythonException, match="NO_SUCH_KEY is not set"):
+        commentary_generation(spark, folder)
+
+
 @pytest.fixture
 def endpoint(monkeypatch):
     """Stands in for the network: fails with the queued status codes, then answers."""
@@ -71,7 +95,7 @@ def endpoint(monkeypatch):
     monkeypatch.setattr(urllib.request, "urlopen", respond)
     # The address and the key are made up for the test.
     monkeypatch.setenv("MODEL_KEY", "not-a-real-key")
-    writer = ChatModelWriter("https://model.invalid/chat", "small", "MODEL_KEY", backoff_seconds=0)
+    writer = ChatModel("https://model.invalid/chat", "small", "MODEL_KEY", backoff_seconds=0)
     return writer, failures, requests
 
 
@@ -87,10 +111,17 @@ def test_the_chat_writer_retries_passing_failures(endpoint):
     assert requests[-1].get_header("Authorization") == "Bearer not-a-real-key"
 
 
-@pytest.mark.parametrize("codes, attempts", [([401], 1), ([500] * 5, 3)])
-def test_the_chat_writer_gives_up(endpoint, codes, attempts):
+@pytest.mark.parametrize(
+    "codes, attempts, error",
+    [
+        ([401], 1, WriterMisconfigured),
+        ([400], 1, urllib.error.HTTPError),
+        ([500] * 5, 3, urllib.error.HTTPError),
+    ],
+)
+def test_the_chat_writer_gives_up(endpoint, codes, attempts, error):
     writer, failures, requests = endpoint
     failures += codes
-    with pytest.raises(urllib.error.HTTPError):
+    with pytest.raises(error):
         writer("rules", "packet")
     assert len(requests) == attempts

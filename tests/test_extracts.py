@@ -5,24 +5,54 @@ import csv
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tallyhouse.plans import reports
-from tallyhouse.plans.warehouse import build_warehouse
+from tallyhouse.plans.warehouse import DIMENSIONS, FACTS, build_warehouse, open_warehouse
 from tallyhouse.sources import schemas
+from tallyhouse.sources.deliveries import read_lines
 from tallyhouse.sources.extracts import WAREHOUSE_INPUTS, ExtractError, Extracts
-from tests.helpers import rows
+from tests.helpers import assert_same_rows, rows
 
 
-def test_csv_extracts_give_what_parquet_gives(spark, clean_folder, tmp_path):
+@pytest.fixture
+def csv_folder(clean_folder, tmp_path) -> str:
     for name in WAREHOUSE_INPUTS:
         columns = schemas.DELIVERED.get(name, schemas.TABLES[name]).names
         with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
             writer = csv.DictWriter(file, columns, extrasaction="ignore")
             writer.writeheader()
             writer.writerows(pq.read_table(f"{clean_folder}/{name}.parquet").to_pylist())
-    Extracts(spark, str(tmp_path)).verify()
+    return str(tmp_path)
+
+
+def test_csv_extracts_give_what_parquet_gives(spark, clean_folder, csv_folder):
+    Extracts(spark, csv_folder).verify()
     report = reports.customer_profitability_monthly
-    assert rows(report(spark, str(tmp_path))) == rows(report(spark, clean_folder))
+    assert rows(report(spark, csv_folder)) == rows(report(spark, clean_folder))
+
+
+def test_a_build_from_csv_sets_doubtful_amounts_aside(spark, clean_warehouse, csv_folder, tmp_path):
+    # Deliberately corrupted lines, made up for the test.
+    amounts = ('"1,5"', "1e3", "1.005")
+    bad = [f"T,2024-01-01,2024-01,Fees,Revenue,Sales,,,,{amount}" for amount in amounts]
+    with open(f"{csv_folder}/erp_transactions.csv", "a") as file:
+        file.write("\n".join(bad))
+    built = build_warehouse(spark, csv_folder, str(tmp_path / "warehouse"), strict=False)
+
+    assert rows(built.rejected_lines) == sorted(("erp_transactions", one, "bad_value") for one in bad)
+    failed = built.controls.where("result = 'FAIL'")
+    assert rows(failed, "check_name", "failure_count") == [("actual_source_fact_row_count", 3)]
+    from_parquet = open_warehouse(spark, clean_warehouse).snapshot
+    for name in (*DIMENSIONS, *FACTS, "finance_monthly", "executive_kpis", "issue_register"):
+        assert_same_rows(built.snapshot.read(name).collect(), from_parquet.read(name).collect())
+    with pytest.raises(SparkRuntimeException, match="erp_transactions: bad_value"):
+        Extracts(spark, csv_folder)["erp_transactions"].count()
+
+
+def test_a_delivery_is_one_file(spark, csv_folder):
+    with pytest.raises(ExtractError, match="several files"):
+        read_lines(spark, csv_folder, "crm_customers", 1)
 
 
 def test_bad_input_fails_before_anything_is_written(spark, tmp_path):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import customer_updates, late_postings, ledger_snapshots, rolling_forecast
+from tallyhouse.sources.snapshots import Snapshot
 from tests.builders import customer, delivery, plan_line, posting, revision
 from tests.helpers import rows
 
@@ -42,6 +43,28 @@ def test_resent_and_backdated_postings_count_once(model_of, store):
     assert rows(stored, "amount", "posting_count") == [(123, 3)]
 
 
+def test_a_delivery_alone_reads_only_its_own_month(extracts_of, store, monkeypatch):
+    def deliver(*postings):
+        delivery = extracts_of(erp_transactions=postings)["erp_transactions"]
+        return late_postings.apply_delivery(delivery, store)
+
+    resent = posting("2024-01", "Fees", 100)
+    deliver(resent, posting("2024-02", "Fees", 200))
+    months, paths = [], Snapshot.paths
+    with monkeypatch.context() as patch:
+        patch.setattr(Snapshot, "paths", lambda *read: months.append(read[2]) or paths(*read))
+        after = deliver(resent, posting("2024-01", "Fees", 1))
+    assert months == [["2024-01"]] * 2
+    totals = after.read(late_postings.TOTALS)
+    assert rows(totals, "period", "amount") == [("2024-01", 101), ("2024-02", 200)]
+
+
+def test_a_ledger_snapshot_holds_whole_postings(model_of, store):
+    master = model_of(erp_transactions=[posting("2024-01", "Fees", 5, "A", vendor="V")]).master
+    published = ledger_snapshots.publish_ledger(ledger_snapshots.sound_postings(master), store)
+    assert rows(published.read(ledger_snapshots.POSTINGS)) == rows(master.extracts["erp_transactions"])
+
+
 def test_the_latest_submission_wins_whatever_the_order_of_batches(extracts_of, store):
     extracts = extracts_of(
         epm_plan=[plan_line(f"2024-0{n}", "Fees", amount) for n in "123" for amount in (1, 1, 2)],

@@ -7,8 +7,9 @@ import re
 import pytest
 
 from tallyhouse.commentary import reports as commentary
+from tallyhouse.operators import ranking
 from tallyhouse.plans import reports
-from tallyhouse.session import session_conf
+from tallyhouse.session import materialize, session_conf
 from tests.helpers import executed_plan
 
 
@@ -35,6 +36,28 @@ def test_the_pnl_reads_only_what_it_needs(plan_of):
     assert not re.search("vendor|customer_id|recorded_at|transaction_date", scan)
 
 
+@pytest.mark.parametrize(
+    "job, pushed",
+    [
+        (reports.opex_management, "In(account,"),
+        (reports.variance_drivers, "In(account,"),
+        (reports.profitability_movers, "GreaterThanOrEqual(period,2024-01)"),
+    ],
+)
+def test_category_and_year_filters_reach_the_scan(plan_of, monkeypatch, job, pushed):
+    plans = []
+
+    def note_the_plan(rows, label):
+        plans.append(executed_plan(rows))
+        return materialize(rows, label)
+
+    # A ranking stores its input, which hides the scan from the final plan.
+    monkeypatch.setattr(ranking, "materialize", note_the_plan)
+    plans.append(plan_of(job))
+    (scan,) = ledger_scans(plans[0])
+    assert pushed in scan
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -10,8 +10,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallyhouse.session import scratch_path
 from tallyhouse.sources import schemas
 from tallyhouse.sources.snapshots import Attempt
+from tallyhouse.streaming import opex_alerts
 from tallyhouse.streaming.commentary_screen import CommentaryScreen
 from tallyhouse.streaming.live_customers import CUSTOMER_MONTHS, LiveCustomers
 from tallyhouse.streaming.live_pnl import LivePnl
@@ -87,6 +89,49 @@ def test_either_customer_stream_may_deliver_first(model_of, folders, deliver):
     assert job.store.current().paths(CUSTOMER_MONTHS, ["2024-02"]) == february
 
 
+def test_one_row_rewrites_one_bucket_and_leaves_no_scratch_table(spark, model_of, folders, deliver):
+    names = [f"C{n}" for n in range(20)]
+    master = model_of(crm_customers=list(map(customer, names))).master
+    deliver("erp_transactions", *(posting("2024-01", "Fees", 10, name) for name in names))
+    job = LiveCustomers(master, *folders, buckets=4)
+    job.catch_up()
+    before = set(job.store.current().paths(CUSTOMER_MONTHS))
+    scratch = os.path.dirname(scratch_path(spark, "probe"))
+    scratch_before = os.listdir(scratch)
+
+    deliver("erp_transactions", posting("2024-01", "Fees", 1, "C7"))
+    LiveCustomers(master, *folders, buckets=9).catch_up()
+    after = set(job.store.current().paths(CUSTOMER_MONTHS))
+    assert (len(after), len(after - before)) == (4, 1)
+    revenue = rows(job.result(), "customer_id", "revenue")
+    assert revenue == sorted((name, 10 + (name == "C7")) for name in names)
+    assert os.listdir(scratch) == scratch_before
+
+
+def test_one_posting_recomputes_only_its_own_line(extracts_of, folders, deliver, monkeypatch):
+    plan = [plan_line("2024-01", account, -100) for account in ("Software", "Travel")]
+    job = OpexAlerts(extracts_of(epm_plan=plan)["epm_plan"], *folders)
+    accounts = ("Software", "Travel", "Unwatched")
+    deliver("erp_transactions", *(posting("2024-01", account, -200) for account in accounts))
+    job.catch_up()
+
+    summed, running_total = [], opex_alerts.with_running_total
+
+    def spy(spending, *arguments):
+        summed.extend(rows(spending, "account"))
+        return running_total(spending, *arguments)
+
+    monkeypatch.setattr(opex_alerts, "with_running_total", spy)
+    deliver("erp_transactions", *(posting("2024-01", account, -1) for account in accounts[1:]))
+    job.catch_up()
+    assert summed == [("Travel",)] * 2
+    assert rows(job.result(), "account", "final_spend") == [("Software", 200), ("Travel", 201)]
+
+    appended, compacted = job.store.current(), job.store.compact()
+    assert [len(one.paths(opex_alerts.SPENDING)) for one in (appended, compacted)] == [2, 1]
+    assert rows(compacted.read(opex_alerts.SPENDING)) == rows(appended.read(opex_alerts.SPENDING))
+
+
 def test_late_postings_move_and_withdraw_an_alert(extracts_of, folders, deliver):
     plan = extracts_of(epm_plan=[plan_line("2024-01", "Software", -100)])["epm_plan"]
     job = OpexAlerts(plan, *folders)

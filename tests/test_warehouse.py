@@ -26,7 +26,7 @@ def own_warehouse(clean_warehouse, tmp_path) -> str:
 
 
 def test_clean_books_pass_all_controls_and_raise_every_kind_of_issue(spark, clean_warehouse):
-    warehouse = jobs.open_warehouse(spark, clean_warehouse)
+    warehouse = jobs.open_warehouse(spark, clean_warehouse, stored_controls=True)
     results = warehouse.controls.groupBy("control_layer", "result").count()
     assert rows(results) == [("V1", "PASS", 25), ("V2", "PASS", 18)]
     assert rows(warehouse.issue_register.where("period = '2025-12'"), "issue_id") == [
@@ -67,12 +67,40 @@ def test_a_fact_changed_after_the_build_is_caught_and_blocks_commentary(
     assert rows(report.read("control_totals").where("NOT reconciled"), "measure") == [("Actuals",)]
     assert tampering.store.current().version == version
 
-    rechecked = jobs.open_warehouse(spark, own_warehouse, recheck=clean_folder)
+    rechecked = jobs.open_warehouse(spark, own_warehouse)
     actuals = rechecked.reconciliation.where("measure = 'Actuals'").first()
     assert (actuals.fact_total - actuals.source_total, actuals.repeated_total) == (100, 0)
     with pytest.raises(jobs.ControlsFailed, match="Actuals"):
         comment_on_latest_month(rechecked, TemplateWriter(), str(tmp_path / "out"))
     assert not (tmp_path / "out" / "commentary").exists()
+    refusals = SnapshotStore(spark, str(tmp_path / "out" / "refusals")).current().read("refusals")
+    assert rows(refusals, "status") == [("trusted_data_validation_failed",)]
+
+
+def test_stored_rows_that_were_lost_doubled_or_altered_fail_their_own_controls(
+    spark, own_warehouse, clean_folder, tmp_path
+):
+    tampering = SnapshotStore(spark, own_warehouse).update()
+    deals = tampering.read("fact_opportunities").withColumn("probability", F.lit(2))
+    strays = {"transaction_id": F.lit("same"), "customer_key": F.lit(-1)}
+    one_cell = "period = '2024-01' AND account = 'Hosting' AND customer_id <=> 'CUST01'"
+    tampering.write("fact_opportunities", deals.union(deals))
+    tampering.write("fact_operational_kpis", tampering.read("fact_operational_kpis").limit(0))
+    tampering.write("fact_actuals", tampering.read("fact_actuals").withColumns(strays))
+    tampering.write("finance_monthly", tampering.read("finance_monthly").where(f"NOT ({one_cell})"))
+    tampering.publish()
+
+    assert main(["validate", clean_folder, own_warehouse, str(tmp_path / "report")]) == 1
+    report = SnapshotStore(spark, str(tmp_path / "report")).current().read("controls")
+    assert dict(rows(report.where("result = 'FAIL'"), "check_name", "failure_count")) == {
+        "actual_transaction_pk_unique": 599,
+        "actual_customer_fk": 600,
+        "actual_fact_mart_reconciliation": 1,
+        "pipeline_source_fact_row_count": 48,
+        "pipeline_opportunity_pk_unique": 48,
+        "pipeline_probability_valid": 96,
+        "operational_source_fact_row_count": 288,
+    }
 
 
 def test_empty_extracts_give_an_empty_warehouse_and_empty_outputs(spark, folder_of, tmp_path):
@@ -81,7 +109,7 @@ def test_empty_extracts_give_an_empty_warehouse_and_empty_outputs(spark, folder_
     )
     target = str(tmp_path / "warehouse")
     jobs.build_warehouse(spark, folder_of(), target, settings, strict=False)
-    warehouse = jobs.open_warehouse(spark, target)
+    warehouse = jobs.open_warehouse(spark, target, stored_controls=True)
     assert warehouse.settings == settings
     assert warehouse.snapshot.read("thresholds").first().min_coverage == 0.5
 
