@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Sequence
 
 from tallyhouse.llm.chain_crf import ChainModel
-from tallyhouse.llm.page_blocks import FURNITURE, Block, Element
+from tallyhouse.llm.page_blocks import FURNITURE, Block
+from tallyhouse.llm.page_layout import Layout
 
 # Wording that is typical of what surrounds an article.
 _BOILERPLATE = re.compile(
@@ -22,18 +22,19 @@ MARKUP_FEATURES = ("in:", "name:", "root:")
 UNTRAINED = ChainModel(
     {
         "bias": -1.0,
-        **{f"in:{region}": -9.0 for region in sorted(FURNITURE)},
+        **{f"in:{region}": -12.0 for region in sorted(FURNITURE)},
         "in:content": 1.0,
-        "in:inner_article": -9.0,
-        "root:inside": 4.0,
-        "root:outside": -4.0,
-        "root:headline": 12.0,
-        "bulk:inside": 1.5,
-        "bulk:outside": -1.5,
+        "in:inner_article": -12.0,
+        "root:inside": 5.0,
+        "root:outside": -6.0,
+        "headline": 20.0,
+        "above_headline": -1.5,
+        "link_list": -6.0,
+        "imprint": -9.0,
+        "bulk:inside": 2.5,
+        "bulk:outside": -2.5,
         "tag:p": 0.5,
-        "tag:h1": 3.0,
-        "links:3": -1.5,
-        "links:4": -3.0,
+        "links:4": -1.0,
         **{f"size:{size}": (size - 6) / 3 for size in range(1, 11)},
         "sentence": 0.5,
         "boilerplate": -2.0,
@@ -42,50 +43,52 @@ UNTRAINED = ChainModel(
 )
 
 
-def block_features(blocks: Sequence[Block]) -> list[list[str]]:
+def block_features(page: Layout) -> list[list[str]]:
     """For each block: its tag and ancestors, its text's size, links and wording, and its place."""
-    bulk, rooted = _bulk_container(blocks), _inside_root(blocks)
-    page = []
-    for n, block in enumerate(blocks):
+    described = []
+    for n, (block, regions) in enumerate(zip(page.blocks, page.regions)):
         text, element = block.text, block.element
-        features = [
-            "bias",
-            f"tag:{element.block_tag}",
-            f"size:{min(len(text).bit_length(), 10)}",
-            f"links:{round(4 * block.link_share)}",
-            "bulk:inside" if bulk and bulk.holds(n) else "bulk:outside",
-            *[f"in:{region}" for region in sorted(element.regions)],
-            *[f"name:{name}" for name in element.names],
-        ]
-        if rooted:
-            features.append("root:inside" if rooted[n] else "root:outside")
-            if rooted[n] and _is_headline(block):
-                features.append("root:headline")
-        if text[-1] in '.!?"”。':
-            features.append("sentence")
-        if len(text) < _SHORT_BLOCK and _BOILERPLATE.search(text.lower()):
-            features.append("boilerplate")
-        page.append(features)
-    return page
-
-
-def markup_labels(blocks: Sequence[Block]) -> list[int | None] | None:
+        traits = {
+            "root:inside": page.in_root and page.in_root[n],
+            "root:outside": page.in_root and not page.in_root[n],
+            "headline": n == page.headline,
+            "above_headline": n < (page.headline or 0),
+            "sentence": text[-1] in '.!?"”。',
+            "boilerplate": len(text) < _SHORT_BLOCK and _BOILERPLATE.search(text.lower()),
+            "link_list": block.link_share > 0.55 and element.block_tag != "p" and not element.article,
+            "imprint": text.startswith(("©", "Copyright")) and not element.article,
+        }
+        described.append(
+            [
+                "bias",
+                f"tag:{element.block_tag}",
+                f"size:{min(len(text).bit_length(), 10)}",
+                f"links:{round(4 * block.link_share)}",
+                "bulk:inside" if page.bulk and page.bulk.holds(n) else "bulk:outside",
+                *[f"in:{region}" for region in sorted(regions)],
+                *[f"name:{name}" for name in element.names],
+                *[name for name, holds in traits.items() if holds],
+            ]
+        )
+    return described
+
+
+def markup_labels(page: Layout) -> list[int | None] | None:
     """1 inside the article that the markup declares, 0 in furniture, None where it is unclear.
 
     A page that declares no article gives None.
     """
-    rooted = _inside_root(blocks)
 
-    def label(block: Block, inside: bool) -> int | None:
-        regions = block.element.regions
-        if regions & FURNITURE:
-            return int(inside and _is_headline(block))
-        if not inside:
-            return None if block.element.block_tag == "h1" or "article" in regions else 0
-        certain = "article" in regions or block.link_share < 0.5
+    def label(n: int) -> int | None:
+        regions = page.regions[n]
+        if n == page.headline:
+            return 1
+        if regions & FURNITURE or not page.in_root[n]:
+            return 0
+        certain = "article" in regions or page.blocks[n].link_share < 0.5
         return 1 if certain and "inner_article" not in regions else None
 
-    return rooted and [label(block, inside) for block, inside in zip(blocks, rooted)]
+    return page.in_root and [label(n) for n in range(len(page.blocks))]
 
 
 def text_labels(blocks: Sequence[Block], main_text: str) -> list[int]:
@@ -95,40 +98,3 @@ def text_labels(blocks: Sequence[Block], main_text: str) -> list[int]:
         labels.append(int(wanted.startswith(block.text + " ", done)))
         done += labels[-1] * (len(block.text) + 1)
     return labels
-
-
-def _is_headline(block: Block) -> bool:
-    """An article's title often stands in a header of the article's own."""
-    return block.element.block_tag == "h1" and block.element.regions & FURNITURE == {"header"}
-
-
-def _prose(block: Block) -> float:
-    return 0 if block.element.regions & FURNITURE else len(block.text) * (1.01 - block.link_share)
-
-
-def _bulk_container(blocks: Sequence[Block]) -> Element | None:
-    """The container with the most unlinked text, that of its child containers counting less."""
-    mass: Counter[Element] = Counter()
-    for block in blocks:
-        if prose := _prose(block):
-            container = block.element.container
-            mass[container] += prose
-            if container.outer:
-                bare = container is block.element
-                mass[container.outer] += prose * (0.9 if bare else 0.3)
-    return max(mass, key=mass.get, default=None)
-
-
-def _inside_root(blocks: Sequence[Block]) -> list[bool] | None:
-    """Which blocks lie in the fullest article, else in main, else in what is named as content."""
-    articles: Counter[Element] = Counter()
-    for block in blocks:
-        if block.element.article:
-            articles[block.element.article] += _prose(block)
-    if any(articles.values()):
-        fullest = max(articles, key=articles.get)
-        return [block.element.article is fullest for block in blocks]
-    for region in ("main", "content"):
-        if any(region in block.element.regions and _prose(block) for block in blocks):
-            return [region in block.element.regions for block in blocks]
-    return None

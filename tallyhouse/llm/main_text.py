@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import block_features as features
 from tallyhouse.llm.chain_crf import ChainModel, fit_chains
 from tallyhouse.llm.frames import bounded_sample, evaluated, map_texts, restore, set_aside
-from tallyhouse.llm.page_blocks import leaf_blocks
+from tallyhouse.llm.page_layout import Layout
 
 MAX_PAGES = 2000
 CHAIN_BLOCKS = 48
@@ -66,9 +66,9 @@ def extract_main_text(
     """
 
     def extract(html: str) -> str:
-        blocks = leaf_blocks(html)
-        labels = model.decode(features.block_features(blocks))
-        return " ".join(block.text for block, kept in zip(blocks, labels) if kept)
+        page = Layout(html)
+        labels = model.decode(features.block_features(page))
+        return " ".join(block.text for block, kept in zip(page.blocks, labels) if kept)
 
     work = set_aside(pages, html=F.col(html_col))
     work = evaluated(work, text=map_texts(extract, "string", F.col("html")))
@@ -82,12 +82,12 @@ def _labelled_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _page_chains(html: str | None, main_text: str | None) -> Iterator[dict]:
-    blocks = leaf_blocks(html or "")
+    page = Layout(html or "")
     if main_text is None:
-        labels = features.markup_labels(blocks)
+        labels = features.markup_labels(page)
     else:
-        labels = features.text_labels(blocks, main_text)
-    marked = features.block_features(blocks)
+        labels = features.text_labels(page.blocks, main_text)
+    marked = features.block_features(page)
     bare = [[f for f in own if not f.startswith(features.MARKUP_FEATURES)] for own in marked]
     for start in range(0, len(labels or ()), CHAIN_BLOCKS):
         part = slice(start, start + CHAIN_BLOCKS)

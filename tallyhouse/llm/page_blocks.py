@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -40,6 +41,7 @@ REGION_WORDS = {
 FURNITURE = frozenset(REGION_WORDS) - {"content"} | {"hidden"}
 
 _REGION_OF = {word: region for region, words in REGION_WORDS.items() for word in words.split()}
+_NESTED_FURNITURE = 8
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # A class such as "has-sidebar" or "tag-social" says something about an element, not what it is.
 _DESCRIPTIVE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
@@ -50,7 +52,8 @@ _HIDDEN_STYLE = re.compile(r"display:\s*none|visibility:\s*hidden")
 class Element:
     """An open or closed element, with what it inherits from its ancestors.
 
-    Its blocks are those from ``first`` up to ``end`` in the page's list.
+    Its blocks are those from ``first`` up to ``end`` in the page's list. It ``announces`` some of its
+    ``regions`` itself, and ``furniture`` has the nearest elements that announce such a region.
     """
 
     tag: str
@@ -63,7 +66,9 @@ class Element:
     linked: bool = False
     unseen: bool = False
     first: int = 0
-    end: float = float("inf")
+    end: int = sys.maxsize
+    announces: frozenset[str] = frozenset()
+    furniture: tuple[Element, ...] = ()
 
     def holds(self, block_number: int) -> bool:
         return self.first <= block_number < self.end
@@ -78,13 +83,13 @@ class Block:
     element: Element
 
 
-def leaf_blocks(html: str) -> list[Block]:
-    """The visible blocks in page order. Unclosed and stray tags are tolerated, at any depth."""
+def read_page(html: str) -> tuple[str, list[Block]]:
+    """The title, and the visible blocks in page order. Unclosed and stray tags are tolerated."""
     reader = _BlockReader()
     reader.feed(html)
     reader.close()
     reader.end_block()
-    return reader.blocks
+    return " ".join(reader.title.split()), reader.blocks
 
 
 class _BlockReader(HTMLParser):
@@ -92,6 +97,7 @@ class _BlockReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         page = Element("")
         page.container = page
+        self.title = ""
         self.blocks: list[Block] = []
         self._open, self._open_blocks, self._open_tags = [page], [page], Counter()
         self._pieces: list[str] = []
@@ -133,6 +139,8 @@ class _BlockReader(HTMLParser):
         if not element.unseen:
             self._pieces.append(data)
             self._linked += len(data.strip()) if element.linked else 0
+        elif element.tag == "title" and not self.title:
+            self.title = data
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do; the base class rejects most of its forms."""
@@ -151,13 +159,14 @@ class _BlockReader(HTMLParser):
             tag,
             parent.names,
             parent.regions,
-            tag if tag in BLOCKS else parent.block_tag,
-            parent.container,
-            parent.container,
-            parent.article,
-            parent.linked or (tag == "a" and "href" in attrs),
-            parent.unseen or tag in UNSEEN or (hidden and tag not in BLOCKS),
-            len(self.blocks),
+            block_tag=tag if tag in BLOCKS else parent.block_tag,
+            container=parent.container,
+            outer=parent.container,
+            article=parent.article,
+            linked=parent.linked or (tag == "a" and "href" in attrs),
+            unseen=parent.unseen or tag in UNSEEN or (hidden and tag not in BLOCKS),
+            first=len(self.blocks),
+            furniture=parent.furniture,
         )
         if tag in CONTAINERS:
             element.container = element
@@ -182,4 +191,6 @@ class _BlockReader(HTMLParser):
             regions.add("inner_article" if element.article else "article")
             element.article = element.article or element
         element.names = names or element.names
-        element.regions = element.regions | regions
+        element.announces, element.regions = frozenset(regions), element.regions | regions
+        if regions & FURNITURE:
+            element.furniture = (*element.furniture[1 - _NESTED_FURNITURE :], element)

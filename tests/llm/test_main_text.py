@@ -13,7 +13,7 @@ import pytest
 from tallyhouse.llm import queries
 from tallyhouse.llm.chain_crf import ChainModel, forward_backward
 from tallyhouse.llm.main_text import extract_main_text, train_extractor
-from tallyhouse.llm.page_blocks import leaf_blocks
+from tallyhouse.llm.page_blocks import read_page
 from tallyhouse.llm.tables import read_table
 from tests.llm.corpus import prose, table
 
@@ -27,8 +27,11 @@ LAYOUTS = {
         <div class="wrap has-sidebar"><div class="post-content"><h1>{title}</h1>{first}
         <div class="ad-slot">{noise}</div>{second}</div><div class="sidebar"><p>{long}</p></div></div>
         <div class="comment"><div class="content"><p>{long}</p></div></div>""",
-    "anonymous": """<div>{links}</div><div><h1>{title}</h1>{first}{second}</div>
+    "anonymous": """<div>{links}</div><div><h1>{title}</h1>{first}{second}
+        <div><h3>2 Comments</h3><p>{long}</p></div></div>
         <div><h3>{title}</h3>{links}</div><div>&copy; {noise}</div>""",
+    "wrapped": """<form><div class="sidebar-right"><nav>{links}</nav><h1>{title}</h1>
+        <div class="entry">{first}{second}</div><article><p>{noise}</p></article></div></form>""",
     "tabular": """<table><tr><td>{links}<td><h1>{title}</h1>{first}{second}<tr><td>&copy; {noise}
         </table>""",
 }
@@ -61,7 +64,7 @@ def share_right(result) -> float:
     ids=["inline", "unseen", "broken", "deep"],
 )
 def test_leaf_blocks_are_decoded_and_tolerate_bad_markup(page, blocks):
-    assert [block.text for block in leaf_blocks(page)] == blocks
+    assert [block.text for block in read_page(page)[1]] == blocks
 
 
 def test_viterbi_and_forward_backward_equal_trying_every_labelling():
