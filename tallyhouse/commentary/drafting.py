@@ -44,11 +44,13 @@ def write_drafts(packets: DataFrame, writer: Writer) -> DataFrame:
 
     The writer is shown a packet's ``material`` if it has that column, and else its period, issues
     and evidence. A reply that is not the agreed JSON gives a draft without content that says why it
-    is ``unreadable``. The replies are stored at once, because asking again would cost money and give
-    other text.
+    is ``unreadable``. The replies are stored at once, because asking again would cost money and
+    give other text.
     """
     if "material" not in packets.columns:
-        packets = packets.withColumn("material", F.to_json(F.struct("period", "issues", "evidence")))
+        packets = packets.withColumn(
+            "material", F.to_json(F.struct("period", "issues", "evidence"))
+        )
     eligible = release.with_gate(packets).where(F.col("refusal").isNull())
     replies = writer.reply_to(eligible, instructions()).select(
         "draft_id", "packet_id", "drafted_at", "writer", "writer_error", "reply_text"

@@ -18,7 +18,9 @@ def evaluate_writers(replies: DataFrame, packets: DataFrame) -> DataFrame:
     A reply is skipped if its packet is missing, untrusted or without issues. One reply can fail
     several guardrails. Issues are counted over the passing replies only.
     """
-    judged = judge_drafts(read_replies(replies.dropDuplicates(["reply_id"]).drop("period")), packets)
+    judged = judge_drafts(
+        read_replies(replies.dropDuplicates(["reply_id"]).drop("period")), packets
+    )
     status, passed = F.col("status"), F.col("status") == RELEASED
     considered = status.isin(MALFORMED, GUARDRAIL_FAILED, RELEASED)
 

@@ -63,7 +63,9 @@ class ChatModel:
                 return json.load(response)["choices"][0]["message"]["content"]
         except urllib.error.HTTPError as error:
             if error.code in _MISCONFIGURED_STATUS:
-                raise WriterMisconfigured(f"the endpoint answers with status {error.code}") from error
+                raise WriterMisconfigured(
+                    f"the endpoint answers with status {error.code}"
+                ) from error
             raise
 
 

@@ -140,7 +140,7 @@ def _with_records(insight: Column) -> Column:
 
 
 def _guardrail_breaches() -> Column:
-    """All findings of a draft: the ``guardrail``, the ``kind``, and a ``text`` for its diagnostic."""
+    """All findings of a draft: the ``guardrail``, the ``kind``, and a ``text`` to show."""
 
     def described(guardrail: str, finding: Column, kind: Column, detail: str) -> Column:
         place = F.when(finding["insight_no"] > 0, surround("insight ", finding["insight_no"]))
@@ -148,7 +148,9 @@ def _guardrail_breaches() -> Column:
         return F.struct(F.lit(guardrail).alias("guardrail"), kind.alias("kind"), text.alias("text"))
 
     def each(guardrail: str, found: Column) -> Column:
-        return F.transform(found, lambda one: described(guardrail, one, one["violation"], guardrail))
+        return F.transform(
+            found, lambda one: described(guardrail, one, one["violation"], guardrail)
+        )
 
     def claims_in(text: Column) -> Column:
         kinds = labels_where(guardrails.claims(text["text"]))

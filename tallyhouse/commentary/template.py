@@ -25,13 +25,17 @@ def templated_commentary() -> Column:
     def insights(ranked: Column) -> Column:
         size = _MOST["issue_ids"]
         starts = F.lit(list(range(1, size * _MOST["top_insights"], size)))
-        filled = F.filter(starts, lambda start: (start <= F.size(ranked)) & (F.size(evidence_ids) > 0))
+        filled = F.filter(
+            starts, lambda start: (start <= F.size(ranked)) & (F.size(evidence_ids) > 0)
+        )
         return F.transform(filled, lambda start, n: _insight(F.slice(ranked, start, size), n + 1))
 
     evidence_ids = F.array_distinct(present("evidence.evidence_id"))
     issues = F.transform(
         last_per_key(or_empty("issues"), "issue_id"),
-        lambda one: F.struct(rank(one), *(one[name].alias(name) for name in ("issue_id", "entity_id"))),
+        lambda one: F.struct(
+            rank(one), *(one[name].alias(name) for name in ("issue_id", "entity_id"))
+        ),
     )
     return _record(
         executive_summary="The verified data shows open issues, listed from the severest down.",

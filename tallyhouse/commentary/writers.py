@@ -121,7 +121,9 @@ def configured_writer(
         return recorded()
     if kind != "chat":
         raise WriterMisconfigured(f"this job has no writer {kind!r}")
-    url, name, key = (spark.conf.get(f"{SETTING}.{n}", None) for n in ("url", "model", "keyVariable"))
+    url, name, key = (
+        spark.conf.get(f"{SETTING}.{n}", None) for n in ("url", "model", "keyVariable")
+    )
     if not (url and name):
         raise WriterMisconfigured(f"the chat writer needs {SETTING}.url and {SETTING}.model")
     return chat_writer(url, name, key)

@@ -51,7 +51,9 @@ def allocate_target(sales: DataFrame, growth: float) -> DataFrame:
     factors = materialize(_group_factors(materialize(groups, "allocation-groups")), "factors")
     allocated = F.col("base_revenue") * F.col("factor") * (1 + growth)
     grouped = base.withColumn("group", F.struct(*MARGINS))
-    return join_lookup(grouped, factors, "group").select(*result, allocated.alias("allocated_revenue"))
+    return join_lookup(grouped, factors, "group").select(
+        *result, allocated.alias("allocated_revenue")
+    )
 
 
 def scenario_target_allocation(
@@ -89,7 +91,7 @@ def _group_factors(groups: DataFrame) -> DataFrame:
 
 
 def _fit_logs(summed: Summer, fitted: np.ndarray, owed: np.ndarray) -> np.ndarray:
-    """The members' log factors: those of proportional fitting, reached by far fewer Newton steps."""
+    """The members' log factors: those of proportional fitting, reached by a few Newton steps."""
 
     def margins(logs: np.ndarray, change: np.ndarray | None = None) -> np.ndarray:
         """Each member's fitted total, or how that responds to a ``change`` of the logs."""

@@ -57,12 +57,16 @@ def with_codes(rows: DataFrame, columns: Sequence[str], code: str) -> tuple[Data
 
 
 def conjugate_gradients(
-    times: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray, tolerance: float
+    times: Callable[[np.ndarray], np.ndarray],
+    target: np.ndarray,
+    scale: np.ndarray,
+    tolerance: float,
 ) -> np.ndarray:
     """Solve ``times(x) = target`` for a positive semi-definite map that is never written out.
 
-    ``scale`` is about the map's diagonal. The iteration ends when each equation's residual is within
-    ``tolerance`` of its scale, or when all that is left lies in a direction that the map ignores.
+    ``scale`` is about the map's diagonal. The iteration ends when each equation's residual is
+    within ``tolerance`` of its scale, or when all that is left lies in a direction that the map
+    ignores.
     """
     solution, residual = np.zeros_like(target), target
     direction = residual / scale

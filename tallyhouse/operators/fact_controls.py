@@ -32,7 +32,7 @@ _SURPLUS_ROWS, _REPEATED_KEYS = "sum(copies - 1)", "count_if(copies > 1)"
 
 
 def stored_fact_controls(star: Mapping[str, DataFrame], expected: Mapping[str, int]) -> DataFrame:
-    """The 22 controls on rows and keys. ``expected`` has the number of rows each fact should hold."""
+    """The 22 controls on rows and keys. ``expected`` says how many rows each fact should hold."""
 
     def measure(
         fact: str,
@@ -94,8 +94,8 @@ def stored_fact_controls(star: Mapping[str, DataFrame], expected: Mapping[str, i
                 ("created_date_key", "expected_close_date_key", "customer_key", "product_key"),
                 ["opportunity_id"],
                 {"opportunity_pk_unique": _SURPLUS_ROWS},
-                required_dimensions="NOT (listed_created_date_key AND listed_expected_close_date_key)"
-                " OR customer_key IS NULL OR product_key IS NULL",
+                required_dimensions="customer_key IS NULL OR product_key IS NULL"
+                " OR NOT (listed_created_date_key AND listed_expected_close_date_key)",
                 customer_fk="NOT listed_customer_key",
                 product_fk="NOT listed_product_key",
                 probability_valid="probability NOT BETWEEN 0 AND 1 OR pipeline_amount < 0",

@@ -189,7 +189,9 @@ class SummaryLedger(Ledger):
 
     def within(self, years: Sequence[int] = (), category: str | None = None) -> Ledger:
         of_category = F.col("account_category") == category if category else F.lit(True)
-        return SummaryLedger(self._summary.where(in_years("period", years) & of_category), self._grain)
+        return SummaryLedger(
+            self._summary.where(in_years("period", years) & of_category), self._grain
+        )
 
     def totals(self, *by: str, posted_only: bool = False) -> DataFrame:
         entries = _derive(self._summary, by)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import bulk_totals, totals, totals_agree
 from tallyhouse.operators.master_data import MasterData

@@ -42,8 +42,8 @@ def comment_on_latest_month(warehouse: StoredMarts, writer: Writer, target: str)
 def executive_commentary(spark: SparkSession, folder: str) -> DataFrame:
     """Build the audited company's warehouse and comment on its latest month.
 
-    A released reply gives a row per insight and cited figure, and any other outcome one row with its
-    violations. The warehouse is published only if all controls pass. Unless the session chooses
+    A released reply gives a row per insight and cited figure, and any other outcome one row with
+    its violations. The warehouse is published only if all controls pass. Unless the session chooses
     another writer, the company's recorded replies are judged.
     """
     extracts, target = AuditedExtracts(spark, folder), scratch_path(spark, "executive-commentary")
@@ -66,7 +66,9 @@ def outcomes(package: dict[str, Any], decided: Snapshot) -> DataFrame:
         found = [decided.read(REFUSALS)]
     else:
         by_id = {item["evidence_id"]: item for item in package["evidence"]}
-        figures = literal_table(spark, by_id.values(), "evidence_id string, value double, unit string")
+        figures = literal_table(
+            spark, by_id.values(), "evidence_id string, value double, unit string"
+        )
         cited = decided.read("insights").withColumn("evidence_id", F.explode("evidence_ids"))
         released = decided.read("audit").where(F.col("status") == release.RELEASED)
         found = [
@@ -86,7 +88,9 @@ def _decide(warehouse: StoredMarts, writer: Writer, target: str) -> tuple[dict,
     package = json.loads(material)
 
     def refuse(status: str, violations: list[str]) -> tuple[dict, Snapshot]:
-        refusal = {**package, "packet_id": published.version, "status": status, "violations": violations}
+        refusal = {
+            **package, "packet_id": published.version, "status": status, "violations": violations
+        }
         schema = "packet_id bigint, period string, status string, violations array<string>"
         attempt = SnapshotStore(spark, f"{target}/{REFUSALS}").update()
         attempt.append(REFUSALS, literal_table(spark, [refusal], schema))
@@ -105,4 +109,6 @@ def _decide(warehouse: StoredMarts, writer: Writer, target: str) -> tuple[dict,
 
 
 def _distrust(package: dict[str, Any]) -> list[str]:
-    return sorted({*package["trust"]["failed_controls"], *package["trust"]["reconciliation_failures"]})
+    return sorted(
+        {*package["trust"]["failed_controls"], *package["trust"]["reconciliation_failures"]}
+    )

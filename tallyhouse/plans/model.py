@@ -286,7 +286,9 @@ class FinanceModel:
     def profitability_movers(self) -> DataFrame:
         year = self.settings.calendar.last_year
         recent = self.customer_ledger.within(years=[year - 1, year])
-        return customers.profitability_movers(customers.customer_profitability(recent, "year"), year)
+        return customers.profitability_movers(
+            customers.customer_profitability(recent, "year"), year
+        )
 
     @property
     def operational_drivers(self) -> DataFrame:

@@ -35,7 +35,9 @@ from tallyhouse.sources.snapshots import Attempt, Snapshot, SnapshotStore
 
 DIMENSIONS = ("dim_date", "dim_customer", "dim_product", "dim_department", "dim_account")
 FACTS = ("fact_actuals", "fact_plan", "fact_opportunities", "fact_operational_kpis")
-REJECTS = tuple(f"rejected_{kind}" for kind in ("actuals", "plan", "opportunities", "kpis", "lines"))
+REJECTS = tuple(
+    f"rejected_{kind}" for kind in ("actuals", "plan", "opportunities", "kpis", "lines")
+)
 FINANCE_MARTS = (
     "finance_monthly",
     "monthly_pnl",
@@ -271,7 +273,9 @@ def build_warehouse(
     Until the build is published, readers keep the previous snapshot, so a stopped build is
     simply run again.
     """
-    warehouse = stage_warehouse(Extracts(spark, source, set_aside=True), target, settings, *CONTROLS)
+    warehouse = stage_warehouse(
+        Extracts(spark, source, set_aside=True), target, settings, *CONTROLS
+    )
     if strict:
         require_passing(warehouse.controls)
     return warehouse.publish()
@@ -307,7 +311,7 @@ def open_warehouse(
 
 
 def audit_warehouse(spark: SparkSession, target: str, source: str | None = None) -> DataFrame:
-    """Measure all 43 controls on the tables as they are stored now. Nothing is rebuilt or changed."""
+    """Measure all 43 controls on the tables as stored now, rebuilding and changing nothing."""
     warehouse = open_warehouse(spark, target, source)
     warehouse.snapshot.require(*DIMENSIONS, *FACTS, *EXECUTIVE_MARTS)
     on_facts, *on_marts = warehouse.tables("stored_load_controls", *MART_CONTROLS).values()

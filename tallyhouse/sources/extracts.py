@@ -41,11 +41,15 @@ class Extracts:
 
     def rejected_lines(self) -> DataFrame:
         """The CSV lines that were set aside, each with its extract and the reason."""
-        found = [literal_table(self.spark, [], "extract_name string, line_text string, reason string")]
+        found = [
+            literal_table(self.spark, [], "extract_name string, line_text string, reason string")
+        ]
         for name in self._set_aside:
             if (path := self._locate(name)).endswith(".csv"):
                 bad = self._parse_csv(name, path).where(F.col("outcome") != LOADED)
-                found.append(bad.select(F.lit(name), "line_text", "outcome").toDF(*found[0].columns))
+                found.append(
+                    bad.select(F.lit(name), "line_text", "outcome").toDF(*found[0].columns)
+                )
         return union_all(found)
 
     def _locate(self, name: str) -> str:

@@ -146,7 +146,9 @@ class Attempt(Snapshot):
         if spread == [_WHOLE_TABLE]:
             self.write(name, self.read(name).hint("rebalance"))
         elif spread:
-            rows = union_all(self.read(name, [one]).withColumn("part", F.lit(one)) for one in spread)
+            rows = union_all(
+                self.read(name, [one]).withColumn("part", F.lit(one)) for one in spread
+            )
             folded = self._write_parts(name, rows.hint("rebalance", "part"), F.col("part"))
             self.tables[name]["parts"] = parts | folded
 

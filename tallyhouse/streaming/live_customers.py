@@ -56,7 +56,9 @@ class LiveCustomers(StreamJob):
         # A table that was begun without buckets is one whose every row lies in the first.
         buckets = attempt.notes.setdefault("buckets", 1 if attempt.tables else self._buckets)
         bucket = F.nullifzero(F.pmod(F.xxhash64("customer_id"), F.lit(buckets)))
-        attempt.merge(CUSTOMER_MONTHS, changes, F.concat_ws("_", period_partition(), bucket), _combine)
+        attempt.merge(
+            CUSTOMER_MONTHS, changes, F.concat_ws("_", period_partition(), bucket), _combine
+        )
 
     def result(self) -> DataFrame:
         stored = self.store.current().read(CUSTOMER_MONTHS).withColumns(gross_margin())

@@ -60,7 +60,9 @@ def test_template_drafts_pass_every_check_on_the_sample_packets(spark, sample_da
 def test_the_template_cites_every_issue_that_the_format_holds_and_lists_the_rest(spark, folder_of):
     high = [packet_issue(f"H-{n:02d}") for n in range(13)]
     low = [packet_issue(f"A-{n:02d}", "Low") for n in range(37)]
-    packets = [packet(1, issues=[*high, packet_issue("X", "?"), None]), packet(2, issues=low + high)]
+    packets = [
+        packet(1, issues=[*high, packet_issue("X", "?"), None]), packet(2, issues=low + high)
+    ]
     drafted = keyed(commentary_generation(spark, folder_of(review_packets=packets)), "packet_id")
     assert {one.status for one in drafted.values()} == {release.RELEASED}
     assert [len(one.issue_ids) for one in drafted[1].top_insights] == [6, 6, 2]

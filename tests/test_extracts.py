@@ -40,7 +40,9 @@ def test_a_build_from_csv_sets_doubtful_amounts_aside(spark, clean_warehouse, cs
         file.write("\n".join(bad))
     built = build_warehouse(spark, csv_folder, str(tmp_path / "warehouse"), strict=False)
 
-    assert rows(built.rejected_lines) == sorted(("erp_transactions", one, "bad_value") for one in bad)
+    assert rows(built.rejected_lines) == sorted(
+        ("erp_transactions", one, "bad_value") for one in bad
+    )
     failed = built.controls.where("result = 'FAIL'")
     assert rows(failed, "check_name", "failure_count") == [("actual_source_fact_row_count", 3)]
     from_parquet = open_warehouse(spark, clean_warehouse).snapshot

@@ -62,7 +62,8 @@ def test_a_delivery_alone_reads_only_its_own_month(extracts_of, store, monkeypat
 def test_a_ledger_snapshot_holds_whole_postings(model_of, store):
     master = model_of(erp_transactions=[posting("2024-01", "Fees", 5, "A", vendor="V")]).master
     published = ledger_snapshots.publish_ledger(ledger_snapshots.sound_postings(master), store)
-    assert rows(published.read(ledger_snapshots.POSTINGS)) == rows(master.extracts["erp_transactions"])
+    stored = published.read(ledger_snapshots.POSTINGS)
+    assert rows(stored) == rows(master.extracts["erp_transactions"])
 
 
 def test_the_latest_submission_wins_whatever_the_order_of_batches(extracts_of, store):

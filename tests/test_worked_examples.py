@@ -103,7 +103,10 @@ EXAMPLES = [
     (
         reports.coverage_trend,
         "true",
-        [("2024-01", 160, 60, 160, 0.375, 0.375, None), ("2024-03", 60, 30, 40, 0.75, 0.5625, None)],
+        [
+            ("2024-01", 160, 60, 160, 0.375, 0.375, None),
+            ("2024-03", 60, 30, 40, 0.75, 0.5625, None),
+        ],
     ),
     (
         reports.forecast_error_trend,
@@ -221,7 +224,9 @@ EXAMPLES = [
 ]
 
 
-@pytest.mark.parametrize("report, looked_at, expected", EXAMPLES, ids=[e[0].__name__ for e in EXAMPLES])
+@pytest.mark.parametrize(
+    "report, looked_at, expected", EXAMPLES, ids=[e[0].__name__ for e in EXAMPLES]
+)
 def test_a_report_gives_the_rows_worked_out_by_hand(spark, books, report, looked_at, expected):
     assert_same_rows(report(spark, books).where(looked_at).collect(), expected)
 

@@ -47,7 +47,9 @@ def test_a_reply_is_read_as_it_stands_or_not_at_all(extracts_of):
 
 
 def test_writers_are_compared_on_their_distinct_replies(spark, folder_of):
-    issues = [packet_issue(), packet_issue("I-2", "Low"), packet_issue("I-2"), packet_issue("I-3", "Low")]
+    issues = [
+        packet_issue(), packet_issue("I-2", "Low"), packet_issue("I-2"), packet_issue("I-3", "Low")
+    ]
     twice_wrong = reply_text(top_insights=[insight(priority="low", title="Down by 5 percent")])
     folder = folder_of(
         review_packets=[packet(1, issues=issues), packet(2, marts_present=False)],
@@ -82,9 +84,9 @@ def test_each_recorded_reply_on_the_audited_company_is_judged(spark, folder_of):
     replies = [reply(n, text, subject="company") for n, text in enumerate(texts)]
     replies += [replies[0], reply(8, "{"), reply(9, "{", subject="company", period="2025-11")]
     folder = folder_of(**audited(clean_books.tables()), writer_replies=replies)
-    nothing = (None,) * 7
+    figure, nothing = ("REVENUE", 85_800, "currency"), (None,) * 7
     assert rows(executive_commentary(spark, folder).where("period = '2025-12'").drop("period")) == [
-        (0, "released", (), 1, "Margin needs review", "high", (*cited,), "REVENUE", 85_800, "currency"),
+        (0, "released", (), 1, "Margin needs review", "high", (*cited,), *figure),
         (1, "released", (), *nothing),
         (2, release.GUARDRAIL_FAILED, ("causal_claim", "numeric_claim", "unknown_issue"), *nothing),
         (3, release.MALFORMED, (NOT_JSON,), *nothing),
