@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.frames import splittable
 from tallyhouse.session import materialize
 
 
@@ -40,5 +41,5 @@ def _lowest_nearby(links: DataFrame, seed: int) -> DataFrame:
     ends = [F.struct(F.col(x).alias("node"), F.col(y).alias("root")) for x in "ab" for y in "ab"]
     nearby = links.select(F.inline(F.array(*ends)))
     lowest = F.min_by("root", F.xxhash64(F.lit(seed), "root")).alias("root")
-    one_step = nearby.groupBy("node").agg(lowest)
+    one_step = splittable(nearby.groupBy("node").agg(lowest))
     return relabel(nearby, "root", one_step).groupBy("node").agg(lowest)

@@ -62,6 +62,15 @@ def row_key(id_col: str, text_col: str) -> dict[str, Column]:
 ROW_KEY = ["id_hash", "text_hash"]
 
 
+def splittable(per_key: DataFrame) -> DataFrame:
+    """Prepare a row per key for being joined back to rows of which one key may own a third.
+
+    Spark splits a join's skewed partitions only if it shuffles both sides for that join. An
+    aggregate would arrive partitioned by its key already, so that partitioning is given up.
+    """
+    return per_key.hint("rebalance").hint("merge")
+
+
 def uniform_draw(*keys: Column | str, seed: int = 0) -> Column:
     """A number in [0, 1) fixed by the keys, so a retried task draws what the lost one drew."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(1 << 53)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import connected_components, relabel
-from tallyhouse.llm.frames import map_texts, restore, set_aside
+from tallyhouse.llm.frames import map_texts, restore, set_aside, splittable
 from tallyhouse.llm.order_minhash import OrderMinHash, labelled
 from tallyhouse.llm.words import text_or_empty
 from tallyhouse.operators.ranking import top_rows
@@ -58,13 +58,14 @@ def find_near_duplicates(
     sketches = materialize(_sketches(texts, method), "sketches")
     originals = top_rows(sketches, ["digest"], ["id"], 1)
     members = materialize(_bucket_members(originals, block_shingles), "bucket-members")
+    # These tables grow with the corpus, so no estimate of their size may get them broadcast.
     texts = materialize(
         texts.withColumnRenamed("id", "node")
-        .join(members, ["node", "hash"], "semi")
+        .join(members.hint("merge"), ["node", "hash"], "semi")
         .dropDuplicates(["node", "hash"])
         .select("node", F.make_valid_utf8("text").alias("text")),
         "candidate-texts",
-    )
+    ).hint("merge")
 
     tried = materialize(_pairs_with_centres(members, method), "central-pairs")
     first = materialize(connected_components(_aligned(tried, texts, method)), "classes")
@@ -79,8 +80,8 @@ def find_near_duplicates(
     classes = copies.groupBy("root").agg(
         F.min("node").alias("class_id"), F.sum("copies").alias("class_size")
     )
-    found = sketches.select("id", "digest").join(copies.join(classes, "root"), "digest")
-    return restore(work.join(found, "id", "left"), docs, "class_id", "class_size")
+    found = sketches.select("id", "digest").join(copies.join(splittable(classes), "root"), "digest")
+    return restore(work.join(found.hint("merge"), "id", "left"), docs, "class_id", "class_size")
 
 
 def drop_near_duplicates(
@@ -119,7 +120,7 @@ def _bucket_members(originals: DataFrame, block_shingles: int) -> DataFrame:
     )
     sizes = entries.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     members = (
-        entries.join(materialize(sizes, "bucket-sizes"), "key")
+        entries.join(splittable(sizes), "key")
         .groupBy("node", "hash", "length")
         .agg(F.collect_list(F.struct("size", "key")).alias("buckets"), F.sum("size").alias("centrality"))
     )
@@ -132,7 +133,7 @@ def _bucket_members(originals: DataFrame, block_shingles: int) -> DataFrame:
 def _pairs_with_centres(members: DataFrame, method: OrderMinHash) -> DataFrame:
     entries = members.select(F.struct(*_MEMBER).alias("one"), "centrality", F.inline("buckets"))
     centre = F.max(F.struct("centrality", "one")).one.alias("other")
-    centres = materialize(entries.groupBy("key").agg(centre), "bucket-centres")
+    centres = splittable(entries.groupBy("key").agg(centre))
     return _distinct_pairs(entries.join(centres, "key"), method)
 
 
@@ -166,7 +167,7 @@ def _in_mixed_groups(entries: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "root")).root.alias("largest"), F.count("*").alias("classes"))
         .where(F.col("classes") > 1)
     )
-    return materialize(entries.join(mixed.drop("classes"), "key"), "mixed-groups")
+    return materialize(entries.join(splittable(mixed.drop("classes")), "key"), "mixed-groups")
 
 
 def _rarest_shingles(
