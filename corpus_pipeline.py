@@ -46,7 +46,7 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret. All rows stay, a null text stays null, and ``n_chars`` follows the text."""
+    """Mask every secret. All rows stay, null texts too, and ``n_chars`` follows the text."""
     return _recounted(mask_secrets(docs, common_words(docs)))
 
 

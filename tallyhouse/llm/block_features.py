@@ -48,6 +48,7 @@ def block_features(page: Layout) -> list[list[str]]:
     described = []
     for n, (block, regions) in enumerate(zip(page.blocks, page.regions)):
         text, element = block.text, block.element
+        mostly_links = block.link_share > 0.55 and element.block_tag != "p"
         traits = {
             "root:inside": page.in_root and page.in_root[n],
             "root:outside": page.in_root and not page.in_root[n],
@@ -55,7 +56,7 @@ def block_features(page: Layout) -> list[list[str]]:
             "above_headline": n < (page.headline or 0),
             "sentence": text[-1] in '.!?"”。',
             "boilerplate": len(text) < _SHORT_BLOCK and _BOILERPLATE.search(text.lower()),
-            "link_list": block.link_share > 0.55 and element.block_tag != "p" and not element.article,
+            "link_list": mostly_links and not element.article,
             "imprint": text.startswith(("©", "Copyright")) and not element.article,
         }
         described.append(

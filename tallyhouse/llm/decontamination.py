@@ -92,7 +92,8 @@ def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
     items = evaluated(items, words=normalised_words("text")).where(F.size("words") > 0)
     length = F.least(F.size("words"), F.lit(width))
     window = _window(F.col("start"), length, width)
-    row_bytes = F.octet_length(F.concat_ws(" ", "window", "item_ids")) + 16 * F.size("item_ids") + 80
+    overhead = 80 + 16 * F.size("item_ids")
+    row_bytes = F.octet_length(F.concat_ws(" ", "window", "item_ids")) + overhead
     return (
         items.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - length)))
         .groupBy(

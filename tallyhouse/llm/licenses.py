@@ -41,7 +41,8 @@ def scan_licenses(
     * ``n_words``; ``n_base``, ``first_word``, ``last_word``, ``base_labels``: how often the words
       of one of the ``phrases`` stand in a row, the first and last such place (words from 0, null
       without any), and their labels;
-    * ``matches``: each ``block`` (from 0) and ``label`` whose ``containment`` reaches the threshold;
+    * ``matches``: each ``block`` (from 0) and ``label`` whose ``containment`` reaches the
+      threshold;
     * ``labels``: of phrases and templates together, distinct and sorted;
     * ``score``: the best containment among the matches, 0 without any.
 

@@ -11,7 +11,7 @@ Loss = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
 def minimise(loss: Loss, start: np.ndarray, tolerance: float) -> np.ndarray:
-    """Descend until a step gains less than ``tolerance`` of the loss, which gives its gradient too."""
+    """Descend a ``loss`` (value and gradient) until a step gains under ``tolerance`` of it."""
     point, (value, slope) = start, loss(start)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=10)
     while True:

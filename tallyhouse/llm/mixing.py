@@ -71,9 +71,9 @@ class Mixture:
 def describe_documents(docs: DataFrame, topics: int = 8, *, text_col: str = "text") -> DataFrame:
     """Add ``n_tokens`` and ``topic`` to a corpus that comes without them.
 
-    Tokens are words between white space. The topic is one of ``topics`` groups of keywords, a text's
-    keyword being its most used word of six letters or more (the first of those that tie). It needs
-    no model, and is null for a text without such a word. A null text has no tokens.
+    Tokens are words between white space. The topic is one of ``topics`` groups of keywords, a
+    text's keyword being its most used word of six letters or more (the first of those that tie). It
+    needs no model, and is null for a text without such a word. A null text has no tokens.
     """
 
     def describe(text: str) -> tuple[int, int | None]:

@@ -54,7 +54,7 @@ def find_near_duplicates(
     give no rows. ``small_bucket`` and ``block_shingles`` only decide how the work is split.
     """
     work = set_aside(docs, id=F.col(id_col).cast("long"), text=text_or_empty(text_col))
-    texts = work.where(F.col("id").isNotNull()).select("id", F.xxhash64("text").alias("hash"), "text")
+    texts = work.select("id", F.xxhash64("text").alias("hash"), "text").where("id IS NOT NULL")
     sketches = materialize(_sketches(texts, method), "sketches")
     originals = top_rows(sketches, ["digest"], ["id"], 1)
     members = materialize(_bucket_members(originals, block_shingles), "bucket-members")
@@ -75,8 +75,8 @@ def find_near_duplicates(
     second = connected_components(relabel(relabel(links, "a", first), "b", first))
 
     copies = sketches.groupBy("digest").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
-    copies = relabel(relabel(copies.withColumn("root", F.col("node")), "root", first), "root", second)
-    copies = materialize(copies, "copy-classes")
+    copies = relabel(copies.withColumn("root", F.col("node")), "root", first)
+    copies = materialize(relabel(copies, "root", second), "copy-classes")
     classes = copies.groupBy("root").agg(
         F.min("node").alias("class_id"), F.sum("copies").alias("class_size")
     )
@@ -122,12 +122,16 @@ def _bucket_members(originals: DataFrame, block_shingles: int) -> DataFrame:
     members = (
         entries.join(splittable(sizes), "key")
         .groupBy("node", "hash", "length")
-        .agg(F.collect_list(F.struct("size", "key")).alias("buckets"), F.sum("size").alias("centrality"))
+        .agg(
+            F.collect_list(F.struct("size", "key")).alias("buckets"),
+            F.sum("size").alias("centrality"),
+        )
     )
     home = F.array_max("buckets")
     scale = F.ceil(F.log2(F.greatest("length", F.lit(_LEAST_SHINGLES))))
     ways = F.ceil(home["size"] * F.pow(2, scale) / block_shingles)
-    return members.withColumn("block", F.xxhash64(home.key, scale, F.pmod(F.xxhash64("node"), ways)))
+    way = F.pmod(F.xxhash64("node"), ways)
+    return members.withColumn("block", F.xxhash64(home.key, scale, way))
 
 
 def _pairs_with_centres(members: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -175,8 +179,9 @@ def _rarest_shingles(
 ) -> DataFrame:
     """For each text, one shingle more than its allowed edits can destroy, as ``key`` rows.
 
-    Any order that all texts share keeps the filter exact. This one puts last what more than ``rare``
-    of them have. Each shard of texts learns the counts of just the frequent shingles that it holds.
+    Any order that all texts share keeps the filter exact. This one puts last what more than
+    ``rare`` of them have. Each shard of texts learns the counts of just the frequent shingles that
+    it holds.
     """
     crowded = materialize(crowded, "crowded-texts")
     shards = math.ceil((crowded.agg(F.sum("one.length")).first()[0] or 1) / shard_size)
@@ -190,17 +195,18 @@ def _rarest_shingles(
         for text in own["text"].to_pylist():
             ordered = sorted(tokens(text).tolist(), key=lambda key: (counts.get(key, 0), key))
             keys.append(ordered[: method.allowed_edits(len(ordered)) + 1])
-        return own.select(["one", "root"]).append_column("keys", pa.array(keys, pa.list_(pa.int64())))
+        listed = pa.array(keys, pa.list_(pa.int64()))
+        return own.select(["one", "root"]).append_column("keys", listed)
 
-    frequent = materialize(
+    in_shards = (
         crowded.repartition("node")
         .select("shard", F.explode(map_texts(tokens, "array<long>", F.col("text"))).alias("key"))
-        .groupBy("key")
-        .agg(F.count("*").alias("texts"), F.collect_set("shard").alias("shards"))
-        .where(F.col("texts") > rare)
-        .select(F.explode("shards").alias("shard"), "key", "texts"),
-        "frequent-shingles",
+        .groupBy("shard", "key")
+        .count()
     )
+    totals = in_shards.groupBy("key").agg(F.sum("count").alias("texts"))
+    frequent = in_shards.join(splittable(totals.where(F.col("texts") > rare)), "key")
+    frequent = materialize(frequent, "frequent-shingles")
     return (
         crowded.groupBy("shard")
         .cogroup(frequent.groupBy("shard"))
@@ -222,7 +228,7 @@ def _distinct_pairs(pairs: DataFrame, method: OrderMinHash) -> DataFrame:
 
 
 def _aligned(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Links that span the similar pairs. A text travels once per pair of blocks, not per partner."""
+    """Links that span the similar pairs. A text travels once for each pair of blocks."""
 
     def need(node: str, partner: Column) -> Column:
         return F.struct(F.col(node).alias("node"), partner.alias("partner"))
@@ -240,13 +246,15 @@ def _aligned(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFr
 
         for node, partners in zip(nodes, tile["partners"].to_pylist()):
             for other in partners:
-                if root(node) != root(other) and method.are_similar(shingles[node], shingles[other]):
+                apart = root(node) != root(other)
+                if apart and method.are_similar(shingles[node], shingles[other]):
                     leader[root(node)] = root(other)
                     links.append((node, other))
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T.copy()), ["a", "b"])
 
     tile = F.xxhash64(F.sort_array(F.array("one.block", "other.block"))).alias("tile")
-    needs = F.array(need("one.node", F.col("other.node")), need("other.node", F.lit(None).cast("long")))
+    nobody = F.lit(None).cast("long")
+    needs = F.array(need("one.node", F.col("other.node")), need("other.node", nobody))
     return (
         pairs.select(tile, F.inline(needs))
         .groupBy("tile", "node")

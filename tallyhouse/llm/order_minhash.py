@@ -119,7 +119,8 @@ def _slide(
     while len(live):
         width = min(width * 8, max(_CELLS_AT_ONCE // len(live), 1))
         ahead = rows[live, None] + np.arange(width + 1)
-        agree = one.take(ahead, mode="clip") == other.take(ahead + diagonals[live, None], mode="clip")
+        across = ahead + diagonals[live, None]
+        agree = one.take(ahead, mode="clip") == other.take(across, mode="clip")
         agree[:, width] = False
         run = np.minimum(agree.argmin(axis=1), last[live] - rows[live])
         rows[live] += run

@@ -23,8 +23,14 @@ UNSEEN = frozenset(
     video""".split()
 )
 # A start tag, and the elements that it ends if they were left open.
-ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
-ENDS["tr"] = {"td", "th", "tr"}
+ENDS = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Tags, roles and words of class names and ids, by the part of a page that they announce.
 REGION_WORDS = {
@@ -42,6 +48,8 @@ FURNITURE = frozenset(REGION_WORDS) - {"content"} | {"hidden"}
 
 _REGION_OF = {word: region for region, words in REGION_WORDS.items() for word in words.split()}
 _NESTED_FURNITURE = 8
+_ENDLESS_NUMBER = re.compile("&#[0-9]{100,};?")
+_MARKUP_START = re.compile("<[a-zA-Z/!?]")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # A class such as "has-sidebar" or "tag-social" says something about an element, not what it is.
 _DESCRIPTIVE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
@@ -52,8 +60,8 @@ _HIDDEN_STYLE = re.compile(r"display:\s*none|visibility:\s*hidden")
 class Element:
     """An open or closed element, with what it inherits from its ancestors.
 
-    Its blocks are those from ``first`` up to ``end`` in the page's list. It ``announces`` some of its
-    ``regions`` itself, and ``furniture`` has the nearest elements that announce such a region.
+    Its blocks are those from ``first`` up to ``end`` in the page's list. It ``announces`` some of
+    its ``regions`` itself, and ``furniture`` has the nearest elements that announce such a region.
     """
 
     tag: str
@@ -86,8 +94,10 @@ class Block:
 def read_page(html: str) -> tuple[str, list[Block]]:
     """The title, and the visible blocks in page order. Unclosed and stray tags are tolerated."""
     reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
+    reader.feed(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html))
+    # A page that breaks off inside a tag or comment would otherwise show that markup as text.
+    if not _MARKUP_START.match(reader.rawdata):
+        reader.close()
     reader.end_block()
     return " ".join(reader.title.split()), reader.blocks
 
@@ -149,7 +159,8 @@ class _BlockReader(HTMLParser):
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(text, min(self._linked / len(text), 1), self._open_blocks[-1]))
+                link_share = min(self._linked / len(text), 1)
+                self.blocks.append(Block(text, link_share, self._open_blocks[-1]))
             self._pieces, self._linked = [], 0
 
     def _child(self, tag: str, attrs: dict) -> Element:

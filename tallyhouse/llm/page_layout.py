@@ -22,8 +22,8 @@ _DISCUSSION = re.compile(
 class Layout:
     """A page's ``blocks``, and for each the ``regions`` that its ancestors announce.
 
-    ``headline`` is a block's number. ``in_root`` says which blocks lie in the article that the markup
-    declares, and ``bulk`` is the container that looks like the article. Each may be None.
+    ``headline`` is a block's number. ``in_root`` says which blocks lie in the article that the
+    markup declares, and ``bulk`` is the container that looks like the article. Each may be None.
     """
 
     def __init__(self, html: str):

@@ -105,8 +105,8 @@ def assess_quality(
     * ``n_dup_lines``: lines with a word that equal an earlier line;
     * ``n_repeat_words``: words inside a five-word window that the text has more than once;
     * ``base_failed``: under ten words, or over a fifth of them repeated;
-    * ``char_distance``, ``word_distance``: Jensen-Shannon distances from 0 to 1; null where the text
-      is too short, or its language is null, unknown or has too few reference documents;
+    * ``char_distance``, ``word_distance``: Jensen-Shannon distances from 0 to 1; null where the
+      text is too short, or its language is null, unknown or has too few reference documents;
     * ``kept``: neither ``base_failed`` nor beyond a limit. A null distance rejects nothing.
 
     A null text counts as empty and fails. Every row is judged alone, repeated ones too, and no
@@ -237,6 +237,6 @@ def _repeated_words(words: Column) -> Column:
         starts = let(F.sort_array(entries), repeated_starts)
         return F.when(_surplus(windows) > 0, let(starts, covered))
 
-    # Windows of two words, then of four, then of five.
-    windows = let(let(widened(words, 1), lambda two: widened(two, 2)), lambda four: widened(four, 1))
+    of_four = let(widened(words, 1), lambda of_two: widened(of_two, 2))
+    windows = let(of_four, lambda known: widened(known, REPEAT_WINDOW - 4))
     return F.coalesce(F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)), F.lit(0))

@@ -49,7 +49,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's chance and fate in a half-size sample with flatter sources, languages, topics."""
+    """Each document's chance and fate in a half-size sample with a flatter mix."""
     mixed = mix_corpus(describe_documents(read_table(spark, folder, "documents")))
     return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
 

@@ -7,8 +7,8 @@ suffixes at anchors are sorted, each with the text of the windows that elected i
 1. A sample of those suffixes gives the splitters, which range-partition them by their leading
    tokens. Ties go by document, so a passage that a third of the corpus shares fills many buckets.
 2. Each bucket is sorted by multikey quicksort, and its LCP array shows the repeated windows.
-3. A window can recur in another bucket only if its suffix matches a splitter up to the window's end.
-   Those few are compared across the boundaries, by a 128-bit digest.
+3. A window can recur in another bucket only if its suffix matches a splitter up to the window's
+   end. Those few are compared across the boundaries, by a 128-bit digest.
 
 The result is that of a full suffix array.
 """
@@ -46,8 +46,8 @@ def remove_repeats(
     """Remove each UTF-8 byte covered by a ``min_bytes`` string that also starts somewhere else.
 
     All occurrences go, overlapping ones and those within one document too; no string crosses
-    documents. Adds ``n_bytes``, ``n_removed``, ``removed_spans`` (the maximal runs, ``start`` from 0
-    and ``end`` exclusive) and ``kept_bytes``, which may end a character halfway.
+    documents. Adds ``n_bytes``, ``n_removed``, ``removed_spans`` (the maximal runs, ``start`` from
+    0 and ``end`` exclusive) and ``kept_bytes``, which may end a character halfway.
 
     A bucket sorts the suffixes of about ``bucket_bytes`` of text, and at most ``max_ranges``
     splitters are broadcast. Neither changes the result. A null text is empty. Every row counts as a
@@ -60,7 +60,9 @@ def remove_repeats(
 
     ranges = _sample_ranges(texts, Anchoring(min_bytes), bucket_bytes, max_ranges)
     repeats = (
-        texts.mapInArrow(lambda batches: deal_suffixes(batches, ranges), tasks.PARCEL)
+        # In a fixed order, a task that is run again deals each suffix to the same bucket.
+        texts.sortWithinPartitions(*ROW_KEY)
+        .mapInArrow(lambda batches: deal_suffixes(batches, ranges), tasks.PARCEL)
         .repartition(len(ranges), "bucket")
         .groupBy("bucket")
         .applyInArrow(lambda parcels: sort_bucket(parcels, ranges), tasks.PARCEL)

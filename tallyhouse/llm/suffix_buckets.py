@@ -69,8 +69,8 @@ class Anchoring:
 class Ranges:
     """Ranges of suffixes between sorted ``splitters``; equal suffixes go by document and position.
 
-    Only suffixes with the same lead need to meet. So where one splitter per bucket would be too many
-    to broadcast, each range is dealt further into ``fan_out`` buckets by a hash of the lead.
+    Only suffixes with the same lead need to meet. So where one splitter per bucket would be too
+    many to broadcast, each range is dealt further into ``fan_out`` buckets by a hash of the lead.
     """
 
     anchoring: Anchoring
@@ -79,7 +79,8 @@ class Ranges:
 
     def bucket(self, suffix: bytes, id_hash: int, position: int) -> int:
         way = xxhash.xxh32_intdigest(suffix[: self.anchoring.lead]) if self.fan_out > 1 else 0
-        return bisect(self.splitters, (suffix, id_hash, position)) * self.fan_out + way % self.fan_out
+        first = bisect(self.splitters, (suffix, id_hash, position)) * self.fan_out
+        return first + way % self.fan_out
 
     def bounds(self, bucket: int) -> list[bytes]:
         upper = bucket // self.fan_out
@@ -137,7 +138,9 @@ def sort_bucket(parcels: pa.Table, ranges: Ranges) -> pa.Table:
 def compare_boundaries(parcels: pa.Table) -> pa.Table:
     """All repeats that came along, and the windows whose digest two buckets have sent."""
     places, digests, settled = _opened(parcels)
-    _, kind, counts = np.unique(np.frombuffer(digests, "S16"), return_inverse=True, return_counts=True)
+    _, kind, counts = np.unique(
+        np.frombuffer(digests, "S16"), return_inverse=True, return_counts=True
+    )
     repeats = _merged(np.concatenate([settled, places[counts[kind] > 1]]))
     return pa.table(list(repeats.T[:4].copy()), ["id_hash", "text_hash", "start", "end"])
 
@@ -147,8 +150,8 @@ def _repeated_windows(
 ) -> np.ndarray:
     """Around each anchor, the bytes covered by windows that another anchor has too.
 
-    A window that starts ``back`` bytes before its anchor recurs if two anchors share that much going
-    backwards and the rest going forwards: if they fall in one run of both sorted orders.
+    A window that starts ``back`` bytes before its anchor recurs if two anchors share that much
+    going backwards and the rest going forwards: if they fall in one run of both sorted orders.
     """
     order = suffixes.sort(np.arange(len(places)))
     ahead = suffixes.adjacent_prefixes(order)
@@ -175,7 +178,9 @@ def _repeated_windows(
     return found[most >= 0]
 
 
-def _window_digests(texts: Iterable[tuple[bytes, list]], ranges: Ranges) -> Iterator[pa.RecordBatch]:
+def _window_digests(
+    texts: Iterable[tuple[bytes, list]], ranges: Ranges
+) -> Iterator[pa.RecordBatch]:
     """Deal windows out by their digest. One witness of equal ones is enough: they are settled."""
     length, buckets = ranges.anchoring.length, len(ranges)
     outgoing, held = defaultdict(dict), 0

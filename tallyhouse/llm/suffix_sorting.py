@@ -41,7 +41,8 @@ class Slices:
             members = order[slots]
             tokens = self.token(members, depth)
             pivots = np.repeat(tokens[firsts + chance.integers(sizes)], sizes)
-            part = np.repeat(3 * np.arange(len(sizes)), sizes) + (tokens >= pivots) + (tokens > pivots)
+            side = (tokens >= pivots).astype(np.int64) + (tokens > pivots)
+            part = np.repeat(3 * np.arange(len(sizes)), sizes) + side
 
             moved = np.argsort(part, kind="stable")
             order[slots], part, tokens = members[moved], part[moved], tokens[moved]

@@ -48,8 +48,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Add the matched ``clauses``, a ``score`` from 0 to 1, and ``toxic`` for 0.5 or more.
 
-    A clause has a ``start`` and an exclusive ``end`` in code points, the ``kinds`` of its hits and a
-    ``weight``. Null and empty texts have no clauses and the score of any text without one. Every
+    A clause has a ``start`` and an exclusive ``end`` in code points, the ``kinds`` of its hits and
+    a ``weight``. Null and empty texts have no clauses and the score of any text without one. Every
     row is scored alone and whole, repeated ones too, and no documents give no rows.
     """
     work = _with_clauses(set_aside(docs, text=F.col(text_col)), model)

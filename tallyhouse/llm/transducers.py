@@ -10,7 +10,7 @@ Rule = Callable[[Hashable, str], tuple[Hashable, str, float]]
 
 @dataclass(frozen=True)
 class Transducer:
-    """``arcs[state][symbol]`` is the next state, the written symbol and a weight. State 0 starts."""
+    """``arcs[state][symbol]`` is the next state, the output and a weight. State 0 starts."""
 
     arcs: tuple[dict[str, tuple[int, str, float]], ...]
 

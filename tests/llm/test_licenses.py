@@ -49,7 +49,9 @@ def test_phrases_are_found_at_their_word_positions(spark):
 
 def test_a_wrapped_notice_is_one_block_and_paragraphs_are_not(spark):
     filler = prose(random.Random(2), 50)
-    wrapped = f"{filler}\n# This is free and unencumbered software\n# released into the public domain."
+    wrapped = (
+        f"{filler}\n# This is free and unencumbered software\n# released into the public domain."
+    )
     scattered = "All of us.\nHave rights\n\nand reserved seats."
     found = in_order(scan_licenses(documents(spark, [wrapped, scattered])))
     assert [row.labels for row in found] == [["unlicense"], []]

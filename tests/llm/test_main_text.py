@@ -25,7 +25,8 @@ LAYOUTS = {
         <form><label>{noise}</label></form><footer>{noise}</footer>""",
     "named": """<div id="topMenu">{links}</div><div class="cookie-notice"><p>{long}</p></div>
         <div class="wrap has-sidebar"><div class="post-content"><h1>{title}</h1>{first}
-        <div class="ad-slot">{noise}</div>{second}</div><div class="sidebar"><p>{long}</p></div></div>
+        <div class="ad-slot">{noise}</div>{second}</div>
+        <div class="sidebar"><p>{long}</p></div></div>
         <div class="comment"><div class="content"><p>{long}</p></div></div>""",
     "anonymous": """<div>{links}</div><div><h1>{title}</h1>{first}{second}
         <div><h3>2 Comments</h3><p>{long}</p></div></div>
@@ -40,8 +41,11 @@ LAYOUTS = {
 def pages(layout: str, count: int, seed: int = 0) -> list[tuple]:
     chance, made = random.Random(seed), []
     for n in range(count):
-        title, body = prose(chance, 5), [prose(chance, chance.choice([3, 30, 80])) for _ in range(6)]
-        first, second = ("".join(f"<p>{text}</p>" for text in half) for half in (body[:3], body[3:]))
+        title = prose(chance, 5)
+        body = [prose(chance, chance.choice([3, 30, 80])) for _ in range(6)]
+        first, second = (
+            "".join(f"<p>{text}</p>" for text in half) for half in (body[:3], body[3:])
+        )
         links = "<ul>" + f'<li><a href="/">{prose(chance, 2)}</a>' * 4 + "</ul>"
         around = {"links": links, "noise": prose(chance, 8), "long": prose(chance, 60)}
         page = layout.format(title=title, first=first, second=second, **around)
@@ -60,8 +64,9 @@ def share_right(result) -> float:
         ('<script>x="</p>"</script><style>p{}</style><!-- c -->a<div>b</div>c', ["a", "b", "c"]),
         ("</div></p>a <![odd]> < b<span hidden>c</span><button>d</button>", ["a < b"]),
         ("<div><b>" * 20_000 + "deep", ["deep"]),
+        (f"<p>&#{'9' * 5000}; cut <a href='/x", ["\N{REPLACEMENT CHARACTER} cut"]),
     ],
-    ids=["inline", "unseen", "broken", "deep"],
+    ids=["inline", "unseen", "broken", "deep", "cut"],
 )
 def test_leaf_blocks_are_decoded_and_tolerate_bad_markup(page, blocks):
     assert [block.text for block in read_page(page)[1]] == blocks
@@ -72,7 +77,9 @@ def test_viterbi_and_forward_backward_equal_trying_every_labelling():
     for length in (1, 2, 6, 6, 6):
         scores, moves = chance.normal(size=length), chance.normal(size=(2, 2))
         every = np.array(list(product((0, 1), repeat=length)))
-        weights = np.exp([scores @ one + sum(moves[pair] for pair in pairwise(one)) for one in every])
+        weights = np.exp(
+            [scores @ one + sum(moves[pair] for pair in pairwise(one)) for one in every]
+        )
         model = ChainModel({str(n): score for n, score in enumerate(scores)}, moves.tolist())
         assert model.decode([[str(n)] for n in range(length)]) == list(every[weights.argmax()])
 
@@ -94,7 +101,9 @@ def test_markup_teaches_the_field_to_read_pages_without_any(spark):
 
 
 def test_known_main_texts_teach_a_layout_that_misleads(spark):
-    layout = '<div><h1 class="k">{title}</h1><div class="k">{first}{second}<p class="q">{long}</div>'
+    layout = (
+        '<div><h1 class="k">{title}</h1><div class="k">{first}{second}<p class="q">{long}</div>'
+    )
     unseen = table(spark, PAGES, pages(layout, 30, seed=1))
     model = train_extractor(table(spark, PAGES, pages(layout, 60)), main_text_col="wanted")
     assert share_right(extract_main_text(unseen)) < 0.5
@@ -103,7 +112,9 @@ def test_known_main_texts_teach_a_layout_that_misleads(spark):
 
 def test_the_sample_pages_give_exactly_their_articles(spark, sample_data):
     folder = str(sample_data / "sf0.01")
-    found = queries.page_main_text(spark, folder).join(read_table(spark, folder, "pages"), "page_id")
+    found = queries.page_main_text(spark, folder).join(
+        read_table(spark, folder, "pages"), "page_id"
+    )
     for row in found.collect():
         article = re.search("<article>(.*)</article>", row.html, re.DOTALL)[1]
         assert row.text == " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())

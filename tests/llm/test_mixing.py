@@ -76,7 +76,9 @@ def test_a_member_that_is_short_is_taken_whole_and_the_gap_is_reported(spark):
 
 
 def test_tempering_flattens_shares_and_pools_the_tiny_ones(spark):
-    sizes = table(spark, "source string, n_tokens long", [("a", 64), (None, 32), ("c", 3), ("d", 1)])
+    sizes = table(
+        spark, "source string, n_tokens long", [("a", 64), (None, 32), ("c", 3), ("d", 1)]
+    )
     target = mixing.tempered_target(sizes, "source", 0.5, min_share=0.05)
     assert target.weights == pytest.approx({"a": 0.8, None: 0.32**0.5})
     assert target.others == pytest.approx(0.2)

@@ -62,7 +62,8 @@ def test_banded_alignment_equals_the_full_table():
 
 
 def test_the_sketch_sees_order_and_repetition_where_a_set_does_not():
-    many, shingles = OrderMinHash(bands=400), METHOD.shingles(" ".join(words(random.Random(2), 400)))
+    many = OrderMinHash(bands=400)
+    shingles = METHOD.shingles(" ".join(words(random.Random(2), 400)))
 
     def agreement(other):
         return (many.sketch(shingles) == many.sketch(other)).mean()

@@ -26,7 +26,8 @@ def corpus_of(spark, tmp_path):
 
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, corpus_of):
     chance = random.Random(1)
-    clean, item, long = [prose(chance, 200) for _ in range(60)], prose(chance, 20), prose(chance, 900)
+    clean = [prose(chance, 200) for _ in range(60)]
+    item, long = prose(chance, 20), prose(chance, 900)
     texts = [
         *enumerate(clean),
         (100, f"{prose(chance, 100)} You are a worthless idiot!"),
@@ -56,7 +57,9 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, corpus_
     assert list(dropped.values()) == [{100}, {2, 101, 102, 107}, {103}, set()]
     kept = {row.doc_id: row for row in docs.collect()}
     assert [kept[n].text for n in range(60)] == clean
-    assert [kept[n].text for n in (104, 105, 106)] == [long, "Log in with password=[SECRET] today.", None]
+    assert [kept[n].text for n in (104, 105, 106)] == [
+        long, "Log in with password=[SECRET] today.", None
+    ]
     assert all(row[4:] == (len(row.text or ""), *["mine"] * 5) for row in kept.values())
 
     sampled = corpus_pipeline.sample_mixture(spark, docs, folder).collect()

@@ -41,7 +41,9 @@ def test_suffix_sums_answer_totals_quantiles_and_any_limit(spark):
     for limit, *row in found + asked:
         exactly, longer = (lengths == limit).sum(), (lengths > limit).sum()
         truncated = np.minimum(lengths, limit).sum()
-        assert row == [exactly, longer, truncated, 100, lengths.sum(), pytest.approx(1 - longer / 100)]
+        assert row == [
+            exactly, longer, truncated, 100, lengths.sum(), pytest.approx(1 - longer / 100)
+        ]
 
     ordered = sorted(lengths)
     assert dict(token_counts.length_quantiles(histogram, [0, 0.03, 0.07, 0.5, 1]).collect()) == {
