@@ -26,12 +26,10 @@ def is_material(overspend: Column, planned: Column, thresholds: Thresholds) -> C
 
 def corporate_expenses(ledger: Ledger) -> DataFrame:
     """Operating expense tied to no customer or product, per month, department and account."""
-    line = ("period", "department", "account")
     return (
-        ledger.within(category="OpEx")
-        .totals(*line, "has_customer", "has_product")
-        .where("NOT has_customer AND NOT has_product")
-        .select(*line, "actual_amount", "budget_amount", "forecast_amount")
+        ledger.totals("period", "corporate_line")
+        .where(F.col("corporate_line").isNotNull())
+        .select("period", "corporate_line.*", "actual_amount", "budget_amount", "forecast_amount")
         .withColumns(plan_variances())
     )
 

@@ -33,12 +33,24 @@ DESCRIPTIONS = {
 }
 DESCRIBED = tuple(name for names in DESCRIPTIONS.values() for name in names)
 
-# Attributes computed from another one.
-DERIVED: dict[str, tuple[str, Callable[[Column], Column]]] = {
-    "year": ("period", year_of),
-    "statement_line": ("account_category", statement_line),
-    "has_customer": ("customer_id", F.isnotnull),
-    "has_product": ("product_id", F.isnotnull),
+
+def _corporate_line(
+    has_customer: Column, has_product: Column, category: Column, *line: Column
+) -> Column:
+    """The department and account of an operating expense tied to no customer or product."""
+    return F.when(~has_customer & ~has_product & (category == "OpEx"), F.struct(*line))
+
+
+# Attributes computed from others. Each belongs to the business key of its first source.
+DERIVED: dict[str, tuple[Sequence[str], Callable[..., Column]]] = {
+    "year": (["period"], year_of),
+    "statement_line": (["account_category"], statement_line),
+    "has_customer": (["customer_id"], F.isnotnull),
+    "has_product": (["product_id"], F.isnotnull),
+    "corporate_line": (
+        ["has_customer", "has_product", "account_category", "department", "account"],
+        _corporate_line,
+    ),
 }
 
 # What each measure adds up, in terms of one entry's amounts and account category.
@@ -107,13 +119,13 @@ class ExtractLedger(Ledger):
         return part
 
     def totals(self, *by: str, posted_only: bool = False) -> DataFrame:
-        """Descriptions from small dimensions are added last, to keep the summed rows narrow."""
+        """Descriptions are added last where that is cheap, to keep the summed rows narrow."""
         late = [
             key
             for key in MASTER_LISTS
             if key in by
             and set(by) & set(DESCRIPTIONS[key])
-            and fits_broadcast(self._master.members(key))
+            and (key == "customer_id" or fits_broadcast(self._master.members(key)))
         ]
         grain = [name for name in by if not any(name in DESCRIPTIONS[key] for key in late)]
         sums = add_up(self._conformed_entries(grain, posted_only), grain)
@@ -162,14 +174,26 @@ class ExtractLedger(Ledger):
         if len(own) == len(grain):
             return self.entries(*own, posted_only=posted_only)
 
+        own += [source for name in grain if name in DERIVED for source in DERIVED[name][0][1:]]
+        own = list(dict.fromkeys(own))
         entries = self.entries("customer_id", *own, posted_only=posted_only)
         customers = self._listed("customer_id", grain)
         if not fits_broadcast(customers):
+            if "customer_id" in grain:
+                return _derive(self._without_strays(entries, customers), grain)
             # Summing first leaves even the largest customer with few rows to shuffle.
             entries = add_up(entries, ["customer_id", *own])
         entries = _null_unless_listed(entries.join(customers, "customer_id", "left"), "customer_id")
         return _derive(entries, grain)
 
+    def _without_strays(self, entries: DataFrame, customers: DataFrame) -> DataFrame:
+        """Null the unlisted customers, who are usually few, so that one sum is enough."""
+        postings, plan = (self._loadable(name) for name in ("erp_transactions", "epm_plan"))
+        named = postings.select("customer_id").union(plan.select("customer_id")).distinct()
+        strays = named.join(customers, "customer_id", "anti").withColumn("_stray", F.lit(True))
+        flagged = join_lookup(entries, materialize(strays, "unlisted-customers"), "customer_id")
+        return _null_unless_listed(flagged.withColumn("_listed", F.isnull("_stray")), "customer_id")
+
     def _listed(self, key: str, attributes: Sequence[str]) -> DataFrame:
         described = [name for name in DESCRIPTIONS[key] if name in attributes]
         return self._master.members(key).selectExpr(key, *described, "true AS _listed")
@@ -278,9 +302,10 @@ def _null_unless_listed(entries: DataFrame, key: str) -> DataFrame:
 
 def _business_key(attribute: str) -> str:
     """The part of the cell that an attribute depends on."""
-    source = DERIVED[attribute][0] if attribute in DERIVED else attribute
+    if attribute in DERIVED:
+        return _business_key(DERIVED[attribute][0][0])
     for key in CELL:
-        if source == key or source in DESCRIPTIONS.get(key, ()):
+        if attribute == key or attribute in DESCRIPTIONS.get(key, ()):
             return key
     raise ValueError(f"the ledger has no attribute {attribute!r}")
 
@@ -288,6 +313,6 @@ def _business_key(attribute: str) -> str:
 def _derive(entries: DataFrame, attributes: Sequence[str]) -> DataFrame:
     for name in attributes:
         if name in DERIVED and name not in entries.columns:
-            source, compute = DERIVED[name]
-            entries = entries.withColumn(name, compute(F.col(source)))
+            sources, compute = DERIVED[name]
+            entries = _derive(entries, sources).withColumn(name, compute(*map(F.col, sources)))
     return entries

@@ -30,12 +30,8 @@ def control_totals(extracts: Extracts, facts: DataFrame, mart: DataFrame) -> Dat
     )
 
 
-def reconciliation(master: MasterData, layer_totals: DataFrame) -> DataFrame:
-    """:func:`control_totals` with the gap between source and facts explained.
-
-    Repeats and rejections are worked out from the source alone and not from the facts, so money
-    that was changed after loading stays unexplained.
-    """
+def load_gaps(master: MasterData) -> DataFrame:
+    """Per measure, the money in repeated and in rejected rows, from one grouped pass."""
     postings = master.screen("erp_transactions").groupBy("transaction_id", "amount", "reason")
     plan = master.screen("epm_plan")
     distinct = _measured(postings.count(), plan.groupBy(*plan.columns).count(), "count", "reason")
@@ -44,6 +40,15 @@ def reconciliation(master: MasterData, layer_totals: DataFrame) -> DataFrame:
         "amount * cast(count - 1 AS decimal(18,0)) AS repeated_total",
         "if(reason IS NOT NULL, amount, null) AS rejected_total",
     )
+    return gaps.groupBy("measure").agg(*totals("repeated_total", "rejected_total"))
+
+
+def reconciliation(layer_totals: DataFrame, gaps: DataFrame) -> DataFrame:
+    """:func:`control_totals` with the gap between source and facts explained.
+
+    The :func:`load_gaps` are worked out from the source alone and not from the facts, so money
+    that was changed after loading stays unexplained.
+    """
     source, *stored = LAYER_TOTALS
     return (
         union_all([layer_totals, gaps])

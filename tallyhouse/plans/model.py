@@ -96,6 +96,11 @@ class FinanceModel:
         """The ledger for marts that need nothing finer than a customer's month."""
         return self.ledger
 
+    @property
+    def expense_ledger(self) -> ledger.Ledger:
+        """The ledger for marts that need only each month's corporate expense lines."""
+        return self.ledger.within(category="OpEx")
+
     @property
     def money_facts(self) -> DataFrame:
         """Every loaded posting and plan line with its actual, budget and forecast amount."""
@@ -166,7 +171,7 @@ class FinanceModel:
 
     @table
     def corporate_expenses(self) -> DataFrame:
-        return expenses.corporate_expenses(self.ledger)
+        return expenses.corporate_expenses(self.expense_ledger)
 
     # Executive marts
 
@@ -317,9 +322,13 @@ class FinanceModel:
         mart = self.finance_monthly
         return reconciliation.control_totals(self.master.extracts, self.money_facts, mart)
 
+    @table
+    def load_gaps(self) -> DataFrame:
+        return reconciliation.load_gaps(self.master)
+
     @table
     def reconciliation(self) -> DataFrame:
-        return reconciliation.reconciliation(self.master, self.control_totals)
+        return reconciliation.reconciliation(*self.tables("control_totals", "load_gaps").values())
 
     @table
     def controls_load(self) -> DataFrame:

@@ -48,7 +48,8 @@ FINANCE_MARTS = (
     "opportunity_coverage",
     "corporate_expenses",
 )
-CONTROLS = ("control_totals", "reconciliation", *SOURCE_CONTROLS, *MART_CONTROLS, "controls")
+_TOTALS = ("control_totals", "load_gaps", "reconciliation")
+CONTROLS = (*_TOTALS, *SOURCE_CONTROLS, *MART_CONTROLS, "controls")
 _READERS = {reader.__name__: reader for reader in (Extracts, AuditedExtracts)}
 
 
@@ -110,7 +111,8 @@ class StoredMarts(FinanceModel):
 
     @table
     def customer_month_totals(self) -> DataFrame:
-        return self.ledger.totals("period", "customer_id", *PROFILE)
+        """A row per listed customer's month; the rest of a month is split by corporate line."""
+        return self.ledger.totals("period", "customer_id", *PROFILE, "corporate_line")
 
     @property
     def ledger(self) -> ledger.Ledger:
@@ -123,6 +125,10 @@ class StoredMarts(FinanceModel):
     def customer_ledger(self) -> ledger.Ledger:
         return ledger.SummaryLedger(self.customer_month_totals, ["period", "customer_id"])
 
+    @property
+    def expense_ledger(self) -> ledger.Ledger:
+        return self.customer_ledger
+
 
 class Warehouse(StoredMarts):
     """Stored marts on top of a star schema of five dimensions and four facts."""

@@ -8,8 +8,12 @@ import pytest
 
 from tallyhouse.commentary import reports as commentary
 from tallyhouse.operators import ranking
+from tallyhouse.operators.ledger import CELL, DESCRIBED
 from tallyhouse.plans import reports
+from tallyhouse.plans.model import FinanceModel
 from tallyhouse.session import materialize, session_conf
+from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.snapshots import Attempt
 from tests.helpers import executed_plan
 
 
@@ -82,6 +86,27 @@ def test_top_lists_are_cut_before_the_shuffle(plan_of, job):
     assert re.search("WindowGroupLimit .* Partial", plan_of(job))
 
 
+def test_the_issue_register_deduplicates_the_ledger_once(spark, sample_data, monkeypatch):
+    plans, write = [], Attempt.write
+
+    def note_the_plan(attempt, name, rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return write(attempt, name, rows)
+
+    monkeypatch.setattr(Attempt, "write", note_the_plan)
+    reports.issue_register(spark, str(sample_data / "sf0.001"))
+    assert len(re.findall(r"FileScan parquet \[transaction_id", "".join(plans))) == 1
+
+
+def test_the_descriptions_of_many_customers_are_no_grouping_keys(plan_of):
+    def described_cells(spark, folder):
+        return FinanceModel(Extracts(spark, folder)).ledger.totals(*CELL, *DESCRIBED)
+
+    plan = plan_of(described_cells, broadcast_limit="1000")
+    assert len(re.findall(r"Aggregate\(.*partial_sum", plan)) == 1
+    assert not re.search(r"Aggregate\(keys=\[[^]]*customer_name", plan)
+
+
 def test_many_customers_are_joined_after_summing_and_not_broadcast(plan_of):
     plan = plan_of(reports.issue_forecast, broadcast_limit="1500")
     _, below_join = re.split(r"SortMergeJoin \[customer_id", plan)
