@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from tallyhouse.session import materialize, session_conf
+
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def set_aside(rows: DataFrame, /, **working: Column) -> DataFrame:
     """Add working columns and hide the table's own under neutral names, until :func:`restore`."""
@@ -62,6 +66,15 @@ def row_key(id_col: str, text_col: str) -> dict[str, Column]:
 ROW_KEY = ["id_hash", "text_hash"]
 
 
+def settled(rows: DataFrame, label: str) -> DataFrame:
+    """Write one step of a long chain to shared storage, and have Spark free its shuffles at once.
+
+    They would otherwise pile up on the executors' disks until some later garbage collection.
+    """
+    with session_conf(rows.sparkSession, _FREE_SHUFFLES):
+        return materialize(rows, label)
+
+
 def splittable(per_key: DataFrame) -> DataFrame:
     """Prepare a row per key for being joined back to rows of which one key may own a third.
 

@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import evaluated, map_texts, restore, set_aside
+from tallyhouse.llm.frames import evaluated, map_texts, restore, set_aside, settled
 from tallyhouse.llm.guess_cost import COMMON_PASSWORDS, MIN_WORD, Guesser, Segment, cost
 from tallyhouse.llm.words import letter_words
 
@@ -63,8 +63,16 @@ def common_words(docs: DataFrame, size: int = 20_000, *, text_col: str = "text")
     """The ``size`` words that the corpus uses most, commonest first and ties by spelling."""
     words = docs.select(F.explode(letter_words(text_col)).alias("word"))
     words = words.where(F.length("word").between(MIN_WORD, 24))
-    counts = words.groupBy(F.lower("word").alias("word")).count()
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
+    counts = words.groupBy(F.lower("word").alias("word")).agg(F.count("*").alias("uses"))
+    counts = settled(counts, "word-counts")
+
+    # Finding the cut-off first keeps every task from sending its own ``size`` best words.
+    least, wanted = 0, size
+    for least, alike in counts.groupBy("uses").count().orderBy(F.desc("uses")).head(size):
+        if (wanted := wanted - alike) <= 0:
+            break
+    common = counts.where(F.col("uses") >= least).orderBy(F.desc("uses"), "word")
+    return [row.word for row in common.head(size)]
 
 
 def find_secrets(
