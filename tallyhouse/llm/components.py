@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import splittable
-from tallyhouse.session import materialize
+from tallyhouse.llm.frames import settled, splittable
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,13 +16,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     graph a logarithmic number. Minima are taken in each task first and no node's neighbours are
     gathered, so a huge component is no burden. Each pass is written to shared storage.
     """
-    links = materialize(links.select("a", "b").where(F.col("a") != F.col("b")), "links")
+    links = settled(links.select("a", "b").where(F.col("a") != F.col("b")), "links")
     passes: list[DataFrame] = []
     while not links.isEmpty():
-        passes.append(materialize(_lowest_nearby(links, seed=len(passes)), "contraction"))
+        passes.append(settled(_lowest_nearby(links, seed=len(passes)), "contraction"))
         links = relabel(relabel(links, "a", passes[-1]), "b", passes[-1])
         between = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        links = materialize(between.where(F.col("a") != F.col("b")).distinct(), "links")
+        links = settled(between.where(F.col("a") != F.col("b")).distinct(), "links")
 
     roots = passes.pop() if passes else links.toDF("node", "root")
     for earlier in reversed(passes):

@@ -24,11 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import connected_components, relabel
-from tallyhouse.llm.frames import map_texts, restore, set_aside, splittable
+from tallyhouse.llm.frames import map_texts, restore, set_aside, settled, splittable
 from tallyhouse.llm.order_minhash import OrderMinHash, labelled
 from tallyhouse.llm.words import text_or_empty
 from tallyhouse.operators.ranking import top_rows
-from tallyhouse.session import materialize
 
 SMALL_BUCKET = 32
 BLOCK_SHINGLES = 1 << 18
@@ -54,12 +53,36 @@ def find_near_duplicates(
     give no rows. ``small_bucket`` and ``block_shingles`` only decide how the work is split.
     """
     work = set_aside(docs, id=F.col(id_col).cast("long"), text=text_or_empty(text_col))
+    classes = _classes(work, method, small_bucket, block_shingles)
+    return restore(work.join(classes, "id", "left"), docs, "class_id", "class_size")
+
+
+def drop_near_duplicates(
+    docs: DataFrame,
+    method: OrderMinHash = OrderMinHash(),
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """Keep one row of each class, that with the smallest id, and all rows without an id."""
+    work = set_aside(docs, id=F.col(id_col).cast("long"), text=text_or_empty(text_col))
+    classes = _classes(work, method, SMALL_BUCKET, BLOCK_SHINGLES)
+    # Only the hash goes along beside the input's own columns, so the text is shuffled once.
+    hashed = work.withColumn("hash", F.xxhash64("text")).drop("text")
+    leaders = hashed.join(classes.where("id = class_id"), "id", "semi")
+    once = top_rows(leaders, ["id"], ["hash"], 1)
+    return restore(once, docs).union(restore(work.where("id IS NULL"), docs))
+
+
+def _classes(
+    work: DataFrame, method: OrderMinHash, small_bucket: int, block_shingles: int
+) -> DataFrame:
     texts = work.select("id", F.xxhash64("text").alias("hash"), "text").where("id IS NOT NULL")
-    sketches = materialize(_sketches(texts, method), "sketches")
+    sketches = settled(_sketches(texts, method), "sketches")
     originals = top_rows(sketches, ["digest"], ["id"], 1)
-    members = materialize(_bucket_members(originals, block_shingles), "bucket-members")
+    members = settled(_bucket_members(originals, block_shingles), "bucket-members")
     # These tables grow with the corpus, so no estimate of their size may get them broadcast.
-    texts = materialize(
+    texts = settled(
         texts.withColumnRenamed("id", "node")
         .join(members.hint("merge"), ["node", "hash"], "semi")
         .dropDuplicates(["node", "hash"])
@@ -67,8 +90,8 @@ def find_near_duplicates(
         "candidate-texts",
     ).hint("merge")
 
-    tried = materialize(_pairs_with_centres(members, method), "central-pairs")
-    first = materialize(connected_components(_aligned(tried, texts, method)), "classes")
+    tried = settled(_pairs_with_centres(members, method), "central-pairs")
+    first = settled(connected_components(_aligned(tried, texts, method)), "classes")
     members = relabel(members.withColumn("root", F.col("node")), "root", first)
     rest = _remaining_pairs(members, texts, method, small_bucket, block_shingles)
     links = _aligned(rest.join(tried, ["one", "other"], "anti"), texts, method)
@@ -76,27 +99,12 @@ def find_near_duplicates(
 
     copies = sketches.groupBy("digest").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     copies = relabel(copies.withColumn("root", F.col("node")), "root", first)
-    copies = materialize(relabel(copies, "root", second), "copy-classes")
+    copies = settled(relabel(copies, "root", second), "copy-classes")
     classes = copies.groupBy("root").agg(
         F.min("node").alias("class_id"), F.sum("copies").alias("class_size")
     )
     found = sketches.select("id", "digest").join(copies.join(splittable(classes), "root"), "digest")
-    return restore(work.join(found.hint("merge"), "id", "left"), docs, "class_id", "class_size")
-
-
-def drop_near_duplicates(
-    docs: DataFrame,
-    method: OrderMinHash = OrderMinHash(),
-    *,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-) -> DataFrame:
-    """Keep one row of each class, that with the smallest id, and all rows without an id."""
-    work = set_aside(docs, doc_id=F.col(id_col).cast("long"), text=text_or_empty(text_col))
-    classes = find_near_duplicates(work, method)
-    leaders = classes.where(F.col("doc_id") == F.col("class_id"))
-    once = top_rows(leaders, ["doc_id"], [F.xxhash64("text")], 1)
-    return restore(once, docs).union(restore(work.where(F.col("doc_id").isNull()), docs))
+    return found.select("id", "class_id", "class_size").hint("merge")
 
 
 def _sketches(texts: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -171,7 +179,7 @@ def _in_mixed_groups(entries: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "root")).root.alias("largest"), F.count("*").alias("classes"))
         .where(F.col("classes") > 1)
     )
-    return materialize(entries.join(splittable(mixed.drop("classes")), "key"), "mixed-groups")
+    return settled(entries.join(splittable(mixed.drop("classes")), "key"), "mixed-groups")
 
 
 def _rarest_shingles(
@@ -183,7 +191,7 @@ def _rarest_shingles(
     ``rare`` of them have. Each shard of texts learns the counts of just the frequent shingles that
     it holds.
     """
-    crowded = materialize(crowded, "crowded-texts")
+    crowded = settled(crowded, "crowded-texts")
     shards = math.ceil((crowded.agg(F.sum("one.length")).first()[0] or 1) / shard_size)
     crowded = crowded.withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards)))
 
@@ -206,7 +214,7 @@ def _rarest_shingles(
     )
     totals = in_shards.groupBy("key").agg(F.sum("count").alias("texts"))
     frequent = in_shards.join(splittable(totals.where(F.col("texts") > rare)), "key")
-    frequent = materialize(frequent, "frequent-shingles")
+    frequent = settled(frequent, "frequent-shingles")
     return (
         crowded.groupBy("shard")
         .cogroup(frequent.groupBy("shard"))
