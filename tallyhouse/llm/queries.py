@@ -20,6 +20,7 @@ from tallyhouse.llm.secret_scan import PATTERN_KINDS, common_words, find_secrets
 from tallyhouse.llm.tables import read_table
 from tallyhouse.llm.token_counts import count_tokens, length_histogram, quantiles_at
 from tallyhouse.llm.toxicity import score_toxicity, train_toxicity
+from tallyhouse.session import materialize
 
 CONTEXT_LIMITS = tuple(1 << n for n in range(7, 18))
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99, 1.0)
@@ -50,8 +51,10 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance and fate in a half-size sample with a flatter mix."""
-    mixed = mix_corpus(describe_documents(read_table(spark, folder, "documents")))
-    return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
+    described = describe_documents(read_table(spark, folder, "documents"))
+    # Raking and drawing both read the descriptions; stored, they cost one pass over the texts.
+    descriptions = described.select("doc_id", "source", "lang", "topic", "n_tokens")
+    return mix_corpus(materialize(descriptions, "descriptions"))
 
 
 def is_held_out() -> Column:
