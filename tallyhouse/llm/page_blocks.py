@@ -11,7 +11,7 @@ from html.parser import HTMLParser
 # HTML's elements, by what they mean for the flow of text.
 CONTAINERS = frozenset(
     """article aside body center details dialog div fieldset footer form header html main menu nav
-    section td""".split()
+    search section td""".split()
 )
 BLOCKS = CONTAINERS | frozenset(
     """address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr legend li
@@ -19,9 +19,11 @@ BLOCKS = CONTAINERS | frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset(
-    """audio button canvas iframe noscript object script select style svg template textarea title
-    video""".split()
+    """audio button canvas datalist iframe noembed noframes noscript object script select style svg
+    template textarea title video""".split()
 )
+# Within an article these head a section or a table, even if their class says "header".
+SUBHEADS = frozenset("h2 h3 h4 h5 h6 caption thead tr th".split())
 # A start tag, and the elements that it ends if they were left open.
 ENDS = {
     "li": {"li"},
@@ -53,7 +55,7 @@ _MARKUP_START = re.compile("<[a-zA-Z/!?]")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # A class such as "has-sidebar" or "tag-social" says something about an element, not what it is.
 _DESCRIPTIVE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
-_HIDDEN_STYLE = re.compile(r"display:\s*none|visibility:\s*hidden")
+_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
@@ -102,6 +104,18 @@ def read_page(html: str) -> tuple[str, list[Block]]:
     return " ".join(reader.title.split()), reader.blocks
 
 
+def _names(tag: str, attrs: dict) -> tuple[str, ...]:
+    """The words by which the page's author calls an element."""
+    # A heading's id is made from its words, and says nothing about the layout.
+    keys = ("class",) if tag[1:].isdigit() else ("class", "id", "role", "itemprop")
+    naming = [tag if "-" in tag else "", *(attrs.get(key) or "" for key in keys)]
+    # A spoken label is free text, so it counts only if it is all layout words: "Cookie notice".
+    spoken = (attrs.get("aria-label") or "").lower().split()
+    if all(word in _REGION_OF for word in spoken):
+        naming += spoken
+    return tuple(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE.sub("", " ".join(naming)))))
+
+
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -114,29 +128,33 @@ class _BlockReader(HTMLParser):
         self._linked = 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in BLOCKS and not self._open[-1].unseen:
+        named = dict(attrs)
+        is_block = tag in BLOCKS or self._is_widget(tag, named)
+        if is_block and not self._open[-1].unseen:
             self.end_block()
             while (inner := self._open[-1].block_tag) == "p" or inner in ENDS.get(tag, ()):
                 self.handle_endtag(inner)
         elif tag == "br":
-            self._pieces.append(" ")
+            self.handle_data(" ")
         elif tag == "a" and self._open[-1].tag == "a":
             self.handle_endtag("a")
         if tag not in VOID:
-            self._open.append(self._child(tag, dict(attrs)))
+            self._open.append(self._child(tag, named, is_block))
             self._open_tags[tag] += 1
-            if tag in BLOCKS:
+            if is_block:
                 self._open_blocks.append(self._open[-1])
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS and not self._open[-1].unseen:
             self.end_block()
+        elif tag == "br":
+            self.handle_data(" ")
         if not self._open_tags[tag]:
             return
         while True:
             element = self._open.pop()
             self._open_tags[element.tag] -= 1
-            if element.tag in BLOCKS:
+            if element is self._open_blocks[-1]:
                 if not element.unseen:
                     self.end_block()
                 self._open_blocks.pop()
@@ -163,37 +181,43 @@ class _BlockReader(HTMLParser):
                 self.blocks.append(Block(text, link_share, self._open_blocks[-1]))
             self._pieces, self._linked = [], 0
 
-    def _child(self, tag: str, attrs: dict) -> Element:
+    def _is_widget(self, tag: str, attrs: dict) -> bool:
+        """An inline advert or a custom element for furniture is a block, unless it is in a text."""
+        if self._open[-1].tag not in CONTAINERS or tag in VOID:
+            return False
+        regions = {_REGION_OF.get(word) for word in _names(tag, attrs)}
+        telling = FURNITURE if "-" in tag else {"advert"}
+        return bool(regions & telling) and not any(map(str.strip, reversed(self._pieces)))
+
+    def _child(self, tag: str, attrs: dict, is_block: bool) -> Element:
         parent = self._open[-1]
         hidden = "hidden" in attrs or bool(_HIDDEN_STYLE.search(attrs.get("style") or ""))
         element = Element(
             tag,
             parent.names,
             parent.regions,
-            block_tag=tag if tag in BLOCKS else parent.block_tag,
+            block_tag=tag if is_block else parent.block_tag,
             container=parent.container,
             outer=parent.container,
             article=parent.article,
             linked=parent.linked or (tag == "a" and "href" in attrs),
-            unseen=parent.unseen or tag in UNSEEN or (hidden and tag not in BLOCKS),
+            unseen=parent.unseen or tag in UNSEEN or (hidden and not is_block),
             first=len(self.blocks),
             furniture=parent.furniture,
         )
         if tag in CONTAINERS:
             element.container = element
-        if tag in BLOCKS and tag not in ("html", "body") and (attrs or tag in CONTAINERS):
+        if is_block and tag not in ("html", "body") and (attrs or tag in CONTAINERS or "-" in tag):
             self._place(element, attrs, hidden)
         return element
 
     @staticmethod
     def _place(element: Element, attrs: dict, hidden: bool) -> None:
         """Note the regions that a block element announces by its tag, role, class or id."""
-        tag = element.tag
-        # A heading's id is made from its words, and says nothing about the layout.
-        keys = ("class",) if tag[1:].isdigit() else ("class", "id", "role", "itemprop")
-        naming = _DESCRIPTIVE.sub("", " ".join(attrs.get(key) or "" for key in keys))
-        names = tuple(word.lower() for word in _NAME_WORD.findall(naming))
+        tag, names = element.tag, _names(element.tag, attrs)
         regions = {_REGION_OF[word] for word in (tag, *names) if word in _REGION_OF}
+        if tag in SUBHEADS and "content" in element.regions:
+            regions.discard("header")
         if hidden:
             regions.add("hidden")
         if tag == "main" or attrs.get("role") == "main":

@@ -65,8 +65,9 @@ def share_right(result) -> float:
         ("</div></p>a <![odd]> < b<span hidden>c</span><button>d</button>", ["a < b"]),
         ("<div><b>" * 20_000 + "deep", ["deep"]),
         (f"<p>&#{'9' * 5000}; cut <a href='/x", ["\N{REPLACEMENT CHARACTER} cut"]),
+        ("<p>a</br>b<button>c<br></button>d<noframes>e</noframes><datalist>f", ["a bd"]),
     ],
-    ids=["inline", "unseen", "broken", "deep", "cut"],
+    ids=["inline", "unseen", "broken", "deep", "cut", "breaks"],
 )
 def test_leaf_blocks_are_decoded_and_tolerate_bad_markup(page, blocks):
     assert [block.text for block in read_page(page)[1]] == blocks
@@ -92,9 +93,35 @@ def test_viterbi_and_forward_backward_equal_trying_every_labelling():
         assert pairs[1, 1] == pytest.approx(weights @ both / weights.sum())
 
 
-def test_markup_teaches_the_field_to_read_pages_without_any(spark):
+@pytest.fixture(scope="module")
+def model(spark):
     training = pages(LAYOUTS["semantic"], 30) + pages(LAYOUTS["named"], 30)
-    model = train_extractor(table(spark, PAGES, training))
+    return train_extractor(table(spark, PAGES, training))
+
+
+def test_widgets_within_an_article_go_and_its_own_parts_stay(spark, model):
+    kept = {
+        '<span class="advert">Buy now</span>': "",
+        '<a class="sponsored" href="/x">Buy <b>now</b></a>': "",
+        "<cookie-banner><p>We bake.</p></cookie-banner>": "",
+        '<div aria-label="Advertisement">Buy now</div>': "",
+        '<div style="DISPLAY : none">Unseen</div>': "",
+        "<search>Find more</search>": "",
+        '<h2 class="section-header">Part two</h2>': "Part two",
+        '<table><tr class="header"><th>Year<th>Sum<tr><td>1<td>2</table>': "Year Sum 1 2",
+        '<section aria-label="How to search"><p>Look twice.</p></section>': "Look twice.",
+        '<div>It is a <a class="sponsored" href="/x">good</a> pan.</div>': "It is a good pan.",
+        '<div><span class="comment"># add</span> x + y</div>': "# add x + y",
+    }
+    body, made = prose(random.Random(2), 40), []
+    for n, (part, text) in enumerate(kept.items()):
+        page = f"<article><h1>Title</h1><p>{body}</p>{part}<p>{body}</p></article>"
+        made.append((n, page, " ".join(f"Title {body} {text} {body}".split())))
+    found = extract_main_text(table(spark, PAGES, made), model).collect()
+    assert [list(kept)[row.page_id] for row in found if row.text != row.wanted] == []
+
+
+def test_markup_teaches_the_field_to_read_pages_without_any(spark, model):
     for name, layout in LAYOUTS.items():
         unseen = table(spark, PAGES, pages(layout, 40, seed=1))
         assert share_right(extract_main_text(unseen, model)) >= 0.95, name
