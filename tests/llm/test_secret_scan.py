@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from functools import cache
 
 import pytest
 
+from tallyhouse.llm import queries
 from tallyhouse.llm.guess_cost import SEGMENT_BITS, Guesser, brute_force_bits, cost
 from tallyhouse.llm.secret_scan import PATTERN_KINDS, common_words, find_secrets, mask_secrets
 from tests.llm.corpus import ODD_TEXTS, documents, in_order
@@ -92,3 +94,18 @@ def test_overlapping_secrets_are_masked_as_one(spark):
 def test_the_dictionary_is_ranked_by_use_then_spelling(spark):
     docs = documents(spark, ["Pear pear, of fig", "apple kiwi", None])
     assert common_words(docs, size=3) == ["pear", "apple", "fig"]
+
+
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    expected = {
+        "😀 Token = 'abcdefgh'": "assign:2:19",
+        f"{'0' * 31}api_key=AKIA{'X7' * 6}": "hex:0:32,assign:31:55,access:39:55",
+        f"secret:{'0a' * 16}": "assign:0:39,hex:7:39",
+        "passwd=short": "",
+        None: "",
+    }
+    documents(spark, expected).write.parquet(str(tmp_path / "documents.parquet"))
+    found = in_order(queries.secret_spans(spark, str(tmp_path)))
+    for row, spans in zip(found, expected.values(), strict=True):
+        assert (row.spans, row.base_sha256) == (spans, hashlib.sha256(spans.encode()).hexdigest())
+        assert all(row[f"n_{kind}"] == spans.count(kind) for kind in PATTERN_KINDS)
