@@ -20,6 +20,7 @@ from tallyhouse.operators.dimensions import statement_line
 from tallyhouse.operators.facts import SURROGATE_KEYS, Dimensions, period_of_key
 from tallyhouse.operators.joins import fits_broadcast, join_lookup
 from tallyhouse.operators.master_data import MASTER_LISTS, MasterData
+from tallyhouse.operators.spreading import distinct_rows
 from tallyhouse.session import materialize, union_all
 
 CELL = ("period", "account", "department", "customer_id", "product_id")
@@ -147,7 +148,7 @@ class ExtractLedger(Ledger):
 
         # Postings with one id are copies, so the id and the needed columns identify a posting.
         postings = master.chart.categorise(self._loadable("erp_transactions"))
-        entries = _posted(postings.selectExpr("transaction_id", *keys, "amount").distinct(), keys)
+        entries = _posted(distinct_rows(postings.select("transaction_id", *keys, "amount")), keys)
         if not posted_only:
             plan = master.chart.categorise(self._plan_lines())
             entries = union_all([entries, _planned(plan, keys, "forecast_amount")])
@@ -164,7 +165,7 @@ class ExtractLedger(Ledger):
     def _plan_lines(self) -> DataFrame:
         lines = self._loadable("epm_plan")
         if self._plan_amounts:
-            return lines.distinct()
+            return distinct_rows(lines)
         unread = F.raise_error("this ledger was opened without plan amounts").cast(MONEY)
         return lines.withColumn("forecast_amount", unread)
 
