@@ -2,11 +2,14 @@
 
 A null or unlisted customer or product gives a null key and the row stays, because corporate
 expenses have neither and must still count in company totals.
+
+Besides rows that may repeat, each fact takes ``unique`` ones that are known to be alone with their
+business key. Those are loaded without being compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.periods import date_key, period_of
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.ranking import with_row_number
+from tallyhouse.operators.spreading import distinct_rows
 
 SURROGATE_KEYS = {
     "account": "account_key",
@@ -33,23 +37,30 @@ KPI_MEASURES = (
 Dimensions = Mapping[str, DataFrame]
 
 
-def fact_actuals(postings: DataFrame, dimensions: Dimensions) -> DataFrame:
+def fact_actuals(
+    postings: DataFrame, dimensions: Dimensions, unique: DataFrame | None = None
+) -> DataFrame:
     """Postings, dated by the period they were booked in and not by their transaction date."""
-    keyed = _with_surrogate_keys(postings, dimensions)
-    return keyed.select(
-        "transaction_id",
-        date_key("period").alias("date_key"),
-        *SURROGATE_KEYS.values(),
-        "transaction_date",
-        "vendor",
-        "amount",
-    ).distinct()
+
+    def conformed(rows: DataFrame) -> DataFrame:
+        return _with_surrogate_keys(rows, dimensions).select(
+            "transaction_id",
+            date_key("period").alias("date_key"),
+            *SURROGATE_KEYS.values(),
+            "transaction_date",
+            "vendor",
+            "amount",
+        )
+
+    return _each_once(postings, unique, conformed)
 
 
-def fact_plan(plan: DataFrame, dimensions: Dimensions) -> DataFrame:
+def fact_plan(
+    plan: DataFrame, dimensions: Dimensions, unique: DataFrame | None = None
+) -> DataFrame:
     """Budget and forecast lines, numbered in the order of their natural key."""
     order = ["scenario_version", "period", *SURROGATE_KEYS, "forecast_amount"]
-    numbered = with_row_number(plan.distinct(), order, "plan_key")
+    numbered = with_row_number(_each_once(plan, unique), order, "plan_key")
     return _with_surrogate_keys(numbered, dimensions).select(
         "plan_key",
         date_key("period").alias("date_key"),
@@ -59,26 +70,33 @@ def fact_plan(plan: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
 
 
-def fact_opportunities(opportunities: DataFrame, dimensions: Dimensions) -> DataFrame:
+def fact_opportunities(
+    opportunities: DataFrame, dimensions: Dimensions, unique: DataFrame | None = None
+) -> DataFrame:
     """Opportunities, on the calendar in two roles: created and expected to close."""
-    keyed = _with_surrogate_keys(opportunities, dimensions)
-    return keyed.select(
-        "opportunity_id",
-        date_key(period_of("created_date")).alias("created_date_key"),
-        date_key(period_of("expected_close_date")).alias("expected_close_date_key"),
-        "customer_key",
-        "product_key",
-        "stage",
-        "pipeline_amount",
-        "probability",
-        "region",
-    ).distinct()
-
 
-def fact_operational_kpis(kpis: DataFrame, dimensions: Dimensions) -> DataFrame:
+    def conformed(rows: DataFrame) -> DataFrame:
+        return _with_surrogate_keys(rows, dimensions).select(
+            "opportunity_id",
+            date_key(period_of("created_date")).alias("created_date_key"),
+            date_key(period_of("expected_close_date")).alias("expected_close_date_key"),
+            "customer_key",
+            "product_key",
+            "stage",
+            "pipeline_amount",
+            "probability",
+            "region",
+        )
+
+    return _each_once(opportunities, unique, conformed)
+
+
+def fact_operational_kpis(
+    kpis: DataFrame, dimensions: Dimensions, unique: DataFrame | None = None
+) -> DataFrame:
     """Monthly observations of customers and departments, numbered in order of their content."""
     order = ["period", "record_type", "customer_id", "department", *KPI_MEASURES]
-    numbered = with_row_number(kpis.distinct(), order, "kpi_key")
+    numbered = with_row_number(_each_once(kpis, unique), order, "kpi_key")
     return _with_surrogate_keys(numbered, dimensions).select(
         "kpi_key",
         date_key("period").alias("date_key"),
@@ -102,6 +120,15 @@ def period_of_key(key: str) -> Column:
     return F.overlay(F.col(key).cast("string"), F.lit("-"), 5, 0)
 
 
+def _each_once(
+    rows: DataFrame,
+    unique: DataFrame | None,
+    shaped: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    once = distinct_rows(shaped(rows))
+    return once if unique is None else once.unionByName(shaped(unique))
+
+
 def _with_surrogate_keys(rows: DataFrame, dimensions: Dimensions) -> DataFrame:
     for name, dimension in dimensions.items():
         rows = join_lookup(rows, dimension.select(name, SURROGATE_KEYS[name]), name)

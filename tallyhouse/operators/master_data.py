@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from itertools import groupby
 from operator import attrgetter
 
@@ -33,6 +34,9 @@ REQUIRED_REFERENCES = {
 MAX_INLINE_ACCOUNTS = 1_000
 MAX_INLINE_CATEGORIES = 16
 
+# From an extract's name to those of its rows that may share a key or fail to load, or to all.
+DoubtfulRows = Callable[[str], DataFrame]
+
 
 class Chart:
     """The accounts found in the ledger. One posted under several categories takes the least.
@@ -127,13 +131,14 @@ class MasterData:
         reason = first_label({f"unknown_{name}": ~F.col(f"known_{name}") for name in required})
         return self.flag_known(rows, *required).select(*rows.columns, reason.alias("reason"))
 
-    def loadable(self, table: str) -> DataFrame:
+    def loadable(self, table: str, rows: DataFrame | None = None) -> DataFrame:
         """The rows of an extract whose required references are known, repeats included."""
-        rows, required = self.extracts[table], REQUIRED_REFERENCES[table]
+        rows = self.extracts[table] if rows is None else rows
+        required = REQUIRED_REFERENCES[table]
         all_known = " AND ".join(f"known_{name}" for name in required)
         return self.flag_known(rows, *required).where(all_known).selectExpr(*rows.columns)
 
-    def rejected(self, table: str) -> DataFrame:
+    def rejected(self, table: str, rows: DataFrame | None = None) -> DataFrame:
         """Each distinct row that is not loaded, with the ``reason`` and its ``copies``."""
-        refused = self.screen(table).where(F.col("reason").isNotNull())
+        refused = self.screen(table, rows).where(F.col("reason").isNotNull())
         return refused.groupBy(*refused.columns).agg(F.count("*").alias("copies"))

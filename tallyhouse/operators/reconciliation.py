@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.numeric import bulk_totals, totals, totals_agree
-from tallyhouse.operators.master_data import MasterData
-from tallyhouse.session import union_all
+from tallyhouse.operators.master_data import DoubtfulRows, MasterData
+from tallyhouse.session import literal_table, union_all
 from tallyhouse.sources.extracts import Extracts
 
 # Each reconciled measure and its amount column in the facts and the mart.
@@ -30,16 +30,20 @@ def control_totals(extracts: Extracts, facts: DataFrame, mart: DataFrame) -> Dat
     )
 
 
-def load_gaps(master: MasterData) -> DataFrame:
+def load_gaps(master: MasterData, doubtful: DoubtfulRows | None = None) -> DataFrame:
     """Per measure, the money in repeated and in rejected rows, from one grouped pass."""
-    postings = master.screen("erp_transactions").groupBy("transaction_id", "amount", "reason")
-    plan = master.screen("epm_plan")
+    doubtful = doubtful or master.extracts.__getitem__
+    postings = master.screen("erp_transactions", doubtful("erp_transactions"))
+    postings = postings.groupBy("transaction_id", "amount", "reason")
+    plan = master.screen("epm_plan", doubtful("epm_plan"))
     distinct = _measured(postings.count(), plan.groupBy(*plan.columns).count(), "count", "reason")
     gaps = distinct.selectExpr(
         "measure",
         "amount * cast(count - 1 AS decimal(18,0)) AS repeated_total",
         "if(reason IS NOT NULL, amount, null) AS rejected_total",
     )
+    listed = literal_table(plan.sparkSession, ({"measure": m} for m in MEASURES), "measure string")
+    gaps = union_all([gaps, listed])
     return gaps.groupBy("measure").agg(*totals("repeated_total", "rejected_total"))
 
 

@@ -6,40 +6,46 @@ same table share one pass over it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import MONEY_TOLERANCE
 from tallyhouse.operators.facts import KPI_MEASURES
-from tallyhouse.operators.master_data import MASTER_LISTS, REQUIRED_REFERENCES, MasterData
+from tallyhouse.operators.master_data import (
+    MASTER_LISTS,
+    REQUIRED_REFERENCES,
+    DoubtfulRows,
+    MasterData,
+)
 from tallyhouse.operators.profiling import BUSINESS_KEYS
 from tallyhouse.session import union_all
 
 
-def load_controls(master: MasterData) -> DataFrame:
+def load_controls(master: MasterData, doubtful: DoubtfulRows | None = None) -> DataFrame:
     """Rows lost in loading, repeated primary keys and repeated natural keys."""
+    doubtful = doubtful or master.extracts.__getitem__
     lost = "sum(if(loaded, 0, copies))"
     surplus_rows = "sum(if(loaded, copies - 1, 0))"
     repeated_keys = "count_if(loaded AND copies > 1)"
     return union_all(
         [
             _measure(
-                _copies_per_key(master, "erp_transactions"),
+                _copies_per_key(master, "erp_transactions", doubtful),
                 actual_source_fact_row_count=lost,
                 actual_transaction_pk_unique=surplus_rows,
             ),
             _measure(
-                _copies_per_key(master, "epm_plan"),
+                _copies_per_key(master, "epm_plan", doubtful),
                 plan_source_fact_row_count=lost,
                 plan_natural_grain_unique=repeated_keys,
             ),
             _measure(
-                _copies_per_key(master, "crm_opportunities"),
+                _copies_per_key(master, "crm_opportunities", doubtful),
                 pipeline_source_fact_row_count=lost,
                 pipeline_opportunity_pk_unique=surplus_rows,
             ),
             _measure(
-                _copies_per_key(master, "operational_kpis"),
+                _copies_per_key(master, "operational_kpis", doubtful),
                 operational_source_fact_row_count=lost,
                 operational_kpi_natural_grain_unique=repeated_keys,
             ),
@@ -148,18 +154,25 @@ def total_controls(layer_totals: DataFrame) -> DataFrame:
     )
 
 
-def _copies_per_key(master: MasterData, table: str) -> DataFrame:
+def with_loaded_key(
+    master: MasterData, table: str, rows: DataFrame
+) -> tuple[DataFrame, list[Column]]:
+    """Screen ``rows`` of an extract, and give their business key with unlisted references null."""
+    key = BUSINESS_KEYS[table]
+    optional = [name for name in key if name in MASTER_LISTS.keys() - REQUIRED_REFERENCES[table]]
+    loaded_key = [f"if(known_{name}, {name}, null)" if name in optional else name for name in key]
+    return master.flag_known(master.screen(table, rows), *optional), list(map(F.expr, loaded_key))
+
+
+def _copies_per_key(master: MasterData, table: str, doubtful: DoubtfulRows) -> DataFrame:
     """Rows per business key as it is loaded, that is with unlisted references as null.
 
     Unreadable lines have no key, and count as rows that are not loaded.
     """
     unread = master.extracts.rejected_lines().where(F.col("extract_name") == table)
-    key = BUSINESS_KEYS[table]
-    optional = [name for name in key if name in MASTER_LISTS.keys() - REQUIRED_REFERENCES[table]]
-    loaded_key = [f"if(known_{name}, {name}, null)" if name in optional else name for name in key]
+    screened, key = with_loaded_key(master, table, doubtful(table))
     return (
-        master.flag_known(master.screen(table), *optional)
-        .groupBy(F.col("reason").isNull().alias("loaded"), *map(F.expr, loaded_key))
+        screened.groupBy(F.col("reason").isNull().alias("loaded"), *key)
         .agg(F.count("*").alias("copies"))
         .select("loaded", "copies")
         .union(unread.select(F.lit(False), F.lit(1)))

@@ -116,6 +116,10 @@ class FinanceModel:
     def operational_kpis(self) -> DataFrame:
         return self.master.loadable("operational_kpis").distinct()
 
+    def doubtful_rows(self, extract: str) -> DataFrame:
+        """The rows that may share a key or fail to load. This model rules none out."""
+        return self.master.extracts[extract]
+
     # Finance marts
 
     @table
@@ -324,7 +328,7 @@ class FinanceModel:
 
     @table
     def load_gaps(self) -> DataFrame:
-        return reconciliation.load_gaps(self.master)
+        return reconciliation.load_gaps(self.master, self.doubtful_rows)
 
     @table
     def reconciliation(self) -> DataFrame:
@@ -332,7 +336,7 @@ class FinanceModel:
 
     @table
     def controls_load(self) -> DataFrame:
-        return source_controls.load_controls(self.master)
+        return source_controls.load_controls(self.master, self.doubtful_rows)
 
     @table
     def controls_references(self) -> DataFrame:

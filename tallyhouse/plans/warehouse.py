@@ -13,6 +13,7 @@ from tallyhouse.operators import dimensions, facts, ledger, opportunities, sourc
 from tallyhouse.operators.customers import PROFILE
 from tallyhouse.operators.fact_controls import SOURCES, stored_fact_controls
 from tallyhouse.operators.mart_controls import control_report
+from tallyhouse.operators.triage import Triage
 from tallyhouse.plans.model import (
     EXECUTIVE_MARTS,
     MART_CONTROLS,
@@ -133,6 +134,13 @@ class StoredMarts(FinanceModel):
 class Warehouse(StoredMarts):
     """Stored marts on top of a star schema of five dimensions and four facts."""
 
+    @computed_once
+    def triage(self) -> dict[str, Triage]:
+        return {extract: Triage(self.master, extract) for extract in SOURCES.values()}
+
+    def doubtful_rows(self, extract: str) -> DataFrame:
+        return self.triage[extract].doubtful
+
     @table
     def dim_date(self) -> DataFrame:
         return dimensions.dim_date(self.spark, self.settings.calendar)
@@ -155,39 +163,37 @@ class Warehouse(StoredMarts):
 
     @table
     def fact_actuals(self) -> DataFrame:
-        keyed = self._dimensions(*facts.SURROGATE_KEYS)
-        return facts.fact_actuals(self.master.loadable("erp_transactions"), keyed)
+        return self._load(facts.fact_actuals, "erp_transactions", *facts.SURROGATE_KEYS)
 
     @table
     def fact_plan(self) -> DataFrame:
-        keyed = self._dimensions(*facts.SURROGATE_KEYS)
-        return facts.fact_plan(self.master.loadable("epm_plan"), keyed)
+        return self._load(facts.fact_plan, "epm_plan", *facts.SURROGATE_KEYS)
 
     @table
     def fact_opportunities(self) -> DataFrame:
-        keyed = self._dimensions("product_id", "customer_id")
-        return facts.fact_opportunities(self.master.loadable("crm_opportunities"), keyed)
+        keys = ("product_id", "customer_id")
+        return self._load(facts.fact_opportunities, "crm_opportunities", *keys)
 
     @table
     def fact_operational_kpis(self) -> DataFrame:
-        keyed = self._dimensions("department", "customer_id")
-        return facts.fact_operational_kpis(self.master.loadable("operational_kpis"), keyed)
+        keys = ("department", "customer_id")
+        return self._load(facts.fact_operational_kpis, "operational_kpis", *keys)
 
     @table
     def rejected_actuals(self) -> DataFrame:
-        return self.master.rejected("erp_transactions")
+        return self.triage["erp_transactions"].rejected
 
     @table
     def rejected_plan(self) -> DataFrame:
-        return self.master.rejected("epm_plan")
+        return self.triage["epm_plan"].rejected
 
     @table
     def rejected_opportunities(self) -> DataFrame:
-        return self.master.rejected("crm_opportunities")
+        return self.triage["crm_opportunities"].rejected
 
     @table
     def rejected_kpis(self) -> DataFrame:
-        return self.master.rejected("operational_kpis")
+        return self.triage["operational_kpis"].rejected
 
     @table
     def rejected_lines(self) -> DataFrame:
@@ -226,9 +232,7 @@ class Warehouse(StoredMarts):
         """
 
         def distinct_loadable(extract: str) -> int:
-            rows = self.master.loadable(extract)
-            ids = {"transaction_id", "opportunity_id"}.intersection(rows.columns)
-            return rows.select(*(ids or rows.columns)).distinct().count()
+            return self.triage[extract].count_distinct_loadable()
 
         on_extracts, on_facts = run_concurrently(
             self.spark,
@@ -262,6 +266,13 @@ class Warehouse(StoredMarts):
     def members(self, key: str) -> DataFrame:
         return getattr(self, f"dim_{key.removesuffix('_id')}")
 
+    def _load(self, fact: Callable[..., DataFrame], extract: str, *keys: str) -> DataFrame:
+        parts = self.triage[extract]
+        doubtful, keyed = run_concurrently(
+            self.spark, lambda: parts.doubtful_loadable, lambda: self._dimensions(*keys)
+        )
+        return fact(doubtful, keyed, parts.regular)
+
     def _dimensions(self, *keys: str) -> facts.Dimensions:
         return dict(zip(keys, map_concurrently(self.spark, self.members, keys)))
 
