@@ -44,3 +44,10 @@ def test_only_shared_keys_and_rejected_rows_are_doubtful(model_of):
 def test_splitting_the_extracts_changes_no_table(warehouse, messy_folder, name):
     columns, expected = run_sql(messy_folder, sql_specs.statement(name))
     assert_same_rows(rows(getattr(warehouse, name), *columns), expected)
+
+
+def test_trust_rests_on_all_rows_of_split_extracts(warehouse, messy_folder):
+    trust = trust_status(warehouse)
+    failed = "SELECT check_name FROM spec WHERE failure_count > 0 ORDER BY check_name"
+    expected = spec_rows(messy_folder, "model_validate", failed)
+    assert not trust["trusted"] and trust["failed_controls"] == [name for (name,) in expected]
