@@ -11,10 +11,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numeric import MONEY, ratio, total, totals
+from tallyhouse.functions.numeric import MONEY, bulk_totals, ratio, total
 from tallyhouse.functions.periods import in_calendar, month_start
 from tallyhouse.operators.joins import fits_broadcast, join_null_safe
 from tallyhouse.operators.ledger import CELL
+from tallyhouse.operators.spreading import distinct_rows, spread
+from tallyhouse.session import union_all
 from tallyhouse.settings import Calendar
 
 PLAN_KEY = (*CELL, "scenario_version")
@@ -81,33 +83,40 @@ def vintage_accuracy(
 ) -> DataFrame:
     """Error and bias of the forecast as it stood so many days before each month began.
 
-    Cells match as written, listed or not, and only cells forecast by then are judged.
+    Cells match as written, listed or not, and only cells forecast by then are judged. Postings and
+    forecasts are stacked and not joined, so no task has to sort its part of the ledger's cells.
     """
     start = month_start("period").cast("timestamp_ntz")
 
     def standing(days: int) -> Column:
         known = F.col("submitted_at") <= start - timedelta(days=days)
         winner = F.max(F.when(known, _revision()))
-        return F.struct(F.lit(days).alias("lead_days"), winner.alias("revision"))
+        return F.when(~winner.withdrawn, winner.amount)
 
+    leads = {f"forecast_{n}": days for n, days in enumerate(lead_days)}
     reported = in_calendar("period", calendar)
     revised = revisions.where(reported & (F.col("scenario_version") == "Forecast"))
-    forecasts = revised.groupBy(*CELL).agg(F.array(*map(standing, lead_days)).alias("vintages"))
+    forecasts = (
+        spread(revised, *CELL)
+        .groupBy(*CELL)
+        .agg(*(standing(days).alias(name) for name, days in leads.items()))
+    )
     if fits_broadcast(cells := revised.select(*CELL)):
         postings = join_null_safe(postings, F.broadcast(cells.distinct()), CELL, "semi")
-    actuals = (
-        postings.where(reported)
-        .select("transaction_id", *CELL, "amount")
-        .distinct()
-        .groupBy(*CELL)
-        .agg(*totals("amount"))
+    actuals = distinct_rows(postings.where(reported).select("transaction_id", *CELL, "amount"))
+    vintages = (
+        F.struct(F.lit(days).alias("lead_days"), F.col(name).alias("forecast"))
+        for name, days in leads.items()
     )
-    actual, forecast = F.zeroifnull("amount"), F.col("revision.amount")
+    actual, forecast = F.col("amount"), F.col("forecast")
     size = total(F.abs(forecast))
     return (
-        join_null_safe(forecasts, actuals, CELL, "left")
-        .select("period", "amount", F.inline("vintages"))
-        .where(~F.col("revision.withdrawn"))
+        spread(union_all([forecasts, actuals.drop("transaction_id")]), *CELL)
+        .groupBy(*CELL)
+        .agg(*bulk_totals("amount"), *(F.max(name).alias(name) for name in leads))
+        .where(F.coalesce(*leads).isNotNull())
+        .select("period", "amount", F.inline(F.array(*vintages)))
+        .where(forecast.isNotNull())
         .groupBy("period", "lead_days")
         .agg(
             F.count("*").alias("cell_count"),

@@ -49,3 +49,8 @@ def test_a_longer_revenue_history_is_deduplicated_in_more_tasks(model_of):
         return sum(task_counts(months))
 
     assert 0 < tasks_for(10) < tasks_for(500)
+
+
+def test_vintage_accuracy_is_spread_by_cell(spark, assert_spread_and_right):
+    with session_conf(spark, AS_IF_LARGE):
+        assert_spread_and_right(rolling_forecast.forecast_vintage_accuracy)
