@@ -157,3 +157,16 @@ def test_a_flagged_draft_is_quarantined_once(spark, folders, deliver):
         job.catch_up()
     assert [row[2:] for row in rows(job.result())] == [(2, 1, 0, 1)]
     assert rows(job.store.current().read("quarantine"), "draft_id") == [(1,)]
+
+
+def test_a_backfill_splits_its_history_without_sorting_it(spark, model_of, folders):
+    master = model_of(erp_transactions=[posting("2024-01", "Fees", n) for n in range(5)]).master
+    history = spark._jsparkSession.sharedState().statusStore()
+    result = LivePnl(master, *folders).backfill(master.extracts, deliveries=2)
+    assert rows(result, "posting_count", "revenue") == [(5, 10)]
+
+    recent = history.executionsList().takeRight(50)
+    plans = (recent.apply(n).physicalPlanDescription() for n in range(recent.size()))
+    (split,) = (plan for plan in plans if "AS instalment" in plan and folders[0] in plan)
+    assert "Sort" not in split
+    assert "spark.sql.maxConcurrentOutputFileWriters" not in spark.conf.getAll
