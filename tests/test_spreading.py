@@ -54,3 +54,7 @@ def test_a_longer_revenue_history_is_deduplicated_in_more_tasks(model_of):
 def test_vintage_accuracy_is_spread_by_cell(spark, assert_spread_and_right):
     with session_conf(spark, AS_IF_LARGE):
         assert_spread_and_right(rolling_forecast.forecast_vintage_accuracy)
+
+
+def test_the_margin_trend_is_spread(assert_spread_and_right):
+    assert_spread_and_right(reports.customer_margin_trend)
