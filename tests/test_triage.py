@@ -51,3 +51,9 @@ def test_trust_rests_on_all_rows_of_split_extracts(warehouse, messy_folder):
     failed = "SELECT check_name FROM spec WHERE failure_count > 0 ORDER BY check_name"
     expected = spec_rows(messy_folder, "model_validate", failed)
     assert not trust["trusted"] and trust["failed_controls"] == [name for (name,) in expected]
+
+
+def test_all_controls_count_the_same_on_split_extracts(warehouse, messy_folder):
+    assert all(not parts.regular.isEmpty() for parts in warehouse.triage.values())
+    columns, expected = run_sql(messy_folder, sql_specs.statement("model_validate"))
+    assert_same_rows(rows(warehouse.controls, *columns), expected)
