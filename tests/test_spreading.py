@@ -58,3 +58,7 @@ def test_vintage_accuracy_is_spread_by_cell(spark, assert_spread_and_right):
 
 def test_the_margin_trend_is_spread(assert_spread_and_right):
     assert_spread_and_right(reports.customer_margin_trend)
+
+
+def test_variance_drivers_are_spread(assert_spread_and_right):
+    assert_spread_and_right(reports.variance_drivers)
