@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from tallyhouse.llm import near_duplicates
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.near_duplicates import find_near_duplicates
 from tallyhouse.llm.order_minhash import OrderMinHash, banded_distance
@@ -113,3 +114,20 @@ def test_the_sample_classes_equal_brute_force(spark, sample_data):
     expected = smallest_connected(len(found), links)
     assert len(links) > 100
     assert [row.class_id for row in found] == [found[first].doc_id for first in expected]
+
+
+def test_a_class_of_near_copies_enters_the_prefix_filter_as_few_rows(spark, monkeypatch):
+    sizes, rarest = [], near_duplicates._rarest_shingles
+
+    def note_the_size(*arguments):
+        prefixes = rarest(*arguments)
+        sizes.append(prefixes.count())
+        return prefixes
+
+    monkeypatch.setattr(near_duplicates, "_rarest_shingles", note_the_size)
+    chance = random.Random(5)
+    base = words(chance, 200)
+    families = [edited(chance, base, 1) for _ in range(300)] + [base[:150] + words(chance, 50)]
+    found = in_order(find_near_duplicates(documents(spark, [" ".join(own) for own in families])))
+    assert [row.class_id for row in found] == [0] * 300 + [300]
+    assert sizes[0] < len(families)
