@@ -77,3 +77,18 @@ def test_the_sample_report_equals_brute_force(spark, sample_data):
     texts = [row.text for row in in_order(read_table(spark, folder, "documents"))]
     expected = [(len(s), hashlib.sha256(kept).hexdigest()) for s, kept in brute_force(texts, 400)]
     assert [row[-2:] for row in in_order(queries.repeated_passages(spark, folder))] == expected
+
+
+def test_a_shared_passage_shows_in_the_removed_bytes_and_not_in_the_length(spark, tmp_path):
+    chance = random.Random(3)
+
+    # The texts are made up for the test. Sixty words fill 479 bytes or, if shorter, only 299.
+    def passage(letters):
+        return " ".join("".join(chance.choices("abcdefgh", k=letters)) for _ in range(60))
+
+    middles = [passage(7)] * 2 + [passage(4)] * 2 + [passage(7)]
+    texts = [f"{passage(7)}{n}{middle}{n}{passage(7)}" for n, middle in enumerate(middles)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = in_order(queries.repeated_passages(spark, str(tmp_path)))
+    assert [row.n_removed for row in found] == [479, 479, 0, 0, 0]
+    assert [row.n_bytes for row in found] == [len(text) for text in texts]
