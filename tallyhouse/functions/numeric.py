@@ -41,8 +41,10 @@ def bulk_totals(*names: str) -> list[Column]:
 
     Spark adds wide decimals as objects, but longs and narrow decimals as machine words. So
     whole dollars and cents are summed apart, which holds up to 9 * 10^18 dollars in a group.
+    The dollars are given two places first, as decimals of unequal scale are added as objects too.
     """
-    sums = "sum(bigint({0})) + sum(cast({0} - bigint({0}) AS decimal(8,2)))"
+    cents = "cast({0} - cast(bigint({0}) AS decimal(21,2)) AS decimal(8,2))"
+    sums = "cast(sum(bigint({0})) AS decimal(21,2)) + sum(" + cents + ")"
     return [_money_column(sums.format(name), name) for name in names]
 
 

@@ -20,7 +20,7 @@ from tallyhouse.operators.dimensions import statement_line
 from tallyhouse.operators.facts import SURROGATE_KEYS, Dimensions, period_of_key
 from tallyhouse.operators.joins import fits_broadcast, join_lookup
 from tallyhouse.operators.master_data import MASTER_LISTS, MasterData
-from tallyhouse.operators.spreading import distinct_rows
+from tallyhouse.operators.spreading import distinct_rows, spread
 from tallyhouse.session import materialize, union_all
 
 CELL = ("period", "account", "department", "customer_id", "product_id")
@@ -248,9 +248,13 @@ def described_finance_monthly(cell_totals: DataFrame) -> DataFrame:
 def finance_monthly_from_facts(
     actuals: DataFrame, plan: DataFrame, dimensions: Dimensions
 ) -> DataFrame:
-    """:func:`described_finance_monthly` from the star schema, summed before any join."""
+    """:func:`described_finance_monthly` from the star schema, summed before any join.
+
+    A cell has few entries, so large facts are spread first and summed once. That also keeps a
+    customer's month in one file, and later sums by customer shrink before they are shuffled.
+    """
     keys = ["date_key", *SURROGATE_KEYS.values()]
-    cells = add_up(fact_entries(actuals, plan, keys), keys)
+    cells = add_up(spread(fact_entries(actuals, plan, keys), "date_key", "customer_key"), keys)
     for name, attributes in DESCRIPTIONS.items():
         key = SURROGATE_KEYS[name]
         cells = cells.join(dimensions[name].select(key, name, *attributes), key, "left")

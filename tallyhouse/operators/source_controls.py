@@ -20,6 +20,24 @@ from tallyhouse.operators.master_data import (
 from tallyhouse.operators.profiling import BUSINESS_KEYS
 from tallyhouse.session import union_all
 
+_OTHER_VERSION = "scenario_version NOT IN ('Budget', 'Forecast')"
+_IMPOSSIBLE_DEAL = "probability NOT BETWEEN 0 AND 1 OR pipeline_amount < 0"
+_NEGATIVE_KPI = f"least({', '.join(KPI_MEASURES)}) < 0"
+_STRAY_CUSTOMER = "customer_id IS NOT NULL AND NOT known_customer_id"
+_STRAY_PRODUCT = "product_id IS NOT NULL AND NOT known_product_id"
+
+# Everything for which a reference or value control counts a loadable row.
+_FAULTS = {
+    "erp_transactions": ("amount IS NULL", "NOT known_account", _STRAY_CUSTOMER, _STRAY_PRODUCT),
+    "epm_plan": ("forecast_amount IS NULL", _OTHER_VERSION, _STRAY_CUSTOMER, _STRAY_PRODUCT),
+    "crm_opportunities": (_IMPOSSIBLE_DEAL,),
+    "operational_kpis": (
+        "record_type = 'Department' AND NOT known_department",
+        "record_type = 'Customer' AND NOT known_customer_id",
+        _NEGATIVE_KPI,
+    ),
+}
+
 
 def load_controls(master: MasterData, doubtful: DoubtfulRows | None = None) -> DataFrame:
     """Rows lost in loading, repeated primary keys and repeated natural keys."""
@@ -78,11 +96,11 @@ def reference_controls(master: MasterData) -> DataFrame:
             table,
             ("period", "account", "department", "product_id"),
             complete=f"{placed} AND {amount} IS NOT NULL",
-            stray_product="product_id IS NOT NULL AND NOT known_product_id",
+            stray_product=_STRAY_PRODUCT,
         )
         checks = {
             "required_dimensions": rows_where("NOT complete"),
-            "customer_fk": rows_where("customer_id IS NOT NULL AND NOT known_customer_id"),
+            "customer_fk": rows_where(_STRAY_CUSTOMER),
             "product_fk": rows_where("stray_product"),
         }
         return _measure(counted, **{f"{layer}_{name}": count for name, count in checks.items()})
@@ -121,20 +139,19 @@ def reference_controls(master: MasterData) -> DataFrame:
 
 def value_controls(master: MasterData, layer_totals: DataFrame) -> DataFrame:
     """Impossible values in loadable rows, and control totals that don't reconcile."""
-    impossible_deal = "probability NOT BETWEEN 0 AND 1 OR pipeline_amount < 0"
     return union_all(
         [
             _measure(
                 master.loadable("epm_plan"),
-                plan_versions_valid="count_if(scenario_version NOT IN ('Budget', 'Forecast'))",
+                plan_versions_valid=f"count_if({_OTHER_VERSION})",
             ),
             _measure(
-                master.loadable("crm_opportunities").where(impossible_deal),
+                master.loadable("crm_opportunities").where(_IMPOSSIBLE_DEAL),
                 pipeline_probability_valid="count(*)",
             ),
             _measure(
                 master.loadable("operational_kpis"),
-                operational_kpis_nonnegative=f"count_if(least({', '.join(KPI_MEASURES)}) < 0)",
+                operational_kpis_nonnegative=f"count_if({_NEGATIVE_KPI})",
             ),
             total_controls(layer_totals),
         ]
@@ -164,6 +181,14 @@ def with_loaded_key(
     return master.flag_known(master.screen(table, rows), *optional), list(map(F.expr, loaded_key))
 
 
+def with_fault_flag(master: MasterData, table: str, screened: DataFrame) -> DataFrame:
+    """Mark as ``faulty`` the rows of :func:`with_loaded_key` that fail a control on their own."""
+    if table == "erp_transactions":
+        screened = master.flag_known(screened, "account", "product_id", "customer_id")
+    faults = " OR ".join(["reason IS NOT NULL", *_FAULTS[table]])
+    return screened.withColumn("faulty", F.expr(f"({faults}) IS TRUE"))
+
+
 def _copies_per_key(master: MasterData, table: str, doubtful: DoubtfulRows) -> DataFrame:
     """Rows per business key as it is loaded, that is with unlisted references as null.
 

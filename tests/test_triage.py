@@ -9,7 +9,7 @@ from tallyhouse.operators import triage
 from tallyhouse.plans.evidence_package import trust_status
 from tallyhouse.plans.warehouse import FACTS, build_warehouse
 from tests.builders import customer, plan_line, posting
-from tests.helpers import assert_same_rows, rows, run_sql, spec_rows
+from tests.helpers import assert_same_rows, executed_plan, rows, run_sql, spec_rows
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -57,3 +57,9 @@ def test_all_controls_count_the_same_on_split_extracts(warehouse, messy_folder):
     assert all(not parts.regular.isEmpty() for parts in warehouse.triage.values())
     columns, expected = run_sql(messy_folder, sql_specs.statement("model_validate"))
     assert_same_rows(rows(warehouse.controls, *columns), expected)
+
+
+def test_regular_rows_are_found_without_looking_up_references_again(warehouse):
+    for parts in warehouse.triage.values():
+        plan = executed_plan(parts.regular)
+        assert (plan.count("FileScan"), plan.count("Join ")) == (2, 1)
