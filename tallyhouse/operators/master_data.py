@@ -34,7 +34,7 @@ REQUIRED_REFERENCES = {
 MAX_INLINE_ACCOUNTS = 1_000
 MAX_INLINE_CATEGORIES = 16
 
-# From an extract's name to those of its rows that may share a key or fail to load, or to all.
+# From an extract's name to those of its rows that may share a key or fail a control, or to all.
 DoubtfulRows = Callable[[str], DataFrame]
 
 

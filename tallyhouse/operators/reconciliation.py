@@ -18,7 +18,7 @@ def control_totals(extracts: Extracts, facts: DataFrame, mart: DataFrame) -> Dat
     """Three rows, each total taken from its own layer; the source includes repeated rows."""
     delivered = _measured(extracts["erp_transactions"], extracts["epm_plan"])
     layers = [
-        delivered.withColumnRenamed("amount", "source_total"),
+        delivered.groupBy("measure").agg(*bulk_totals("amount")).toDF("measure", "source_total"),
         _layer_totals(facts, "fact_total"),
         _layer_totals(mart, "mart_total"),
     ]

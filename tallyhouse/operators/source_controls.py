@@ -75,12 +75,13 @@ def load_controls(master: MasterData, doubtful: DoubtfulRows | None = None) -> D
     )
 
 
-def reference_controls(master: MasterData) -> DataFrame:
+def reference_controls(master: MasterData, doubtful: DoubtfulRows | None = None) -> DataFrame:
     """Missing required dimensions, and customers or products that the master data lacks."""
+    doubtful = doubtful or master.extracts.__getitem__
 
     def kinds(table: str, references: tuple[str, ...], **traits: str) -> DataFrame:
         """Row counts per customer and combination of traits; only these few rows are joined."""
-        flagged = master.flag_known(master.extracts[table], *references)
+        flagged = master.flag_known(doubtful(table), *references)
         grouped = flagged.groupBy(
             "customer_id", *(F.expr(f"{trait} AS {name}") for name, trait in traits.items())
         )
@@ -137,20 +138,27 @@ def reference_controls(master: MasterData) -> DataFrame:
     )
 
 
-def value_controls(master: MasterData, layer_totals: DataFrame) -> DataFrame:
+def value_controls(
+    master: MasterData, layer_totals: DataFrame, doubtful: DoubtfulRows | None = None
+) -> DataFrame:
     """Impossible values in loadable rows, and control totals that don't reconcile."""
+    doubtful = doubtful or master.extracts.__getitem__
+
+    def loadable(table: str) -> DataFrame:
+        return master.loadable(table, doubtful(table))
+
     return union_all(
         [
             _measure(
-                master.loadable("epm_plan"),
+                loadable("epm_plan"),
                 plan_versions_valid=f"count_if({_OTHER_VERSION})",
             ),
             _measure(
-                master.loadable("crm_opportunities").where(_IMPOSSIBLE_DEAL),
+                loadable("crm_opportunities").where(_IMPOSSIBLE_DEAL),
                 pipeline_probability_valid="count(*)",
             ),
             _measure(
-                master.loadable("operational_kpis"),
+                loadable("operational_kpis"),
                 operational_kpis_nonnegative=f"count_if({_NEGATIVE_KPI})",
             ),
             total_controls(layer_totals),

@@ -117,7 +117,7 @@ class FinanceModel:
         return self.master.loadable("operational_kpis").distinct()
 
     def doubtful_rows(self, extract: str) -> DataFrame:
-        """The rows that may share a key or fail to load. This model rules none out."""
+        """The rows that may share a key or fail a control. This model rules none out."""
         return self.master.extracts[extract]
 
     # Finance marts
@@ -340,11 +340,11 @@ class FinanceModel:
 
     @table
     def controls_references(self) -> DataFrame:
-        return source_controls.reference_controls(self.master)
+        return source_controls.reference_controls(self.master, self.doubtful_rows)
 
     @table
     def controls_values(self) -> DataFrame:
-        return source_controls.value_controls(self.master, self.control_totals)
+        return source_controls.value_controls(self.master, self.control_totals, self.doubtful_rows)
 
     @table
     def controls_marts(self) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tallyhouse import sql_specs
-from tallyhouse.operators import triage
+from tallyhouse.operators import source_controls, triage
 from tallyhouse.plans.evidence_package import trust_status
 from tallyhouse.plans.warehouse import FACTS, build_warehouse
 from tests.builders import customer, plan_line, posting
@@ -63,3 +63,15 @@ def test_regular_rows_are_found_without_looking_up_references_again(warehouse):
     for parts in warehouse.triage.values():
         plan = executed_plan(parts.regular)
         assert (plan.count("FileScan"), plan.count("Join ")) == (2, 1)
+
+
+def test_reference_and_value_controls_do_not_read_the_extracts_again(warehouse, messy_folder):
+    master, doubtful, totals = warehouse.master, warehouse.doubtful_rows, warehouse.control_totals
+    extracts = {path for name in warehouse.triage for path in master.extracts[name].inputFiles()}
+    for name, controls in {
+        "controls_references": source_controls.reference_controls(master, doubtful),
+        "controls_values": source_controls.value_controls(master, totals, doubtful),
+    }.items():
+        assert extracts.isdisjoint(controls.inputFiles())
+        columns, expected = run_sql(messy_folder, sql_specs.statement(name))
+        assert_same_rows(rows(controls, *columns), expected)
