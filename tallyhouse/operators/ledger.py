@@ -25,6 +25,9 @@ from tallyhouse.session import materialize, union_all
 
 CELL = ("period", "account", "department", "customer_id", "product_id")
 
+# Sums are narrow and fewer than their entries, so a task takes those of several shares.
+_SUM_DENSITY = 0.5
+
 # The attributes that each business key brings from its dimension.
 DESCRIPTIONS = {
     "account": ("account_category",),
@@ -135,9 +138,14 @@ class ExtractLedger(Ledger):
         return sums.selectExpr(*by, *_measures_in(sums))
 
     def customer_totals(self, *by: str, posted_only: bool = True) -> DataFrame:
-        """Unlisted ids need not be merged here, so customers are always looked up last."""
+        """Unlisted ids need not be merged here, so customers are always looked up last.
+
+        A customer has few sums however much is posted, so they are spread by customer. The lookup
+        and any window along a customer's rows then sort shares that don't grow with the ledger.
+        """
         grain = ["customer_id", *(name for name in by if _business_key(name) != "customer_id")]
         sums = add_up(self.entries(*grain, posted_only=posted_only), grain)
+        sums = spread(sums, "customer_id", density=_SUM_DENSITY)
         return sums.join(self._listed("customer_id", by).drop("_listed"), "customer_id")
 
     def entries(self, *attributes: str, posted_only: bool = False) -> DataFrame:

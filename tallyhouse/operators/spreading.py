@@ -19,13 +19,14 @@ INPUT_BYTES_PER_TASK = 4 << 20
 MAX_TASKS = 1 << 15
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, density: float = 1) -> DataFrame:
     """Prepare ``rows`` for a grouping that includes ``keys``, which then needs no other shuffle.
 
     All rows of a key pass through one task, so the keys must be fine ones, such as a posting or a
     cell. An input of no more than one share per core, or of unknown size, is left as it is.
+    ``density`` is the number of rows per byte of input, relative to that of postings.
     """
-    tasks = min(math.ceil(input_bytes(rows) / INPUT_BYTES_PER_TASK), MAX_TASKS)
+    tasks = min(math.ceil(density * input_bytes(rows) / INPUT_BYTES_PER_TASK), MAX_TASKS)
     if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
         return rows
     return rows.repartition(tasks, *keys)

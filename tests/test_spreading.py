@@ -62,3 +62,15 @@ def test_the_margin_trend_is_spread(assert_spread_and_right):
 
 def test_variance_drivers_are_spread(assert_spread_and_right):
     assert_spread_and_right(reports.variance_drivers)
+
+
+def test_the_margin_trend_sorts_customers_in_shares_that_follow_the_input(spark, folder_of):
+    def tasks_for(count):
+        postings = [posting("2024-01", "Fees", 1, "A") for _ in range(count)]
+        folder = folder_of(crm_customers=[customer("A")], erp_transactions=postings)
+        plan = executed_plan(reports.customer_margin_trend(spark, folder))
+        shuffle = re.search(r"Exchange hashpartitioning\(customer_id#\d+, (\d+)\), (\w+)", plan)
+        assert shuffle[2] == "REPARTITION_BY_NUM"
+        return int(shuffle[1])
+
+    assert tasks_for(10) < tasks_for(500)
