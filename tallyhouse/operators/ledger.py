@@ -27,6 +27,8 @@ CELL = ("period", "account", "department", "customer_id", "product_id")
 
 # Sums are narrow and fewer than their entries, so a task takes those of several shares.
 _SUM_DENSITY = 0.5
+# A plan line has no id, date or time of its own, so a file holds more of them than of postings.
+_PLAN_DENSITY = 3
 
 # The attributes that each business key brings from its dimension.
 DESCRIPTIONS = {
@@ -173,7 +175,7 @@ class ExtractLedger(Ledger):
     def _plan_lines(self) -> DataFrame:
         lines = self._loadable("epm_plan")
         if self._plan_amounts:
-            return distinct_rows(lines)
+            return distinct_rows(lines, _PLAN_DENSITY)
         unread = F.raise_error("this ledger was opened without plan amounts").cast(MONEY)
         return lines.withColumn("forecast_amount", unread)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.session import input_bytes
 
-# In Parquet, this holds a few hundred thousand postings or plan lines.
+# In Parquet, this holds a few hundred thousand postings.
 INPUT_BYTES_PER_TASK = 4 << 20
 # Beyond this many tasks, their shares grow and may spill.
 MAX_TASKS = 1 << 15
@@ -32,6 +32,6 @@ def spread(rows: DataFrame, *keys: str, density: float = 1) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
+def distinct_rows(rows: DataFrame, density: float = 1) -> DataFrame:
     """``rows.distinct()`` for an extract, in which few rows are repeats."""
-    return spread(rows, *rows.columns).distinct()
+    return spread(rows, *rows.columns, density=density).distinct()

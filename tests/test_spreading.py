@@ -9,7 +9,8 @@ import pytest
 from tallyhouse.modelling.history import monthly_revenue
 from tallyhouse.operators import spreading
 from tallyhouse.plans import reports, rolling_forecast
-from tallyhouse.session import session_conf
+from tallyhouse.session import input_bytes, session_conf
+from tallyhouse.sources.extracts import Extracts
 from tests.builders import customer, plan_line, posting
 from tests.helpers import AS_IF_LARGE, assert_same_rows, executed_plan, rows, spec_rows
 
@@ -74,3 +75,19 @@ def test_the_margin_trend_sorts_customers_in_shares_that_follow_the_input(spark,
         return int(shuffle[1])
 
     assert tasks_for(10) < tasks_for(500)
+
+
+def test_variance_drivers_take_smaller_shares_of_the_plan_and_sum_once(spark, folder_of):
+    lines = [plan_line("2024-01", "Fees", amount, "A") for amount in range(1, 1001)]
+    folder = folder_of(
+        crm_customers=[customer("A")],
+        erp_transactions=[posting("2024-01", "Fees", 500, "A")],
+        epm_plan=lines * 2,
+    )
+    drivers = reports.variance_drivers(spark, folder)
+    plan = executed_plan(drivers)
+    tasks = int(re.search(r"scenario_version#\d+, (\d+)\), REPARTITION_BY_NUM", plan)[1])
+    share = input_bytes(Extracts(spark, folder)["epm_plan"]) / tasks
+    assert share <= spreading.INPUT_BYTES_PER_TASK / 3
+    assert len(re.findall(r"Aggregate\(keys=\[customer_id.*functions=\[sum", plan)) == 1
+    assert [(row.customer_id, row.shortfall) for row in drivers.collect()] == [("A", 500_000)]
